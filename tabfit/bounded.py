@@ -1,0 +1,26 @@
+"""Moving model-sized results, never data-sized ones, between Spark and Python."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect all of ``df``, or raise if it has more than ``limit`` rows. Never truncates."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"Found more than {limit} {what}")
+    return rows
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """Turn local tuples into a DataFrame that Spark can read without starting Python workers."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,0 +1,31 @@
+"""Answering typed requests with a fitted model. The same code serves tables and streams."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.functions.values import complaint
+from tabfit.operators.frames import require_columns
+from tabfit.operators.models import SCORED, TabularModel
+from tabfit.sources.forms import BAD_INPUT, Form
+from tabfit.sources.quarantine import Screened
+
+
+def answer_requests(requests: DataFrame, form: Form, model: TabularModel) -> Screened:
+    """Give every request a ``status`` and, if that is ``scored``, the model's outputs.
+
+    A request that is malformed or has a category unknown to the model is quarantined with a reason
+    that names the fields. A form that cannot supply all the model's features is refused up front,
+    since no request could ever succeed.
+    """
+    require_columns(form.types, model.encoder.features.names)
+    scored = model.score(form.parse(requests))
+    reason = F.coalesce("reason", complaint("unseen categories", F.col("unseen_features")))
+    status = (
+        F.when(reason.isNull(), SCORED)
+        .when(form.is_too_short(), form.too_short_status)
+        .otherwise(BAD_INPUT)
+    )
+    answers = Screened.by(
+        scored.withColumn("status", status), reason, drop=[*form.types, "unseen_features"]
+    )
+    return answers.blank_quarantined(*model.outputs())

@@ -1,0 +1,143 @@
+"""Classifiers on table columns: the shared training set, and logistic regression."""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
+from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.operators.categories import learn_categories
+from tabfit.operators.encoding import Encoder, Features, standard_scaler
+from tabfit.operators.frames import is_usable
+from tabfit.operators.models import TabularModel
+
+# Below this many rows, scheduling a task in every iteration costs more than the task saves.
+MIN_ROWS_PER_TASK = 30_000
+
+
+class Classifier(TabularModel):
+    """A model of an integer label.
+
+    Scoring adds ``prediction``, the likeliest class (the lowest on ties), and ``probabilities``,
+    a map from class to probability.
+    """
+
+    @property
+    def classes(self) -> list[int]:
+        """The labels seen in training, ascending."""
+        return [int(label) for label in self.stage(IndexToString).getLabels()]
+
+    @property
+    def predictor(self) -> ProbabilisticClassificationModel:
+        """The Spark ML model itself, which reads encoded rows."""
+        return self.stage(ProbabilisticClassificationModel)
+
+    def outputs(self) -> dict[str, Column]:
+        return {
+            "prediction": F.col("_class").cast("int"),
+            "probabilities": F.map_from_arrays(F.lit(self.classes), vector_to_array("probability")),
+        }
+
+
+def probability_of(label: Column | int) -> Column:
+    """A scored row's probability of a class, 0 if training never saw it; null if not scored."""
+    probability = F.coalesce(F.try_element_at("probabilities", F.lit(label)), F.lit(0.0))
+    return F.when(F.col("probabilities").isNotNull(), probability)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Encoded and cached training rows, on which any number of classifiers can be fitted.
+
+    In ``rows``, ``label`` is the class's position among the ascending classes.
+    """
+
+    encoder: Encoder
+    scaling: Sequence[Transformer]
+    class_counts: Mapping[int, int]
+    rows: DataFrame
+
+    def fit(self, estimator: Estimator) -> Classifier:
+        """Fit a probabilistic Spark ML classifier and put the encoding in front of it."""
+        vector = {estimator.featuresCol: "scaled" if self.scaling else "features"}
+        labels = [str(label) for label in self.class_counts]
+        to_class = IndexToString(inputCol="prediction", outputCol="_class", labels=labels)
+        return Classifier(self.encoder, [*self.scaling, estimator.fit(self.rows, vector), to_class])
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Other labelled rows in the form of ``rows``, without those that cannot be scored."""
+        usable = df.where(is_usable(df, [*self.encoder.features.names, "label"]))
+        known = self.encoder.transform(usable).where(self.encoder.unseen() == "")
+        encoded = known.select("features", _class_position(self.class_counts))
+        return PipelineModel(list(self.scaling)).transform(encoded)
+
+
+@contextmanager
+def training_set(
+    train: DataFrame, features: Features, standardize: bool = False
+) -> Iterator[TrainingSet]:
+    """Encode the usable rows of ``train``, whose ``label`` is an integer, and cache them meanwhile.
+
+    Categories and classes are learned in one pass. With ``standardize`` every slot is centered
+    and scaled to standard deviation 1.
+    """
+    features.check(train)
+    columns = [*features.names, "label"]
+    train = train.where(is_usable(train, columns)).select(columns)
+    categories = learn_categories(train, [*features.categorical, "label"])
+    class_counts = dict(sorted((int(label), n) for label, n in categories.pop("label").items()))
+    if not class_counts:
+        raise ValueError("Cannot fit a classifier: there are no complete training rows")
+    encoder = Encoder.from_categories(train.sparkSession, features, categories)
+
+    encoded = encoder.transform(_spread(train, sum(class_counts.values())))
+    encoded = encoded.select("features", _class_position(class_counts)).persist()
+    try:
+        scaling = [standard_scaler(center=True).fit(encoded)] if standardize else []
+        yield TrainingSet(encoder, scaling, class_counts, PipelineModel(scaling).transform(encoded))
+    finally:
+        encoded.unpersist()
+
+
+def fit_logistic(
+    training: TrainingSet, max_iterations: int = 100, tolerance: float = 1e-6
+) -> Classifier:
+    """Unpenalized logistic regression with intercept; multinomial beyond two classes."""
+    return training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
+
+
+def logistic_coefficients(model: Classifier) -> dict[str, float]:
+    """A two-class logistic model's log-odds of the higher class, by term, and its intercept."""
+    logistic = model.predictor
+    terms = [slot.term for slot in model.encoder.slots]
+    values = logistic.coefficients.toArray().tolist()
+    return {**dict(zip(terms, values, strict=True)), "intercept": logistic.intercept}
+
+
+def logistic_training_loss(model: Classifier) -> float:
+    """The mean negative log-likelihood that a newly fitted logistic model reached."""
+    return model.predictor.summary.objectiveHistory[-1]
+
+
+def _class_position(classes: Iterable[int]) -> Column:
+    """Spark ML wants the labels 0, 1, 2 and so on. A label outside the classes becomes -1."""
+    position = F.array_position(F.lit(list(classes)), F.col("label")) - 1
+    return position.cast("double").alias("label")
+
+
+def _spread(train: DataFrame, n_rows: int) -> DataFrame:
+    """Use idle cores when a few compact files hold many rows. Large inputs are left as they are.
+
+    Rows are placed and ordered by their content, so the fit does not depend on the file layout.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, n_rows // MIN_ROWS_PER_TASK)
+    if tasks <= 1 or train.rdd.getNumPartitions() >= tasks:
+        return train
+    content = F.xxhash64(*train.columns)
+    return train.repartition(tasks, content).sortWithinPartitions(content)

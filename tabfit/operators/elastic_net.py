@@ -1,0 +1,171 @@
+"""Elastic-net regression on sparse examples, for many settings at the price of one.
+
+A model minimizes the same objective as Spark's ``LinearRegression``::
+
+    MSE / 2 + reg_param * (elastic_net * sum|v| + (1 - elastic_net) * sum(v^2) / (2 t))
+
+``v`` is each coefficient times its feature's standard deviation and ``t`` is the label's. The
+intercept is not penalized, and constant features get 0.
+
+``LinearRegression`` reads the rows again for every setting. Up to a few hundred features, one pass
+that gathers their moments is enough for all settings, their validation errors and the final refit.
+Wider examples go to ``LinearRegression``.
+"""
+
+import math
+import operator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.functions.vectors import sparse_dot
+from tabfit.operators.moments import MAX_MOMENT_FEATURES, Moments, example_moments
+from tabfit.operators.sparse import with_vectors
+from tabfit.operators.splits import part
+
+_MAX_SWEEPS = 100_000
+
+
+class Setting(NamedTuple):
+    """How a linear model is regularized. The default is plain least squares."""
+
+    reg_param: float = 0.0
+    fit_intercept: bool = True
+    elastic_net: float = 0.0
+
+    def columns(self) -> list[Column]:
+        """The setting as constant columns."""
+        return [F.lit(value).alias(name) for name, value in self._asdict().items()]
+
+
+@dataclass(frozen=True)
+class LinearFit:
+    """Coefficients by feature index, in the features' own units, and the objective they reach."""
+
+    coefficients: np.ndarray
+    intercept: float
+    objective: float
+
+    def prediction(self) -> Column:
+        """The model's value for an example."""
+        indices, values = F.col("feature_indices"), F.col("feature_values")
+        return sparse_dot(indices, values, self.coefficients) + self.intercept
+
+
+def fit_moments(moments: Moments, setting: Setting = Setting()) -> LinearFit:
+    """Fit the rows that ``moments`` describe, without reading them."""
+    *deviations, label_deviation = np.sqrt(np.diag(moments.covariance))
+    l1 = setting.reg_param * setting.elastic_net
+    l2 = setting.reg_param * (1 - setting.elastic_net)
+    # For a constant label the squared penalty is infinite, and no feature gets a weight.
+    free = np.flatnonzero(deviations if label_deviation or not l2 else [])
+    l2 /= label_deviation or 1.0
+
+    products = moments.covariance
+    if not setting.fit_intercept:
+        products = products + np.outer(moments.mean, moments.mean)
+    scale = np.array(deviations)[free]
+    gram = products[np.ix_(free, free)] / np.outer(scale, scale) + l2 * np.eye(len(free))
+    v = _minimize(gram, products[free, -1] / scale, l1)
+
+    coefficients = np.zeros(len(deviations))
+    coefficients[free] = v / scale
+    intercept = moments.mean[-1] - moments.mean[:-1] @ coefficients if setting.fit_intercept else 0
+    penalty = l1 * np.abs(v).sum() + l2 * (v @ v) / 2
+    objective = moments.mean_squared_error(coefficients, intercept) / 2 + penalty
+    return LinearFit(coefficients, float(intercept), float(objective))
+
+
+class MomentFitter:
+    """Fits and judges models on the parts of a split from one pass over the examples."""
+
+    def __init__(self, examples: DataFrame, n_features: int):
+        self._moments = example_moments(examples, n_features, "split")
+
+    def fit(self, setting: Setting, *parts: str) -> LinearFit:
+        return fit_moments(self._of(*parts), setting)
+
+    def rmse(self, fits: Sequence[LinearFit], name: str) -> list[float]:
+        moments = self._of(name)
+        return [math.sqrt(moments.mean_squared_error(f.coefficients, f.intercept)) for f in fits]
+
+    def _of(self, *parts: str) -> Moments:
+        present = [self._moments[name] for name in parts if name in self._moments]
+        if not present:
+            raise ValueError(f"There are no {' or '.join(parts)} rows")
+        return reduce(operator.add, present)
+
+
+class IterativeFitter:
+    """Fits each model with Spark ML, whose cost grows only linearly with the features."""
+
+    def __init__(self, vectors: DataFrame):
+        self._vectors = vectors
+
+    def fit(self, setting: Setting, *parts: str) -> LinearFit:
+        rows = part(self._vectors, *parts)
+        model = LinearRegression(
+            regParam=setting.reg_param,
+            elasticNetParam=setting.elastic_net,
+            fitIntercept=setting.fit_intercept,
+            solver="l-bfgs",
+            maxIter=1000,
+            tol=1e-9,
+        ).fit(rows)
+        # Spark reports the objective in units of the label's variance.
+        label_variance = rows.agg(F.var_samp("label")).first()[0] or 1.0
+        objective = model.summary.objectiveHistory[-1] * label_variance
+        return LinearFit(model.coefficients.toArray(), model.intercept, objective)
+
+    def rmse(self, fits: Sequence[LinearFit], name: str) -> list[float]:
+        errors = [F.sqrt(F.avg((F.col("label") - fit.prediction()) ** 2)) for fit in fits]
+        result = list(part(self._vectors, name).agg(*errors).first())
+        if None in result:
+            raise ValueError(f"There are no {name} rows")
+        return result
+
+
+@contextmanager
+def linear_fitter(examples: DataFrame, n_features: int) -> Iterator[MomentFitter | IterativeFitter]:
+    """The fitter that suits the width of the examples, which have a ``split`` column."""
+    if n_features <= MAX_MOMENT_FEATURES:
+        yield MomentFitter(examples, n_features)
+        return
+    needed = examples.select("split", "label", "feature_indices", "feature_values")
+    vectors = with_vectors(needed, n_features).persist()
+    try:
+        yield IterativeFitter(vectors)
+    finally:
+        vectors.unpersist()
+
+
+def fit_elastic_net(examples: DataFrame, n_features: int, setting: Setting) -> LinearFit:
+    """Fit one model on all the examples."""
+    with linear_fitter(examples.withColumn("split", F.lit("training")), n_features) as fitter:
+        return fitter.fit(setting, "training")
+
+
+def _minimize(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
+    """Minimize ``v'Gv / 2 - target'v + l1 * sum|v|``.
+
+    Without ``l1`` this is a linear system; with it, coordinate descent starts from that solution
+    (Friedman, Hastie and Tibshirani, 2010).
+    """
+    v = np.linalg.lstsq(gram, target, rcond=1e-13)[0]
+    if not l1 or not len(v):
+        return v
+    for _ in range(_MAX_SWEEPS):
+        before = v.copy()
+        for j, row in enumerate(gram):
+            pull = target[j] - row @ v + row[j] * v[j]
+            v[j] = math.copysign(max(abs(pull) - l1, 0.0), pull) / row[j]
+        if np.abs(v - before).max() <= 1e-11 * np.abs(v).max():
+            return v
+    raise ArithmeticError(f"The elastic net did not converge in {_MAX_SWEEPS} sweeps")

@@ -1,0 +1,58 @@
+"""Joining rows to a lookup table that grows with the data, when some keys are very common."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.workspace import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+ROWS_PER_SALT = 1_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join ``rows`` (inner or left) to ``table``, which has one row per key and is cheap to scan.
+
+    The table is measured first. If it is small it is broadcast and the rows are not shuffled.
+    Otherwise the rows of each common key, null included, are spread by their ``row_id`` over as
+    many salts as that key needs, and only those keys' lookup rows are repeated.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
+    if _size_in_bytes(table) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    key = F.struct(*keys)
+    hot_keys = F.broadcast(_hot_keys(rows.select(key.alias("_key")), rows_per_salt))
+
+    def with_salt_count(df: DataFrame) -> DataFrame:
+        return df.withColumn("_key", key).join(hot_keys, "_key", "left").fillna({"_salts": 1})
+
+    salted_rows = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(row_id), "_salts"))
+    salted_table = with_salt_count(table).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    joined = salted_rows.join(salted_table, [*keys, "_salt"], how)
+    return joined.drop("_key", "_salts", "_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The size of the rows as JSON, which is close to their size in memory and fits any type."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def _hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The commonest keys that need more than one salt. All others are joined with a single one."""
+    salts = keys.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hottest = salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+    return materialize(hottest, "hot-keys")

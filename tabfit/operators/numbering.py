@@ -1,0 +1,37 @@
+"""Numbering the rows of a table that is too large for one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.bounded import small_table
+from tabfit.workspace import materialize
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a bigint column that numbers the rows from 0, without gaps, in an order without ties.
+
+    A window without partitions would sort everything in one task. Instead each range of the order
+    is sorted and numbered on its own, then shifted by the sizes of the ranges before it. Only those
+    sizes, one per shuffle partition, are collected and broadcast.
+    """
+    ranged = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        "ranges",
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
+    starts = accumulate((size for _, size, _ in ranges), initial=0)
+    shifts = small_table(
+        df.sparkSession,
+        ((number, start - first_id) for (number, _, first_id), start in zip(ranges, starts)),
+        "_range int, _shift bigint",
+    )
+    return (
+        ranged.join(F.broadcast(shifts), "_range")
+        .withColumn(name, F.col("_id") + F.col("_shift"))
+        .drop("_range", "_id", "_shift")
+    )

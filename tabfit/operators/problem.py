@@ -1,0 +1,61 @@
+"""The statement of a supervised task: what is predicted from what, on which rows."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import BooleanType, NumericType
+
+from tabfit.functions.values import column
+from tabfit.operators.encoding import Features
+from tabfit.operators.frames import is_usable, require_columns
+from tabfit.operators.splits import TRAIN_TEST, part, with_keyed_split
+
+
+@dataclass(frozen=True)
+class Problem:
+    """A label, its features, and the key by which rows are split.
+
+    ``classes`` lists the valid labels of a classification and is empty for a regression.
+    ``also_required`` names further columns that a row must have. A label among its own features
+    gives a perfect and useless fit, so it is refused unless ``allow_leakage`` is set.
+    """
+
+    key: str
+    label: str
+    features: Features
+    classes: tuple[int, ...] = ()
+    also_required: tuple[str, ...] = ()
+    allow_leakage: bool = False
+
+    def __post_init__(self) -> None:
+        if self.label in self.features.names and not self.allow_leakage:
+            raise ValueError(
+                f"The label {self.label} is also a feature; set allow_leakage to fit it anyway"
+            )
+
+    def qualifies(self, df: DataFrame) -> Column:
+        """Whether a row can be trained or tested on. Raises if columns are absent or mistyped."""
+        needed = [self.label, *self.features.names, *self.also_required]
+        require_columns(df.columns, [self.key, *needed])
+        self.features.check(df)
+        if not isinstance(df.schema[self.label].dataType, NumericType | BooleanType):
+            raise TypeError(f"Cannot use as a label: {df.schema[self.label].simpleString()}")
+        usable = is_usable(df, needed)
+        if self.classes:
+            usable &= column(self.label).cast("double").isin(*self.classes)
+        return usable
+
+    def rows(self, df: DataFrame) -> DataFrame:
+        """The qualifying rows with ``label``: an integer class, or a double to regress on."""
+        label = column(self.label).cast("int" if self.classes else "double")
+        return df.where(self.qualifies(df)).withColumn("label", label)
+
+    def split(self, df: DataFrame, weights: Mapping[str, float] = TRAIN_TEST) -> DataFrame:
+        """The qualifying rows with ``label`` and ``split``."""
+        return with_keyed_split(self.rows(df), [self.key], weights)
+
+    def train_test(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The qualifying rows, divided 70/30 by key."""
+        rows = self.split(df)
+        return part(rows, "train"), part(rows, "test")

@@ -1,0 +1,82 @@
+"""Least-squares regression on table columns."""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import PCA, PCAModel, StandardScalerModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.operators.encoding import Encoder, Features, standard_scaler
+from tabfit.operators.frames import is_usable
+from tabfit.operators.models import TabularModel
+
+
+class TrainingErrors(NamedTuple):
+    """How well a model fits its training rows. ``r2`` is None if the label is constant."""
+
+    n: int
+    mse: float
+    rmse: float
+    r2: float | None
+
+
+class Regressor(TabularModel):
+    """A linear model. Scoring adds ``prediction``."""
+
+    def coefficients(self, scaled: bool = False) -> dict[str, float]:
+        """The coefficient of every slot, by term, and the intercept.
+
+        They are in the features' own units, or with ``scaled`` in those that the model was fitted
+        in: per standard deviation if it standardizes.
+        """
+        linear = self.stage(LinearRegressionModel)
+        values = linear.coefficients.toArray()
+        if pca := self.stage(PCAModel):
+            values = pca.pc.toArray() @ values
+        if not scaled and (scaler := self.stage(StandardScalerModel)):
+            deviations = scaler.std.toArray()
+            values = np.divide(values, deviations, out=np.zeros_like(values), where=deviations > 0)
+        terms = [slot.term for slot in self.encoder.slots]
+        return {**dict(zip(terms, values.tolist(), strict=True)), "intercept": linear.intercept}
+
+    def training_errors(self) -> TrainingErrors:
+        """The errors recorded while fitting. A model read from storage no longer has them."""
+        summary = self.stage(LinearRegressionModel).summary
+        return TrainingErrors(
+            summary.numInstances,
+            summary.meanSquaredError,
+            summary.rootMeanSquaredError,
+            summary.r2 if math.isfinite(summary.r2) else None,
+        )
+
+    def outputs(self) -> dict[str, Column]:
+        return {"prediction": F.col("prediction")}
+
+
+def fit_linear(
+    train: DataFrame, features: Features, standardize: bool = False, components: int | None = None
+) -> Regressor:
+    """Fit ``label`` by least squares with intercept, on the rows where all values are usable.
+
+    With ``standardize`` the features are divided by their standard deviation first. With
+    ``components`` they are then reduced to that many principal components. Both are learned from
+    ``train`` alone and become part of the model.
+    """
+    features.check(train)
+    train = train.where(is_usable(train, [*features.names, "label"]))
+    encoder = Encoder.fit(train, features)
+    stages, vector = [], "features"
+    if standardize:
+        stages.append(standard_scaler())
+        vector = "scaled"
+    if components:
+        stages.append(PCA(k=components, inputCol=vector, outputCol="components"))
+        vector = "components"
+    # Spark solves the normal equations from one pass. The limits only apply when it has to
+    # iterate: on constant or collinear features, or on thousands of them.
+    stages.append(LinearRegression(featuresCol=vector, maxIter=1000, tol=1e-14))
+    return Regressor(encoder, Pipeline(stages=stages).fit(encoder.transform(train)).stages)

@@ -1,0 +1,79 @@
+"""Output folders that are replaced or extended atomically, without ever deleting anything.
+
+Each write goes to a subfolder of its own, ``table_version=<number>-<attempt>``, and counts once
+its commit marker exists. Readers never see half a write, a failed run leaves the previous result in
+place, and publishing a version again, as a restarted stream does, changes nothing. A folder has
+one writer at a time. Superseded versions are left to the storage's retention rules.
+"""
+
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tabfit.bounded import small_table
+from tabfit.sources import files
+
+_MARKER = "_COMMITTED"
+_PREFIX = "table_version="
+
+
+class VersionedFolder:
+    """Numbered, immutable versions of anything that Spark can write to a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> dict[int, str]:
+        """The path of every committed version, by ascending number."""
+        markers = files.glob(self.spark, f"{self.path}/{_PREFIX}*/{_MARKER}")
+        names = [marker.split("/")[-2] for marker in markers]
+        return {_number_of(name): f"{self.path}/{name}" for name in names}
+
+    def latest_path(self) -> str:
+        """The path of the newest committed version."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been published to {self.path}")
+        return versions[max(versions)]
+
+    def commit(self, write: Callable[[str], None], version: int | None = None) -> int:
+        """Have ``write`` fill a version, by default the next one, unless it is committed."""
+        versions = self.versions()
+        if version is None:
+            version = max(versions, default=-1) + 1
+        if version not in versions:
+            folder = f"{self.path}/{_PREFIX}{version:010d}-{uuid.uuid4().hex}"
+            write(folder)
+            files.touch(self.spark, f"{folder}/{_MARKER}")
+        return version
+
+
+class VersionedTable(VersionedFolder):
+    """A Parquet table whose versions are either full snapshots or appended batches."""
+
+    def publish(
+        self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store ``df`` as a version and return the stored rows."""
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        return self.read([self.commit(writer.parquet, version)], df.schema)
+
+    def latest(self) -> DataFrame:
+        """The newest snapshot."""
+        return self.spark.read.parquet(self.latest_path())
+
+    def read(self, versions: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of the given versions together, possibly none."""
+        committed = self.versions()
+        paths = [committed[version] for version in versions]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).drop("table_version")
+
+
+def _number_of(folder_name: str) -> int:
+    return int(folder_name.removeprefix(_PREFIX).partition("-")[0])

@@ -1,0 +1,32 @@
+"""Working folders on the storage that every executor shares."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """Return an unused path under ``spark.checkpoint.dir``; ``name`` says what it is for."""
+    return f"{_shared_root(spark).rstrip('/')}/tabfit/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table on shared storage and return that table.
+
+    Later steps read the stored rows, so they agree with each other and outlive lost executors.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabfit-"))
+    return context.getCheckpointDir()

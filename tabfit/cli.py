@@ -1,0 +1,272 @@
+"""The command line: ``python -m tabfit JOB INPUT OUTPUT [options]``.
+
+Every job writes its tables, and its model if it fits one, under OUTPUT and prints the first rows of
+each table. Running a job again replaces its results; running a stream again resumes it.
+"""
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabfit.functions.parsing import NON_FINITE_WORDS
+from tabfit.operators.classification import Classifier
+from tabfit.operators.encoding import Features
+from tabfit.operators.perceptron import Network
+from tabfit.operators.regression import Regressor
+from tabfit.operators.splits import SEED, keyed_split
+from tabfit.plans import catalog
+from tabfit.plans.bank import logistic, perceptron
+from tabfit.plans.bank.problem import FEATURES, FULL_FORM, SHORT_FEATURES, SHORT_FORM
+from tabfit.plans.cells.jobs import N_COMPONENTS, reduce_cell_files
+from tabfit.plans.findocs.jobs import extract_document_numbers
+from tabfit.plans.home_prices.jobs import explain_prices
+from tabfit.plans.housing.problem import HOME_VALUE, HOUSING_FORM
+from tabfit.plans.housing.valuation import evaluate_valuation
+from tabfit.plans.members import jobs as members
+from tabfit.plans.passengers.problems import PASSENGER_FORM
+from tabfit.plans.passengers.survival import evaluate_survival
+from tabfit.plans.results import JobResult
+from tabfit.plans.sparse.jobs import tune_on_lines
+from tabfit.sources import exports
+from tabfit.sources.datasets import Dataset, stream_parquet
+from tabfit.sources.forms import stream_typed_lines
+from tabfit.sources.lines import read_lines
+from tabfit.sources.quarantine import Screened
+from tabfit.streaming.ingest import ingest_csv_files
+from tabfit.streaming.requests import answer_stream
+from tabfit.streaming.runs import StreamRun
+from tabfit.workspace import materialize
+
+Tables = Mapping[str, DataFrame]
+Job = Callable[[SparkSession, Namespace], Tables]
+Option = tuple[str, dict]
+
+DATASETS = {dataset.name: dataset for dataset in catalog.TYPED_DATASETS}
+# The form that a request has to follow, and the kind of model that answers it.
+FORMS = {
+    "bank": (FULL_FORM, Classifier),
+    "bank-short": (SHORT_FORM, Classifier),
+    "passenger": (PASSENGER_FORM, Classifier),
+    "housing": (HOUSING_FORM, Regressor),
+}
+
+_JOBS: dict[Job, Sequence[Option]] = {}
+
+
+def option(flag: str, **settings) -> Option:
+    return flag, settings
+
+
+def job(*options: Option) -> Callable[[Job], Job]:
+    """Make a function a subcommand, named after it and described by its docstring."""
+
+    def register(function: Job) -> Job:
+        _JOBS[function] = options
+        return function
+
+    return register
+
+
+SEP = option("--sep", default=",", help="the CSV separator")
+TABLE_INPUT = (
+    option("--format", choices=["csv", "parquet"], default="csv"),
+    option("--infer-types", action="store_true", help="infer CSV types instead of declaring them"),
+    option("--mode", choices=["FAILFAST", "DROPMALFORMED", "PERMISSIVE"], default="FAILFAST"),
+    SEP,
+)
+LINE_INPUT = option("--format", choices=["text", "parquet"], default="text")
+DATASET = option("--dataset", choices=DATASETS, required=True)
+MODEL = option("--model", required=True, help="the model folder that a training job wrote")
+STRICT = option("--strict", action="store_true", help="fail on a bad line")
+INTERVAL = option("--interval", help="keep running, with a batch every e.g. '10 seconds'")
+
+
+@job(*TABLE_INPUT, option("--short", action="store_true", help="use the short form's features"))
+def bank_logistic(spark: SparkSession, args: Namespace) -> Tables:
+    """Train and test the logistic model of who subscribes after a marketing call."""
+    contacts = _table(spark, args, catalog.BANK_CONTACTS)
+    features = SHORT_FEATURES if args.short else FEATURES
+    return logistic.evaluate_logistic(contacts, features).publish(spark, args.output)
+
+
+@job(
+    *TABLE_INPUT,
+    option("--hidden-layers", type=int, nargs="+", default=perceptron.DEEP_NETWORK.hidden_layers),
+    option("--seed", type=int, default=Network.seed),
+    option("--max-iterations", type=int, default=Network.max_iterations),
+    option("--tolerance", type=float, default=Network.tolerance),
+    option("--standardize", action="store_true", help="center and scale the inputs"),
+)
+def bank_perceptron(spark: SparkSession, args: Namespace) -> Tables:
+    """Train and test a perceptron on marketing calls, by default with 18 hidden layers."""
+    contacts = _table(spark, args, catalog.BANK_CONTACTS)
+    network = Network(args.hidden_layers, args.seed, args.max_iterations, args.tolerance)
+    result = perceptron.evaluate_perceptron(contacts, network, args.standardize)
+    return result.publish(spark, args.output)
+
+
+@job(*TABLE_INPUT, option("--depths", type=int, nargs="+", default=perceptron.DEPTHS))
+def bank_depth_search(spark: SparkSession, args: Namespace) -> Tables:
+    """Choose the perceptron's number of hidden layers on validation calls."""
+    contacts = _table(spark, args, catalog.BANK_CONTACTS)
+    return perceptron.search_depth(contacts, args.depths).publish(spark, args.output)
+
+
+@job(*TABLE_INPUT)
+def bank_open_contacts(spark: SparkSession, args: Namespace) -> Tables:
+    """Train on the calls with a known outcome and score the others."""
+    contacts = _table(spark, args, catalog.BANK_CONTACTS)
+    return {"scores": logistic.score_open_contacts(contacts, args.output)}
+
+
+@job(*TABLE_INPUT)
+def passenger_survival(spark: SparkSession, args: Namespace) -> Tables:
+    """Train and test the logistic model of passenger survival."""
+    return evaluate_survival(_table(spark, args, catalog.PASSENGERS)).publish(spark, args.output)
+
+
+@job(*TABLE_INPUT, option("--features", nargs="+", default=HOME_VALUE.features.numeric))
+def housing_regression(spark: SparkSession, args: Namespace) -> Tables:
+    """Profile census tracts, then train and test the linear model of home value."""
+    tracts = _table(spark, args, catalog.HOUSING_TRACTS)
+    problem = replace(HOME_VALUE, features=Features(numeric=tuple(args.features)))
+    return evaluate_valuation(tracts, problem).publish(spark, args.output)
+
+
+@job(*TABLE_INPUT)
+def home_price_residuals(spark: SparkSession, args: Namespace) -> Tables:
+    """Fit listing prices on area features and give every listing's residual."""
+    return explain_prices(_table(spark, args, catalog.HOME_PRICES)).publish(spark, args.output)
+
+
+@job(*TABLE_INPUT, option("--leak-label", action="store_true", help="add the label as a feature"))
+def member_spend(spark: SparkSession, args: Namespace) -> Tables:
+    """Fit and explain the linear model of shop members' yearly spending."""
+    problem = members.SPENDING
+    if args.leak_label:
+        problem = members.with_label_as_feature(problem, allow_leakage=True)
+    result = members.explain_spending(_table(spark, args, catalog.SHOP_MEMBERS), problem)
+    return result.publish(spark, args.output)
+
+
+@job(LINE_INPUT, MODEL)
+def member_scores(spark: SparkSession, args: Namespace) -> Tables:
+    """Score exported member files with a stored spending model."""
+    return _both_sides(members.score_member_exports(_lines(spark, args), args.model, args.output))
+
+
+@job(LINE_INPUT, STRICT, option("--components", type=int, default=N_COMPONENTS))
+def cell_pca(spark: SparkSession, args: Namespace) -> Tables:
+    """Reduce files of tissue samples to their principal components."""
+    result = reduce_cell_files(_lines(spark, args), args.output, args.components, args.strict)
+    return result.publish(spark, args.output)
+
+
+@job(LINE_INPUT)
+def sparse_tuning(spark: SparkSession, args: Namespace) -> Tables:
+    """Tune a regularized linear model on files of sparse examples and score the held-out tenth."""
+    return tune_on_lines(_lines(spark, args), args.output).publish(spark, args.output)
+
+
+@job(LINE_INPUT)
+def findoc_numbers(spark: SparkSession, args: Namespace) -> Tables:
+    """Extract the document numbers from files of financial documents, unchanged."""
+    return extract_document_numbers(_lines(spark, args)).publish(spark, args.output)
+
+
+@job(
+    *TABLE_INPUT,
+    DATASET,
+    option("--keys", nargs="+", help="by default the data set's id"),
+    option("--weights", type=float, nargs=2, default=[70, 30], metavar=("TRAIN", "TEST")),
+    option("--seed", type=int, default=SEED),
+)
+def split(spark: SparkSession, args: Namespace) -> Tables:
+    """Split a data set by key into a train and a test table."""
+    dataset = DATASETS[args.dataset]
+    weights = dict(zip(("train", "test"), args.weights, strict=True))
+    parts = keyed_split(_table(spark, args, dataset), args.keys or [dataset.key], weights, args.seed)
+    return JobResult(parts).publish(spark, args.output)
+
+
+@job(LINE_INPUT)
+def audit_files(spark: SparkSession, args: Namespace) -> Tables:
+    """Compare the lines of CSV files with their headers, and infer the columns' types."""
+    lines = _lines(spark, args)
+    file_key = [name for name in ("file_id", "file_path") if name in lines.columns]
+    tables = {
+        "widths": exports.audit_widths(lines, file_key),
+        "types": exports.infer_types(lines.withColumn("input", F.lit(args.input)), "input"),
+    }
+    return JobResult(tables).publish(spark, args.output)
+
+
+@job(LINE_INPUT, DATASET, STRICT)
+def load_files(spark: SparkSession, args: Namespace) -> Tables:
+    """Load comma- and semicolon-separated files into a typed table with a quarantine."""
+    types = DATASETS[args.dataset].types
+    lines = _lines(spark, args)
+    return _both_sides(exports.load_export(lines, types, args.output, NON_FINITE_WORDS, args.strict))
+
+
+@job(DATASET, SEP, INTERVAL)
+def ingest_files(spark: SparkSession, args: Namespace) -> Tables:
+    """Append CSV files to a typed table as they arrive."""
+    run = StreamRun(args.output, args.interval)
+    types = DATASETS[args.dataset].types
+    return _both_sides(ingest_csv_files(spark, args.input, types, run, args.sep))
+
+
+@job(LINE_INPUT, MODEL, option("--form", choices=FORMS, required=True), INTERVAL)
+def answer_requests(spark: SparkSession, args: Namespace) -> Tables:
+    """Answer typed requests with a stored model as they arrive."""
+    form, model_class = FORMS[args.form]
+    if args.format == "parquet":
+        requests = stream_parquet(spark, args.input)
+    else:
+        requests = stream_typed_lines(spark, args.input, form.model_name)
+    model = model_class.load(spark, args.model)
+    return _both_sides(answer_stream(requests, form, model, StreamRun(args.output, args.interval)))
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tabfit", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for function, options in _JOBS.items():
+        name = function.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.add_argument("input", help="a file or a folder of files")
+        command.add_argument("output", help="the folder for the results")
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+        command.set_defaults(job=function)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    spark = SparkSession.builder.appName("tabfit").getOrCreate()
+    for name, table in args.job(spark, args).items():
+        print(name)
+        table.show(truncate=60)
+
+
+def _table(spark: SparkSession, args: Namespace, dataset: Dataset) -> DataFrame:
+    """The typed input. Jobs read it several times, so CSV is parsed once into Parquet."""
+    if args.format == "parquet":
+        return spark.read.parquet(args.input)
+    parsed = dataset.from_csv(spark, args.input, args.infer_types, args.sep, args.mode)
+    return materialize(parsed, dataset.name)
+
+
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "parquet":
+        return spark.read.parquet(args.input)
+    return read_lines(spark, args.input)
+
+
+def _both_sides(screened: Screened) -> Tables:
+    return {"accepted": screened.accepted, "quarantined": screened.quarantined}

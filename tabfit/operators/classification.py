@@ -38,9 +38,12 @@ class Classifier(TabularModel):
         return self.stage(ProbabilisticClassificationModel)
 
     def outputs(self) -> dict[str, Column]:
+        classes = self.classes
+        # Logistic regression gives two probabilities even if training had only one class.
+        probabilities = F.slice(vector_to_array("probability"), 1, len(classes))
         return {
             "prediction": F.col("_class").cast("int"),
-            "probabilities": F.map_from_arrays(F.lit(self.classes), vector_to_array("probability")),
+            "probabilities": F.map_from_arrays(F.lit(classes), probabilities),
         }
 
 

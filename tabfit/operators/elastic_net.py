@@ -30,7 +30,9 @@ from tabfit.operators.moments import MAX_MOMENT_FEATURES, Moments, example_momen
 from tabfit.operators.sparse import with_vectors
 from tabfit.operators.splits import part
 
-_MAX_SWEEPS = 100_000
+_MAX_SWEEPS = 1000
+# Directions in which the features vary this much less than in others count as collinear.
+_RANK_TOLERANCE = 1e-13
 
 
 class Setting(NamedTuple):
@@ -155,17 +157,32 @@ def fit_elastic_net(examples: DataFrame, n_features: int, setting: Setting) -> L
 def _minimize(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
     """Minimize ``v'Gv / 2 - target'v + l1 * sum|v|``.
 
-    Without ``l1`` this is a linear system; with it, coordinate descent starts from that solution
-    (Friedman, Hastie and Tibshirani, 2010).
+    Without ``l1`` this is a linear system. With it, sweeps of coordinate descent find out which
+    entries are not zero (Friedman, Hastie and Tibshirani, 2010). They alone would crawl along
+    correlated features, so those entries are solved for exactly in between.
     """
-    v = np.linalg.lstsq(gram, target, rcond=1e-13)[0]
-    if not l1 or not len(v):
-        return v
+    if not l1 or not len(target):
+        return np.linalg.lstsq(gram, target, rcond=_RANK_TOLERANCE)[0]
+    v = np.zeros(len(target))
     for _ in range(_MAX_SWEEPS):
         before = v.copy()
         for j, row in enumerate(gram):
             pull = target[j] - row @ v + row[j] * v[j]
-            v[j] = math.copysign(max(abs(pull) - l1, 0.0), pull) / row[j]
-        if np.abs(v - before).max() <= 1e-11 * np.abs(v).max():
+            v[j] = (pull - min(max(pull, -l1), l1)) / row[j]
+        if np.abs(v - before).max() <= 1e-12 * np.abs(v).max():
             return v
+        _settle_nonzero(v, gram, target, l1)
     raise ArithmeticError(f"The elastic net did not converge in {_MAX_SWEEPS} sweeps")
+
+
+def _settle_nonzero(v: np.ndarray, gram: np.ndarray, target: np.ndarray, l1: float) -> None:
+    """Move the non-zero entries of ``v`` to their optimum; one that reaches zero stays there."""
+    while len(active := np.flatnonzero(v)):
+        curvature = gram[np.ix_(active, active)] * (1 + _RANK_TOLERANCE * np.eye(len(active)))
+        step = np.linalg.solve(curvature, (target - gram @ v - l1 * np.sign(v))[active])
+        overshoot = -step / v[active]
+        if overshoot.max() < 1:
+            v[active] += step
+            return
+        v[active] += step / overshoot.max()
+        v[active[overshoot.argmax()]] = 0.0

@@ -98,7 +98,9 @@ class Encoder:
         end = next(i for i, stage in enumerate(stages) if isinstance(stage, VectorAssembler))
         categories = {}
         if isinstance(indexer := stages[0], StringIndexerModel):
-            categories = dict(zip(indexer.getInputCols(), indexer.labelsArray, strict=True))
+            # PySpark pads an indexer's shorter label lists with nulls.
+            for name, labels in zip(indexer.getInputCols(), indexer.labelsArray, strict=True):
+                categories[name] = [label for label in labels if label is not None]
         numeric = stages[end].getInputCols()[len(categories) :]
         return cls(Features(tuple(categories), tuple(numeric)), categories, stages[: end + 1])
 
@@ -123,7 +125,7 @@ class Encoder:
         return PipelineModel(list(self.stages)).transform(df)
 
     def index(self, feature: str) -> Column:
-        """An encoded row's category number; the number of categories if it is null or unseen."""
+        """An encoded row's category number; beyond the known ones if it is null or unseen."""
         return F.col(f"_index_{self.features.categorical.index(feature)}").cast("int")
 
     def one_hot(self, feature: str) -> Column:
@@ -133,7 +135,7 @@ class Encoder:
     def unseen(self) -> Column:
         """The features in which an encoded row has no known category, joined by commas."""
         return names_where(
-            {name: self.index(name) == len(known) for name, known in self.categories.items()}
+            {name: self.index(name) >= len(known) for name, known in self.categories.items()}
         )
 
 
@@ -163,10 +165,11 @@ def _one_hot_stages(
     # column metadata, where OneHotEncoder would refuse an empty one.
     folded = ", ".join(map("least({}, {}) AS {}".format, indices, baselines, levels))
     fold_unseen = SQLTransformer(statement=f"SELECT *, {folded} FROM __THIS__")
-    # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows.
+    # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It drops the
+    # baseline only afterwards, or it would refuse a feature with a single category.
     sizes = [
         F.lit(0.0).alias(level, metadata={"ml_attr": {"type": "nominal", "num_vals": last + 1}})
         for level, last in zip(levels, baselines, strict=True)
     ]
-    one_hot = OneHotEncoder(inputCols=levels, outputCols=outputs).fit(spark.range(0).select(sizes))
-    return [indexer, fold_unseen, one_hot]
+    one_hot = OneHotEncoder(inputCols=levels, outputCols=outputs, dropLast=False)
+    return [indexer, fold_unseen, one_hot.fit(spark.range(0).select(sizes)).setDropLast(True)]

@@ -1,5 +1,7 @@
 """The logistic model of who subscribes: training, diagnostics and scoring."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def fit_subscription_model(train: DataFrame, features: Features = FEATURES) -> C
         return fit_logistic(training)
 
 
-def evaluate_logistic(contacts: DataFrame) -> JobResult:
+def evaluate_logistic(contacts: DataFrame, features: Features = FEATURES) -> JobResult:
     """Train the logistic model and report how it does on held-out calls."""
-    return classify_holdout(contacts, SUBSCRIPTION, fit_subscription_model)
+    fit = partial(fit_subscription_model, features=features)
+    return classify_holdout(contacts, SUBSCRIPTION, fit)
 
 
 def score_open_contacts(contacts: DataFrame, folder: str) -> DataFrame:
@@ -121,5 +124,6 @@ def bank_short_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
     model = fit_subscription_model(train, SHORT_FEATURES)
     requests = FULL_FORM.addressed(SCORE_REQUESTS.table(spark, data_dir))
-    short = requests.where(FULL_FORM.is_too_short()).select("request_id", "raw_line").distinct()
+    typed = requests.select("request_id", "raw_line").dropna()
+    short = typed.where(FULL_FORM.is_too_short()).distinct()
     return binary_scores(answer_requests(short, SHORT_FORM, model).lines, "request_id", "status")

@@ -7,7 +7,7 @@ Rows with the same ``request_id`` are copies.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.parsing import Record
@@ -69,5 +69,18 @@ def validate_requests(requests: DataFrame, forms: Sequence[Form]) -> DataFrame:
     return listed.withColumn("status", status).drop("_fields")
 
 
+def stream_typed_lines(spark: SparkSession, path: str, model_name: str) -> DataFrame:
+    """Stream the lines of text files arriving at ``path`` as requests to one model.
+
+    Equal lines of a file are one request. ``request`` keeps the text, to find the answers by.
+    """
+    return spark.readStream.text(path).select(
+        F.xxhash64("_metadata.file_path", "value").alias("request_id"),
+        F.lit(model_name).alias("model_name"),
+        F.col("value").alias("request"),
+        F.col("value").alias("raw_line"),
+    )
+
+
 def _fields() -> Column:
     return F.split("raw_line", ";")

@@ -1,0 +1,136 @@
+import numpy as np
+import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabfit.bounded import small_table
+from tabfit.operators.components import PrincipalComponents
+from tabfit.operators.elastic_net import Setting, fit_elastic_net, fit_moments
+from tabfit.operators.encoding import Features, assemble
+from tabfit.operators.evaluation import regression_errors
+from tabfit.operators.moments import MAX_MOMENT_FEATURES, example_moments
+from tabfit.operators.regression import fit_linear
+from tabfit.operators.sparse import as_examples, with_vectors
+from tabfit.operators.tuning import DEFAULT_GRID, tune_elastic_net
+from tests import brute_force
+from tests.support import assert_same_rows
+
+NAMES = ("a", "b", "c", "constant")
+FEATURES = Features(numeric=NAMES)
+
+_random = np.random.default_rng(1)
+X = np.column_stack([_random.normal([5, 0, -200], [1, 0.01, 50], (400, 3)), np.full(400, 0.1)])
+Y = X[:, :2] @ [2, -100] + 3 + _random.normal(size=400)
+
+
+def table(spark: SparkSession, x: np.ndarray = X, y: np.ndarray = Y) -> DataFrame:
+    rows = [(no, *values, label) for no, (values, label) in enumerate(zip(x, y))]
+    schema = "no int, a double, b double, c double, constant double, label double"
+    split = "CASE WHEN no < 250 THEN 'fit' WHEN no < 350 THEN 'validation' ELSE 'test' END AS split"
+    return as_examples(small_table(spark, rows, schema).selectExpr("*", split), NAMES)
+
+
+def test_a_constant_feature_gets_no_weight(spark):
+    *slopes, intercept = np.linalg.lstsq(np.column_stack([X[:, :3], np.ones(400)]), Y)[0]
+    coefficients = fit_linear(table(spark), FEATURES, standardize=True).coefficients()
+    assert list(coefficients.values()) == pytest.approx([*slopes, 0, intercept], rel=1e-6)
+
+
+def test_a_repeated_feature_does_not_change_the_predictions(spark):
+    rows = table(spark).withColumn("twin", 2 * F.col("a"))
+    plain, doubled = (fit_linear(rows, Features(numeric=n)) for n in (("a",), ("a", "twin")))
+    assert_same_rows(doubled.predict(rows), plain.predict(rows), tolerance=1e-6)
+
+
+def test_coefficients_of_a_model_on_components_are_in_the_features_units(spark):
+    model = fit_linear(table(spark), FEATURES, standardize=True, components=2)
+    *slopes, intercept = model.coefficients().values()
+    predictions = model.predict(table(spark)).select("no", "prediction")
+    assert_same_rows(predictions, enumerate(X @ slopes + intercept))
+
+
+def test_a_constant_label_has_no_r2(spark):
+    rows = table(spark, y=np.full(400, 0.1))
+    model = fit_linear(rows, Features(numeric=("a",)))
+    assert model.training_errors().r2 is None
+    assert regression_errors(model.predict(rows)).first().r2 is None
+
+
+def test_errors_of_no_rows_are_null(spark):
+    nothing = table(spark).limit(0).withColumn("prediction", F.lit(0.0))
+    assert_same_rows(regression_errors(nothing), [(0, *[None] * 5)])
+
+
+def test_components_ignore_units_and_constant_measurements(spark, folder):
+    rescaled = assemble(table(spark, X * [1000, 1, 0.001, 7]), NAMES)
+    PrincipalComponents.fit(rescaled, 2).save(spark, folder)
+    components, expected = PrincipalComponents.load(spark, folder), brute_force.Components(X, 2)
+    scores = components.project(rescaled).select("no", "pc1", "pc2")
+    assert_same_rows(scores, [(no, *row) for no, row in enumerate(expected.project(X))])
+    assert_same_rows(components.variance(spark).select("eigenvalue"), zip(expected.eigenvalues[:2]))
+
+
+def test_moments_of_parts_add_up_even_far_from_zero(spark):
+    x = X + [1e9, 0, 0, 0]
+    parts = example_moments(table(spark, x).repartition(5), 4, "split")
+    whole, data = parts["fit"] + parts["validation"] + parts["test"], np.column_stack([x, Y])
+    assert whole.n == 400
+    assert whole.mean == pytest.approx(data.mean(axis=0))
+    assert whole.covariance == pytest.approx(np.cov(data, rowvar=False, ddof=0), abs=1e-6)
+    assert whole.covariance[3, 3] == 0
+
+
+def test_solving_the_moments_gives_sparks_own_elastic_net(spark):
+    rows = as_examples(table(spark).where("split = 'fit'"), NAMES[:3])
+    moments, vectors = example_moments(rows, 3, "split")["fit"], with_vectors(rows, 3)
+    for setting in DEFAULT_GRID:
+        theirs = LinearRegression(
+            regParam=setting.reg_param,
+            fitIntercept=setting.fit_intercept,
+            elasticNetParam=setting.elastic_net,
+            solver="normal",
+            tol=1e-14,
+        ).fit(vectors)
+        ours = fit_moments(moments, setting)
+        expected = pytest.approx([*theirs.coefficients, theirs.intercept], rel=1e-5, abs=1e-7)
+        assert [*ours.coefficients, ours.intercept] == expected
+
+
+@pytest.mark.parametrize("fit_intercept", [True, False])
+def test_lasso_converges_on_nearly_collinear_features(spark, fit_intercept):
+    x = np.column_stack([X[:, 0] + 1000, X[:, 0] + 1e-4 * X[:, 2] + 2000, X[:, 0], X[:, 3]])
+    setting = Setting(0.01, fit_intercept, 1.0)
+    fit = fit_elastic_net(table(spark, x), 4, setting)
+    residuals = Y - x @ fit.coefficients - fit.intercept
+    pull = (x[:, :3] / x[:, :3].std(axis=0)).T @ residuals / len(Y)
+    active = fit.coefficients[:3] != 0
+    assert pull[active] == pytest.approx(0.01 * np.sign(fit.coefficients[:3][active]), abs=1e-6)
+    assert np.abs(pull).max() <= 0.01 + 1e-6 and fit.coefficients[3] == 0
+
+
+def test_a_constant_label_is_fitted_by_the_intercept(spark):
+    fit = fit_elastic_net(table(spark, y=np.full(400, 0.1)), 4, Setting(0.1, True, 0.5))
+    assert [*fit.coefficients, fit.intercept, fit.objective] == pytest.approx([0, 0, 0, 0, 0.1, 0])
+
+
+def test_wide_examples_are_tuned_to_the_same_result(spark):
+    grid = [Setting(2.0, True, 0.5), Setting(0.1, True, 0.5)]
+    narrow, narrow_fit = tune_elastic_net(table(spark), 4, grid)
+    wide, wide_fit = tune_elastic_net(table(spark).coalesce(1), MAX_MOMENT_FEATURES + 1, grid)
+    assert wide.best == narrow.best and wide.rmse == pytest.approx(narrow.rmse, rel=0.005)
+    assert wide_fit.coefficients[:4] == pytest.approx(narrow_fit.coefficients, rel=0.005, abs=1e-6)
+    assert wide_fit.objective == pytest.approx(narrow_fit.objective, rel=0.005)
+
+
+def test_test_rows_affect_neither_the_choice_nor_the_refit(spark):
+    spoiled = np.where(np.arange(400) < 350, Y, 1e6)
+    validation, fit = tune_elastic_net(table(spark), 4, DEFAULT_GRID)
+    other_validation, other_fit = tune_elastic_net(table(spark, y=spoiled), 4, DEFAULT_GRID)
+    assert other_validation.rmse == pytest.approx(validation.rmse, rel=1e-12)
+    assert other_fit.coefficients == pytest.approx(fit.coefficients, rel=1e-12)
+
+
+def test_tuning_without_validation_rows_fails_clearly(spark):
+    with pytest.raises(ValueError, match="no validation rows"):
+        tune_elastic_net(table(spark).where("no < 250"), 4, DEFAULT_GRID)

@@ -1,0 +1,187 @@
+import math
+
+import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from tabfit.bounded import small_table
+from tabfit.operators.answering import answer_requests
+from tabfit.operators.classification import Classifier, fit_logistic, probability_of, training_set
+from tabfit.operators.encoding import Encoder, Features
+from tabfit.operators.evaluation import confusion_matrix
+from tabfit.operators.perceptron import Network, fit_perceptron, weight_table
+from tabfit.operators.problem import Problem
+from tabfit.sources.forms import Form
+from tabfit.sources.versions import VersionedFolder
+from tests.support import assert_same_rows, records
+
+FEATURES = Features(categorical=("color", "shape"), numeric=("size",))
+SCHEMA = "color string, shape string, size double"
+ODD_ROWS = [
+    ("red", "box", 1.0),
+    ("red", "cone", 1.0),
+    ("pink", "cone", 1.0),
+    (None, "box", 1.0),
+    ("red", "box", math.inf),
+]
+
+
+@pytest.fixture(scope="module")
+def toys(spark):
+    """Toys of the classes 3 and 7; large ones tend to be 7."""
+    random = np.random.default_rng(0)
+    sizes = random.normal(size=300)
+    rows = zip(
+        random.choice(["red", "", "blue"], 300, p=[0.6, 0.3, 0.1]),
+        random.choice(["box", "ball"], 300, p=[0.7, 0.3]),
+        sizes,
+        np.where(sizes + random.normal(size=300) > 0, 7, 3),
+    )
+    return small_table(spark, rows, f"{SCHEMA}, label int")
+
+
+@pytest.fixture(scope="module")
+def model(toys):
+    with training_set(toys, FEATURES) as training:
+        return fit_logistic(training)
+
+
+def test_empty_text_is_a_category_and_the_rarest_has_no_slot(toys):
+    encoder = Encoder.fit(toys, FEATURES)
+    assert [slot.term for slot in encoder.slots] == ["color=red", "color=", "shape=box", "size"]
+    row = encoder.transform(toys.where("color = '' AND shape = 'ball'")).first()
+    assert list(row.features.toArray()) == [0, 1, 0, row.size]
+
+
+def test_a_single_category_takes_no_slot(toys):
+    boxes = toys.where("shape = 'box'")
+    encoder = Encoder.fit(boxes, Features(categorical=("shape",)))
+    assert encoder.transform(boxes).select(encoder.one_hot("shape")).first()[0].size == 0
+
+
+def test_text_cannot_be_assembled_without_encoding(toys):
+    with pytest.raises(TypeError, match="Cannot assemble without encoding: color:string"):
+        Encoder.fit(toys, Features(numeric=("size", "color")))
+
+
+def test_a_text_label_is_refused(toys):
+    with pytest.raises(TypeError, match="label: color:string"):
+        Problem("size", "color", Features(numeric=("size",))).rows(toys)
+
+
+def test_training_without_rows_fails_clearly(toys):
+    with pytest.raises(ValueError, match="no complete training rows"):
+        with training_set(toys.limit(0), FEATURES):
+            pass
+
+
+def test_training_leaves_nothing_cached(spark, model):
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_scoring_tells_each_row_why_it_has_no_answer(spark, model):
+    scored = model.score(small_table(spark, ODD_ROWS, SCHEMA))
+    answered = F.col("prediction").isNotNull()
+    assert [tuple(row) for row in scored.select("status", "unseen_features", answered).collect()] == [
+        ("scored", "", True),
+        ("unseen_category", "shape", False),
+        ("unseen_category", "color,shape", False),
+        ("incomplete", "color", False),
+        ("incomplete", "", False),
+    ]
+
+
+def test_an_unseen_category_can_count_as_the_rarest(spark, model):
+    rows = small_table(spark, [("pink", "cone", 1.0), ("blue", "ball", 1.0)], SCHEMA)
+    unseen, rarest = model.score(rows, unseen_as_rarest=True).select("probabilities").collect()
+    assert unseen == rarest and unseen.probabilities
+
+
+def test_predictions_are_class_values_and_unknown_classes_have_no_chance(spark, model):
+    rows = small_table(spark, [("red", "box", -9.0), ("red", "box", 9.0)], SCHEMA)
+    scored = model.predict(rows).select("prediction", probability_of(7), probability_of(5))
+    assert_same_rows(scored, [(3, 0.0, 0.0), (7, 1.0, 0.0)], tolerance=1e-3)
+
+
+def test_a_model_of_one_class_predicts_it(toys):
+    with training_set(toys.where("label = 7"), FEATURES) as training:
+        scored = fit_logistic(training).predict(toys)
+    assert_same_rows(scored.select("prediction", probability_of(7)).distinct(), [(7, 1.0)])
+
+
+def test_scoring_names_the_missing_features(toys, model):
+    with pytest.raises(ValueError, match="Missing columns: shape, size"):
+        model.score(toys.select("color"))
+
+
+def test_a_stored_model_is_the_same_model(spark, toys, model, folder):
+    model.save(spark, folder)
+    loaded = Classifier.load(spark, folder)
+    rows = toys.drop("label").union(small_table(spark, ODD_ROWS, SCHEMA))
+    assert records(loaded.score(rows)) == records(model.score(rows))
+    assert (loaded.encoder.slots, loaded.classes) == (model.encoder.slots, [3, 7])
+    without_the_library = PipelineModel.load(VersionedFolder(spark, folder).latest_path())
+    assert without_the_library.transform(toys).where("probability IS NOT NULL").count() == 300
+
+
+def test_requests_are_told_what_is_wrong_with_them(spark, model):
+    types = {"size": "double", "color": "string", "shape": "string", "count": "int"}
+    lines = ["9;red;box;1", "9;red;cone;1", "9;red;box;many", "9;red", None]
+    requests = small_table(spark, enumerate(lines), "request_id long, raw_line string")
+    answers = answer_requests(requests, Form("toy", types, "too_short"), model)
+    assert_same_rows(
+        answers.lines.select("request_id", "status", "prediction", "reason"),
+        [
+            (0, "scored", 7, None),
+            (1, "bad_input", None, "unseen categories: shape"),
+            (2, "bad_input", None, "invalid fields: count"),
+            (3, "too_short", None, "missing fields: shape,count"),
+            (4, "too_short", None, "missing fields: size,color,shape,count"),
+        ],
+    )
+
+
+def test_a_form_that_cannot_feed_the_model_is_refused(toys, model):
+    with pytest.raises(ValueError, match="Missing columns: color, shape"):
+        answer_requests(toys, Form("toy", {"size": "double"}), model)
+
+
+@pytest.mark.parametrize(
+    ("network", "message"),
+    [
+        (Network([3], inputs=42), "42 inputs, the data 4 slots"),
+        (Network([3], outputs=15), "15 outputs, the data 2 classes"),
+        (Network([3, 0]), "at least one unit"),
+    ],
+)
+def test_layer_sizes_that_do_not_fit_are_refused(toys, network, message):
+    with training_set(toys, FEATURES) as training, pytest.raises(ValueError, match=message):
+        fit_perceptron(training, network)
+
+
+def test_the_weight_table_is_enough_to_score_without_spark(spark, toys):
+    with training_set(toys, FEATURES, standardize=True) as training:
+        network = fit_perceptron(training, Network([5, 3], max_iterations=15))
+    entries = weight_table(spark, network).toPandas().sort_values(["from_unit", "unit"])
+
+    def of(kind: str, layer: int):
+        return entries[(entries.kind == kind) & (entries.layer == layer)]
+
+    for row in records(network.predict(toys.limit(20))):
+        inputs = zip(of("input", 0).feature, of("input", 0).category)
+        x = np.array([row[name] if value is None else row[name] == value for name, value in inputs])
+        x = (x - of("mean", 0).value.to_numpy()) / of("stddev", 0).value.to_numpy()
+        for layer in (1, 2, 3):
+            weights = of("weight", layer).value.to_numpy().reshape(len(x), -1)
+            powers = np.exp(x @ weights + of("bias", layer).value.to_numpy())
+            x = powers / (powers.sum() if layer == 3 else 1 + powers)
+        classes = map(int, of("output", 3).category)
+        assert dict(zip(classes, x)) == pytest.approx(row["probabilities"])
+
+
+def test_confusion_matrix_keeps_a_class_that_is_only_predicted(spark):
+    pairs = small_table(spark, [(0, 0), (0, 0), (0, 2), (None, 0)], "label int, prediction int")
+    cells = [(0, 0, 2, 3), (0, 2, 1, 3), (2, 0, 0, 0), (2, 2, 0, 0)]
+    assert_same_rows(confusion_matrix(pairs), [(*cell, 2 / 3) for cell in cells])
+    assert_same_rows(confusion_matrix(pairs.limit(0), classes=[1]), [(1, 1, 0, 0, None)])

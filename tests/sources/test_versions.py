@@ -1,0 +1,30 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tabfit.sources.versions import VersionedTable
+from tests.support import assert_same_rows
+
+
+def test_the_latest_snapshot_wins_and_earlier_ones_stay_readable(spark, folder):
+    table = VersionedTable(spark, folder)
+    first = table.publish(spark.range(2))
+    table.publish(spark.range(5, 6))
+    assert_same_rows(table.latest(), [(5,)])
+    assert_same_rows(first, [(0,), (1,)])
+    assert_same_rows(table.read(table.versions(), first.schema), [(0,), (1,), (5,)])
+
+
+def test_publishing_a_committed_version_again_changes_nothing(spark, folder):
+    table = VersionedTable(spark, folder)
+    table.publish(spark.range(1), version=7)
+    assert_same_rows(table.publish(spark.range(9), version=7), [(0,)])
+
+
+def test_a_failed_write_is_invisible_and_can_be_retried(spark, folder):
+    table = VersionedTable(spark, folder)
+    with pytest.raises(Exception, match="disk on fire"):
+        table.publish(spark.range(3).select(F.raise_error("disk on fire").cast("long")), 0)
+    with pytest.raises(FileNotFoundError):
+        table.latest()
+    assert table.read(table.versions(), spark.range(0).schema).count() == 0
+    assert table.publish(spark.range(3), 0).count() == 3

@@ -1,0 +1,33 @@
+from types import SimpleNamespace
+
+import pytest
+
+from tabfit.bounded import collect_at_most
+from tabfit.workspace import materialize, run_folder
+
+
+def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_run_folders_are_distinct_and_under_the_configured_folder():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs://shared/work/"})
+    first, second = run_folder(session, "job"), run_folder(session, "job")
+    assert first != second and first.startswith("hdfs://shared/work/tabfit/job-")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        run_folder(cluster_session({}), "job")
+
+
+def test_materialized_rows_come_from_files(spark):
+    stored = materialize(spark.range(10), "numbers")
+    assert stored.inputFiles() and stored.count() == 10
+
+
+def test_collecting_too_many_rows_raises_instead_of_truncating(spark):
+    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
+    with pytest.raises(ValueError, match="more than 3 things"):
+        collect_at_most(spark.range(4), 3, "things")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.parsing import NON_FINITE_WORDS
-from tabfit.operators.classification import Classifier
+from tabfit.models.classification import Classifier
+from tabfit.models.perceptron import Network
+from tabfit.models.regression import Regressor
 from tabfit.operators.encoding import Features
-from tabfit.operators.perceptron import Network
-from tabfit.operators.regression import Regressor
 from tabfit.operators.splits import SEED, keyed_split
 from tabfit.plans import catalog
 from tabfit.plans.bank import logistic, perceptron
@@ -38,7 +38,7 @@ from tabfit.sources.quarantine import Screened
 from tabfit.streaming.ingest import ingest_csv_files
 from tabfit.streaming.requests import answer_stream
 from tabfit.streaming.runs import StreamRun
-from tabfit.workspace import materialize
+from tabfit.tables.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 Job = Callable[[SparkSession, Namespace], Tables]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import complaint
+from tabfit.models.base import SCORED, TabularModel
 from tabfit.operators.frames import require_columns
-from tabfit.operators.models import SCORED, TabularModel
 from tabfit.sources.forms import BAD_INPUT, Form
 from tabfit.sources.quarantine import Screened
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.values import holds
 from tabfit.operators.encoding import Encoder
 from tabfit.operators.frames import is_usable
-from tabfit.sources.versions import VersionedFolder
+from tabfit.tables.versions import VersionedFolder
 
 SCORED = "scored"
 INCOMPLETE = "incomplete"

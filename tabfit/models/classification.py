@@ -11,10 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.models.base import TabularModel
 from tabfit.operators.categories import learn_categories
 from tabfit.operators.encoding import Encoder, Features, standard_scaler
 from tabfit.operators.frames import is_usable
-from tabfit.operators.models import TabularModel
 
 # Below this many rows, scheduling a task in every iteration costs more than the task saves.
 MIN_ROWS_PER_TASK = 30_000

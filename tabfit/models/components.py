@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
 from tabfit.operators.encoding import standard_scaler
-from tabfit.sources.versions import VersionedFolder
+from tabfit.tables.bounded import small_table
+from tabfit.tables.versions import VersionedFolder
 
 
 @dataclass(frozen=True)

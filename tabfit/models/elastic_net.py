@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import sparse_dot
-from tabfit.operators.moments import MAX_MOMENT_FEATURES, Moments, example_moments
+from tabfit.models.moments import MAX_MOMENT_FEATURES, Moments, example_moments
 from tabfit.operators.sparse import with_vectors
 from tabfit.operators.splits import part
 

@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.models.base import TabularModel
 from tabfit.operators.encoding import Encoder, Features, standard_scaler
 from tabfit.operators.frames import is_usable
-from tabfit.operators.models import TabularModel
 
 
 class TrainingErrors(NamedTuple):

@@ -1 +1 @@
-"""Reusable steps from DataFrame to DataFrame or to a fitted model, for any table."""
+"""Steps that prepare, describe or evaluate the rows of any table."""

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.bounded import collect_at_most, small_table
 from tabfit.functions.values import column
-from tabfit.operators.lookup import lookup_join
-from tabfit.operators.numbering import with_position
+from tabfit.tables.bounded import collect_at_most, small_table
+from tabfit.tables.lookup import lookup_join
+from tabfit.tables.numbering import with_position
 
 # A model holds a weight for each one-hot category, so their number has to be bounded.
 MAX_ONE_HOT_CATEGORIES = 100_000

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tabfit.bounded import small_table
 from tabfit.functions.values import names_where
 from tabfit.operators.categories import learn_categories
 from tabfit.operators.frames import require_columns
+from tabfit.tables.bounded import small_table
 
 
 @dataclass(frozen=True)

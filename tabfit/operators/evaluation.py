@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.bounded import collect_at_most, small_table
+from tabfit.tables.bounded import collect_at_most, small_table
 
 MAX_CLASSES = 1000
 # Keeps the loss of a certain but wrong prediction finite.

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tabfit.bounded import small_table
 from tabfit.functions.values import all_of, column, is_finite
+from tabfit.tables.bounded import small_table
 
 
 def require_columns(available: Iterable[str], required: Iterable[str]) -> None:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabfit.bounded import collect_at_most, small_table
 from tabfit.operators.splits import SEED
-from tabfit.workspace import materialize
+from tabfit.tables.bounded import collect_at_most, small_table
+from tabfit.tables.workspace import materialize
 
 MAX_STRATA = 10_000
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.values import column
 from tabfit.functions.vectors import array_literal, sparse_vector
-from tabfit.operators.lookup import lookup_join
-from tabfit.operators.moments import MAX_MOMENT_FEATURES
-from tabfit.operators.numbering import with_position
-from tabfit.workspace import materialize
+from tabfit.models.moments import MAX_MOMENT_FEATURES
+from tabfit.tables.lookup import lookup_join
+from tabfit.tables.numbering import with_position
+from tabfit.tables.workspace import materialize
 
 # Per-feature values travel inside the plan up to this many features, and by a join beyond.
 MAX_INLINE_FEATURES = 65_536

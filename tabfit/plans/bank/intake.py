@@ -8,7 +8,7 @@ from tabfit.plans.bank.problem import FEATURES
 from tabfit.plans.catalog import BANK_CONTACTS, EXPORT_LINES, exports_of
 from tabfit.sources.exports import load_export
 from tabfit.streaming.runs import StreamRun
-from tabfit.workspace import run_folder
+from tabfit.tables.workspace import run_folder
 
 
 def profile_arriving_calls(calls: DataFrame, run: StreamRun) -> DataFrame:

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
-from tabfit.operators.answering import answer_requests
-from tabfit.operators.classification import (
+from tabfit.models.answering import answer_requests
+from tabfit.models.classification import (
     Classifier,
     fit_logistic,
     logistic_coefficients,
@@ -22,10 +21,11 @@ from tabfit.plans.bank.samples import draw_balanced
 from tabfit.plans.catalog import BANK_CONTACTS, SCORE_REQUESTS
 from tabfit.plans.holdout import binary_scores, classify_holdout
 from tabfit.plans.results import JobResult
-from tabfit.sources.versions import VersionedTable
 from tabfit.streaming.requests import answer_stream
 from tabfit.streaming.runs import StreamRun
-from tabfit.workspace import run_folder
+from tabfit.tables.bounded import small_table
+from tabfit.tables.versions import VersionedTable
+from tabfit.tables.workspace import run_folder
 
 
 def fit_subscription_model(train: DataFrame, features: Features = FEATURES) -> Classifier:

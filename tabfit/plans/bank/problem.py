@@ -1,7 +1,7 @@
 """The subscription task, and the forms in which people describe a call to its models."""
 
+from tabfit.models.problem import Problem
 from tabfit.operators.encoding import Features
-from tabfit.operators.problem import Problem
 from tabfit.plans.catalog import BANK_CONTACTS
 from tabfit.sources.forms import Form
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import is_finite
-from tabfit.operators.components import PrincipalComponents
+from tabfit.models.components import PrincipalComponents
 from tabfit.operators.encoding import assemble, standard_scaler
 from tabfit.operators.frames import is_usable
 from tabfit.plans.catalog import CELL_LINES, CELL_MEASUREMENTS, CELL_SAMPLES, EMBEDDINGS
@@ -13,7 +13,7 @@ from tabfit.plans.results import JobResult
 from tabfit.sources.numbered_rows import parse_numbered_rows
 from tabfit.sources.quarantine import Screened
 from tabfit.streaming.runs import StreamRun
-from tabfit.workspace import run_folder
+from tabfit.tables.workspace import run_folder
 
 N_COMPONENTS = 4
 EMBEDDING_SIZE = 64

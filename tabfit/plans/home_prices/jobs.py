@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.models.problem import Problem
+from tabfit.models.regression import fit_linear
 from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import residual_percentiles, with_residual
 from tabfit.operators.frames import schema_table
-from tabfit.operators.problem import Problem
-from tabfit.operators.regression import fit_linear
 from tabfit.plans.catalog import HOME_PRICES
 from tabfit.plans.results import JobResult
 from tabfit.streaming.monitoring import track_linear_fit

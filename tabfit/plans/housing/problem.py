@@ -1,7 +1,7 @@
 """The valuation task, and the form in which people describe a tract."""
 
+from tabfit.models.problem import Problem
 from tabfit.operators.encoding import Features
-from tabfit.operators.problem import Problem
 from tabfit.plans.catalog import HOUSING_TRACTS
 from tabfit.sources.forms import Form
 

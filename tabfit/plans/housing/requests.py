@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.operators.answering import answer_requests
-from tabfit.operators.regression import Regressor
+from tabfit.models.answering import answer_requests
+from tabfit.models.regression import Regressor
 from tabfit.plans.catalog import HOUSING_TRACTS, SCORE_REQUESTS
 from tabfit.plans.housing.problem import HOUSING_FORM
 from tabfit.plans.housing.valuation import fit_valuation_model

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
+from tabfit.models.problem import Problem
+from tabfit.models.regression import Regressor, fit_linear
+from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
 from tabfit.operators.evaluation import regression_errors
 from tabfit.operators.frames import first_rows
-from tabfit.operators.problem import Problem
 from tabfit.operators.profiling import numeric_profile
-from tabfit.operators.regression import Regressor, fit_linear
 from tabfit.operators.sparse import as_examples
 from tabfit.operators.splits import FIT_VALIDATION_TEST, part
-from tabfit.operators.tuning import DEFAULT_GRID, tune_elastic_net
 from tabfit.plans.catalog import HOUSING_TRACTS
 from tabfit.plans.housing.problem import FEATURES, HOME_VALUE
 from tabfit.plans.results import JobResult
+from tabfit.tables.bounded import small_table
 
 
 def fit_valuation_model(tracts: DataFrame, problem: Problem = HOME_VALUE) -> Regressor:

@@ -5,18 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
 from tabfit.functions.parsing import parse_integer
+from tabfit.models.problem import Problem
+from tabfit.models.regression import Regressor, fit_linear
 from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import with_residual
 from tabfit.operators.frames import first_rows, require_columns, schema_table
-from tabfit.operators.problem import Problem
-from tabfit.operators.regression import Regressor, fit_linear
 from tabfit.plans.catalog import EXPORT_LINES, SHOP_MEMBERS, exports_of
 from tabfit.plans.results import JobResult
 from tabfit.sources.exports import parse_export
 from tabfit.sources.quarantine import Screened
-from tabfit.workspace import run_folder
+from tabfit.tables.bounded import small_table
+from tabfit.tables.workspace import run_folder
 
 # The features are every column between the id and the label.
 FEATURES = Features(numeric=SHOP_MEMBERS.value_columns[:-1])

@@ -7,7 +7,7 @@ from tabfit.plans.passengers.problems import PASSENGER_FORM
 from tabfit.sources.quarantine import Screened
 from tabfit.streaming.ingest import ingest_lines
 from tabfit.streaming.runs import StreamRun
-from tabfit.workspace import run_folder
+from tabfit.tables.workspace import run_folder
 
 
 def tabulate_requests(requests: DataFrame, folder: str) -> Screened:

@@ -2,8 +2,8 @@
 
 from dataclasses import replace
 
+from tabfit.models.problem import Problem
 from tabfit.operators.encoding import Features
-from tabfit.operators.problem import Problem
 from tabfit.sources.forms import Form
 
 SURVIVAL = Problem(

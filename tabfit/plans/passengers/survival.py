@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.operators.classification import Classifier, fit_logistic, training_set
+from tabfit.models.classification import Classifier, fit_logistic, training_set
 from tabfit.operators.frames import first_rows, schema_table
 from tabfit.plans.catalog import PASSENGERS, SCORE_REQUESTS
 from tabfit.plans.holdout import binary_scores, classify_holdout

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.operators.classification import fit_logistic, probability_of, training_set
+from tabfit.models.classification import fit_logistic, probability_of, training_set
+from tabfit.models.perceptron import SHALLOW_NETWORK, fit_perceptron
+from tabfit.models.regression import fit_linear
 from tabfit.operators.evaluation import regression_errors
-from tabfit.operators.perceptron import SHALLOW_NETWORK, fit_perceptron
-from tabfit.operators.regression import fit_linear
 from tabfit.operators.splits import part
 from tabfit.plans.catalog import PASSENGERS
 from tabfit.plans.passengers.problems import FARE, TRAVEL_CLASS

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.operators.components import PrincipalComponents
-from tabfit.operators.models import TabularModel
-from tabfit.sources.versions import VersionedTable
+from tabfit.models.base import TabularModel
+from tabfit.models.components import PrincipalComponents
+from tabfit.tables.versions import VersionedTable
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
 from tabfit.functions.vectors import array_literal
-from tabfit.operators.elastic_net import Setting, fit_elastic_net
+from tabfit.models.elastic_net import Setting, fit_elastic_net
+from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net, tune_on_random_split
 from tabfit.operators.sparse import (
     compact,
     count_features,
@@ -16,11 +16,11 @@ from tabfit.operators.sparse import (
     with_vectors,
 )
 from tabfit.operators.splits import FIT_VALIDATION_TEST, part, with_keyed_split
-from tabfit.operators.tuning import DEFAULT_GRID, tune_elastic_net, tune_on_random_split
 from tabfit.plans.catalog import SPARSE_LINES
 from tabfit.plans.results import JobResult
 from tabfit.sources.sparse import parse_sparse_lines
-from tabfit.workspace import run_folder
+from tabfit.tables.bounded import small_table
+from tabfit.tables.workspace import run_folder
 
 
 def tune_on_lines(

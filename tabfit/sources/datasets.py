@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.sources import files
 from tabfit.sources.readers import read_csv, schema_of, snake_case
+from tabfit.tables import files
 
 FILES_PER_BATCH = 10_000
 

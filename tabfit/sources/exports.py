@@ -13,7 +13,7 @@ from tabfit.functions.parsing import NON_FINITE_WORDS, Record, parse_as
 from tabfit.functions.values import evaluated_once
 from tabfit.sources.lines import file_headers, split_data_lines
 from tabfit.sources.quarantine import Screened, origin_columns
-from tabfit.workspace import materialize
+from tabfit.tables.workspace import materialize
 
 # Inference takes the first of these that fits a whole column. Each number type includes the ones
 # before it.

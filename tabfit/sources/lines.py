@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.delimited import csv_fields
-from tabfit.operators.lookup import lookup_join
-from tabfit.operators.numbering import with_position
-from tabfit.workspace import materialize
+from tabfit.tables.lookup import lookup_join
+from tabfit.tables.numbering import with_position
+from tabfit.tables.workspace import materialize
 
 LINE_TYPES = {"line_id": "bigint", "file_id": "bigint", "line_no": "bigint", "raw_line": "string"}
 

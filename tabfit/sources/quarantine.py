@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import evaluated_once
-from tabfit.sources.versions import VersionedTable
+from tabfit.tables.versions import VersionedTable
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"

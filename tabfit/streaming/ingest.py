@@ -10,8 +10,8 @@ from tabfit.sources.exports import type_fields
 from tabfit.sources.lines import LINE_TYPES, file_headers, split_data_lines
 from tabfit.sources.quarantine import Screened
 from tabfit.sources.readers import CSV_OPTIONS, schema_of
-from tabfit.sources.versions import VersionedTable
 from tabfit.streaming.runs import StreamRun
+from tabfit.tables.versions import VersionedTable
 
 
 def ingest_lines(

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tabfit.bounded import small_table
-from tabfit.operators.elastic_net import fit_moments
+from tabfit.models.elastic_net import fit_moments
+from tabfit.models.moments import Moments
 from tabfit.operators.evaluation import complete_confusion, confusion_cells
-from tabfit.operators.moments import Moments
 from tabfit.streaming.runs import StreamRun
+from tabfit.tables.bounded import small_table
 
 
 def track_confusion(scored: DataFrame, classes: Sequence[int], run: StreamRun) -> DataFrame:

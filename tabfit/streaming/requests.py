@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.operators.answering import answer_requests
-from tabfit.operators.models import TabularModel
+from tabfit.models.answering import answer_requests
+from tabfit.models.base import TabularModel
 from tabfit.sources.forms import OK, UNKNOWN_MODEL, Form, validate_requests
 from tabfit.sources.quarantine import Screened
 from tabfit.streaming.runs import StreamRun, state_on_disk

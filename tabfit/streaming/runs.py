@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabfit.sources.quarantine import Screened
-from tabfit.sources.versions import VersionedTable
-from tabfit.workspace import run_folder
+from tabfit.tables.versions import VersionedTable
+from tabfit.tables.workspace import run_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

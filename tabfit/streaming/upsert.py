@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabfit.sources.versions import VersionedTable
 from tabfit.streaming.runs import StreamRun
+from tabfit.tables.versions import VersionedTable
 
 
 @dataclass(frozen=True)

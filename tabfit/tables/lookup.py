@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.workspace import materialize
+from tabfit.tables.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
-from tabfit.workspace import materialize
+from tabfit.tables.bounded import small_table
+from tabfit.tables.workspace import materialize
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

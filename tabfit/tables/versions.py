@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabfit.bounded import small_table
-from tabfit.sources import files
+from tabfit.tables import files
+from tabfit.tables.bounded import small_table
 
 _MARKER = "_COMMITTED"
 _PREFIX = "table_version="

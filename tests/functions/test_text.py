@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
 from tabfit.functions.delimited import csv_fields
 from tabfit.functions.parsing import NON_FINITE_WORDS, Record, parse_as, parse_decimal
+from tabfit.tables.bounded import small_table
 from tests import brute_force
 
 AWKWARD_VALUES = [

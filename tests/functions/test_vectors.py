@@ -1,8 +1,8 @@
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
 from tabfit.functions.vectors import array_literal, sparse_dot, sparse_vector
+from tabfit.tables.bounded import small_table
 
 EXTREME_VALUES = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, 0.0]
 

@@ -5,15 +5,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
-from tabfit.operators.answering import answer_requests
-from tabfit.operators.classification import Classifier, fit_logistic, probability_of, training_set
+from tabfit.models.answering import answer_requests
+from tabfit.models.classification import Classifier, fit_logistic, probability_of, training_set
+from tabfit.models.perceptron import Network, fit_perceptron, weight_table
+from tabfit.models.problem import Problem
 from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.evaluation import confusion_matrix
-from tabfit.operators.perceptron import Network, fit_perceptron, weight_table
-from tabfit.operators.problem import Problem
 from tabfit.sources.forms import Form
-from tabfit.sources.versions import VersionedFolder
+from tabfit.tables.bounded import small_table
+from tabfit.tables.versions import VersionedFolder
 from tests.support import assert_same_rows, records
 
 FEATURES = Features(categorical=("color", "shape"), numeric=("size",))

@@ -4,15 +4,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
-from tabfit.operators.components import PrincipalComponents
-from tabfit.operators.elastic_net import Setting, fit_elastic_net, fit_moments
+from tabfit.models.components import PrincipalComponents
+from tabfit.models.elastic_net import Setting, fit_elastic_net, fit_moments
+from tabfit.models.moments import MAX_MOMENT_FEATURES, example_moments
+from tabfit.models.regression import fit_linear
+from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
 from tabfit.operators.encoding import Features, assemble
 from tabfit.operators.evaluation import regression_errors
-from tabfit.operators.moments import MAX_MOMENT_FEATURES, example_moments
-from tabfit.operators.regression import fit_linear
 from tabfit.operators.sparse import as_examples, with_vectors
-from tabfit.operators.tuning import DEFAULT_GRID, tune_elastic_net
+from tabfit.tables.bounded import small_table
 from tests import brute_force
 from tests.support import assert_same_rows
 

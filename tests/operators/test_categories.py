@@ -1,15 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.bounded import small_table
 from tabfit.operators.categories import (
     category_index,
     learn_categories,
     unseen_categories,
     with_category_index,
 )
-from tabfit.operators.lookup import lookup_join
-from tabfit.operators.numbering import with_position
+from tabfit.tables.bounded import small_table
+from tabfit.tables.lookup import lookup_join
+from tabfit.tables.numbering import with_position
 from tests.support import assert_same_rows, physical_plan, settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -2,9 +2,9 @@ import math
 
 import pytest
 
-from tabfit.bounded import small_table
 from tabfit.operators.frames import drop_incomplete, first_rows, is_usable, model_frame
 from tabfit.operators.profiling import cardinality_estimate, numeric_profile, row_loss, text_profile
+from tabfit.tables.bounded import small_table
 from tests.support import assert_same_rows, physical_plan
 
 

@@ -2,8 +2,8 @@ import math
 
 import pytest
 
-from tabfit.bounded import small_table
 from tabfit.operators.sparse import compact, count_features, feature_profile, standardize
+from tabfit.tables.bounded import small_table
 from tests.support import assert_same_rows
 
 SCHEMA = "id int, feature_indices array<int>, feature_values array<double>"

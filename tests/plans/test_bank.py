@@ -7,7 +7,7 @@ import pytest
 
 from tabfit.plans.bank import features, intake, logistic, perceptron, samples, sql
 from tabfit.plans.bank.problem import FEATURES, FULL_FORM, SHORT_FORM
-from tabfit.sources.versions import VersionedTable
+from tabfit.tables.versions import VersionedTable
 from tests import brute_force
 from tests.plans.checks import (
     assert_binary_scores,

@@ -1,7 +1,7 @@
 import pytest
 
+from tabfit.models.regression import fit_linear
 from tabfit.operators.encoding import Features
-from tabfit.operators.regression import fit_linear
 from tabfit.plans.members import jobs
 from tests import brute_force
 from tests.support import Tables, assert_same_rows

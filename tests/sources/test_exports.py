@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabfit.sources.exports import audit_widths, infer_types, load_export, parse_export
 from tabfit.sources.quarantine import Screened
-from tabfit.sources.versions import VersionedTable
+from tabfit.tables.versions import VersionedTable
 from tests.support import assert_same_rows, line_table, physical_plan
 
 TYPES = {"n": "int", "note": "string", "flag": "boolean"}

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tabfit.bounded import small_table
 from tabfit.sources.numbered_rows import parse_numbered_rows
 from tabfit.sources.sparse import parse_sparse_lines
+from tabfit.tables.bounded import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, line_table
 

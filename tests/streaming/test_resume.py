@@ -7,18 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.bounded import small_table
+from tabfit.models.regression import fit_linear
 from tabfit.operators.encoding import Features
 from tabfit.operators.profiling import numeric_profile
-from tabfit.operators.regression import fit_linear
 from tabfit.sources.datasets import stream_parquet
 from tabfit.sources.forms import Form
-from tabfit.sources.versions import VersionedTable
 from tabfit.streaming.ingest import ingest_csv_files, ingest_lines
 from tabfit.streaming.monitoring import track_confusion, track_linear_fit
 from tabfit.streaming.requests import answer_stream, count_rejects
 from tabfit.streaming.runs import StreamRun
 from tabfit.streaming.upsert import LatestRows, upsert_stream
+from tabfit.tables.bounded import small_table
+from tabfit.tables.versions import VersionedTable
 from tests.support import LINE_SCHEMA, assert_same_rows, line_rows
 
 REQUESTS = "request_id long, sent_at timestamp_ntz, model_name string, raw_line string"

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.bounded import small_table
+from tabfit.tables.bounded import small_table
 
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, raw_line string"
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.sources.versions import VersionedTable
+from tabfit.tables.versions import VersionedTable
 from tests.support import assert_same_rows
 
 

@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabfit.bounded import collect_at_most
-from tabfit.workspace import materialize, run_folder
+from tabfit.tables.bounded import collect_at_most
+from tabfit.tables.workspace import materialize, run_folder
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:

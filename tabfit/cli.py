@@ -225,7 +225,7 @@ def answer_requests(spark: SparkSession, args: Namespace) -> Tables:
     """Answer typed requests with a stored model as they arrive."""
     form, model_class = FORMS[args.form]
     if args.format == "parquet":
-        requests = stream_parquet(spark, args.input)
+        requests = stream_parquet(spark, args.input, catalog.SCORE_REQUESTS.schema)
     else:
         requests = stream_typed_lines(spark, args.input, form.model_name)
     model = model_class.load(spark, args.model)

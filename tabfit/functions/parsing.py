@@ -1,16 +1,15 @@
 """Strict text-to-value parsers that give null, never an error, for text that does not fit.
 
 Spark's own casts are too forgiving for validation: they read ``" 7"`` as an integer, ``"1d"`` as a
-double and ``"y"`` as a boolean.
+double and ``"y"`` as a boolean. They are also slow to fail, so text is matched before it is cast.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabfit.functions.delimited import field_at
-from tabfit.functions.values import complaint, is_finite, names_where
+from tabfit.functions.values import is_finite
 
 # Quantifiers are possessive, which keeps matching linear however long the text is.
 INTEGER = r"[+-]?+[0-9]++"
@@ -26,67 +25,27 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def parse_integer(text: Column, data_type: str = "int") -> Column:
-    """Digits with an optional sign and no blanks, within the range of ``data_type``."""
-    return F.when(matches(text, INTEGER), text.try_cast(data_type))
+def fits(text: Column, data_type: str, non_finite: Collection[str] = ()) -> Column:
+    """Whether the text spells a value of the type.
 
-
-def parse_decimal(text: Column, non_finite: Collection[str] = ()) -> Column:
-    """A finite decimal number, spaces around it allowed, or exactly a ``non_finite`` word."""
-    value = text.try_cast("double")
-    fits = matches(text, f" *+{DECIMAL} *+") & is_finite(value)
-    return F.when(fits | text.isin(*non_finite) if non_finite else fits, value)
-
-
-def parse_boolean(text: Column) -> Column:
-    """``true`` or ``false`` in any ASCII case."""
-    return F.when(matches(text, BOOLEAN), text.try_cast("boolean"))
-
-
-def parse_as(text: Column, data_type: str, non_finite: Collection[str] = ()) -> Column:
-    """Parse text as ``string``, ``int``, ``bigint``, ``double`` or ``boolean``."""
+    - ``int`` and ``bigint``: digits with an optional sign and no blanks, within the type's range.
+    - ``double``: a finite decimal, spaces around it allowed, or exactly a ``non_finite`` word.
+    - ``boolean``: ``true`` or ``false`` in any ASCII case.
+    - ``string``: any text.
+    """
     match data_type:
         case "string":
-            return text
+            return text.isNotNull()
         case "int" | "bigint":
-            return parse_integer(text, data_type)
+            return matches(text, INTEGER) & text.try_cast(data_type).isNotNull()
         case "double":
-            return parse_decimal(text, non_finite)
+            decimal = matches(text, f" *+{DECIMAL} *+") & is_finite(text.try_cast("double"))
+            return decimal | text.isin(*non_finite) if non_finite else decimal
         case "boolean":
-            return parse_boolean(text)
+            return matches(text, BOOLEAN)
     raise ValueError(f"Cannot parse text as {data_type}")
 
 
-class Record:
-    """An array of text fields, matched by position to ``types``, a mapping of name to type."""
-
-    def __init__(self, fields: Column, types: Mapping[str, str], non_finite: Collection[str] = ()):
-        self._types = types
-        self._texts = {name: field_at(fields, position) for position, name in enumerate(types)}
-        self._values = {
-            name: parse_as(text, types[name], non_finite) for name, text in self._texts.items()
-        }
-
-    def columns(self) -> list[Column]:
-        """One typed column per field; null where it is absent, empty or unreadable."""
-        return [value.alias(name) for name, value in self._values.items()]
-
-    def missing(self, required: Collection[str]) -> Column:
-        """The names of the required fields that are absent or empty, joined by commas."""
-        return names_where({name: self._texts[name].isNull() for name in required})
-
-    def invalid(self) -> Column:
-        """The names of the non-empty fields that are not of their type, joined by commas."""
-        return names_where(
-            {
-                name: value.isNull() & self._texts[name].isNotNull()
-                for name, value in self._values.items()
-                if self._types[name] != "string"
-            }
-        )
-
-    def faults(self, required: Collection[str]) -> Column:
-        """The missing and the invalid fields in words, or null if there are none."""
-        missing = complaint("missing fields", self.missing(required))
-        invalid = complaint("invalid fields", self.invalid())
-        return F.nullif(F.concat_ws("; ", missing, invalid), F.lit(""))
+def parse_as(text: Column, data_type: str, non_finite: Collection[str] = ()) -> Column:
+    """The text as a value of the type if it ``fits``, else null."""
+    return F.when(fits(text, data_type, non_finite), text.try_cast(data_type))

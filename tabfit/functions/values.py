@@ -1,22 +1,30 @@
 """Small building blocks for conditions on values."""
 
 import math
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier, even if it holds blanks, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def is_finite(value: Column) -> Column:
-    """False for NaN and infinities, null for null. As a filter it reaches the Parquet scan."""
-    return (value > -math.inf) & (value < math.inf)
+    """False for infinities and for NaN, which Spark orders above them; null for null."""
+    return F.abs(value) < math.inf
+
+
+def all_finite(values: Column) -> Column:
+    """Whether the numbers in a non-empty array are all finite. Null entries are not looked at."""
+    return is_finite(F.array_min(values)) & is_finite(F.array_max(values))
 
 
 def holds(condition: Column) -> Column:
@@ -24,11 +32,6 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty text if none does."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

@@ -1,11 +1,11 @@
-"""Classifiers on table columns: the shared training set, and logistic regression."""
+"""Classifiers on table columns, and the encoded rows that they are trained on."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,10 @@ from tabfit.models.base import TabularModel
 from tabfit.operators.categories import learn_categories
 from tabfit.operators.encoding import Encoder, Features, standard_scaler
 from tabfit.operators.frames import is_usable
+from tabfit.tables.workspace import cached
 
-# Below this many rows, scheduling a task in every iteration costs more than the task saves.
-MIN_ROWS_PER_TASK = 30_000
+# From this many rows per core on, the input's own splits are taken to keep all cores busy.
+_PLENTY_OF_ROWS = 250_000
 
 
 class Classifier(TabularModel):
@@ -82,12 +83,17 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    train: DataFrame, features: Features, standardize: bool = False
+    train: DataFrame,
+    features: Features,
+    standardize: bool = False,
+    drop_rarest: bool = True,
+    rows_per_task: int = 5000,
 ) -> Iterator[TrainingSet]:
     """Encode the usable rows of ``train``, whose ``label`` is an integer, and cache them meanwhile.
 
     Categories and classes are learned in one pass. With ``standardize`` every slot is centered
-    and scaled to standard deviation 1.
+    and scaled to standard deviation 1. A small input is spread over the cores, as far as each
+    still gets ``rows_per_task``.
     """
     features.check(train)
     columns = [*features.names, "label"]
@@ -96,35 +102,12 @@ def training_set(
     class_counts = dict(sorted((int(label), n) for label, n in categories.pop("label").items()))
     if not class_counts:
         raise ValueError("Cannot fit a classifier: there are no complete training rows")
-    encoder = Encoder.from_categories(train.sparkSession, features, categories)
+    encoder = Encoder.from_categories(train.sparkSession, features, categories, drop_rarest)
 
-    encoded = encoder.transform(_spread(train, sum(class_counts.values())))
-    encoded = encoded.select("features", _class_position(class_counts)).persist()
-    try:
-        scaling = [standard_scaler(center=True).fit(encoded)] if standardize else []
-        yield TrainingSet(encoder, scaling, class_counts, PipelineModel(scaling).transform(encoded))
-    finally:
-        encoded.unpersist()
-
-
-def fit_logistic(
-    training: TrainingSet, max_iterations: int = 100, tolerance: float = 1e-6
-) -> Classifier:
-    """Unpenalized logistic regression with intercept; multinomial beyond two classes."""
-    return training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
-
-
-def logistic_coefficients(model: Classifier) -> dict[str, float]:
-    """A two-class logistic model's log-odds of the higher class, by term, and its intercept."""
-    logistic = model.predictor
-    terms = [slot.term for slot in model.encoder.slots]
-    values = logistic.coefficients.toArray().tolist()
-    return {**dict(zip(terms, values, strict=True)), "intercept": logistic.intercept}
-
-
-def logistic_training_loss(model: Classifier) -> float:
-    """The mean negative log-likelihood that a newly fitted logistic model reached."""
-    return model.predictor.summary.objectiveHistory[-1]
+    encoded = encoder.transform(_spread(train, sum(class_counts.values()), rows_per_task))
+    with cached(encoded.select("features", _class_position(class_counts))) as rows:
+        scaling = [standard_scaler(center=True).fit(rows)] if standardize else []
+        yield TrainingSet(encoder, scaling, class_counts, PipelineModel(scaling).transform(rows))
 
 
 def _class_position(classes: Iterable[int]) -> Column:
@@ -133,14 +116,8 @@ def _class_position(classes: Iterable[int]) -> Column:
     return position.cast("double").alias("label")
 
 
-def _spread(train: DataFrame, n_rows: int) -> DataFrame:
-    """Use idle cores when a few compact files hold many rows. Large inputs are left as they are.
-
-    Rows are placed and ordered by their content, so the fit does not depend on the file layout.
-    """
+def _spread(train: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
+    """Deal the rows of a few compact files out evenly. Large inputs are never shuffled."""
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, n_rows // MIN_ROWS_PER_TASK)
-    if tasks <= 1 or train.rdd.getNumPartitions() >= tasks:
-        return train
-    content = F.xxhash64(*train.columns)
-    return train.repartition(tasks, content).sortWithinPartitions(content)
+    tasks = min(cores, n_rows // rows_per_task)
+    return train.repartition(tasks) if tasks > 1 and n_rows < cores * _PLENTY_OF_ROWS else train

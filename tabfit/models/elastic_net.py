@@ -29,6 +29,7 @@ from tabfit.functions.vectors import sparse_dot
 from tabfit.models.moments import MAX_MOMENT_FEATURES, Moments, example_moments
 from tabfit.operators.sparse import with_vectors
 from tabfit.operators.splits import part
+from tabfit.tables.workspace import cached
 
 _MAX_SWEEPS = 1000
 # Directions in which the features vary this much less than in others count as collinear.
@@ -141,11 +142,8 @@ def linear_fitter(examples: DataFrame, n_features: int) -> Iterator[MomentFitter
         yield MomentFitter(examples, n_features)
         return
     needed = examples.select("split", "label", "feature_indices", "feature_values")
-    vectors = with_vectors(needed, n_features).persist()
-    try:
+    with cached(with_vectors(needed, n_features)) as vectors:
         yield IterativeFitter(vectors)
-    finally:
-        vectors.unpersist()
 
 
 def fit_elastic_net(examples: DataFrame, n_features: int, setting: Setting) -> LinearFit:

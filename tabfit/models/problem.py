@@ -55,6 +55,10 @@ class Problem:
         """The qualifying rows with ``label`` and ``split``."""
         return with_keyed_split(self.rows(df), [self.key], weights)
 
+    def train(self, df: DataFrame) -> DataFrame:
+        """The 70% of the qualifying rows that models learn from."""
+        return part(self.split(df), "train")
+
     def train_test(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The qualifying rows, divided 70/30 by key."""
         rows = self.split(df)

@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import (
     OneHotEncoder,
+    OneHotEncoderModel,
     SQLTransformer,
     StandardScaler,
     StringIndexerModel,
@@ -61,9 +62,9 @@ class Slot(NamedTuple):
 class Encoder:
     """Fitted Spark ML stages that add the vector ``features`` to a table or a stream.
 
-    A categorical feature takes one slot per category except the last and rarest, its baseline.
-    Encoding never fails on a row: a null or unseen category is encoded as the baseline and shows
-    in ``unseen``, and a null number becomes NaN.
+    A categorical feature takes one slot per category, by default except the last and rarest.
+    Encoding never fails on a row: a null or unseen category is encoded as the rarest and shows in
+    ``unseen``, and a null number becomes NaN.
     """
 
     features: Features
@@ -79,7 +80,11 @@ class Encoder:
 
     @classmethod
     def from_categories(
-        cls, spark: SparkSession, features: Features, categories: Mapping[str, Collection[str]]
+        cls,
+        spark: SparkSession,
+        features: Features,
+        categories: Mapping[str, Collection[str]],
+        drop_rarest: bool = True,
     ) -> Self:
         """Build the stages for categories that are already known and ordered."""
         ordered = {name: list(categories[name]) for name in features.categorical}
@@ -89,7 +94,7 @@ class Encoder:
         assembler = VectorAssembler(
             inputCols=[*one_hot, *features.numeric], outputCol="features", handleInvalid="keep"
         )
-        stages = _one_hot_stages(spark, ordered, one_hot) if ordered else []
+        stages = _one_hot_stages(spark, ordered, one_hot, drop_rarest) if ordered else []
         return cls(features, ordered, [*stages, assembler])
 
     @classmethod
@@ -104,13 +109,22 @@ class Encoder:
         numeric = stages[end].getInputCols()[len(categories) :]
         return cls(Features(tuple(categories), tuple(numeric)), categories, stages[: end + 1])
 
+    @property
+    def baselines(self) -> dict[str, str]:
+        """By feature, the category that has no slot and is encoded as all zeros."""
+        if any(isinstance(s, OneHotEncoderModel) and s.getDropLast() for s in self.stages):
+            return {name: categories[-1] for name, categories in self.categories.items()}
+        return {}
+
     @property
     def slots(self) -> list[Slot]:
         """What each position of the vector stands for."""
+        baselines = self.baselines
         one_hot = [
             Slot(name, category)
             for name, categories in self.categories.items()
-            for category in categories[:-1]
+            for category in categories
+            if category != baselines.get(name)
         ]
         return one_hot + [Slot(name) for name in self.features.numeric]
 
@@ -153,23 +167,23 @@ def standard_scaler(center: bool = False) -> StandardScaler:
 
 
 def _one_hot_stages(
-    spark: SparkSession, categories: Mapping[str, list[str]], outputs: list[str]
+    spark: SparkSession, categories: Mapping[str, list[str]], outputs: list[str], drop_last: bool
 ) -> list[Transformer]:
     indices = [f"_index_{number}" for number in range(len(categories))]
     levels = [f"_level_{number}" for number in range(len(categories))]
-    baselines = [len(known) - 1 for known in categories.values()]
+    rarest = [len(known) - 1 for known in categories.values()]
     indexer = StringIndexerModel.from_arrays_of_labels(
         list(categories.values()), list(categories), indices, handleInvalid="keep"
     )
-    # Besides folding the extra index into the baseline, this drops the category names from the
+    # Besides folding the extra index into the rarest, this drops the category names from the
     # column metadata, where OneHotEncoder would refuse an empty one.
-    folded = ", ".join(map("least({}, {}) AS {}".format, indices, baselines, levels))
+    folded = ", ".join(map("least({}, {}) AS {}".format, indices, rarest, levels))
     fold_unseen = SQLTransformer(statement=f"SELECT *, {folded} FROM __THIS__")
     # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It drops the
-    # baseline only afterwards, or it would refuse a feature with a single category.
+    # last slot only afterwards, or it would refuse a feature with a single category.
     sizes = [
         F.lit(0.0).alias(level, metadata={"ml_attr": {"type": "nominal", "num_vals": last + 1}})
-        for level, last in zip(levels, baselines, strict=True)
+        for level, last in zip(levels, rarest, strict=True)
     ]
     one_hot = OneHotEncoder(inputCols=levels, outputCols=outputs, dropLast=False)
-    return [indexer, fold_unseen, one_hot.fit(spark.range(0).select(sizes)).setDropLast(True)]
+    return [indexer, fold_unseen, one_hot.fit(spark.range(0).select(sizes)).setDropLast(drop_last)]

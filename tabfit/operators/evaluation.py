@@ -36,7 +36,8 @@ def performance(predictor: ProbabilisticClassificationModel, encoded: DataFrame)
     """Measure a Spark ML classifier on rows that are already encoded for it, in one pass."""
     likelihood = F.get(vector_to_array("probability"), F.col("label").cast("int"))
     log_loss = F.avg(-F.log(F.greatest(likelihood, F.lit(MIN_PROBABILITY))))
-    return Performance(*predictor.transform(encoded).agg(F.count("*"), accuracy(), log_loss).first())
+    measures = predictor.transform(encoded).agg(F.count("*"), accuracy(), log_loss)
+    return Performance(*measures.first())
 
 
 def confusion_matrix(scored: DataFrame, classes: Sequence[int] = ()) -> DataFrame:
@@ -50,14 +51,21 @@ def confusion_matrix(scored: DataFrame, classes: Sequence[int] = ()) -> DataFram
 
 
 def confusion_cells(scored: DataFrame) -> DataFrame:
-    """The non-empty cells of the confusion matrix of a table or a stream."""
-    return scored.select("label", "prediction").dropna().groupBy("label", "prediction").count()
+    """The row count of each label and prediction that occur together in a table or a stream.
+
+    Nulls are counted too, as filtering on the prediction would run the model twice for each row.
+    """
+    return scored.groupBy("label", "prediction").count()
 
 
 def complete_confusion(cells: DataFrame, classes: Sequence[int] = ()) -> DataFrame:
-    """Add the empty cells and the totals to ``confusion_cells``."""
-    counted = collect_at_most(cells, MAX_CLASSES**2, "cells in a confusion matrix")
-    counts = {(int(label), int(prediction)): n for label, prediction, n in counted}
+    """Drop the nulls from ``confusion_cells``, and add the empty cells and the totals."""
+    counted = collect_at_most(cells, (MAX_CLASSES + 1) ** 2, "cells in a confusion matrix")
+    counts = {
+        (int(label), int(prediction)): n
+        for label, prediction, n in counted
+        if None not in (label, prediction)
+    }
     classes = sorted(set(classes).union(*counts))
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"Found more than {MAX_CLASSES} classes in a confusion matrix")

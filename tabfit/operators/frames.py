@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tabfit.functions.values import all_of, column, is_finite
+from tabfit.functions.values import column, quoted
 from tabfit.tables.bounded import small_table
 
 
@@ -18,18 +18,14 @@ def require_columns(available: Iterable[str], required: Iterable[str]) -> None:
         raise ValueError(f"Missing columns: {', '.join(missing)}. Found: {', '.join(available)}")
 
 
-def is_present(df: DataFrame, name: str) -> Column:
-    """Whether the column is neither null nor NaN. Empty text and infinities are values."""
-    value = column(name)
-    return value.isNotNull() & ~F.isnan(value) if _is_floating(df, name) else value.isNotNull()
+def is_present(df: DataFrame, names: Iterable[str]) -> Column:
+    """Whether none of the columns is null or NaN. Empty text and infinities are values."""
+    return _all_filled(df, names, "NOT isnan({0})")
 
 
 def is_usable(df: DataFrame, names: Iterable[str]) -> Column:
     """Whether a model can use the row: none of the columns is null, NaN or infinite."""
-    return all_of(
-        is_finite(column(name)) if _is_floating(df, name) else column(name).isNotNull()
-        for name in names
-    )
+    return _all_filled(df, names, "{0} > double('-inf') AND {0} < double('inf')")
 
 
 def drop_incomplete(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -39,7 +35,7 @@ def drop_incomplete(df: DataFrame, names: Sequence[str] | None = None) -> DataFr
     """
     names = df.columns if names is None else names
     require_columns(df.columns, names)
-    return df.where(all_of(is_present(df, name) for name in names))
+    return df.where(is_present(df, names))
 
 
 def model_frame(
@@ -47,7 +43,7 @@ def model_frame(
 ) -> DataFrame:
     """The keys, the label as a double called ``label``, and the features of the complete rows."""
     return drop_incomplete(df, [label, *features]).select(
-        *map(column, keys), column(label).cast("double").alias("label"), *map(column, features)
+        *map(quoted, keys), column(label).cast("double").alias("label"), *map(quoted, features)
     )
 
 
@@ -72,5 +68,11 @@ def schema_table(df: DataFrame) -> DataFrame:
     )
 
 
-def _is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, DoubleType | FloatType)
+def _all_filled(df: DataFrame, names: Iterable[str], float_check: str) -> Column:
+    """No column is null, and the floating-point ones pass an SQL check on the name ``{0}``."""
+    checks = ["true"]
+    for name in names:
+        checks.append(f"{quoted(name)} IS NOT NULL")
+        if isinstance(df.schema[name].dataType, DoubleType | FloatType):
+            checks.append(float_check.format(quoted(name)))
+    return F.expr(" AND ".join(checks))

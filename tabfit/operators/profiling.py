@@ -1,7 +1,7 @@
 """Per-column summaries of a table.
 
-Each is a single aggregation: one scan, whatever the number of columns, and one row per task in
-the shuffle. All return one row per column, even for an empty table, and also run on a stream.
+Each is a single aggregation: one scan, whatever the number of columns, and only each task's totals
+in the shuffle. All return one row per column, even for an empty table.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabfit.functions.values import column, is_finite
+from tabfit.functions.values import column, is_finite, quoted
 from tabfit.operators.frames import is_present
+from tabfit.tables.bounded import small_table
 
 
 def numeric_profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -22,20 +23,35 @@ def numeric_profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFr
     """
     if names is None:
         names = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    return complete_profile(numeric_totals(df, names), names)
 
-    def measures(name: str) -> list[Column]:
-        value = column(name).cast("double")
-        finite = F.when(is_finite(value), value)
-        return [
+
+def numeric_totals(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``numeric_profile`` for a table or a stream, except that no input gives no rows.
+
+    Grouping by column name keeps this at six aggregates. Six for every column would be too wide
+    for whole-stage code generation from a dozen columns on.
+    """
+    value = F.col("value").cast("double")
+    finite = F.when(is_finite(value), value)
+    return (
+        df.unpivot([], [quoted(name) for name in names], "column_name", "value")
+        .groupBy("column_name")
+        .agg(
             F.count(value).alias("n"),
             F.count(finite).alias("n_finite"),
             F.avg(finite).alias("mean"),
             F.stddev_samp(finite).alias("stddev"),
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
-        ]
+        )
+    )
 
-    return _per_column(df, names, measures)
+
+def complete_profile(totals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put ``numeric_totals`` in the order of the names, with counts of 0 where there are none."""
+    columns = small_table(totals.sparkSession, zip(names), "column_name string")
+    return columns.join(F.broadcast(totals), "column_name", "left").fillna(0, ["n", "n_finite"])
 
 
 def text_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -87,7 +103,7 @@ def row_loss(df: DataFrame, names: Sequence[str]) -> DataFrame:
     ``n_missing`` rows lack the column. ``n_only_missing`` of them lack nothing else, and ignoring
     the column would win them back. ``n_complete`` rows lack nothing.
     """
-    missing = {name: ~is_present(df, name) for name in names}
+    missing = {name: ~is_present(df, [name]) for name in names}
     counted = df.withColumn("_gaps", sum(flag.cast("int") for flag in missing.values()))
     gaps = F.col("_gaps")
 

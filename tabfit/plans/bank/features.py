@@ -13,7 +13,7 @@ from tabfit.plans.catalog import BANK_CONTACTS
 
 def bank_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the six text features with their counts, numbered from the commonest."""
-    train, _ = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
+    train = SUBSCRIPTION.train(BANK_CONTACTS.table(spark, data_dir))
     index = category_index(train, FEATURES.categorical)
     return index.withColumn("category_index", F.col("category_index").cast("int"))
 
@@ -26,7 +26,7 @@ def bank_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature, and category if any, behind each slot of the vector."""
-    train, _ = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
+    train = SUBSCRIPTION.train(BANK_CONTACTS.table(spark, data_dir))
     return Encoder.fit(train, FEATURES).layout(spark)
 
 

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.operators.profiling import numeric_profile
 from tabfit.plans.bank.problem import FEATURES
 from tabfit.plans.catalog import BANK_CONTACTS, EXPORT_LINES, exports_of
 from tabfit.sources.exports import load_export
+from tabfit.streaming.monitoring import track_profile
 from tabfit.streaming.runs import StreamRun
 from tabfit.tables.workspace import run_folder
 
 
-def profile_arriving_calls(calls: DataFrame, run: StreamRun) -> DataFrame:
-    """Keep the table ``profile`` of the integer features current, from running totals."""
-    integers = [name for name in FEATURES.numeric if BANK_CONTACTS.types[name] == "int"]
-    extremes = [F.col(name).cast("int") for name in ("min_value", "max_value")]
-    totals = numeric_profile(calls, integers)
-    return run.publish(totals.select("column_name", "n", "mean", "stddev", *extremes), "profile")
-
-
 def bank_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, typed table of the exported calls; lines that do not fit are quarantined."""
     lines = exports_of(EXPORT_LINES.table(spark, data_dir), BANK_CONTACTS)
@@ -28,5 +20,8 @@ def bank_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running profile of the integer features, once all calls have been streamed."""
+    integers = [name for name in FEATURES.numeric if BANK_CONTACTS.types[name] == "int"]
     run = StreamRun.fresh(spark, "bank-profile")
-    return profile_arriving_calls(BANK_CONTACTS.stream(spark, data_dir), run)
+    profile = track_profile(BANK_CONTACTS.stream(spark, data_dir), integers, run)
+    extremes = [F.col(name).cast("int") for name in ("min_value", "max_value")]
+    return profile.select("column_name", "n", "mean", "stddev", *extremes)

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
-from tabfit.models.classification import (
-    Classifier,
-    fit_logistic,
-    logistic_coefficients,
-    logistic_training_loss,
-    training_set,
-)
+from tabfit.models.classification import Classifier
+from tabfit.models.logistic import fit_logistic, logistic_coefficients, logistic_training_loss
 from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import accuracy, confusion_matrix, is_correct
 from tabfit.operators.splits import part
@@ -28,16 +23,14 @@ from tabfit.tables.versions import VersionedTable
 from tabfit.tables.workspace import run_folder
 
 
-def fit_subscription_model(train: DataFrame, features: Features = FEATURES) -> Classifier:
-    """Learn the categories and an unpenalized logistic model from labelled calls."""
-    with training_set(train, features) as training:
-        return fit_logistic(training)
+def fit_subscription_model(contacts: DataFrame, features: Features = FEATURES) -> Classifier:
+    """Learn the categories and the logistic model from the training calls."""
+    return fit_logistic(SUBSCRIPTION.train(contacts), features)
 
 
 def evaluate_logistic(contacts: DataFrame, features: Features = FEATURES) -> JobResult:
     """Train the logistic model and report how it does on held-out calls."""
-    fit = partial(fit_subscription_model, features=features)
-    return classify_holdout(contacts, SUBSCRIPTION, fit)
+    return classify_holdout(contacts, SUBSCRIPTION, partial(fit_logistic, features=features))
 
 
 def score_open_contacts(contacts: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +39,7 @@ def score_open_contacts(contacts: DataFrame, folder: str) -> DataFrame:
     The scores, one row per contact, replace those of earlier runs in ``folder``.
     """
     spark = contacts.sparkSession
-    fit_subscription_model(SUBSCRIPTION.rows(contacts)).save(spark, f"{folder}/model")
+    fit_logistic(SUBSCRIPTION.rows(contacts), FEATURES).save(spark, f"{folder}/model")
     model = Classifier.load(spark, f"{folder}/model")
     scored = model.score(contacts.where(F.col("y").isNull()).drop("y"))
     scores = binary_scores(scored, "contact_id", "status").dropDuplicates(["contact_id"])
@@ -60,8 +53,7 @@ def bank_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's log-odds by feature and category, and the training loss that they reach."""
-    train, _ = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
-    model = fit_subscription_model(train)
+    model = fit_subscription_model(BANK_CONTACTS.table(spark, data_dir))
     terms = logistic_coefficients(model).items()
     coefficients = small_table(spark, terms, "term string, coefficient double")
     return coefficients.withColumn("log_loss", F.lit(logistic_training_loss(model)))
@@ -70,7 +62,7 @@ def bank_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_branch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's held-out accuracy for each calling branch; null counts as one branch."""
     train, test = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
-    scored = fit_subscription_model(train).predict(test)
+    scored = fit_logistic(train, FEATURES).predict(test)
     return scored.groupBy("branch_id").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("label") == 1).alias("n_positive"),
@@ -94,7 +86,7 @@ def bank_balanced_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     A small training sample misses rare categories, so these count as their feature's rarest.
     """
     sample = draw_balanced(SUBSCRIPTION.split(BANK_CONTACTS.table(spark, data_dir)))
-    scored = fit_subscription_model(part(sample, "train")).score(sample, unseen_as_rarest=True)
+    scored = fit_logistic(part(sample, "train"), FEATURES).score(sample, unseen_as_rarest=True)
     is_test = F.col("split") == "test"
     counts = scored.groupBy("label").agg(
         F.count_if(~is_test).alias("n_train"),
@@ -112,8 +104,7 @@ def bank_open_contact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's answer to every streamed description of a call."""
-    train, _ = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
-    model = fit_subscription_model(train)
+    model = fit_subscription_model(BANK_CONTACTS.table(spark, data_dir))
     run = StreamRun.fresh(spark, "bank-requests")
     answers = answer_stream(SCORE_REQUESTS.stream(spark, data_dir), FULL_FORM, model, run)
     return binary_scores(answers.lines, "request_id", "status")
@@ -121,8 +112,7 @@ def bank_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_short_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the requests too short for the full model, from a model of four features."""
-    train, _ = SUBSCRIPTION.train_test(BANK_CONTACTS.table(spark, data_dir))
-    model = fit_subscription_model(train, SHORT_FEATURES)
+    model = fit_subscription_model(BANK_CONTACTS.table(spark, data_dir), SHORT_FEATURES)
     requests = FULL_FORM.addressed(SCORE_REQUESTS.table(spark, data_dir))
     typed = requests.select("request_id", "raw_line").dropna()
     short = typed.where(FULL_FORM.is_too_short()).distinct()

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.parsing import parse_integer
+from tabfit.functions.parsing import parse_as
 from tabfit.models.problem import Problem
 from tabfit.models.regression import Regressor, fit_linear
 from tabfit.operators.encoding import Features
@@ -70,7 +70,7 @@ def score_member_exports(lines: DataFrame, model_folder: str, scores_folder: str
     parsed = parse_export(lines, types, required=features)
     scored = (
         model.score(parsed.lines)
-        .withColumn("member_id", parse_integer(F.col("member_id"), "bigint"))
+        .withColumn("member_id", parse_as(F.col("member_id"), "bigint"))
         .drop(*SHOP_MEMBERS.value_columns, "status", "unseen_features")
     )
     return Screened(scored).blank_quarantined("prediction").store(scores_folder)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.models.classification import Classifier, fit_logistic, training_set
+from tabfit.models.classification import Classifier
+from tabfit.models.logistic import fit_logistic
 from tabfit.operators.frames import first_rows, schema_table
 from tabfit.plans.catalog import PASSENGERS, SCORE_REQUESTS
 from tabfit.plans.holdout import binary_scores, classify_holdout
@@ -19,8 +20,7 @@ def fit_survival_model(train: DataFrame) -> Classifier:
     Single passengers' probabilities are handed out, so the fit runs to full precision. With so few
     features that takes only a few more iterations.
     """
-    with training_set(train, SURVIVAL.features) as training:
-        return fit_logistic(training, tolerance=1e-9)
+    return fit_logistic(train, SURVIVAL.features, tolerance=1e-9)
 
 
 def evaluate_survival(passengers: DataFrame) -> JobResult:
@@ -46,8 +46,7 @@ def passenger_holdout_probabilities(spark: SparkSession, data_dir: str) -> DataF
 
 def passenger_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survival model's answer to every streamed description of a passenger."""
-    train, _ = SURVIVAL_OF_FULLY_RECORDED.train_test(PASSENGERS.table(spark, data_dir))
-    model = fit_survival_model(train)
+    model = fit_survival_model(SURVIVAL_OF_FULLY_RECORDED.train(PASSENGERS.table(spark, data_dir)))
     run = StreamRun.fresh(spark, "passenger-requests")
     answers = answer_stream(SCORE_REQUESTS.stream(spark, data_dir), PASSENGER_FORM, model, run)
     return binary_scores(answers.lines, "request_id", "status")
@@ -55,7 +54,7 @@ def passenger_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_confusion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running confusion matrix of held-out passengers, once all have been streamed."""
-    train, _ = SURVIVAL.train_test(PASSENGERS.table(spark, data_dir))
+    train = SURVIVAL.train(PASSENGERS.table(spark, data_dir))
     _, arriving = SURVIVAL.train_test(PASSENGERS.stream(spark, data_dir))
     scored = fit_survival_model(train).predict(arriving)
     return track_confusion(scored, SURVIVAL.classes, StreamRun.fresh(spark, "passenger-confusion"))

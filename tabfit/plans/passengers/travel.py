@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.models.classification import fit_logistic, probability_of, training_set
+from tabfit.models.classification import probability_of
+from tabfit.models.logistic import fit_logistic
 from tabfit.models.perceptron import SHALLOW_NETWORK, fit_perceptron
 from tabfit.models.regression import fit_linear
 from tabfit.operators.evaluation import regression_errors
@@ -14,16 +15,14 @@ from tabfit.plans.passengers.problems import FARE, TRAVEL_CLASS
 def passenger_class_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out passengers' class probabilities under multinomial logistic regression."""
     train, test = TRAVEL_CLASS.train_test(PASSENGERS.table(spark, data_dir))
-    with training_set(train, TRAVEL_CLASS.features) as training:
-        model = fit_logistic(training)
+    model = fit_logistic(train, TRAVEL_CLASS.features)
     return _class_probabilities(model.predict(test))
 
 
 def passenger_class_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out passengers' class probabilities under a one-layer perceptron."""
     train, test = TRAVEL_CLASS.train_test(PASSENGERS.table(spark, data_dir))
-    with training_set(train, TRAVEL_CLASS.features, standardize=True) as training:
-        model = fit_perceptron(training, SHALLOW_NETWORK)
+    model = fit_perceptron(train, TRAVEL_CLASS.features, SHALLOW_NETWORK, standardize=True)
     return _class_probabilities(model.predict(test))
 
 

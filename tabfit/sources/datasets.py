@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabfit.sources.readers import read_csv, schema_of, snake_case
 from tabfit.tables import files
@@ -24,6 +25,10 @@ class Dataset:
     types: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> StructType:
+        return schema_of(self.types)
+
     @property
     def key(self) -> str:
         return next(iter(self.types))
@@ -46,8 +51,8 @@ class Dataset:
         return spark.read.parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The same table as a stream of arriving files."""
-        return stream_parquet(spark, f"{data_dir}/{self.name}.parquet")
+        """The same table as a stream of arriving files, under the declared types."""
+        return stream_parquet(spark, f"{data_dir}/{self.name}.parquet", self.schema)
 
     def from_csv(
         self,
@@ -71,10 +76,10 @@ class Dataset:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that arrive at ``path``, with the schema of those already there."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """Stream the Parquet files that are at ``path`` or arrive there."""
+    reader = spark.readStream.schema(schema)
     if files.is_file(spark, path):
         # A stream cannot read a single file, but it can read a pattern that matches only that file.
         parent, name = posixpath.split(path)

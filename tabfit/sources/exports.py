@@ -5,16 +5,25 @@ Every file brings its own separator, and no line can shift its columns unnoticed
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.delimited import csv_fields, field_at
-from tabfit.functions.parsing import NON_FINITE_WORDS, Record, parse_as
+from tabfit.functions.parsing import NON_FINITE_WORDS, fits
+from tabfit.functions.records import Record
 from tabfit.functions.values import evaluated_once
-from tabfit.sources.lines import file_headers, split_data_lines
+from tabfit.sources.lines import (
+    file_headers,
+    is_data_line,
+    is_header,
+    separator_of,
+    split_data_lines,
+)
 from tabfit.sources.quarantine import Screened, origin_columns
 from tabfit.tables.workspace import materialize
 
+NO_HEADER = "the file has no header"
+
 # Inference takes the first of these that fits a whole column. Each number type includes the ones
 # before it.
 _NUMBER_TYPES = ("int", "bigint", "double")
@@ -62,15 +71,16 @@ def type_fields(
     record = Record(F.col("fields"), types, non_finite)
     width = F.size("fields")
     wrong_width = F.format_string(f"expected {len(types)} fields, found %d", width)
-    reason = F.when(width != len(types), wrong_width).otherwise(F.col("faults"))
-    typed = split_lines.select(
-        *origin_columns(split_lines),
-        *record.columns(),
-        "raw_line",
-        "fields",
-        record.faults(required).alias("faults"),
+    reason = (
+        F.when(F.isnull("sep"), NO_HEADER)
+        .when(width != len(types), wrong_width)
+        .otherwise(record.faults(required))
+    )
+    values = record.columns(valid=F.isnull("reason"))
+    typed = split_lines.withColumn("reason", reason).select(
+        *origin_columns(split_lines), *values, "raw_line", "reason"
     )
-    return Screened.by(typed, reason, drop=["fields", "faults"])
+    return Screened.by(typed, F.col("reason"))
 
 
 def parse_as_text(
@@ -92,22 +102,41 @@ def audit_widths(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> Da
 
     A file is ``shifted`` if most of its lines have exactly one field more. That is the mark of an
     unnamed leading row number, which a lenient reader would load into the first named column.
+
+    The text is read once. Each line is measured under both separators and counted by its two
+    widths, so a file of any size is down to a few rows before its header picks the separator.
     """
-    widths = file_headers(lines, file_key).withColumn("header_fields", F.size("names"))
-    headers = materialize(widths.drop("names"), "headers")
-    surplus = F.col("surplus")
-    measured = split_data_lines(lines, headers, file_key).select(
-        *headers.columns, (F.size("fields") - F.col("header_fields")).alias("surplus")
+    line = F.col("raw_line")
+    shapes = (
+        lines.where(is_header() | is_data_line())
+        .groupBy(
+            *file_key,
+            F.when(is_header(), separator_of(line)).alias("own_sep"),
+            F.size(csv_fields(line, ",")).alias("comma_width"),
+            F.size(csv_fields(line, ";")).alias("semicolon_width"),
+        )
+        .agg(F.count("*").alias("n"), F.min(F.when(is_header(), F.col("line_id"))).alias("header"))
     )
-    # The header rows have no surplus; they make a file without data lines appear.
+    width = F.when(F.col("sep") == ",", F.col("comma_width")).otherwise(F.col("semicolon_width"))
+    surplus = F.when(F.isnull("header"), width - F.col("header_fields"))
+
+    def of_header(value: Column) -> Column:
+        return F.min_by(value, "header").over(Window.partitionBy(*file_key))
+
+    def count_lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    n_lines = count_lines(surplus.isNotNull())
     return (
-        measured.unionByName(headers, allowMissingColumns=True)
-        .groupBy(headers.columns)
+        shapes.withColumn("sep", of_header(F.col("own_sep")))
+        .withColumn("header_fields", of_header(width))
+        .where(F.isnotnull("sep"))
+        .groupBy(*file_key, "sep", "header_fields")
         .agg(
-            F.count(surplus).alias("n_lines"),
-            F.count_if(surplus < 0).alias("n_narrower"),
-            F.count_if(surplus > 0).alias("n_wider"),
-            (2 * F.count_if(surplus == 1) > F.count(surplus)).alias("shifted"),
+            n_lines.alias("n_lines"),
+            count_lines(surplus < 0).alias("n_narrower"),
+            count_lines(surplus > 0).alias("n_wider"),
+            (2 * count_lines(surplus == 1) > n_lines).alias("shifted"),
         )
     )
 
@@ -150,8 +179,8 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
 
 def _type_of(field: Column) -> Column:
     """The position in ``_INFERRED_TYPES`` of the first type that fits a non-empty field."""
-    fits = [parse_as(field, name, NON_FINITE_WORDS).isNotNull() for name in _INFERRED_TYPES]
-    return F.coalesce(*[F.when(fit, position) for position, fit in enumerate(fits)])
+    fitting = [fits(field, name, NON_FINITE_WORDS) for name in _INFERRED_TYPES]
+    return F.coalesce(*[F.when(fit, position) for position, fit in enumerate(fitting)])
 
 
 def _common_type(narrowest: Column, widest: Column) -> Column:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.parsing import Record
+from tabfit.functions.records import Record
 from tabfit.sources.quarantine import Screened
 
 OK = "ok"
@@ -39,10 +39,12 @@ class Form:
         return F.coalesce(F.array_size(_fields()), F.lit(0)) < len(self.types)
 
     def parse(self, requests: DataFrame) -> DataFrame:
-        """Add one typed column per field, and ``reason``: why a line is not well-formed."""
+        """Add one typed column per field, or the ``reason`` why the line is not well-formed."""
         record = Record(F.col("_fields"), self.types)
-        return requests.withColumn("_fields", _fields()).select(
-            *requests.columns, *record.columns(), record.faults(self.types).alias("reason")
+        return (
+            requests.withColumn("_fields", _fields())
+            .withColumn("reason", record.faults(required=self.types))
+            .select(*requests.columns, *record.columns(valid=F.isnull("reason")), "reason")
         )
 
     def screen(self, requests: DataFrame) -> Screened:

@@ -55,20 +55,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def is_header() -> Column:
+    """Whether a line is the first of its file."""
+    return F.col("line_no") == 1
+
+
+def is_data_line() -> Column:
+    """Whether a line comes after the header and is not empty or all spaces."""
+    return (F.col("line_no") > 1) & (F.trim("raw_line") != "")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines after the header that are not empty or all spaces."""
-    return lines.where((F.col("line_no") > 1) & (F.trim("raw_line") != ""))
+    """The lines without the headers and the blank ones."""
+    return lines.where(is_data_line())
 
 
-def file_headers(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:
-    """One row per file that has a header: its separator ``sep`` and its column ``names``.
+def separator_of(header: Column) -> Column:
+    """A file's separator: a semicolon if its header holds one, else a comma."""
+    return F.when(header.contains(";"), ";").otherwise(",")
 
-    The separator is a semicolon if the header holds one, else a comma.
-    """
-    headers = lines.where(F.col("line_no") == 1).groupBy(*file_key)
+
+def file_headers(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:
+    """One row per file that has a header: its separator ``sep`` and its column ``names``."""
     return (
-        headers.agg(F.min_by("raw_line", "line_id").alias("raw_line"))
-        .withColumn("sep", F.when(F.col("raw_line").contains(";"), ";").otherwise(","))
+        lines.where(is_header())
+        .groupBy(*file_key)
+        .agg(F.min_by("raw_line", "line_id").alias("raw_line"))
+        .withColumn("sep", separator_of(F.col("raw_line")))
         .select(*file_key, "sep", _fields_by_separator().alias("names"))
     )
 
@@ -86,7 +99,7 @@ def split_data_lines(
 
 def common_header(lines: DataFrame, sep: str = ",") -> list[str]:
     """The column names in the header that most files have; none if no file has a header."""
-    headers = lines.where(F.col("line_no") == 1).groupBy("raw_line").count()
+    headers = lines.where(is_header()).groupBy("raw_line").count()
     commonest = headers.orderBy(F.desc("count"), "raw_line").limit(1)
     row = commonest.select(csv_fields(F.col("raw_line"), sep)).first()
     return row[0] if row else []

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.parsing import DECIMAL, INTEGER, matches
-from tabfit.functions.values import holds, is_finite
+from tabfit.functions.values import all_finite
 from tabfit.sources.lines import data_lines
 from tabfit.sources.quarantine import Screened, origin_columns
 
@@ -21,24 +21,23 @@ def parse_numbered_rows(lines: DataFrame, n_measurements: int) -> Screened:
 
     Both are null for a line with the wrong number of fields or with a value that cannot be read.
     """
+    line = F.col("raw_line")
+    numbers_only = matches(line, f"{INTEGER}(?:, *+{DECIMAL} *+){{{n_measurements}}}+")
     fields = F.col("fields")
     parsed = (
         data_lines(lines)
-        .withColumn("fields", F.split("raw_line", ","))
+        .withColumn("fields", F.when(numbers_only, F.split(line, ",")))
         .select(
             *origin_columns(lines),
             fields[0].try_cast("int").alias("row_no"),
             F.slice(fields, 2, n_measurements).try_cast("array<double>").alias("measurements"),
             "raw_line",
-            F.size(fields).alias("_width"),
         )
     )
-    readable = (
-        matches(F.col("raw_line"), f"{INTEGER}(?:, *+{DECIMAL} *+)*+")
-        & F.col("row_no").isNotNull()
-        & is_finite(F.array_min("measurements"))
-        & is_finite(F.array_max("measurements"))
+    in_range = F.isnotnull("row_no") & all_finite(F.col("measurements"))
+    reason = (
+        F.when(in_range, None)
+        .when(F.size(F.split(line, ",")) != n_measurements + 1, WRONG_WIDTH)
+        .otherwise(BAD_VALUE)
     )
-    reason = F.when(F.col("_width") != n_measurements + 1, WRONG_WIDTH)
-    screened = Screened.by(parsed, reason.when(~holds(readable), BAD_VALUE), drop=["_width"])
-    return screened.blank_quarantined("row_no", "measurements")
+    return Screened.by(parsed, reason).blank_quarantined("row_no", "measurements")

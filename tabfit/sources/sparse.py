@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions.parsing import DECIMAL, INTEGER, matches, parse_decimal
-from tabfit.functions.values import holds, is_finite
+from tabfit.functions.parsing import DECIMAL, INTEGER, matches, parse_as
+from tabfit.functions.values import all_finite, holds
 from tabfit.sources.quarantine import Screened, origin_columns
 
 _PAIRS_AFTER_LABEL = f"[^ ]++(?: ++{INTEGER}:{DECIMAL})*+"
@@ -21,7 +21,7 @@ def parse_sparse_lines(lines: DataFrame) -> Screened:
     after_colons = F.regexp_extract_all(text, F.lit(":([^ ]++)"))
     parsed = lines.where((text != "") & ~text.startswith("#")).select(
         *origin_columns(lines),
-        parse_decimal(F.substring_index(text, " ", 1)).alias("label"),
+        parse_as(F.substring_index(text, " ", 1), "double").alias("label"),
         before_colons.try_cast("array<int>").alias("feature_indices"),
         after_colons.try_cast("array<double>").alias("feature_values"),
         "raw_line",
@@ -36,7 +36,7 @@ def parse_sparse_lines(lines: DataFrame) -> Screened:
         .when(F.size(written) == 0, None)
         .when(~holds(F.get(ordered, 0) >= 1), "an index is out of range")
         .when(written != F.array_distinct(ordered), "the indices do not ascend")
-        .when(~is_finite(F.array_min(values)) | ~is_finite(F.array_max(values)), "a value overflows")
+        .when(~all_finite(values), "a value overflows")
     )
     screened = Screened.by(parsed, reason).blank_quarantined("feature_indices", "feature_values")
     from_zero = F.transform(written, lambda index: index - 1)

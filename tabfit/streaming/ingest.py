@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.sources.datasets import FILES_PER_BATCH
-from tabfit.sources.exports import type_fields
+from tabfit.sources.exports import NO_HEADER, type_fields
 from tabfit.sources.lines import LINE_TYPES, file_headers, split_data_lines
 from tabfit.sources.quarantine import Screened
 from tabfit.sources.readers import CSV_OPTIONS, schema_of
 from tabfit.streaming.runs import StreamRun
 from tabfit.tables.versions import VersionedTable
 
+WAITING = "waiting"
+
 
 def ingest_lines(
     lines: DataFrame, types: Mapping[str, str], run: StreamRun, non_finite: Collection[str] = ()
@@ -20,29 +22,24 @@ def ingest_lines(
     """Append a streamed line table to the table ``rows`` under a declared schema.
 
     A line needs its file's header for the separator, and a file may be spread over batches in any
-    order. So the separators are stored too, and a line whose header has not come yet waits in a
-    table of its own instead of in streaming state.
+    order. So the separators are stored too, and a line whose header has not come yet is stored as
+    ``waiting`` and offered to the next batch, instead of being held in streaming state.
     """
+    stored = schema_of({**LINE_TYPES, **types, "reason": "string", "outcome": "string"})
+    is_waiting = F.col("outcome") == WAITING
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        separators, waiting, rows = (
-            VersionedTable(spark, run.path(name)) for name in ("separators", "waiting", "rows")
-        )
-        arrived = separators.publish(file_headers(batch).drop("names"), batch_id)
-        known = separators.read(separators.versions(), arrived.schema)
-        held_back = waiting.read(waiting.versions().keys() & {batch_id - 1}, batch.schema)
-
-        matched = split_data_lines(batch.union(held_back), known, how="left")
-        ready = F.col("sep").isNotNull()
-        waiting.publish(matched.where(~ready).select(batch.columns), batch_id)
-        typed = type_fields(matched.where(ready), types, non_finite)
-        rows.publish(typed.lines, batch_id, partition_by=["outcome"])
+        rows = VersionedTable(batch.sparkSession, run.path("rows"))
+        previous = rows.read(rows.versions().keys() & {batch_id - 1}, stored)
+        pending = batch.union(previous.where(is_waiting).select(batch.columns))
+        separators = _learn_separators(batch, batch_id, run.path("separators"))
+        typed = type_fields(split_data_lines(pending, separators, how="left"), types, non_finite)
+        outcome = F.when(F.col("reason") == NO_HEADER, WAITING).otherwise(F.col("outcome"))
+        rows.publish(typed.lines.withColumn("outcome", outcome), batch_id, partition_by=["outcome"])
 
-    run.execute(lines.select(*LINE_TYPES).writeStream.foreachBatch(ingest_batch))
-    rows = VersionedTable(lines.sparkSession, run.path("rows"))
-    stored_types = {**LINE_TYPES, **types, "reason": "string", "outcome": "string"}
-    return Screened(rows.read(rows.versions(), schema_of(stored_types)))
+    run.for_each_batch(lines.select(*LINE_TYPES), ingest_batch)
+    table = VersionedTable(lines.sparkSession, run.path("rows"))
+    return Screened(table.read(table.versions(), stored).where(~is_waiting))
 
 
 def ingest_csv_files(
@@ -62,3 +59,11 @@ def ingest_csv_files(
     located = arriving.select(F.col("_metadata.file_path").alias("file_path"), "*")
     reason = F.when(F.col("raw_line").isNotNull(), "the line does not fit the schema")
     return run.append(Screened.by(located, reason), "rows")
+
+
+def _learn_separators(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the separators of the files that are new in this batch; return those of all files."""
+    table = VersionedTable(batch.sparkSession, path)
+    arrived = file_headers(batch).drop("names")
+    known = table.read(table.versions().keys() - {batch_id}, arrived.schema)
+    return known.union(table.publish(arrived.join(known, "file_id", "left_anti"), batch_id))

@@ -1,4 +1,4 @@
-"""Keeping a model, or its quality, up to date from running totals instead of from old rows."""
+"""Keeping a profile, a model or its quality up to date from running totals, not from old rows."""
 
 import math
 from collections.abc import Sequence
@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame
 from tabfit.models.elastic_net import fit_moments
 from tabfit.models.moments import Moments
 from tabfit.operators.evaluation import complete_confusion, confusion_cells
+from tabfit.operators.profiling import complete_profile, numeric_totals
 from tabfit.streaming.runs import StreamRun
 from tabfit.tables.bounded import small_table
 
 
+def track_profile(rows: DataFrame, names: Sequence[str], run: StreamRun) -> DataFrame:
+    """Keep the table ``profile`` current: the ``numeric_profile`` of all rows so far."""
+    finish = partial(complete_profile, names=names)
+    return run.publish(numeric_totals(rows, names), "profile", finish)
+
+
 def track_confusion(scored: DataFrame, classes: Sequence[int], run: StreamRun) -> DataFrame:
     """Keep the table ``confusion`` current for a stream of labelled predictions."""
     finish = partial(complete_confusion, classes=classes)

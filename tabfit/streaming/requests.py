@@ -11,15 +11,15 @@ from tabfit.models.answering import answer_requests
 from tabfit.models.base import TabularModel
 from tabfit.sources.forms import OK, UNKNOWN_MODEL, Form, validate_requests
 from tabfit.sources.quarantine import Screened
-from tabfit.streaming.runs import StreamRun, state_on_disk
+from tabfit.streaming.runs import StreamRun
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Pass on each request once, however late a copy comes.
 
-    A watermark would forget ids and drop late requests, so the state keeps every id; run the query
-    under ``state_on_disk``. Streaming deduplication has no map-side step, and all copies of one
-    request would meet in one task, so copies within an Arrow batch are dropped before the shuffle.
+    A watermark would forget ids and drop late requests, so the state keeps every id, and belongs on
+    disk. Streaming deduplication has no map-side step, and all copies of one request would meet in
+    one task, so copies within an Arrow batch are dropped before the shuffle.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,21 +32,26 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 def answer_stream(requests: DataFrame, form: Form, model: TabularModel, run: StreamRun) -> Screened:
     """Answer each request to the form's model once, into the table ``answers``."""
-    with state_on_disk(requests.sparkSession):
-        answers = answer_requests(first_deliveries(form.addressed(requests)), form, model)
-        return run.append(answers, "answers")
+    answers = answer_requests(first_deliveries(form.addressed(requests)), form, model)
+    return run.with_state_on_disk().append(answers, "answers")
 
 
 def count_rejects(requests: DataFrame, forms: Sequence[Form], run: StreamRun) -> DataFrame:
     """Keep the table ``daily_rejects``: distinct and refused requests per day and model.
 
-    Requests to a model without a form are refused, and counted under the name ``other``.
+    Requests to a model without a form are refused, and counted under the name ``other``. Lines are
+    checked where they are read, so that only their verdicts are shuffled.
     """
-    checked = validate_requests(first_deliveries(requests.drop("session_id")), forms)
     model_name = F.when(F.col("status") == UNKNOWN_MODEL, "other").otherwise(F.col("model_name"))
-    by_day = checked.groupBy(F.to_date("sent_at").alias("sent_on"), model_name.alias("model_name"))
-    totals = by_day.agg(
-        F.count("*").alias("n_requests"), F.count_if(F.col("status") != OK).alias("n_rejected")
+    verdicts = validate_requests(requests, forms).select(
+        "request_id",
+        F.to_date("sent_at").alias("sent_on"),
+        model_name.alias("model_name"),
+        (F.col("status") != OK).alias("rejected"),
     )
-    with state_on_disk(requests.sparkSession):
-        return run.publish(totals, "daily_rejects")
+    totals = (
+        first_deliveries(verdicts)
+        .groupBy("sent_on", "model_name")
+        .agg(F.count("*").alias("n_requests"), F.count_if("rejected").alias("n_rejected"))
+    )
+    return run.with_state_on_disk().publish(totals, "daily_rejects")

@@ -1,8 +1,8 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,15 @@ from tabfit.sources.quarantine import Screened
 from tabfit.tables.versions import VersionedTable
 from tabfit.tables.workspace import run_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State that grows with the stream lives on disk, and a batch uploads only its own changes to it.
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -22,29 +29,32 @@ class StreamRun:
 
     By default it works off what has arrived and returns. With an ``interval`` such as
     ``"10 seconds"`` it keeps running until it is stopped. Either way, a later run on the same
-    folder carries on where this one ended.
+    folder carries on where this one ended. ``settings`` are Spark settings for this query alone;
+    the session's own take precedence.
     """
 
     folder: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Self:
         """A run from the beginning, in a new folder on shared storage."""
         return cls(run_folder(spark, name))
 
+    def with_state_on_disk(self) -> Self:
+        """The same run for a query whose state grows with the stream, and so needs RocksDB."""
+        return replace(self, settings={**_STATE_ON_DISK, **self.settings})
+
     def path(self, name: str) -> str:
+        """Where the run keeps the table ``name``."""
         return f"{self.folder}/{name}"
 
-    def execute(self, writer: DataStreamWriter) -> None:
-        """Start the query and wait for its end."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint"))
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        """Pass each batch and its id to ``handle``, which must cope with getting one twice."""
+        self._execute(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def append(self, screened: Screened, name: str) -> Screened:
         """Append good and quarantined lines to the table ``name``, and return all it holds.
@@ -53,7 +63,7 @@ class StreamRun:
         """
         stream, path = screened.lines, self.path(name)
         writer = stream.writeStream.format("parquet").partitionBy("outcome")
-        self.execute(writer.option("path", path))
+        self._execute(stream.sparkSession, writer.option("path", path))
         return Screened(stream.sparkSession.read.schema(stream.schema).parquet(path))
 
     def publish(
@@ -69,18 +79,28 @@ class StreamRun:
             snapshot = finish(batch) if finish else batch
             VersionedTable(batch.sparkSession, self.path(name)).publish(snapshot)
 
-        self.execute(totals.writeStream.outputMode("complete").foreachBatch(publish_batch))
+        self.for_each_batch(totals, publish_batch, mode="complete")
         return VersionedTable(totals.sparkSession, self.path(name)).latest()
 
+    def _execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint"))
+        with _defaults(spark, self.settings):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started meanwhile RocksDB for their state, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset. A query started meanwhile keeps them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -61,5 +61,5 @@ def upsert_stream(
 ) -> DataFrame:
     """Upsert each batch of the stream into the table ``name``, and return that table."""
     table = LatestRows(run.path(name), stream.schema, key, order)
-    run.execute(stream.writeStream.foreachBatch(table.upsert))
+    run.for_each_batch(stream, table.upsert)
     return table.read(stream.sparkSession)

@@ -4,14 +4,15 @@ from pyspark.sql import SparkSession
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is not a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names, without their folder, of the files that match a pattern."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
 def touch(spark: SparkSession, path: str) -> None:

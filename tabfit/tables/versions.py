@@ -1,9 +1,10 @@
 """Output folders that are replaced or extended atomically, without ever deleting anything.
 
 Each write goes to a subfolder of its own, ``table_version=<number>-<attempt>``, and counts once
-its commit marker exists. Readers never see half a write, a failed run leaves the previous result in
-place, and publishing a version again, as a restarted stream does, changes nothing. A folder has
-one writer at a time. Superseded versions are left to the storage's retention rules.
+an empty file of that name exists in ``_committed``. Readers never see half a write, a failed run
+leaves the previous result in place, and publishing a version again, as a restarted stream does,
+changes nothing. A folder has one writer at a time. Superseded versions are left to the storage's
+retention rules.
 """
 
 import uuid
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from tabfit.tables import files
 from tabfit.tables.bounded import small_table
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_committed"
 _PREFIX = "table_version="
 
 
@@ -28,8 +29,7 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """The path of every committed version, by ascending number."""
-        markers = files.glob(self.spark, f"{self.path}/{_PREFIX}*/{_MARKER}")
-        names = [marker.split("/")[-2] for marker in markers]
+        names = files.names_matching(self.spark, f"{self.path}/{_MARKERS}/{_PREFIX}*")
         return {_number_of(name): f"{self.path}/{name}" for name in names}
 
     def latest_path(self) -> str:
@@ -45,9 +45,9 @@ class VersionedFolder:
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
-            folder = f"{self.path}/{_PREFIX}{version:010d}-{uuid.uuid4().hex}"
-            write(folder)
-            files.touch(self.spark, f"{folder}/{_MARKER}")
+            name = f"{_PREFIX}{version:010d}-{uuid.uuid4().hex}"
+            write(f"{self.path}/{name}")
+            files.touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
         return version
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.delimited import csv_fields
-from tabfit.functions.parsing import NON_FINITE_WORDS, Record, parse_as, parse_decimal
+from tabfit.functions.parsing import NON_FINITE_WORDS, parse_as
+from tabfit.functions.records import Record
 from tabfit.tables.bounded import small_table
 from tests import brute_force
 
@@ -18,7 +19,8 @@ AWKWARD_VALUES = [
     *("2147483647", "2147483648", "-2147483648", "-2147483649", "0" * 40 + "1"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808"),
     *("1.", ".5", ".", "1.5.2", "1,5", "1e3", "1E-3", "1e", "e3", "1e400", "1e-400", "1d", "1f"),
-    *("NaN", "nan", "Inf", "-Inf", "Infinity", "true", "FALSE", "tRuE", "t", "yes", " true", "falſe"),
+    *("NaN", "nan", "Inf", "-Inf", "Infinity", "9" * 400, "1\n1"),
+    *("true", "FALSE", "tRuE", "t", "yes", " true", "falſe"),
 ]
 
 
@@ -30,12 +32,13 @@ def evaluate(spark: SparkSession, texts: list[str | None], expression: Column) -
 @pytest.mark.parametrize("data_type", ["int", "bigint", "double", "boolean"])
 def test_parsers_accept_exactly_their_notation(spark, data_type):
     expected = [brute_force.parse(text, data_type) for text in AWKWARD_VALUES]
-    assert evaluate(spark, [*AWKWARD_VALUES, None], parse_as(F.col("text"), data_type)) == [*expected, None]
+    parsed = evaluate(spark, [*AWKWARD_VALUES, None], parse_as(F.col("text"), data_type))
+    assert parsed == [*expected, None]
 
 
 def test_non_finite_words_are_read_only_as_spelled(spark):
     texts = ["NaN", "Inf", "-Inf", "nan", " Inf", "1e999"]
-    nan, *rest = evaluate(spark, texts, parse_decimal(F.col("text"), NON_FINITE_WORDS))
+    nan, *rest = evaluate(spark, texts, parse_as(F.col("text"), "double", NON_FINITE_WORDS))
     assert math.isnan(nan) and rest == [math.inf, -math.inf, None, None, None]
 
 
@@ -81,3 +84,14 @@ def test_record_names_its_missing_and_invalid_fields(spark):
         "missing fields: word,x",
         "missing fields: n,word,x",
     ]
+
+
+@pytest.mark.parametrize("data_type", ["int", "bigint", "double", "boolean", "string"])
+def test_record_judges_a_field_as_the_parser_does(spark, data_type):
+    fields = F.array(F.lit("a"), F.col("text"))
+    record = Record(fields, {"word": "string", "value": data_type})
+    _, value = record.columns(valid=record.invalid() == "")
+    parsed = [brute_force.parse(text, data_type) for text in AWKWARD_VALUES]
+    assert evaluate(spark, AWKWARD_VALUES, value) == parsed
+    invalid = ["value" if text and v is None else "" for text, v in zip(AWKWARD_VALUES, parsed)]
+    assert evaluate(spark, AWKWARD_VALUES, record.invalid()) == invalid

@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
-from tabfit.models.classification import Classifier, fit_logistic, probability_of, training_set
+from tabfit.models.classification import Classifier, probability_of
+from tabfit.models.logistic import fit_logistic
 from tabfit.models.perceptron import Network, fit_perceptron, weight_table
 from tabfit.models.problem import Problem
 from tabfit.operators.encoding import Encoder, Features
@@ -43,8 +44,7 @@ def toys(spark):
 
 @pytest.fixture(scope="module")
 def model(toys):
-    with training_set(toys, FEATURES) as training:
-        return fit_logistic(training)
+    return fit_logistic(toys, FEATURES)
 
 
 def test_empty_text_is_a_category_and_the_rarest_has_no_slot(toys):
@@ -72,8 +72,7 @@ def test_a_text_label_is_refused(toys):
 
 def test_training_without_rows_fails_clearly(toys):
     with pytest.raises(ValueError, match="no complete training rows"):
-        with training_set(toys.limit(0), FEATURES):
-            pass
+        fit_logistic(toys.limit(0), FEATURES)
 
 
 def test_training_leaves_nothing_cached(spark, model):
@@ -83,7 +82,7 @@ def test_training_leaves_nothing_cached(spark, model):
 def test_scoring_tells_each_row_why_it_has_no_answer(spark, model):
     scored = model.score(small_table(spark, ODD_ROWS, SCHEMA))
     answered = F.col("prediction").isNotNull()
-    assert [tuple(row) for row in scored.select("status", "unseen_features", answered).collect()] == [
+    assert scored.select("status", "unseen_features", answered).collect() == [
         ("scored", "", True),
         ("unseen_category", "shape", False),
         ("unseen_category", "color,shape", False),
@@ -105,8 +104,7 @@ def test_predictions_are_class_values_and_unknown_classes_have_no_chance(spark,
 
 
 def test_a_model_of_one_class_predicts_it(toys):
-    with training_set(toys.where("label = 7"), FEATURES) as training:
-        scored = fit_logistic(training).predict(toys)
+    scored = fit_logistic(toys.where("label = 7"), FEATURES).predict(toys)
     assert_same_rows(scored.select("prediction", probability_of(7)).distinct(), [(7, 1.0)])
 
 
@@ -156,13 +154,12 @@ def test_a_form_that_cannot_feed_the_model_is_refused(toys, model):
     ],
 )
 def test_layer_sizes_that_do_not_fit_are_refused(toys, network, message):
-    with training_set(toys, FEATURES) as training, pytest.raises(ValueError, match=message):
-        fit_perceptron(training, network)
+    with pytest.raises(ValueError, match=message):
+        fit_perceptron(toys, FEATURES, network)
 
 
 def test_the_weight_table_is_enough_to_score_without_spark(spark, toys):
-    with training_set(toys, FEATURES, standardize=True) as training:
-        network = fit_perceptron(training, Network([5, 3], max_iterations=15))
+    network = fit_perceptron(toys, FEATURES, Network([5, 3], max_iterations=15), standardize=True)
     entries = weight_table(spark, network).toPandas().sort_values(["from_unit", "unit"])
 
     def of(kind: str, layer: int):

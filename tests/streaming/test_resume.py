@@ -36,7 +36,7 @@ class Inbox:
     def deliver(self, *rows: tuple) -> DataFrame:
         delivery = small_table(self._spark, rows, self._schema)
         delivery.coalesce(1).write.mode("append").parquet(self._path)
-        return stream_parquet(self._spark, self._path, files_per_batch=1)
+        return stream_parquet(self._spark, self._path, self._schema, files_per_batch=1)
 
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as if the job had died right after writing its last output."""

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.parsing import NON_FINITE_WORDS
-from tabfit.models.classification import Classifier
 from tabfit.models.perceptron import Network
-from tabfit.models.regression import Regressor
+from tabfit.models.store import load_model
 from tabfit.operators.encoding import Features
 from tabfit.operators.splits import SEED, keyed_split
 from tabfit.plans import catalog
@@ -45,12 +44,11 @@ Job = Callable[[SparkSession, Namespace], Tables]
 Option = tuple[str, dict]
 
 DATASETS = {dataset.name: dataset for dataset in catalog.TYPED_DATASETS}
-# The form that a request has to follow, and the kind of model that answers it.
 FORMS = {
-    "bank": (FULL_FORM, Classifier),
-    "bank-short": (SHORT_FORM, Classifier),
-    "passenger": (PASSENGER_FORM, Classifier),
-    "housing": (HOUSING_FORM, Regressor),
+    "bank": FULL_FORM,
+    "bank-short": SHORT_FORM,
+    "passenger": PASSENGER_FORM,
+    "housing": HOUSING_FORM,
 }
 
 _JOBS: dict[Job, Sequence[Option]] = {}
@@ -223,12 +221,12 @@ def ingest_files(spark: SparkSession, args: Namespace) -> Tables:
 @job(LINE_INPUT, MODEL, option("--form", choices=FORMS, required=True), INTERVAL)
 def answer_requests(spark: SparkSession, args: Namespace) -> Tables:
     """Answer typed requests with a stored model as they arrive."""
-    form, model_class = FORMS[args.form]
+    form = FORMS[args.form]
     if args.format == "parquet":
         requests = stream_parquet(spark, args.input, catalog.SCORE_REQUESTS.schema)
     else:
         requests = stream_typed_lines(spark, args.input, form.model_name)
-    model = model_class.load(spark, args.model)
+    model = load_model(spark, args.model)
     return _both_sides(answer_stream(requests, form, model, StreamRun(args.output, args.interval)))
 
 

@@ -1 +1 @@
-"""Column expressions. They run inside the JVM and never start a Spark job."""
+"""Column expressions. None of them starts a Spark job."""

@@ -1,12 +1,16 @@
-"""Expressions that build arrays and Spark ML vectors."""
+"""Expressions that build and multiply arrays and Spark ML vectors."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabfit.functions.values import quoted
+
 
 def array_literal(values: Iterable[float]) -> Column:
     """A constant ``array<double>`` that stays one node in the plan, however long it is."""
@@ -14,6 +18,36 @@ def array_literal(values: Iterable[float]) -> Column:
     return F.array_remove(F.split(F.lit(text), " "), "").cast("array<double>")
 
 
+def number_array(names: Iterable[str]) -> Column:
+    """Numeric or boolean columns as one ``array<double>``."""
+    numbers = ", ".join(f"double({quoted(name)})" for name in names)
+    return F.expr(f"array({numbers})").cast("array<double>")
+
+
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of numeric or boolean columns, each times its weight."""
+    terms = [f"double({quoted(name)}) * double('{weight}')" for name, weight in weights.items()]
+    return F.expr(" + ".join(["0d", *terms]))
+
+
+def matrix_product(values: Column, matrix: np.ndarray) -> Column:
+    """An array of numbers times a constant matrix; null for a null array.
+
+    Spelled out as SQL this would be too long for the JVM to compile, so NumPy does it, an Arrow
+    batch at a time.
+    """
+    width, k = matrix.shape
+
+    @F.arrow_udf("array<double>")
+    def multiply(arrays: pa.Array) -> pa.Array:
+        products = arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) @ matrix
+        ends = k * np.cumsum(arrays.is_valid())
+        offsets = pa.array(np.append(0, ends), pa.int32())
+        return pa.ListArray.from_arrays(offsets, products.ravel(), mask=arrays.is_null())
+
+    return multiply(values)
+
+
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A sparse Spark ML vector from ascending indices, counted from 0, and their values.
 

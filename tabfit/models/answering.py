@@ -28,4 +28,4 @@ def answer_requests(requests: DataFrame, form: Form, model: TabularModel) -> Scr
     answers = Screened.by(
         scored.withColumn("status", status), reason, drop=[*form.types, "unseen_features"]
     )
-    return answers.blank_quarantined(*model.outputs())
+    return answers.blank_quarantined(*model.outputs)

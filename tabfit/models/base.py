@@ -1,51 +1,27 @@
-"""Fitted models that score table columns directly and are stored together with their encoding."""
+"""What all supervised models share: scoring a table's columns, whatever its rows hold."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self, TypeVar
+from typing import ClassVar
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions.values import holds
 from tabfit.operators.encoding import Encoder
 from tabfit.operators.frames import is_usable
-from tabfit.tables.versions import VersionedFolder
 
 SCORED = "scored"
 INCOMPLETE = "incomplete"
 UNSEEN_CATEGORY = "unseen_category"
 
-Stage = TypeVar("Stage", bound=Transformer)
-
 
 @dataclass(frozen=True)
 class TabularModel(ABC):
-    """An encoder and the fitted stages that follow it. All of them are stock Spark ML stages."""
-
-    encoder: Encoder
-    stages: Sequence[Transformer]
+    """A fitted model with the encoding that it was trained on. Scoring adds its ``outputs``."""
 
-    @property
-    def pipeline(self) -> PipelineModel:
-        return PipelineModel([*self.encoder.stages, *self.stages])
+    outputs: ClassVar[tuple[str, ...]]
 
-    def stage(self, kind: type[Stage]) -> Stage | None:
-        """The fitted stage of that class, if the model has one."""
-        return next((stage for stage in self.stages if isinstance(stage, kind)), None)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store encoding and model as one pipeline, the next version in ``folder``."""
-        VersionedFolder(spark, folder).commit(self.pipeline.save)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read the model that was last saved to ``folder``."""
-        stages = PipelineModel.load(VersionedFolder(spark, folder).latest_path()).stages
-        encoder = Encoder.from_stages(stages)
-        return cls(encoder, stages[len(encoder.stages) :])
+    encoder: Encoder
 
     def score(self, df: DataFrame, unseen_as_rarest: bool = False) -> DataFrame:
         """Answer every row of a table or stream. No label is needed, and no row stops the job.
@@ -55,24 +31,19 @@ class TabularModel(ABC):
         model's outputs. ``unseen_features`` names the features with such a category. With
         ``unseen_as_rarest`` they are scored too, as if they held their rarest category.
         """
-        features = self.encoder.features
-        features.check(df)
-        unseen = self.encoder.unseen()
-        status = F.when(~holds(is_usable(df, features.names)), INCOMPLETE)
+        indexed = self.encoder.with_indices(df).withColumn("unseen_features", self.encoder.unseen())
+        status = F.when(~is_usable(df, self.encoder.features.names), INCOMPLETE)
         if not unseen_as_rarest:
-            status = status.when(unseen != "", UNSEEN_CATEGORY)
-        judged = self.pipeline.transform(df).withColumns(
-            {"status": status.otherwise(SCORED), "unseen_features": unseen}
-        )
-        scored = F.col("status") == SCORED
-        outputs = {name: F.when(scored, value) for name, value in self.outputs().items()}
-        kept = {*df.columns, "status", "unseen_features", *outputs}
-        return judged.withColumns(outputs).drop(*(set(judged.columns) - kept))
+            status = status.when(F.col("unseen_features") != "", UNSEEN_CATEGORY)
+        answered = self._apply(indexed.withColumn("status", status.otherwise(SCORED)))
+        outputs = {name: F.when(F.col("status") == SCORED, F.col(name)) for name in self.outputs}
+        helpers = set(answered.columns) - {*df.columns, "status", "unseen_features", *outputs}
+        return answered.withColumns(outputs).drop(*helpers)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """The rows that the model can score, with its outputs; other rows are left out."""
         return self.score(df).where(F.col("status") == SCORED).drop("status", "unseen_features")
 
     @abstractmethod
-    def outputs(self) -> dict[str, Column]:
-        """The result columns by name, in terms of what the stages add."""
+    def _apply(self, indexed: DataFrame) -> DataFrame:
+        """Add the outputs to rows with category indices, without failing on an incomplete one."""

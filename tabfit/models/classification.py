@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,31 +20,39 @@ from tabfit.tables.workspace import cached
 _PLENTY_OF_ROWS = 250_000
 
 
+@dataclass(frozen=True)
 class Classifier(TabularModel):
-    """A model of an integer label.
+    """A model of an integer label. ``classes`` are the labels seen in training, ascending.
 
     Scoring adds ``prediction``, the likeliest class (the lowest on ties), and ``probabilities``,
     a map from class to probability.
     """
 
-    @property
-    def classes(self) -> list[int]:
-        """The labels seen in training, ascending."""
-        return [int(label) for label in self.stage(IndexToString).getLabels()]
+    outputs = ("prediction", "probabilities")
+
+    classes: Sequence[int]
+
+
+@dataclass(frozen=True)
+class PipelineClassifier(Classifier):
+    """Any probabilistic Spark ML classifier, as the last stage of a pipeline over the vector."""
+
+    pipeline: PipelineModel
 
     @property
     def predictor(self) -> ProbabilisticClassificationModel:
-        """The Spark ML model itself, which reads encoded rows."""
-        return self.stage(ProbabilisticClassificationModel)
+        return self.pipeline.stages[-1]
 
-    def outputs(self) -> dict[str, Column]:
-        classes = self.classes
+    def _apply(self, indexed: DataFrame) -> DataFrame:
+        classes = F.lit(list(self.classes))
         # Logistic regression gives two probabilities even if training had only one class.
-        probabilities = F.slice(vector_to_array("probability"), 1, len(classes))
-        return {
-            "prediction": F.col("_class").cast("int"),
-            "probabilities": F.map_from_arrays(F.lit(classes), probabilities),
-        }
+        probabilities = F.slice(vector_to_array("probability"), 1, len(self.classes))
+        return self.pipeline.transform(self.encoder.with_vector(indexed)).withColumns(
+            {
+                "prediction": F.get(classes, F.col("prediction").cast("int")),
+                "probabilities": F.map_from_arrays(classes, probabilities),
+            }
+        )
 
 
 def probability_of(label: Column | int) -> Column:
@@ -66,12 +73,11 @@ class TrainingSet:
     class_counts: Mapping[int, int]
     rows: DataFrame
 
-    def fit(self, estimator: Estimator) -> Classifier:
+    def fit(self, estimator: Estimator) -> PipelineClassifier:
         """Fit a probabilistic Spark ML classifier and put the encoding in front of it."""
         vector = {estimator.featuresCol: "scaled" if self.scaling else "features"}
-        labels = [str(label) for label in self.class_counts]
-        to_class = IndexToString(inputCol="prediction", outputCol="_class", labels=labels)
-        return Classifier(self.encoder, [*self.scaling, estimator.fit(self.rows, vector), to_class])
+        pipeline = PipelineModel([*self.scaling, estimator.fit(self.rows, vector)])
+        return PipelineClassifier(self.encoder, list(self.class_counts), pipeline)
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Other labelled rows in the form of ``rows``, without those that cannot be scored."""
@@ -98,11 +104,12 @@ def training_set(
     features.check(train)
     columns = [*features.names, "label"]
     train = train.where(is_usable(train, columns)).select(columns)
-    categories = learn_categories(train, [*features.categorical, "label"])
-    class_counts = dict(sorted((int(label), n) for label, n in categories.pop("label").items()))
+    counts = learn_categories(train, [*features.categorical, "label"])
+    class_counts = dict(sorted((int(label), n) for label, n in counts.pop("label").items()))
     if not class_counts:
         raise ValueError("Cannot fit a classifier: there are no complete training rows")
-    encoder = Encoder.from_categories(train.sparkSession, features, categories, drop_rarest)
+    categories = {name: list(values) for name, values in counts.items()}
+    encoder = Encoder(categories, list(features.numeric), drop_rarest)
 
     encoded = encoder.transform(_spread(train, sum(class_counts.values()), rows_per_task))
     with cached(encoded.select("features", _class_position(class_counts))) as rows:

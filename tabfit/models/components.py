@@ -1,92 +1,87 @@
-"""Principal components of standardized feature vectors."""
+"""Principal components of standardized measurements."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, StandardScalerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.operators.encoding import standard_scaler
+from tabfit.functions.vectors import matrix_product
+from tabfit.operators.encoding import scale_factors
+from tabfit.operators.moments import Moments, dense_moments
 from tabfit.tables.bounded import small_table
-from tabfit.tables.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """A fitted scaling and projection.
+    """The leading eigenvectors of the covariance of measurements divided by their ``deviations``.
 
     An eigenvector's sign is arbitrary, so each component is turned to make its entry of largest
     magnitude (the first on ties) positive. Results are then comparable from run to run.
     """
 
-    scaler: StandardScalerModel
-    pca: PCAModel
-    signs: ElementwiseProduct
+    deviations: Sequence[float]
+    eigenvalues: Sequence[float]
+    components: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, k: int) -> Self:
-        """Learn the ``k`` leading components of the vector ``features``, scaled to deviation 1."""
-        reduce = PCA(k=k, inputCol="scaled", outputCol="_unsigned")
-        scaler, pca = Pipeline(stages=[standard_scaler(), reduce]).fit(df).stages
-        signs = [_leading_sign(component) for component in pca.pc.toArray().T]
-        turn = ElementwiseProduct(scalingVec=signs, inputCol="_unsigned", outputCol="_signed")
-        return cls(scaler, pca, turn)
+    def fit(cls, df: DataFrame, values: Column, width: int, k: int) -> Self:
+        """Learn the scaling and ``k`` components of arrays of ``width`` numbers, in one pass."""
+        return cls.of_moments(dense_moments(df, values, width), k)
+
+    @classmethod
+    def of_moments(cls, moments: Moments, k: int) -> Self:
+        """The ``k`` leading components of the rows that ``moments`` describe."""
+        if not 1 <= k <= len(moments.mean):
+            raise ValueError(f"Cannot take {k} components of {len(moments.mean)} measurements")
+        scaled = moments.times(np.diag(scale_factors(moments.deviations)))
+        ascending = np.linalg.eigh(scaled.covariance).eigenvectors.T
+        components = np.array([_turned(component) for component in ascending[::-1][:k]])
+        eigenvalues = scaled.times(components.T).deviations ** 2
+        return cls(moments.deviations.tolist(), eigenvalues.tolist(), components.tolist())
 
     @property
-    def pipeline(self) -> PipelineModel:
-        return PipelineModel([self.scaler, self.pca, self.signs])
+    def projection(self) -> np.ndarray:
+        """The matrix that scales a row of measurements and gives its score on each component."""
+        return (np.array(self.components) * scale_factors(self.deviations)).T
 
     @property
     def columns(self) -> list[str]:
         """The names of the projected columns: ``pc1``, ``pc2`` and so on."""
-        return [f"pc{number + 1}" for number in range(self.pca.getK())]
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store scaling and components as one pipeline, the next version in ``folder``."""
-        VersionedFolder(spark, folder).commit(self.pipeline.save)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read the components that were last saved to ``folder``."""
-        return cls(*PipelineModel.load(VersionedFolder(spark, folder).latest_path()).stages)
+        return [f"pc{number + 1}" for number in range(len(self.components))]
 
-    def project(self, df: DataFrame) -> DataFrame:
-        """Add the dot products of each scaled, uncentered vector with the components."""
-        projected = self.pipeline.transform(df).withColumn("_scores", vector_to_array("_signed"))
+    def project(self, df: DataFrame, values: Column) -> DataFrame:
+        """Add the dot products of the scaled, uncentered ``values`` with the components."""
+        projected = df.withColumn("_scores", matrix_product(values, self.projection))
         scores = {name: F.col("_scores")[number] for number, name in enumerate(self.columns)}
-        return projected.withColumns(scores).drop("scaled", "_unsigned", "_signed", "_scores")
+        return projected.withColumns(scores).drop("_scores")
 
     def variance(self, spark: SparkSession) -> DataFrame:
         """Each component's eigenvalue, its share of the total variance, and the running share."""
-        explained = self.pca.explainedVariance.toArray()
-        # Every scaled feature has variance 1, unless it is constant.
-        total = np.count_nonzero(self.scaler.std.toArray())
+        # Every scaled measurement has variance 1, unless it is constant.
+        explained = np.array(self.eigenvalues) / max(np.count_nonzero(self.deviations), 1)
         return small_table(
             spark,
-            zip(range(1, len(explained) + 1), explained * total, explained, explained.cumsum()),
+            zip(range(1, len(explained) + 1), self.eigenvalues, explained, explained.cumsum()),
             "component int, eigenvalue double, explained double, cumulative double",
         )
 
     def loadings(self, spark: SparkSession, measurements: Sequence[str]) -> DataFrame:
-        """Each component's entry for each position of the vector, named by ``measurements``."""
-        components = (self.pca.pc.toArray() * self.signs.getScalingVec().toArray()).T
+        """Each component's entry for each position of the array, named by ``measurements``."""
         return small_table(
             spark,
             (
                 (number, measurement, loading)
-                for number, component in enumerate(components, start=1)
+                for number, component in enumerate(self.components, start=1)
                 for measurement, loading in zip(measurements, component, strict=True)
             ),
             "component int, measurement string, loading double",
         )
 
 
-def _leading_sign(component: np.ndarray) -> float:
+def _turned(component: np.ndarray) -> np.ndarray:
     magnitudes = np.abs(component)
     first_largest = np.argmax(np.isclose(magnitudes, magnitudes.max(), rtol=0, atol=1e-12))
-    return float(np.sign(component[first_largest]))
+    return component * np.sign(component[first_largest])

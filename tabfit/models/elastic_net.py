@@ -26,11 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import sparse_dot
-from tabfit.models.moments import MAX_MOMENT_FEATURES, Moments, example_moments
+from tabfit.operators.moments import Moments, example_moments
 from tabfit.operators.sparse import with_vectors
 from tabfit.operators.splits import part
 from tabfit.tables.workspace import cached
 
+# Moments cost the square of the width for each row; beyond this, sparse passes are cheaper.
+MAX_ONE_PASS_FEATURES = 512
+
 _MAX_SWEEPS = 1000
 # Directions in which the features vary this much less than in others count as collinear.
 _RANK_TOLERANCE = 1e-13
@@ -138,7 +141,7 @@ class IterativeFitter:
 @contextmanager
 def linear_fitter(examples: DataFrame, n_features: int) -> Iterator[MomentFitter | IterativeFitter]:
     """The fitter that suits the width of the examples, which have a ``split`` column."""
-    if n_features <= MAX_MOMENT_FEATURES:
+    if n_features <= MAX_ONE_PASS_FEATURES:
         yield MomentFitter(examples, n_features)
         return
     needed = examples.select("split", "label", "feature_indices", "feature_values")

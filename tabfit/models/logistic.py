@@ -1,43 +1,70 @@
 """Unpenalized logistic regression on table columns."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabfit.models.classification import Classifier, training_set
-from tabfit.operators.encoding import Features, Slot
+from tabfit.operators.encoding import Features
 
 # An iteration takes so little time per row that a task needs this many to be worth scheduling.
 _ROWS_PER_TASK = 100_000
 
 
+@dataclass(frozen=True)
+class BinaryLogistic(Classifier):
+    """The log-odds of the higher of two classes: one weight per slot, and an intercept.
+
+    ``log_loss`` is the mean negative log-likelihood of the training rows.
+    """
+
+    weights: Sequence[float]
+    intercept: float
+    log_loss: float
+
+    def coefficients(self) -> dict[str, float]:
+        """The log-odds by term, and the intercept.
+
+        Each category is measured against the rarest of its feature, which therefore has no term.
+        """
+        weights = dict(zip(self.encoder.slots, self.weights, strict=True))
+        baselines = {slot.feature: weights.pop(slot, 0.0) for slot in self.encoder.rarest}
+        terms = {slot.term: w - baselines.get(slot.feature, 0.0) for slot, w in weights.items()}
+        return {**terms, "intercept": self.intercept + sum(baselines.values())}
+
+    def _apply(self, indexed: DataFrame) -> DataFrame:
+        log_odds = self.encoder.dot(self.weights) + self.intercept
+        lower, higher = map(F.lit, self.classes)
+        chance = F.col("_chance")
+        return indexed.withColumn("_chance", 1 / (1 + F.exp(-log_odds))).withColumns(
+            {
+                "prediction": F.when(chance > 0.5, higher).otherwise(lower),
+                "probabilities": F.create_map(lower, 1 - chance, higher, chance),
+            }
+        )
+
+
 def fit_logistic(
     train: DataFrame, features: Features, max_iterations: int = 100, tolerance: float = 1e-6
 ) -> Classifier:
-    """Learn the categories and a model with intercept; multinomial beyond two classes.
+    """Learn the categories and a model with intercept: ``BinaryLogistic``, or else multinomial.
 
     Here the rarest category keeps its slot. Without it a feature's slots would add up to almost
     exactly the intercept, and the solver would need about a third more passes to tell them apart.
     The probabilities are the same either way.
     """
     with training_set(train, features, drop_rarest=False, rows_per_task=_ROWS_PER_TASK) as training:
-        return training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
-
-
-def logistic_coefficients(model: Classifier) -> dict[str, float]:
-    """A two-class model's log-odds of the higher class, by term, and its intercept.
-
-    Each category is measured against the rarest of its feature, which therefore has no term.
-    """
-    encoder, logistic = model.encoder, model.predictor
-    weights = dict(zip(encoder.slots, logistic.coefficients.toArray().tolist(), strict=True))
-    baselines = {
-        feature: weights.pop(Slot(feature, categories[-1]), 0.0)
-        for feature, categories in encoder.categories.items()
-    }
-    terms = {slot.term: value - baselines.get(slot.feature, 0.0) for slot, value in weights.items()}
-    return {**terms, "intercept": logistic.intercept + sum(baselines.values())}
-
-
-def logistic_training_loss(model: Classifier) -> float:
-    """The mean negative log-likelihood that a newly fitted model reached."""
-    return model.predictor.summary.objectiveHistory[-1]
+        model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
+    if len(model.classes) != 2:
+        return model
+    fitted = model.predictor
+    return BinaryLogistic(
+        model.encoder,
+        model.classes,
+        weights=fitted.coefficients.toArray().tolist(),
+        intercept=fitted.intercept,
+        log_loss=fitted.summary.objectiveHistory[-1],
+    )

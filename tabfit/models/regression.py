@@ -1,82 +1,128 @@
 """Least-squares regression on table columns."""
 
 import math
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, PCAModel, StandardScalerModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.functions.vectors import number_array
 from tabfit.models.base import TabularModel
-from tabfit.operators.encoding import Encoder, Features, standard_scaler
+from tabfit.models.components import PrincipalComponents
+from tabfit.models.elastic_net import MAX_ONE_PASS_FEATURES, fit_moments
+from tabfit.operators.encoding import Encoder, Features, scale_factors, standard_scaler
 from tabfit.operators.frames import is_usable
+from tabfit.operators.moments import Moments, dense_moments
 
 
-class TrainingErrors(NamedTuple):
-    """How well a model fits its training rows. ``r2`` is None if the label is constant."""
+@dataclass(frozen=True)
+class Regressor(TabularModel):
+    """A linear model: one weight per slot, in the feature's own unit, and an intercept.
+
+    The other fields describe the ``n_train`` training rows: each slot's sample standard deviation,
+    and the model's errors on them. ``r2`` is None if their label is constant.
+    """
 
-    n: int
+    outputs = ("prediction",)
+
+    weights: Sequence[float]
+    intercept: float
+    deviations: Sequence[float]
+    n_train: int
     mse: float
-    rmse: float
     r2: float | None
 
-
-class Regressor(TabularModel):
-    """A linear model. Scoring adds ``prediction``."""
+    @property
+    def rmse(self) -> float:
+        return math.sqrt(self.mse)
 
     def coefficients(self, scaled: bool = False) -> dict[str, float]:
-        """The coefficient of every slot, by term, and the intercept.
-
-        They are in the features' own units, or with ``scaled`` in those that the model was fitted
-        in: per standard deviation if it standardizes.
-        """
-        linear = self.stage(LinearRegressionModel)
-        values = linear.coefficients.toArray()
-        if pca := self.stage(PCAModel):
-            values = pca.pc.toArray() @ values
-        if not scaled and (scaler := self.stage(StandardScalerModel)):
-            deviations = scaler.std.toArray()
-            values = np.divide(values, deviations, out=np.zeros_like(values), where=deviations > 0)
+        """Each term's effect per unit, or if ``scaled`` per deviation, and the intercept."""
+        values = np.multiply(self.weights, self.deviations if scaled else 1.0).tolist()
         terms = [slot.term for slot in self.encoder.slots]
-        return {**dict(zip(terms, values.tolist(), strict=True)), "intercept": linear.intercept}
-
-    def training_errors(self) -> TrainingErrors:
-        """The errors recorded while fitting. A model read from storage no longer has them."""
-        summary = self.stage(LinearRegressionModel).summary
-        return TrainingErrors(
-            summary.numInstances,
-            summary.meanSquaredError,
-            summary.rootMeanSquaredError,
-            summary.r2 if math.isfinite(summary.r2) else None,
-        )
+        return {**dict(zip(terms, values, strict=True)), "intercept": self.intercept}
 
-    def outputs(self) -> dict[str, Column]:
-        return {"prediction": F.col("prediction")}
+    def prediction(self) -> Column:
+        """The model's value for a complete row whose categories, if any, are indexed."""
+        return self.encoder.dot(self.weights) + self.intercept
 
+    def _apply(self, indexed: DataFrame) -> DataFrame:
+        return indexed.withColumn("prediction", self.prediction())
 
-def fit_linear(
-    train: DataFrame, features: Features, standardize: bool = False, components: int | None = None
-) -> Regressor:
-    """Fit ``label`` by least squares with intercept, on the rows where all values are usable.
 
-    With ``standardize`` the features are divided by their standard deviation first. With
-    ``components`` they are then reduced to that many principal components. Both are learned from
-    ``train`` alone and become part of the model.
+class LeastSquares:
+    """Fits ``label``, with intercept, on the rows of ``train`` where all values are usable.
+
+    Up to a few hundred slots, one pass gathers the rows' moments, and the scaling, components,
+    weights and training errors of any number of fits follow from them. Wider vectors stay sparse
+    and go through a Spark ML pipeline.
     """
-    features.check(train)
-    train = train.where(is_usable(train, [*features.names, "label"]))
-    encoder = Encoder.fit(train, features)
-    stages, vector = [], "features"
-    if standardize:
-        stages.append(standard_scaler())
-        vector = "scaled"
-    if components:
-        stages.append(PCA(k=components, inputCol=vector, outputCol="components"))
-        vector = "components"
-    # Spark solves the normal equations from one pass. The limits only apply when it has to
-    # iterate: on constant or collinear features, or on thousands of them.
-    stages.append(LinearRegression(featuresCol=vector, maxIter=1000, tol=1e-14))
-    return Regressor(encoder, Pipeline(stages=stages).fit(encoder.transform(train)).stages)
+
+    def __init__(self, train: DataFrame, features: Features):
+        features.check(train)
+        self._train = train.where(is_usable(train, [*features.names, "label"]))
+        self._encoder = Encoder.fit(self._train, features)
+        self._width = len(self._encoder.slots)
+
+    def on_standardized_features(self) -> Regressor:
+        """Fit on the features divided by their standard deviations; a constant one gets 0."""
+        if self._width > MAX_ONE_PASS_FEATURES:
+            return self._fit_pipeline()
+        return self._fit_on(np.diag(scale_factors(self._moments.deviations[:-1])))
+
+    def on_components(self, k: int) -> Regressor:
+        """Fit on the ``k`` leading principal components of the standardized features."""
+        without_label = self._moments.times(np.eye(self._width + 1, self._width))
+        return self._fit_on(PrincipalComponents.of_moments(without_label, k).projection)
+
+    @cached_property
+    def _moments(self) -> Moments:
+        """The moments of the slots, and of the label after them."""
+        rows, values = self._train, number_array([*self._encoder.numeric, "label"])
+        if self._encoder.categories:
+            rows = self._encoder.transform(rows)
+            values = F.concat(vector_to_array("features"), number_array(["label"]))
+        return dense_moments(rows, values, self._width + 1)
+
+    def _fit_on(self, basis: np.ndarray) -> Regressor:
+        """Fit on the slots times ``basis``, and fold the basis back into the weights."""
+        keeping_label = np.pad(basis, (0, 1))
+        keeping_label[-1, -1] = 1.0
+        fit = fit_moments(self._moments.times(keeping_label))
+        weights = basis @ fit.coefficients
+        mse = self._moments.mean_squared_error(weights, fit.intercept)
+        label_variance = float(self._moments.covariance[-1, -1])
+        return Regressor(
+            self._encoder,
+            weights=weights.tolist(),
+            intercept=fit.intercept,
+            deviations=self._moments.deviations[:-1].tolist(),
+            n_train=self._moments.n,
+            mse=mse,
+            r2=1 - mse / label_variance if label_variance else None,
+        )
+
+    def _fit_pipeline(self) -> Regressor:
+        stages = [standard_scaler(), LinearRegression(featuresCol="scaled", maxIter=1000, tol=1e-14)]
+        scaler, linear = Pipeline(stages=stages).fit(self._encoder.transform(self._train)).stages
+        deviations, summary = scaler.std.toArray().tolist(), linear.summary
+        return Regressor(
+            self._encoder,
+            weights=(linear.coefficients.toArray() * scale_factors(deviations)).tolist(),
+            intercept=linear.intercept,
+            deviations=deviations,
+            n_train=summary.numInstances,
+            mse=summary.meanSquaredError,
+            r2=summary.r2 if math.isfinite(summary.r2) else None,
+        )
+
+
+def fit_linear(train: DataFrame, features: Features) -> Regressor:
+    """Learn the categories, the scaling and a least-squares model of ``label`` from ``train``."""
+    return LeastSquares(train, features).on_standardized_features()

@@ -1,23 +1,17 @@
 """Turning table columns into one feature vector: index, one-hot encode, assemble, scale."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    OneHotEncoderModel,
-    SQLTransformer,
-    StandardScaler,
-    StringIndexerModel,
-    VectorAssembler,
-)
+import numpy as np
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tabfit.functions.values import names_where
+from tabfit.functions.vectors import array_literal, weighted_sum
 from tabfit.operators.categories import learn_categories
 from tabfit.operators.frames import require_columns
 from tabfit.tables.bounded import small_table
@@ -60,73 +54,46 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted Spark ML stages that add the vector ``features`` to a table or a stream.
+    """The layout of a feature vector, and the steps that fill it for a table or a stream.
 
-    A categorical feature takes one slot per category, by default except the last and rarest.
-    Encoding never fails on a row: a null or unseen category is encoded as the rarest and shows in
-    ``unseen``, and a null number becomes NaN.
+    ``categories`` lists each categorical feature's values, commonest first. The feature takes one
+    slot for each, with ``drop_rarest`` except the last. Encoding never fails on a row: a null or
+    unseen category is encoded as the rarest and shows in ``unseen``, and a null number becomes NaN.
     """
 
-    features: Features
     categories: Mapping[str, Sequence[str]]
-    stages: Sequence[Transformer]
+    numeric: Sequence[str]
+    drop_rarest: bool = True
+
+    def __post_init__(self) -> None:
+        if not all(self.categories.values()):
+            raise ValueError("Cannot learn categories: there are no complete training rows")
 
     @classmethod
     def fit(cls, train: DataFrame, features: Features) -> Self:
         """Learn the categories of all features in one pass over ``train``."""
         features.check(train)
-        categories = learn_categories(train, features.categorical)
-        return cls.from_categories(train.sparkSession, features, categories)
+        counts = learn_categories(train, features.categorical)
+        return cls({name: list(values) for name, values in counts.items()}, list(features.numeric))
 
-    @classmethod
-    def from_categories(
-        cls,
-        spark: SparkSession,
-        features: Features,
-        categories: Mapping[str, Collection[str]],
-        drop_rarest: bool = True,
-    ) -> Self:
-        """Build the stages for categories that are already known and ordered."""
-        ordered = {name: list(categories[name]) for name in features.categorical}
-        if not all(ordered.values()):
-            raise ValueError("Cannot learn categories: there are no complete training rows")
-        one_hot = [f"_one_hot_{number}" for number in range(len(ordered))]
-        assembler = VectorAssembler(
-            inputCols=[*one_hot, *features.numeric], outputCol="features", handleInvalid="keep"
-        )
-        stages = _one_hot_stages(spark, ordered, one_hot, drop_rarest) if ordered else []
-        return cls(features, ordered, [*stages, assembler])
-
-    @classmethod
-    def from_stages(cls, stages: Sequence[Transformer]) -> Self:
-        """Recover the encoder at the start of a stored pipeline."""
-        end = next(i for i, stage in enumerate(stages) if isinstance(stage, VectorAssembler))
-        categories = {}
-        if isinstance(indexer := stages[0], StringIndexerModel):
-            # PySpark pads an indexer's shorter label lists with nulls.
-            for name, labels in zip(indexer.getInputCols(), indexer.labelsArray, strict=True):
-                categories[name] = [label for label in labels if label is not None]
-        numeric = stages[end].getInputCols()[len(categories) :]
-        return cls(Features(tuple(categories), tuple(numeric)), categories, stages[: end + 1])
+    @property
+    def features(self) -> Features:
+        return Features(tuple(self.categories), tuple(self.numeric))
 
     @property
-    def baselines(self) -> dict[str, str]:
-        """By feature, the category that has no slot and is encoded as all zeros."""
-        if any(isinstance(s, OneHotEncoderModel) and s.getDropLast() for s in self.stages):
-            return {name: categories[-1] for name, categories in self.categories.items()}
-        return {}
+    def rarest(self) -> list[Slot]:
+        """Each feature's last category. With ``drop_rarest`` it is encoded as all zeros."""
+        return [Slot(name, categories[-1]) for name, categories in self.categories.items()]
 
     @property
     def slots(self) -> list[Slot]:
         """What each position of the vector stands for."""
-        baselines = self.baselines
         one_hot = [
             Slot(name, category)
             for name, categories in self.categories.items()
-            for category in categories
-            if category != baselines.get(name)
+            for category in (categories[:-1] if self.drop_rarest else categories)
         ]
-        return one_hot + [Slot(name) for name in self.features.numeric]
+        return one_hot + [Slot(name) for name in self.numeric]
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """The slots as a table, numbered from 0."""
@@ -134,28 +101,70 @@ class Encoder:
         return small_table(spark, rows, "slot int, feature string, category string")
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``features`` and the columns behind ``index``, ``one_hot`` and ``unseen``."""
+        """Index the categories and add the vector ``features``."""
+        return self.with_vector(self.with_indices(df))
+
+    def with_indices(self, df: DataFrame) -> DataFrame:
+        """Add the columns that ``index``, ``unseen`` and ``dot`` read."""
         self.features.check(df)
-        return PipelineModel(list(self.stages)).transform(df)
+        if not self.categories:
+            return df
+        names, labels = list(self.categories), list(self.categories.values())
+        indices = [self._helper("index", name) for name in names]
+        indexer = StringIndexerModel.from_arrays_of_labels(labels, names, indices, "keep")
+        return indexer.transform(df)
+
+    def with_vector(self, indexed: DataFrame) -> DataFrame:
+        """Add ``features``, and the columns that ``one_hot`` reads, to indexed rows."""
+        one_hot = [self._helper("one_hot", name) for name in self.categories]
+        if one_hot:
+            levels = {self._helper("level", name): self._level(name) for name in self.categories}
+            # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It drops
+            # the last slot only afterwards, or it would refuse a feature with a single category.
+            sizes = map(_nominal_column, levels, map(len, self.categories.values()))
+            encoder = OneHotEncoder(inputCols=list(levels), outputCols=one_hot, dropLast=False)
+            fitted = encoder.fit(indexed.select(*sizes)).setDropLast(self.drop_rarest)
+            indexed = fitted.transform(indexed.withColumns(levels))
+        inputs = [*one_hot, *self.numeric]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+        return assembler.transform(indexed)
 
     def index(self, feature: str) -> Column:
-        """An encoded row's category number; beyond the known ones if it is null or unseen."""
-        return F.col(f"_index_{self.features.categorical.index(feature)}").cast("int")
+        """A row's category number; beyond the known ones if it is null or unseen."""
+        return F.expr(f"int({self._helper('index', feature)})")
 
     def one_hot(self, feature: str) -> Column:
-        """An encoded row's slots for one categorical feature, as a vector."""
-        return F.col(f"_one_hot_{self.features.categorical.index(feature)}")
+        """A row's slots for one categorical feature, as a vector."""
+        return F.col(self._helper("one_hot", feature))
 
     def unseen(self) -> Column:
-        """The features in which an encoded row has no known category, joined by commas."""
+        """The features in which a row has no known category, joined by commas."""
         return names_where(
-            {name: self.index(name) >= len(known) for name, known in self.categories.items()}
+            {
+                name: F.expr(f"{self._helper('index', name)} >= {len(known)}")
+                for name, known in self.categories.items()
+            }
         )
 
+    def dot(self, weights: Sequence[float]) -> Column:
+        """A row's vector times one weight per slot, as plain SQL that never builds the vector."""
+        by_slot = dict(zip(self.slots, weights, strict=True))
+        total = weighted_sum({name: by_slot[Slot(name)] for name in self.numeric})
+        for name, categories in self.categories.items():
+            lookup = array_literal(by_slot.get(Slot(name, value), 0.0) for value in categories)
+            total += F.get(lookup, self._level(name))
+        return total
+
+    def _level(self, feature: str) -> Column:
+        return F.least(self.index(feature), F.lit(len(self.categories[feature]) - 1))
+
+    def _helper(self, kind: str, feature: str) -> str:
+        return f"_{kind}_{list(self.categories).index(feature)}"
+
 
 def assemble(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Add ``features``, the vector of the given numeric or boolean columns."""
-    return Encoder.fit(df, Features(numeric=tuple(numeric))).transform(df)
+    return Encoder({}, numeric).transform(df)
 
 
 def standard_scaler(center: bool = False) -> StandardScaler:
@@ -166,24 +175,10 @@ def standard_scaler(center: bool = False) -> StandardScaler:
     return StandardScaler(inputCol="features", outputCol="scaled", withStd=True, withMean=center)
 
 
-def _one_hot_stages(
-    spark: SparkSession, categories: Mapping[str, list[str]], outputs: list[str], drop_last: bool
-) -> list[Transformer]:
-    indices = [f"_index_{number}" for number in range(len(categories))]
-    levels = [f"_level_{number}" for number in range(len(categories))]
-    rarest = [len(known) - 1 for known in categories.values()]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        list(categories.values()), list(categories), indices, handleInvalid="keep"
-    )
-    # Besides folding the extra index into the rarest, this drops the category names from the
-    # column metadata, where OneHotEncoder would refuse an empty one.
-    folded = ", ".join(map("least({}, {}) AS {}".format, indices, rarest, levels))
-    fold_unseen = SQLTransformer(statement=f"SELECT *, {folded} FROM __THIS__")
-    # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It drops the
-    # last slot only afterwards, or it would refuse a feature with a single category.
-    sizes = [
-        F.lit(0.0).alias(level, metadata={"ml_attr": {"type": "nominal", "num_vals": last + 1}})
-        for level, last in zip(levels, rarest, strict=True)
-    ]
-    one_hot = OneHotEncoder(inputCols=levels, outputCols=outputs, dropLast=False)
-    return [indexer, fold_unseen, one_hot.fit(spark.range(0).select(sizes)).setDropLast(drop_last)]
+def scale_factors(deviations: Sequence[float]) -> np.ndarray:
+    """What to multiply features by to give them standard deviation 1; 0 for a constant one."""
+    return np.array([1 / deviation if deviation else 0.0 for deviation in deviations])
+
+
+def _nominal_column(name: str, size: int) -> Column:
+    return F.lit(0.0).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.values import column
 from tabfit.functions.vectors import array_literal, sparse_vector
-from tabfit.models.moments import MAX_MOMENT_FEATURES
 from tabfit.tables.lookup import lookup_join
 from tabfit.tables.numbering import with_position
 from tabfit.tables.workspace import materialize
 
 # Per-feature values travel inside the plan up to this many features, and by a join beyond.
 MAX_INLINE_FEATURES = 65_536
+# Up to this many features, gaps between them cost less than a pass to close them.
+_NARROW = 512
 
 
 def as_examples(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -115,7 +116,7 @@ def compact(examples: DataFrame, n_features: int, key: str) -> Compacted:
     Examples that are narrow already stay as they are.
     """
     listed = examples.select(F.explode("feature_indices").alias("feature_index")).distinct()
-    if n_features <= MAX_MOMENT_FEATURES:
+    if n_features <= _NARROW:
         return Compacted(examples, n_features, listed.withColumn("slot", F.col("feature_index")))
     slots = with_position(listed, ["feature_index"], "slot")
     renumbered = _look_up_entries(examples, key, slots, "slot").withColumn(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
 from tabfit.models.classification import Classifier
-from tabfit.models.logistic import fit_logistic, logistic_coefficients, logistic_training_loss
+from tabfit.models.logistic import fit_logistic
+from tabfit.models.store import load_model, save_model
 from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import accuracy, confusion_matrix, is_correct
 from tabfit.operators.splits import part
@@ -39,8 +40,8 @@ def score_open_contacts(contacts: DataFrame, folder: str) -> DataFrame:
     The scores, one row per contact, replace those of earlier runs in ``folder``.
     """
     spark = contacts.sparkSession
-    fit_logistic(SUBSCRIPTION.rows(contacts), FEATURES).save(spark, f"{folder}/model")
-    model = Classifier.load(spark, f"{folder}/model")
+    save_model(spark, fit_logistic(SUBSCRIPTION.rows(contacts), FEATURES), f"{folder}/model")
+    model = load_model(spark, f"{folder}/model")
     scored = model.score(contacts.where(F.col("y").isNull()).drop("y"))
     scores = binary_scores(scored, "contact_id", "status").dropDuplicates(["contact_id"])
     return VersionedTable(spark, f"{folder}/scores").publish(scores)
@@ -54,9 +55,9 @@ def bank_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's log-odds by feature and category, and the training loss that they reach."""
     model = fit_subscription_model(BANK_CONTACTS.table(spark, data_dir))
-    terms = logistic_coefficients(model).items()
+    terms = model.coefficients().items()
     coefficients = small_table(spark, terms, "term string, coefficient double")
-    return coefficients.withColumn("log_loss", F.lit(logistic_training_loss(model)))
+    return coefficients.withColumn("log_loss", F.lit(model.log_loss))
 
 
 def bank_branch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Standardizing 30 correlated measurements and reducing them to four principal components."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import is_finite
+from tabfit.functions.vectors import number_array
 from tabfit.models.components import PrincipalComponents
 from tabfit.operators.encoding import assemble, standard_scaler
 from tabfit.operators.frames import is_usable
@@ -35,10 +36,11 @@ def reduce_cell_files(
     """
     spark = lines.sparkSession
     samples = parse_cell_lines(lines, strict).store(f"{folder}/samples")
-    vectors = samples.accepted.withColumn("features", array_to_vector("measurements"))
-    components = PrincipalComponents.fit(vectors, k)
+    measurements = F.col("measurements")
+    components = PrincipalComponents.fit(samples.accepted, measurements, len(CELL_MEASUREMENTS), k)
+    projected = components.project(samples.accepted, measurements)
     tables = {
-        "projections": components.project(vectors).select("line_id", *components.columns),
+        "projections": projected.select("line_id", *components.columns),
         "variance": components.variance(spark),
         "loadings": components.loadings(spark, CELL_MEASUREMENTS),
         "quarantine": samples.quarantined,
@@ -50,21 +52,19 @@ def project_arriving_lines(
     lines: DataFrame, components: PrincipalComponents, run: StreamRun
 ) -> Screened:
     """Append the projection of each streamed line to the table ``projections``."""
-    # Bad lines travel on to the quarantine partition, so they need a vector too.
-    measurements = F.coalesce("measurements", F.array_repeat(F.lit(0.0), len(CELL_MEASUREMENTS)))
-    vectors = parse_cell_lines(lines).lines.withColumn("features", array_to_vector(measurements))
-    projected = Screened(components.project(vectors).drop("measurements", "features"))
-    return run.append(projected.blank_quarantined(*components.columns), "projections")
+    projected = components.project(parse_cell_lines(lines).lines, F.col("measurements"))
+    return run.append(Screened(projected.drop("measurements")), "projections")
 
 
-def archive_vectors(samples: DataFrame) -> DataFrame:
-    """The archived samples whose measurements are all finite, with these as ``features``."""
-    return assemble(samples.where(is_usable(samples, CELL_MEASUREMENTS)), CELL_MEASUREMENTS)
+def complete_samples(samples: DataFrame) -> DataFrame:
+    """The archived samples whose measurements are all finite."""
+    return samples.where(is_usable(samples, CELL_MEASUREMENTS))
 
 
-def fit_archive_components(samples: DataFrame) -> PrincipalComponents:
-    """The four leading components of the archived samples."""
-    return PrincipalComponents.fit(archive_vectors(samples), N_COMPONENTS)
+def fit_archive_components(samples: DataFrame, k: int = N_COMPONENTS) -> PrincipalComponents:
+    """The ``k`` leading components of the archived samples."""
+    values = number_array(CELL_MEASUREMENTS)
+    return PrincipalComponents.fit(complete_samples(samples), values, len(CELL_MEASUREMENTS), k)
 
 
 def cell_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def cell_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived sample's measurements, divided by their standard deviations."""
-    vectors = archive_vectors(CELL_SAMPLES.table(spark, data_dir))
+    vectors = assemble(complete_samples(CELL_SAMPLES.table(spark, data_dir)), CELL_MEASUREMENTS)
     scaled = standard_scaler().fit(vectors).transform(vectors)
     return scaled.select("sample_id", vector_to_array("scaled").alias("scaled"))
 
@@ -110,6 +110,6 @@ def embedding_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four component scores of every complete, finite vector in a column of embeddings."""
     complete = (F.size("embedding") == EMBEDDING_SIZE) & F.forall("embedding", is_finite)
     embeddings = EMBEDDINGS.table(spark, data_dir).where(complete)
-    vectors = embeddings.withColumn("features", array_to_vector("embedding"))
-    components = PrincipalComponents.fit(vectors, N_COMPONENTS)
-    return components.project(vectors).select("vec_id", *components.columns)
+    values = F.col("embedding")
+    components = PrincipalComponents.fit(embeddings, values, EMBEDDING_SIZE, N_COMPONENTS)
+    return components.project(embeddings, values).select("vec_id", *components.columns)

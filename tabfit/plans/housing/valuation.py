@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.models.problem import Problem
-from tabfit.models.regression import Regressor, fit_linear
+from tabfit.models.regression import LeastSquares, Regressor, fit_linear
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
 from tabfit.operators.evaluation import regression_errors
 from tabfit.operators.frames import first_rows
@@ -19,16 +19,15 @@ from tabfit.tables.bounded import small_table
 
 def fit_valuation_model(tracts: DataFrame, problem: Problem = HOME_VALUE) -> Regressor:
     """Standardize the features and fit the home value, both on the training tracts only."""
-    train, _ = problem.train_test(tracts)
-    return fit_linear(train, problem.features, standardize=True)
+    return fit_linear(problem.train(tracts), problem.features)
 
 
 def evaluate_valuation(tracts: DataFrame, problem: Problem = HOME_VALUE) -> JobResult:
     """Profile the raw tracts, fit the valuation model, and report its held-out errors."""
     train, test = problem.train_test(tracts)
-    model = fit_linear(train, problem.features, standardize=True)
+    model = fit_linear(train, problem.features)
     errors = regression_errors(model.predict(test)).select(
-        F.lit(model.training_errors().n).cast("bigint").alias("n_train"),
+        F.lit(model.n_train).cast("bigint").alias("n_train"),
         F.col("n").alias("n_test"),
         "mae",
         "mse",
@@ -67,14 +66,14 @@ def housing_errors_by_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_component_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of a model on four principal components and of one on all features."""
     train, test = HOME_VALUE.train_test(HOUSING_TRACTS.table(spark, data_dir))
-
-    def errors(feature_set: str, components: int | None) -> DataFrame:
-        model = fit_linear(train, FEATURES, standardize=True, components=components)
-        return regression_errors(model.predict(test)).select(
-            F.lit(feature_set).alias("feature_set"), F.col("n").alias("n_test"), "mae", "rmse"
-        )
-
-    return errors("components", 4).union(errors("all", None))
+    least_squares = LeastSquares(train, FEATURES)
+    predictions = [
+        least_squares.on_components(4).prediction().alias("components"),
+        least_squares.on_standardized_features().prediction().alias("all"),
+    ]
+    scored = test.unpivot("label", predictions, "feature_set", "prediction")
+    errors = regression_errors(scored, by=["feature_set"])
+    return errors.select("feature_set", F.col("n").alias("n_test"), "mae", "rmse")
 
 
 def housing_tuned_regression(spark: SparkSession, data_dir: str) -> DataFrame:

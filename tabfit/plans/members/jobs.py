@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.parsing import parse_as
 from tabfit.models.problem import Problem
 from tabfit.models.regression import Regressor, fit_linear
+from tabfit.models.store import load_model, save_model
 from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import with_residual
 from tabfit.operators.frames import first_rows, require_columns, schema_table
@@ -41,7 +42,7 @@ def explain_spending(members: DataFrame, problem: Problem = SPENDING) -> JobResu
     """Fit the spending model; report its coefficients, training errors and residuals."""
     rows = problem.rows(members)
     model = fit_linear(rows, problem.features)
-    errors = model.training_errors()
+    errors = (model.n_train, model.mse, model.rmse, model.r2)
     coefficients = small_table(
         members.sparkSession,
         ((term, value, *errors) for term, value in model.coefficients().items()),
@@ -63,7 +64,7 @@ def score_member_exports(lines: DataFrame, model_folder: str, scores_folder: str
     Only the model's features have to be readable; a line where one is not is quarantined. The label
     is not needed, and an unreadable id becomes null.
     """
-    model = Regressor.load(lines.sparkSession, model_folder)
+    model = load_model(lines.sparkSession, model_folder)
     features = model.encoder.features.names
     require_columns(SHOP_MEMBERS.types, features)
     types = dict.fromkeys(SHOP_MEMBERS.types, "string") | SHOP_MEMBERS.types_of(features)
@@ -99,9 +100,9 @@ def member_spend_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for feature_set, problem in (("without_label", SPENDING), ("with_label", leaking)):
         model = fit_spending_model(members, problem)
-        n, _, rmse, r2 = model.training_errors()
+        rmse = 0.0 if model.rmse < EXACT_FIT_RMSE else model.rmse
         label_coefficient = model.coefficients().get(problem.label)
-        rows.append((feature_set, n, label_coefficient, 0.0 if rmse < EXACT_FIT_RMSE else rmse, r2))
+        rows.append((feature_set, model.n_train, label_coefficient, rmse, model.r2))
     return small_table(
         spark,
         rows,
@@ -112,7 +113,7 @@ def member_spend_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted spending of newly exported members, from a model that was stored in between."""
     folder = run_folder(spark, "member-scores")
-    fit_spending_model(SHOP_MEMBERS.table(spark, data_dir)).save(spark, f"{folder}/model")
+    save_model(spark, fit_spending_model(SHOP_MEMBERS.table(spark, data_dir)), f"{folder}/model")
     lines = exports_of(EXPORT_LINES.table(spark, data_dir), SHOP_MEMBERS)
     scores = score_member_exports(lines, f"{folder}/model", f"{folder}/scores")
     return scores.accepted.select("line_id", "member_id", "prediction")

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.models.base import TabularModel
-from tabfit.models.components import PrincipalComponents
+from tabfit.models.store import Model, save_model
 from tabfit.tables.versions import VersionedTable
 
 
@@ -15,12 +14,12 @@ class JobResult:
     """A job's tables by name, the main one first, and the model that it fitted, if any."""
 
     tables: Mapping[str, DataFrame]
-    model: TabularModel | PrincipalComponents | None = None
+    model: Model | None = None
 
     def publish(self, spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         """Store each table under its name and the model as ``model``; return the stored tables."""
         if self.model:
-            self.model.save(spark, f"{folder}/model")
+            save_model(spark, self.model, f"{folder}/model")
         return {
             name: VersionedTable(spark, f"{folder}/{name}").publish(table)
             for name, table in self.tables.items()

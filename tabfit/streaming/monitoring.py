@@ -3,16 +3,23 @@
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tabfit.functions.values import column
 from tabfit.models.elastic_net import fit_moments
-from tabfit.models.moments import Moments
 from tabfit.operators.evaluation import complete_confusion, confusion_cells
+from tabfit.operators.moments import Moments
 from tabfit.operators.profiling import complete_profile, numeric_totals
 from tabfit.streaming.runs import StreamRun
 from tabfit.tables.bounded import small_table
 
+# A deviation this far below the mean is what merging running means leaves of a constant column.
+_NOISE = 1e-12
+
 
 def track_profile(rows: DataFrame, names: Sequence[str], run: StreamRun) -> DataFrame:
     """Keep the table ``profile`` current: the ``numeric_profile`` of all rows so far."""
@@ -37,7 +44,7 @@ def track_linear_fit(rows: DataFrame, features: Sequence[str], run: StreamRun) -
         (row,) = totals.collect()
         terms = []
         if row.n:
-            moments = Moments.from_row(row)
+            moments = _as_moments(row)
             fit = fit_moments(moments)
             rmse = math.sqrt(moments.mean_squared_error(fit.coefficients, fit.intercept))
             values = zip([*features, "intercept"], [*fit.coefficients, fit.intercept], strict=True)
@@ -45,4 +52,24 @@ def track_linear_fit(rows: DataFrame, features: Sequence[str], run: StreamRun) -
         schema = "term string, coefficient double, n bigint, rmse double"
         return small_table(totals.sparkSession, terms, schema)
 
-    return run.publish(rows.agg(*Moments.aggregates([*features, "label"])), "coefficients", solve)
+    return run.publish(_running_moments(rows, [*features, "label"]), "coefficients", solve)
+
+
+def _running_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The moments of a few columns as SQL aggregates, which Spark can keep as streaming state."""
+    values = [column(name) for name in names]
+    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(values, 2)]
+    return rows.agg(
+        F.count("*").alias("n"),
+        F.array(*[F.avg(value) for value in values]).alias("mean"),
+        F.array(*covariances).alias("upper_triangle"),
+    )
+
+
+def _as_moments(totals: Row) -> Moments:
+    mean = np.array(totals.mean)
+    covariance = np.zeros((len(mean), len(mean)))
+    rows, columns = np.triu_indices(len(mean))
+    covariance[rows, columns] = covariance[columns, rows] = totals.upper_triangle
+    varies = np.diag(covariance) > (_NOISE * mean) ** 2
+    return Moments(totals.n, mean, covariance * np.outer(varies, varies))

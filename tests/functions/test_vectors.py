@@ -1,7 +1,14 @@
+import numpy as np
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from tabfit.functions.vectors import array_literal, sparse_dot, sparse_vector
+from tabfit.functions.vectors import (
+    array_literal,
+    matrix_product,
+    sparse_dot,
+    sparse_vector,
+    weighted_sum,
+)
 from tabfit.tables.bounded import small_table
 
 EXTREME_VALUES = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, 0.0]
@@ -19,6 +26,20 @@ def test_sparse_vector_keeps_every_digit_and_may_be_empty(spark):
     assert [vector for (vector,) in vectors] == [SparseVector(1_000_000, *row) for row in rows]
 
 
+def test_weighted_sum_takes_any_column_name_and_booleans(spark):
+    rows = small_table(spark, [(3, True), (None, False)], "`a.b c` int, flag boolean")
+    sums = rows.select(weighted_sum({"a.b c": -1 / 3, "flag": 1e-3})).collect()
+    assert [total for (total,) in sums] == [-0.999, None]
+
+
+def test_matrix_product_passes_null_arrays_through(spark):
+    rows = small_table(spark, [(None,), ([1, 2],), (None,), ([0, -1],)], "v array<float>")
+    product = matrix_product(F.col("v"), np.array([[1.0, 0.0, 10.0], [0.0, 1.0, 100.0]]))
+    for partitions in (rows, rows.coalesce(1)):
+        products = [value for (value,) in partitions.select(product).collect()]
+        assert products == [None, [1, 2, 210], None, [0, -1, -100]]
+
+
 def test_sparse_dot(spark):
     examples = small_table(spark, [([0, 2], [3.0, 5.0]), ([], [])], "i array<int>, v array<double>")
     products = examples.select(sparse_dot(F.col("i"), F.col("v"), [1, 10, 100])).collect()

@@ -2,19 +2,19 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
-from tabfit.models.classification import Classifier, probability_of
+from tabfit.models.classification import probability_of, training_set
 from tabfit.models.logistic import fit_logistic
 from tabfit.models.perceptron import Network, fit_perceptron, weight_table
 from tabfit.models.problem import Problem
+from tabfit.models.store import load_model, save_model
 from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.evaluation import confusion_matrix
 from tabfit.sources.forms import Form
 from tabfit.tables.bounded import small_table
-from tabfit.tables.versions import VersionedFolder
 from tests.support import assert_same_rows, records
 
 FEATURES = Features(categorical=("color", "shape"), numeric=("size",))
@@ -113,14 +113,30 @@ def test_scoring_names_the_missing_features(toys, model):
         model.score(toys.select("color"))
 
 
-def test_a_stored_model_is_the_same_model(spark, toys, model, folder):
-    model.save(spark, folder)
-    loaded = Classifier.load(spark, folder)
+def test_scoring_in_sql_gives_what_spark_ml_gives(toys, model):
+    with training_set(toys, FEATURES, drop_rarest=False) as training:
+        in_spark_ml = training.fit(LogisticRegression())
+    ours, theirs = (
+        fitted.predict(toys).select("size", "prediction", probability_of(3), probability_of(7))
+        for fitted in (model, in_spark_ml)
+    )
+    assert_same_rows(ours, theirs, tolerance=1e-6)
+
+
+def test_the_largest_numbers_still_get_a_probability(spark, model):
+    rows = small_table(spark, [("red", "box", -1.7e308), ("red", "box", 1.7e308)], SCHEMA)
+    scored = model.predict(rows).select("prediction", probability_of(7))
+    assert_same_rows(scored, [(3, 0.0), (7, 1.0)])
+
+
+def test_the_model_that_was_stored_last_is_loaded_unchanged(spark, toys, model, folder):
+    network = fit_perceptron(toys, FEATURES, Network([2], max_iterations=3), standardize=True)
     rows = toys.drop("label").union(small_table(spark, ODD_ROWS, SCHEMA))
-    assert records(loaded.score(rows)) == records(model.score(rows))
-    assert (loaded.encoder.slots, loaded.classes) == (model.encoder.slots, [3, 7])
-    without_the_library = PipelineModel.load(VersionedFolder(spark, folder).latest_path())
-    assert without_the_library.transform(toys).where("probability IS NOT NULL").count() == 300
+    for stored in (model, network):
+        save_model(spark, stored, folder)
+        loaded = load_model(spark, folder)
+        assert records(loaded.score(rows)) == records(stored.score(rows))
+        assert (loaded.encoder, loaded.classes) == (stored.encoder, [3, 7])
 
 
 def test_requests_are_told_what_is_wrong_with_them(spark, model):

@@ -4,13 +4,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.functions.vectors import number_array
 from tabfit.models.components import PrincipalComponents
-from tabfit.models.elastic_net import Setting, fit_elastic_net, fit_moments
-from tabfit.models.moments import MAX_MOMENT_FEATURES, example_moments
-from tabfit.models.regression import fit_linear
+from tabfit.models.elastic_net import MAX_ONE_PASS_FEATURES, Setting, fit_elastic_net, fit_moments
+from tabfit.models.regression import LeastSquares, fit_linear
+from tabfit.models.store import load_model, save_model
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
-from tabfit.operators.encoding import Features, assemble
+from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import regression_errors
+from tabfit.operators.moments import example_moments
 from tabfit.operators.sparse import as_examples, with_vectors
 from tabfit.tables.bounded import small_table
 from tests import brute_force
@@ -33,7 +35,7 @@ def table(spark: SparkSession, x: np.ndarray = X, y: np.ndarray = Y) -> DataFram
 
 def test_a_constant_feature_gets_no_weight(spark):
     *slopes, intercept = np.linalg.lstsq(np.column_stack([X[:, :3], np.ones(400)]), Y)[0]
-    coefficients = fit_linear(table(spark), FEATURES, standardize=True).coefficients()
+    coefficients = fit_linear(table(spark), FEATURES).coefficients()
     assert list(coefficients.values()) == pytest.approx([*slopes, 0, intercept], rel=1e-6)
 
 
@@ -44,7 +46,7 @@ def test_a_repeated_feature_does_not_change_the_predictions(spark):
 
 
 def test_coefficients_of_a_model_on_components_are_in_the_features_units(spark):
-    model = fit_linear(table(spark), FEATURES, standardize=True, components=2)
+    model = LeastSquares(table(spark), FEATURES).on_components(2)
     *slopes, intercept = model.coefficients().values()
     predictions = model.predict(table(spark)).select("no", "prediction")
     assert_same_rows(predictions, enumerate(X @ slopes + intercept))
@@ -53,20 +55,57 @@ def test_coefficients_of_a_model_on_components_are_in_the_features_units(spark):
 def test_a_constant_label_has_no_r2(spark):
     rows = table(spark, y=np.full(400, 0.1))
     model = fit_linear(rows, Features(numeric=("a",)))
-    assert model.training_errors().r2 is None
+    assert model.r2 is None
     assert regression_errors(model.predict(rows)).first().r2 is None
 
 
+def test_a_single_row_is_fitted_by_the_intercept_and_none_is_refused(spark):
+    model = fit_linear(table(spark).where("no = 0"), FEATURES)
+    assert [*model.weights, model.intercept, model.mse] == [0, 0, 0, 0, Y[0], 0]
+    with pytest.raises(ValueError, match="no complete training rows"):
+        fit_linear(table(spark).where("no < 0"), FEATURES)
+
+
+def test_a_huge_label_among_the_features_leaves_no_error(spark):
+    model = fit_linear(table(spark, y=Y * 1e9), Features(numeric=(*NAMES, "label")))
+    assert (model.coefficients()["label"], model.r2) == (pytest.approx(1), 1)
+    assert model.rmse <= 4 * np.spacing(Y.mean() * 1e9)
+
+
+def test_more_components_than_the_features_span_add_nothing(spark):
+    rows = table(spark).withColumn("twin", F.col("a") / 3 + F.col("b"))
+    least_squares = LeastSquares(rows, Features(numeric=("a", "b", "twin")))
+    spanning, surplus = least_squares.on_components(2), least_squares.on_components(3)
+    assert surplus.coefficients() == pytest.approx(spanning.coefficients())
+
+
+@pytest.mark.parametrize("n_groups", [7, MAX_ONE_PASS_FEATURES + 10])
+def test_each_category_is_fitted_by_its_mean_however_many_there_are(spark, n_groups):
+    rows = spark.range(2 * n_groups, numPartitions=1).selectExpr(
+        "id DIV 2 AS group", "double(id) AS label"
+    )
+    model = fit_linear(rows, Features(categorical=("group",)))
+    assert (model.n_train, model.mse) == (2 * n_groups, pytest.approx(0.25))
+    predictions = model.predict(rows).select("group", "prediction").distinct()
+    assert_same_rows(predictions, [(g, 2 * g + 0.5) for g in range(n_groups)], tolerance=1e-6)
+
+
+def test_a_stored_regression_is_the_same_model(spark, folder):
+    model = fit_linear(table(spark), Features(("split",), NAMES))
+    save_model(spark, model, folder)
+    assert load_model(spark, folder) == model
+
+
 def test_errors_of_no_rows_are_null(spark):
     nothing = table(spark).limit(0).withColumn("prediction", F.lit(0.0))
     assert_same_rows(regression_errors(nothing), [(0, *[None] * 5)])
 
 
 def test_components_ignore_units_and_constant_measurements(spark, folder):
-    rescaled = assemble(table(spark, X * [1000, 1, 0.001, 7]), NAMES)
-    PrincipalComponents.fit(rescaled, 2).save(spark, folder)
-    components, expected = PrincipalComponents.load(spark, folder), brute_force.Components(X, 2)
-    scores = components.project(rescaled).select("no", "pc1", "pc2")
+    rescaled, values = table(spark, X * [1000, 1, 0.001, 7]), number_array(NAMES)
+    save_model(spark, PrincipalComponents.fit(rescaled, values, width=4, k=2), folder)
+    components, expected = load_model(spark, folder), brute_force.Components(X, 2)
+    scores = components.project(rescaled, values).select("no", "pc1", "pc2")
     assert_same_rows(scores, [(no, *row) for no, row in enumerate(expected.project(X))])
     assert_same_rows(components.variance(spark).select("eigenvalue"), zip(expected.eigenvalues[:2]))
 
@@ -81,6 +120,13 @@ def test_moments_of_parts_add_up_even_far_from_zero(spark):
     assert whole.covariance[3, 3] == 0
 
 
+def test_an_outlier_in_one_part_does_not_blur_another(spark):
+    x = np.vstack([[1e15] * 4, X[1:]])
+    rows = table(spark, x).withColumn("part", F.expr("if(no = 0, 'outlier', 'rest')"))
+    rest = example_moments(rows.coalesce(1), 4, "part")["rest"]
+    assert rest.deviations[:4] == pytest.approx(X[1:].std(axis=0, ddof=1))
+
+
 def test_solving_the_moments_gives_sparks_own_elastic_net(spark):
     rows = as_examples(table(spark).where("split = 'fit'"), NAMES[:3])
     moments, vectors = example_moments(rows, 3, "split")["fit"], with_vectors(rows, 3)
@@ -117,7 +163,7 @@ def test_a_constant_label_is_fitted_by_the_intercept(spark):
 def test_wide_examples_are_tuned_to_the_same_result(spark):
     grid = [Setting(2.0, True, 0.5), Setting(0.1, True, 0.5)]
     narrow, narrow_fit = tune_elastic_net(table(spark), 4, grid)
-    wide, wide_fit = tune_elastic_net(table(spark).coalesce(1), MAX_MOMENT_FEATURES + 1, grid)
+    wide, wide_fit = tune_elastic_net(table(spark).coalesce(1), MAX_ONE_PASS_FEATURES + 1, grid)
     assert wide.best == narrow.best and wide.rmse == pytest.approx(narrow.rmse, rel=0.005)
     assert wide_fit.coefficients[:4] == pytest.approx(narrow_fit.coefficients, rel=0.005, abs=1e-6)
     assert wide_fit.objective == pytest.approx(narrow_fit.objective, rel=0.005)

@@ -1,6 +1,7 @@
 import pytest
 
 from tabfit.models.regression import fit_linear
+from tabfit.models.store import save_model
 from tabfit.operators.encoding import Features
 from tabfit.plans.members import jobs
 from tests import brute_force
@@ -72,7 +73,8 @@ def test_exported_members_are_scored_whatever_their_id_and_label(tables):
 
 def test_scoring_names_the_features_that_the_files_lack(small_tables, folder):
     rows = small_tables.spark.range(5).selectExpr("id AS shoe_size", "double(id * id) AS label")
-    fit_linear(rows, Features(numeric=("shoe_size",))).save(small_tables.spark, f"{folder}/model")
+    model = fit_linear(rows, Features(numeric=("shoe_size",)))
+    save_model(small_tables.spark, model, f"{folder}/model")
     lines = small_tables.frame("export_lines")
     with pytest.raises(ValueError, match="Missing columns: shoe_size"):
         jobs.score_member_exports(lines, f"{folder}/model", f"{folder}/scores")

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.models.regression import fit_linear
 from tabfit.operators.encoding import Features
-from tabfit.operators.profiling import numeric_profile
 from tabfit.sources.datasets import stream_parquet
 from tabfit.sources.forms import Form
 from tabfit.streaming.ingest import ingest_csv_files, ingest_lines
-from tabfit.streaming.monitoring import track_confusion, track_linear_fit
+from tabfit.streaming.monitoring import track_confusion, track_linear_fit, track_profile
 from tabfit.streaming.requests import answer_stream, count_rejects
 from tabfit.streaming.runs import StreamRun
 from tabfit.streaming.upsert import LatestRows, upsert_stream
@@ -70,9 +69,9 @@ def test_daily_rejects_count_a_request_once(spark, tmp_path):
 
 def test_running_profile_equals_the_profile_of_all_rows(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "x int")
-    inbox.run.publish(numeric_profile(inbox.deliver((1,), (None,))), "profile")
+    track_profile(inbox.deliver((1,), (None,)), ["x"], inbox.run)
     inbox.forget_last_commit()
-    profile = inbox.run.publish(numeric_profile(inbox.deliver((3,), (5,))), "profile")
+    profile = track_profile(inbox.deliver((3,), (5,)), ["x"], inbox.run)
     assert_same_rows(profile, [("x", 3, 3, 3.0, 2.0, 1.0, 5.0)])
 
 

@@ -1,3 +1,3 @@
-from tabfit.cli import main
+from tabfit.cli.main import main
 
 main()

@@ -15,14 +15,28 @@ from tabfit.operators.frames import is_present
 from tabfit.tables.bounded import small_table
 
 
+def describe_table(df: DataFrame) -> dict[str, DataFrame]:
+    """All the summaries that apply to the table's columns, by name."""
+    summaries = {"schema": null_report(df), "row_loss": row_loss(df, df.columns)}
+    if numbers := numeric_columns(df):
+        summaries["numbers"] = numeric_profile(df, numbers)
+    if texts := [name for name, data_type in df.dtypes if data_type == "string"]:
+        summaries["texts"] = text_profile(df, texts)
+        summaries["categories"] = cardinality_estimate(df, texts)
+    return summaries
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def numeric_profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of numeric columns.
 
     ``n`` counts non-null values and ``n_finite`` finite ones. The statistics cover only the finite
     values, so that one NaN does not hide a column. By default all numeric columns are described.
     """
-    if names is None:
-        names = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    names = numeric_columns(df) if names is None else names
     return complete_profile(numeric_totals(df, names), names)
 
 

@@ -1,6 +1,6 @@
 """The logistic model of who subscribes: training, diagnostics and scoring."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def fit_subscription_model(contacts: DataFrame, features: Features = FEATURES) -
 
 def evaluate_logistic(contacts: DataFrame, features: Features = FEATURES) -> JobResult:
     """Train the logistic model and report how it does on held-out calls."""
-    return classify_holdout(contacts, SUBSCRIPTION, partial(fit_logistic, features=features))
+    return classify_holdout(contacts, replace(SUBSCRIPTION, features=features), fit_logistic)
 
 
 def score_open_contacts(contacts: DataFrame, folder: str) -> DataFrame:

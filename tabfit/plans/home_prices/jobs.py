@@ -33,6 +33,11 @@ def explain_prices(listings: DataFrame) -> JobResult:
     return JobResult(tables, model)
 
 
+def track_price_model(listings: DataFrame, run: StreamRun) -> DataFrame:
+    """Publish the price model's coefficients anew after each batch of streamed listings."""
+    return track_linear_fit(PRICE.rows(listings), PRICE.features.numeric, run)
+
+
 def home_price_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable listing's price, fitted price and residual."""
     return explain_prices(HOME_PRICES.table(spark, data_dir)).tables["residuals"]
@@ -45,6 +50,5 @@ def home_price_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def home_price_stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the continually refitted model, once all listings have been streamed."""
-    arriving = PRICE.rows(HOME_PRICES.stream(spark, data_dir))
     run = StreamRun.fresh(spark, "home-price-refit")
-    return track_linear_fit(arriving, PRICE.features.numeric, run)
+    return track_price_model(HOME_PRICES.stream(spark, data_dir), run)

@@ -12,6 +12,7 @@ from tabfit.operators.profiling import numeric_profile
 from tabfit.operators.sparse import as_examples
 from tabfit.operators.splits import FIT_VALIDATION_TEST, part
 from tabfit.plans.catalog import HOUSING_TRACTS
+from tabfit.plans.holdout import regress_holdout
 from tabfit.plans.housing.problem import FEATURES, HOME_VALUE
 from tabfit.plans.results import JobResult
 from tabfit.tables.bounded import small_table
@@ -24,21 +25,10 @@ def fit_valuation_model(tracts: DataFrame, problem: Problem = HOME_VALUE) -> Reg
 
 def evaluate_valuation(tracts: DataFrame, problem: Problem = HOME_VALUE) -> JobResult:
     """Profile the raw tracts, fit the valuation model, and report its held-out errors."""
-    train, test = problem.train_test(tracts)
-    model = fit_linear(train, problem.features)
-    errors = regression_errors(model.predict(test)).select(
-        F.lit(model.n_train).cast("bigint").alias("n_train"),
-        F.col("n").alias("n_test"),
-        "mae",
-        "mse",
-        "rmse",
+    return regress_holdout(tracts, problem).with_tables(
+        profile=numeric_profile(tracts.drop(problem.key)),
+        preview=first_rows(problem.rows(tracts), 20, [problem.key], "row_no"),
     )
-    tables = {
-        "errors": errors,
-        "profile": numeric_profile(tracts.drop(problem.key)),
-        "preview": first_rows(problem.rows(tracts), 20, [problem.key], "row_no"),
-    }
-    return JobResult(tables, model)
 
 
 def housing_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.models.classification import Classifier
 from tabfit.models.logistic import fit_logistic
+from tabfit.operators.encoding import Features
 from tabfit.operators.frames import first_rows, schema_table
 from tabfit.plans.catalog import PASSENGERS, SCORE_REQUESTS
 from tabfit.plans.holdout import binary_scores, classify_holdout
@@ -14,23 +15,27 @@ from tabfit.streaming.requests import answer_stream
 from tabfit.streaming.runs import StreamRun
 
 
-def fit_survival_model(train: DataFrame) -> Classifier:
+def fit_survival_model(train: DataFrame, features: Features = SURVIVAL.features) -> Classifier:
     """Learn the categories and an unpenalized logistic model from labelled passengers.
 
     Single passengers' probabilities are handed out, so the fit runs to full precision. With so few
     features that takes only a few more iterations.
     """
-    return fit_logistic(train, SURVIVAL.features, tolerance=1e-9)
+    return fit_logistic(train, features, tolerance=1e-9)
 
 
 def evaluate_survival(passengers: DataFrame) -> JobResult:
     """Train on fully recorded passengers and report on held-out ones, with a look at the input."""
-    result = classify_holdout(passengers, SURVIVAL_OF_FULLY_RECORDED, fit_survival_model)
-    look = {
-        "input_schema": schema_table(passengers),
-        "preview": first_rows(passengers, 5, ["passenger_id"], "row_no"),
-    }
-    return JobResult({**result.tables, **look}, result.model)
+    return classify_holdout(passengers, SURVIVAL_OF_FULLY_RECORDED, fit_survival_model).with_tables(
+        input_schema=schema_table(passengers),
+        preview=first_rows(passengers, 5, ["passenger_id"], "row_no"),
+    )
+
+
+def track_survival_confusion(passengers: DataFrame, model: Classifier, run: StreamRun) -> DataFrame:
+    """Keep the model's confusion matrix over the streamed passengers that are held out."""
+    _, held_out = SURVIVAL.train_test(passengers)
+    return track_confusion(model.score(held_out), SURVIVAL.classes, run)
 
 
 def passenger_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,6 @@ def passenger_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_confusion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running confusion matrix of held-out passengers, once all have been streamed."""
-    train = SURVIVAL.train(PASSENGERS.table(spark, data_dir))
-    _, arriving = SURVIVAL.train_test(PASSENGERS.stream(spark, data_dir))
-    scored = fit_survival_model(train).predict(arriving)
-    return track_confusion(scored, SURVIVAL.classes, StreamRun.fresh(spark, "passenger-confusion"))
+    model = fit_survival_model(SURVIVAL.train(PASSENGERS.table(spark, data_dir)))
+    run = StreamRun.fresh(spark, "passenger-confusion")
+    return track_survival_confusion(PASSENGERS.stream(spark, data_dir), model, run)

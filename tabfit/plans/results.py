@@ -1,7 +1,8 @@
 """What a job delivers."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,10 @@ class JobResult:
     tables: Mapping[str, DataFrame]
     model: Model | None = None
 
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """The same result with further tables."""
+        return replace(self, tables={**self.tables, **tables})
+
     def publish(self, spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         """Store each table under its name and the model as ``model``; return the stored tables."""
         if self.model:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabfit.sources.readers import read_csv, schema_of, snake_case
+from tabfit.sources.readers import csv_header, read_csv, schema_of, snake_case
 from tabfit.tables import files
 
 FILES_PER_BATCH = 10_000
@@ -62,16 +62,16 @@ class Dataset:
         sep: str = ",",
         mode: str = "FAILFAST",
     ) -> DataFrame:
-        """Read the table from CSV files whose header names the columns, in any order.
+        """Read the table from CSV files whose common header names the columns, in any order.
 
         Types are the declared ones unless ``infer_types`` is set; undeclared columns are text.
         Files without the key column get a hash of each row's values as their key.
         """
-        header = [snake_case(name) for name in read_csv(spark, path, sep=sep).columns]
-        names = [self.aliases.get(name, name) for name in header]
-        declared = schema_of({name: self.types.get(name, "string") for name in names})
-        schema = None if infer_types else declared
-        rows = read_csv(spark, path, schema, infer_types, sep, mode).toDF(*names)
+        header = csv_header(spark, path, sep)
+        names = [self.aliases.get(name, name) for name in map(snake_case, header)]
+        declared = {title: self.types.get(name, "string") for title, name in zip(header, names)}
+        types = None if infer_types else declared
+        rows = read_csv(spark, path, types, infer_types, sep, mode).toDF(*names)
         return rows if self.key in names else rows.select(F.xxhash64(*names).alias(self.key), "*")
 
 

@@ -6,34 +6,47 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabfit.functions.values import quoted
+
 # A doubled quote is one quote. Without column pruning a row of the wrong width is noticed even if
 # the query reads a single column.
 CSV_OPTIONS = {"header": True, "escape": '"', "columnPruning": False}
 
 
+def csv_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
+    """The column names in the header of one of the files. An unnamed one is ``_c<position>``."""
+    return spark.read.options(**CSV_OPTIONS).csv(path, sep=sep).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str | None = None,
+    types: Mapping[str, str] | None = None,
     infer_types: bool = False,
     sep: str = ",",
     mode: str = "FAILFAST",
 ) -> DataFrame:
     """Read CSV files with a header.
 
-    A ``schema`` applies by position and may name columns that the header omits. Without one the
-    names come from the header, and the columns are text unless ``infer_types`` asks for an extra
-    pass. By default a row that does not fit fails the query instead of shifting its values.
+    ``types`` apply by position and may name columns that the header omits. Without them the names
+    come from the header, and the columns are text unless ``infer_types`` asks for an extra pass.
+
+    Nothing shifts unnoticed. By default a row that does not fit fails the query, and so does a file
+    whose header differs from the others, provided that the header names all the columns.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    header = csv_header(spark, path, sep)
+    all_named = all(name != f"_c{position}" for position, name in enumerate(header))
+    compare_headers = all_named and (types is None or list(types) == header)
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=not compare_headers)
+    schema = schema_of(types) if types else None
     return reader.csv(path, schema=schema, sep=sep, inferSchema=infer_types, mode=mode)
 
 
 def read_libsvm(spark: SparkSession, path: str, n_features: int | None = None) -> DataFrame:
     """Read clean ``label index:value ...`` files as ``label`` and the sparse vector ``features``.
 
-    Giving ``n_features`` saves a pass. One bad line fails the read; ``sources.sparse`` sets such
-    lines aside instead.
+    Written zeros are dropped, and giving ``n_features`` saves a pass. One bad line fails the read;
+    ``sources.sparse`` sets such lines aside instead.
     """
     reader = spark.read.format("libsvm")
     return (reader.option("numFeatures", n_features) if n_features else reader).load(path)
@@ -41,7 +54,7 @@ def read_libsvm(spark: SparkSession, path: str, n_features: int | None = None) -
 
 def schema_of(types: Mapping[str, str]) -> StructType:
     """The schema with these column names and SQL types."""
-    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
 
 
 def snake_case(name: str) -> str:

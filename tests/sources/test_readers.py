@@ -27,10 +27,22 @@ def test_rows_wider_than_the_header_fail_even_if_one_column_is_read(spark, tmp_p
 
 def test_a_declared_schema_can_name_the_column_that_the_header_omits(spark, tmp_path):
     path = write_files(tmp_path, ["a;b", "0;1.5;2.5"])
-    rows = read_csv(spark, path, "row_no int, a double, b double", sep=";")
+    rows = read_csv(spark, path, {"row_no": "int", "a": "double", "b": "double"}, sep=";")
     assert_same_rows(rows, [(0, 1.5, 2.5)])
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path, infer_types):
+    path = write_files(tmp_path, ["person_id,body_height", "1,2"], ["body_height,person_id", "2,3"])
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        PEOPLE.from_csv(spark, path, infer_types).collect()
+
+
+def test_a_header_may_leave_a_column_unnamed(spark, tmp_path):
+    path = write_files(tmp_path, [",person_id,name", "0,7,Ann"])
+    assert_same_rows(PEOPLE.from_csv(spark, path), [("0", 7, "Ann")])
+
+
 def test_libsvm_indices_come_out_counted_from_zero(spark, tmp_path):
     path = write_files(tmp_path, ["1.5 1:2 3:4", "-1 2:5"])
     first, second = read_libsvm(spark, path).orderBy("label", ascending=False).collect()

@@ -1,6 +1,6 @@
 """Tabular model training, evaluation and scoring as Spark jobs.
 
-``functions`` holds column expressions, ``sources`` readers and stored tables, ``operators`` the
-reusable DataFrame steps, ``streaming`` their incremental forms, and ``plans`` the jobs that
-combine them for each data set.
+Each package imports only from those before it: ``functions`` (column expressions), ``tables``
+(storage and joins), ``operators`` (DataFrame steps), ``sources`` (readers and parsers), ``models``,
+``streaming``, ``plans`` (the jobs for each data set) and ``cli``.
 """

@@ -27,27 +27,36 @@ class Record:
     generate a method too long for the JVM to compile.
     """
 
-    def __init__(self, fields: Column, types: Mapping[str, str], non_finite: Collection[str] = ()):
+    def __init__(
+        self,
+        fields: Column,
+        types: Mapping[str, str],
+        required: Collection[str] = (),
+        non_finite: Collection[str] = (),
+    ):
         self._fields = fields
         self._leading = F.slice(F.coalesce(fields, F.array()), 1, len(types))
         self._types = types
+        self._required = required
         self._non_finite = non_finite
 
     def columns(self, valid: Column) -> list[Column]:
         """One typed column per field, null where the field is empty or the line not ``valid``."""
         fields = F.when(valid, self._fields)
-        return [
-            field_at(fields, position).try_cast(data_type).alias(name)
-            for position, (name, data_type) in enumerate(self._types.items())
-        ]
 
-    def missing(self, required: Collection[str]) -> Column:
+        def typed(position: int, name: str) -> Column:
+            text = F.get(fields, position) if name in self._required else field_at(fields, position)
+            return text.try_cast(self._types[name]).alias(name)
+
+        return [typed(position, name) for position, name in enumerate(self._types)]
+
+    def missing(self) -> Column:
         """The names of the required fields that are absent or empty, joined by commas."""
-        if not required:
+        if not self._required:
             return F.lit("")
 
         def is_missing(text: Column, name: Column) -> Column:
-            return (text.isNull() | (text == "")) & name.isin(*required)
+            return (text.isNull() | (text == "")) & name.isin(*self._required)
 
         all_given = self._all_present() & ~F.array_contains(self._leading, "")
         return F.when(all_given, "").otherwise(self._names_where(is_missing))
@@ -66,9 +75,9 @@ class Record:
         all_plain = self._all_present() & matches(F.array_join(self._leading, "\n"), plain)
         return F.when(all_plain, "").otherwise(self._names_where(is_invalid))
 
-    def faults(self, required: Collection[str]) -> Column:
+    def faults(self) -> Column:
         """The missing and the invalid fields in words, or null if there are none."""
-        missing = complaint("missing fields", self.missing(required))
+        missing = complaint("missing fields", self.missing())
         invalid = complaint("invalid fields", self.invalid())
         return F.nullif(F.concat_ws("; ", missing, invalid), F.lit(""))
 

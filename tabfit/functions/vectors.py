@@ -24,10 +24,14 @@ def number_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({numbers})").cast("array<double>")
 
 
+def weighted_array(weights: Mapping[str, float]) -> Column:
+    """The array of numeric or boolean columns, each times its weight."""
+    return F.expr(f"array({', '.join(_weighted_terms(weights))})")
+
+
 def weighted_sum(weights: Mapping[str, float]) -> Column:
     """The sum of numeric or boolean columns, each times its weight."""
-    terms = [f"double({quoted(name)}) * double('{weight}')" for name, weight in weights.items()]
-    return F.expr(" + ".join(["0d", *terms]))
+    return F.expr(" + ".join(["0d", *_weighted_terms(weights)]))
 
 
 def matrix_product(values: Column, matrix: np.ndarray) -> Column:
@@ -69,3 +73,7 @@ def sparse_dot(indices: Column, values: Column, weights: Iterable[float]) -> Col
     lookup = array_literal(weights)
     terms = F.zip_with(indices, values, lambda index, value: lookup[index] * value)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _weighted_terms(weights: Mapping[str, float]) -> list[str]:
+    return [f"double({quoted(name)}) * double('{weight}')" for name, weight in weights.items()]

@@ -1,20 +1,21 @@
 """Classifiers on table columns, and the encoded rows that they are trained on."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.functions.values import quoted
 from tabfit.models.base import TabularModel
 from tabfit.operators.categories import learn_categories
-from tabfit.operators.encoding import Encoder, Features, standard_scaler
+from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.frames import is_usable
-from tabfit.tables.workspace import cached
+from tabfit.operators.scaling import vector_scaler
+from tabfit.tables.workspace import materialize
 
 # From this many rows per core on, the input's own splits are taken to keep all cores busy.
 _PLENTY_OF_ROWS = 250_000
@@ -61,60 +62,55 @@ def probability_of(label: Column | int) -> Column:
     return F.when(F.col("probabilities").isNotNull(), probability)
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Encoded and cached training rows, on which any number of classifiers can be fitted.
+    """The usable rows of ``train``, encoded once, on which any number of classifiers can be fitted.
+
+    Categories and the classes of the integer ``label`` are learned in one pass. With
+    ``standardize`` every slot is centered and scaled to standard deviation 1. A small input is
+    spread over the cores, as far as each still gets ``rows_per_task``.
 
-    In ``rows``, ``label`` is the class's position among the ascending classes.
+    In ``rows``, ``label`` is the class's position among the ascending classes. They are stored and
+    not cached, since Spark ML's solvers cache a copy of their own.
     """
 
-    encoder: Encoder
-    scaling: Sequence[Transformer]
-    class_counts: Mapping[int, int]
-    rows: DataFrame
+    def __init__(
+        self,
+        train: DataFrame,
+        features: Features,
+        standardize: bool = False,
+        drop_rarest: bool = True,
+        rows_per_task: int = 5000,
+    ):
+        features.check(train)
+        columns = [*features.names, "label"]
+        train = train.where(is_usable(train, columns)).select(*map(quoted, columns))
+        counts = learn_categories(train, [*features.categorical, "label"])
+        self.class_counts = dict(sorted((int(text), n) for text, n in counts.pop("label").items()))
+        if not self.class_counts:
+            raise ValueError("Cannot fit a classifier: there are no complete training rows")
+        categories = {name: list(values) for name, values in counts.items()}
+        self.encoder = Encoder(categories, list(features.numeric), drop_rarest)
+
+        train = _spread(train, sum(self.class_counts.values()), rows_per_task)
+        vectors = self._store(self.encoder.transform(train))
+        self._scaling = [vector_scaler(center=True).fit(vectors)] if standardize else []
+        self.rows = PipelineModel(self._scaling).transform(vectors)
 
     def fit(self, estimator: Estimator) -> PipelineClassifier:
         """Fit a probabilistic Spark ML classifier and put the encoding in front of it."""
-        vector = {estimator.featuresCol: "scaled" if self.scaling else "features"}
-        pipeline = PipelineModel([*self.scaling, estimator.fit(self.rows, vector)])
+        vector = {estimator.featuresCol: "scaled" if self._scaling else "features"}
+        pipeline = PipelineModel([*self._scaling, estimator.fit(self.rows, vector)])
         return PipelineClassifier(self.encoder, list(self.class_counts), pipeline)
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Other labelled rows in the form of ``rows``, without those that cannot be scored."""
+        """Store other labelled rows like ``rows``, without those that cannot be scored."""
         usable = df.where(is_usable(df, [*self.encoder.features.names, "label"]))
         known = self.encoder.transform(usable).where(self.encoder.unseen() == "")
-        encoded = known.select("features", _class_position(self.class_counts))
-        return PipelineModel(list(self.scaling)).transform(encoded)
-
-
-@contextmanager
-def training_set(
-    train: DataFrame,
-    features: Features,
-    standardize: bool = False,
-    drop_rarest: bool = True,
-    rows_per_task: int = 5000,
-) -> Iterator[TrainingSet]:
-    """Encode the usable rows of ``train``, whose ``label`` is an integer, and cache them meanwhile.
-
-    Categories and classes are learned in one pass. With ``standardize`` every slot is centered
-    and scaled to standard deviation 1. A small input is spread over the cores, as far as each
-    still gets ``rows_per_task``.
-    """
-    features.check(train)
-    columns = [*features.names, "label"]
-    train = train.where(is_usable(train, columns)).select(columns)
-    counts = learn_categories(train, [*features.categorical, "label"])
-    class_counts = dict(sorted((int(label), n) for label, n in counts.pop("label").items()))
-    if not class_counts:
-        raise ValueError("Cannot fit a classifier: there are no complete training rows")
-    categories = {name: list(values) for name, values in counts.items()}
-    encoder = Encoder(categories, list(features.numeric), drop_rarest)
-
-    encoded = encoder.transform(_spread(train, sum(class_counts.values()), rows_per_task))
-    with cached(encoded.select("features", _class_position(class_counts))) as rows:
-        scaling = [standard_scaler(center=True).fit(rows)] if standardize else []
-        yield TrainingSet(encoder, scaling, class_counts, PipelineModel(scaling).transform(rows))
+        return PipelineModel(self._scaling).transform(self._store(known))
+
+    def _store(self, encoded: DataFrame) -> DataFrame:
+        labelled = encoded.select("features", _class_position(self.class_counts))
+        return materialize(labelled, "vectors")
 
 
 def _class_position(classes: Iterable[int]) -> Column:
@@ -126,5 +122,7 @@ def _class_position(classes: Iterable[int]) -> Column:
 def _spread(train: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
     """Deal the rows of a few compact files out evenly. Large inputs are never shuffled."""
     cores = train.sparkSession.sparkContext.defaultParallelism
+    if n_rows >= cores * _PLENTY_OF_ROWS:
+        return train
     tasks = min(cores, n_rows // rows_per_task)
-    return train.repartition(tasks) if tasks > 1 and n_rows < cores * _PLENTY_OF_ROWS else train
+    return train.repartition(tasks) if tasks > max(len(train.inputFiles()), 1) else train

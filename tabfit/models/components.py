@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import matrix_product
-from tabfit.operators.encoding import scale_factors
 from tabfit.operators.moments import Moments, dense_moments
+from tabfit.operators.scaling import scale_factors
 from tabfit.tables.bounded import small_table
 
 

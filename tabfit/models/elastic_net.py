@@ -14,11 +14,10 @@ Wider examples go to ``LinearRegression``.
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
@@ -29,7 +28,7 @@ from tabfit.functions.vectors import sparse_dot
 from tabfit.operators.moments import Moments, example_moments
 from tabfit.operators.sparse import with_vectors
 from tabfit.operators.splits import part
-from tabfit.tables.workspace import cached
+from tabfit.tables.workspace import materialize
 
 # Moments cost the square of the width for each row; beyond this, sparse passes are cheaper.
 MAX_ONE_PASS_FEATURES = 512
@@ -89,8 +88,23 @@ def fit_moments(moments: Moments, setting: Setting = Setting()) -> LinearFit:
     return LinearFit(coefficients, float(intercept), float(objective))
 
 
+class Errors(NamedTuple):
+    """The root mean squared error of each of several models over ``n`` rows; None without rows."""
+
+    n: int
+    rmse: list[float | None]
+
+
+class LinearFitter(Protocol):
+    """Fits and judges linear models on the named parts of split examples."""
+
+    def fit(self, setting: Setting, *parts: str) -> LinearFit: ...
+
+    def errors(self, fits: Sequence[LinearFit], name: str) -> Errors: ...
+
+
 class MomentFitter:
-    """Fits and judges models on the parts of a split from one pass over the examples."""
+    """Answers everything from the moments of each part, gathered in one pass."""
 
     def __init__(self, examples: DataFrame, n_features: int):
         self._moments = example_moments(examples, n_features, "split")
@@ -98,9 +112,12 @@ class MomentFitter:
     def fit(self, setting: Setting, *parts: str) -> LinearFit:
         return fit_moments(self._of(*parts), setting)
 
-    def rmse(self, fits: Sequence[LinearFit], name: str) -> list[float]:
-        moments = self._of(name)
-        return [math.sqrt(moments.mean_squared_error(f.coefficients, f.intercept)) for f in fits]
+    def errors(self, fits: Sequence[LinearFit], name: str) -> Errors:
+        if name not in self._moments:
+            return Errors(0, [None] * len(fits))
+        moments = self._moments[name]
+        squared = (moments.mean_squared_error(fit.coefficients, fit.intercept) for fit in fits)
+        return Errors(moments.n, list(map(math.sqrt, squared)))
 
     def _of(self, *parts: str) -> Moments:
         present = [self._moments[name] for name in parts if name in self._moments]
@@ -112,8 +129,9 @@ class MomentFitter:
 class IterativeFitter:
     """Fits each model with Spark ML, whose cost grows only linearly with the features."""
 
-    def __init__(self, vectors: DataFrame):
-        self._vectors = vectors
+    def __init__(self, examples: DataFrame, n_features: int):
+        needed = examples.select("split", "label", "feature_indices", "feature_values")
+        self._vectors = materialize(with_vectors(needed, n_features), "vectors")
 
     def fit(self, setting: Setting, *parts: str) -> LinearFit:
         rows = part(self._vectors, *parts)
@@ -130,29 +148,21 @@ class IterativeFitter:
         objective = model.summary.objectiveHistory[-1] * label_variance
         return LinearFit(model.coefficients.toArray(), model.intercept, objective)
 
-    def rmse(self, fits: Sequence[LinearFit], name: str) -> list[float]:
-        errors = [F.sqrt(F.avg((F.col("label") - fit.prediction()) ** 2)) for fit in fits]
-        result = list(part(self._vectors, name).agg(*errors).first())
-        if None in result:
-            raise ValueError(f"There are no {name} rows")
-        return result
+    def errors(self, fits: Sequence[LinearFit], name: str) -> Errors:
+        measures = [F.sqrt(F.avg((F.col("label") - fit.prediction()) ** 2)) for fit in fits]
+        n, *rmse = part(self._vectors, name).agg(F.count("*"), *measures).first()
+        return Errors(n, rmse)
 
 
-@contextmanager
-def linear_fitter(examples: DataFrame, n_features: int) -> Iterator[MomentFitter | IterativeFitter]:
+def linear_fitter(examples: DataFrame, n_features: int) -> LinearFitter:
     """The fitter that suits the width of the examples, which have a ``split`` column."""
-    if n_features <= MAX_ONE_PASS_FEATURES:
-        yield MomentFitter(examples, n_features)
-        return
-    needed = examples.select("split", "label", "feature_indices", "feature_values")
-    with cached(with_vectors(needed, n_features)) as vectors:
-        yield IterativeFitter(vectors)
+    kind = MomentFitter if n_features <= MAX_ONE_PASS_FEATURES else IterativeFitter
+    return kind(examples, n_features)
 
 
 def fit_elastic_net(examples: DataFrame, n_features: int, setting: Setting) -> LinearFit:
     """Fit one model on all the examples."""
-    with linear_fitter(examples.withColumn("split", F.lit("training")), n_features) as fitter:
-        return fitter.fit(setting, "training")
+    return linear_fitter(examples.withColumn("split", F.lit("all")), n_features).fit(setting, "all")
 
 
 def _minimize(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.models.classification import Classifier, training_set
+from tabfit.models.classification import Classifier, PipelineClassifier, TrainingSet
 from tabfit.operators.encoding import Features
 
 # An iteration takes so little time per row that a task needs this many to be worth scheduling.
@@ -49,15 +49,15 @@ class BinaryLogistic(Classifier):
 
 def fit_logistic(
     train: DataFrame, features: Features, max_iterations: int = 100, tolerance: float = 1e-6
-) -> Classifier:
-    """Learn the categories and a model with intercept: ``BinaryLogistic``, or else multinomial.
+) -> BinaryLogistic | PipelineClassifier:
+    """Learn the categories and a model with intercept; multinomial beyond two classes.
 
     Here the rarest category keeps its slot. Without it a feature's slots would add up to almost
     exactly the intercept, and the solver would need about a third more passes to tell them apart.
     The probabilities are the same either way.
     """
-    with training_set(train, features, drop_rarest=False, rows_per_task=_ROWS_PER_TASK) as training:
-        model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
+    training = TrainingSet(train, features, drop_rarest=False, rows_per_task=_ROWS_PER_TASK)
+    model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
     if len(model.classes) != 2:
         return model
     fitted = model.predictor

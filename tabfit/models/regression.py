@@ -16,9 +16,10 @@ from tabfit.functions.vectors import number_array
 from tabfit.models.base import TabularModel
 from tabfit.models.components import PrincipalComponents
 from tabfit.models.elastic_net import MAX_ONE_PASS_FEATURES, fit_moments
-from tabfit.operators.encoding import Encoder, Features, scale_factors, standard_scaler
+from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.frames import is_usable
 from tabfit.operators.moments import Moments, dense_moments
+from tabfit.operators.scaling import scale_factors, vector_scaler
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ class LeastSquares:
         )
 
     def _fit_pipeline(self) -> Regressor:
-        stages = [standard_scaler(), LinearRegression(featuresCol="scaled", maxIter=1000, tol=1e-14)]
+        stages = [vector_scaler(), LinearRegression(featuresCol="scaled", maxIter=1000, tol=1e-14)]
         scaler, linear = Pipeline(stages=stages).fit(self._encoder.transform(self._train)).stages
         deviations, summary = scaler.std.toArray().tolist(), linear.summary
         return Regressor(

@@ -1,11 +1,10 @@
-"""Turning table columns into one feature vector: index, one-hot encode, assemble, scale."""
+"""Turning table columns into one feature vector: index, one-hot encode, assemble."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-import numpy as np
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
@@ -162,23 +161,5 @@ class Encoder:
         return f"_{kind}_{list(self.categories).index(feature)}"
 
 
-def assemble(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Add ``features``, the vector of the given numeric or boolean columns."""
-    return Encoder({}, numeric).transform(df)
-
-
-def standard_scaler(center: bool = False) -> StandardScaler:
-    """An estimator that turns ``features`` into ``scaled``, with sample standard deviation 1.
-
-    A constant feature becomes 0. Without centering, zeros stay zero and sparse vectors sparse.
-    """
-    return StandardScaler(inputCol="features", outputCol="scaled", withStd=True, withMean=center)
-
-
-def scale_factors(deviations: Sequence[float]) -> np.ndarray:
-    """What to multiply features by to give them standard deviation 1; 0 for a constant one."""
-    return np.array([1 / deviation if deviation else 0.0 for deviation in deviations])
-
-
 def _nominal_column(name: str, size: int) -> Column:
     return F.lit(0.0).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})

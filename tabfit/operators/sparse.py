@@ -11,8 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions.values import column
-from tabfit.functions.vectors import array_literal, sparse_vector
+from tabfit.functions.vectors import array_literal, number_array, sparse_vector
 from tabfit.tables.lookup import lookup_join
 from tabfit.tables.numbering import with_position
 from tabfit.tables.workspace import materialize
@@ -26,8 +25,7 @@ _NARROW = 512
 def as_examples(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Present numeric columns as sparse examples in which every feature is listed."""
     indices = F.lit(list(range(len(features))))
-    values = F.array(*[column(name).cast("double") for name in features])
-    return df.withColumns({"feature_indices": indices, "feature_values": values})
+    return df.withColumns({"feature_indices": indices, "feature_values": number_array(features)})
 
 
 def count_features(examples: DataFrame) -> int:

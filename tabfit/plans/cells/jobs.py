@@ -1,14 +1,13 @@
 """Standardizing 30 correlated measurements and reducing them to four principal components."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import is_finite
 from tabfit.functions.vectors import number_array
 from tabfit.models.components import PrincipalComponents
-from tabfit.operators.encoding import assemble, standard_scaler
 from tabfit.operators.frames import is_usable
+from tabfit.operators.scaling import ColumnScaler
 from tabfit.plans.catalog import CELL_LINES, CELL_MEASUREMENTS, CELL_SAMPLES, EMBEDDINGS
 from tabfit.plans.results import JobResult
 from tabfit.sources.numbered_rows import parse_numbered_rows
@@ -82,9 +81,9 @@ def cell_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived sample's measurements, divided by their standard deviations."""
-    vectors = assemble(complete_samples(CELL_SAMPLES.table(spark, data_dir)), CELL_MEASUREMENTS)
-    scaled = standard_scaler().fit(vectors).transform(vectors)
-    return scaled.select("sample_id", vector_to_array("scaled").alias("scaled"))
+    samples = complete_samples(CELL_SAMPLES.table(spark, data_dir))
+    scaler = ColumnScaler.fit(samples, CELL_MEASUREMENTS)
+    return samples.select("sample_id", scaler.scaled().alias("scaled"))
 
 
 def cell_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Profiling, splitting and scaling the tracts."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.operators.encoding import assemble, standard_scaler
 from tabfit.operators.profiling import numeric_profile
+from tabfit.operators.scaling import ColumnScaler
 from tabfit.operators.splits import with_random_split
 from tabfit.plans.catalog import HOUSING_TRACTS
 from tabfit.plans.housing.problem import FEATURES, HOME_VALUE
@@ -23,6 +22,5 @@ def housing_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_holdout_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out tracts' features, divided by their standard deviations in training."""
     train, test = HOME_VALUE.train_test(HOUSING_TRACTS.table(spark, data_dir))
-    scaler = standard_scaler().fit(assemble(train, FEATURES.numeric))
-    scaled = scaler.transform(assemble(test, FEATURES.numeric))
-    return scaled.select("tract_id", "label", vector_to_array("scaled").alias("features"))
+    scaler = ColumnScaler.fit(train, FEATURES.numeric)
+    return test.select("tract_id", "label", scaler.scaled().alias("features"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.models.elastic_net import linear_fitter
 from tabfit.models.problem import Problem
 from tabfit.models.regression import LeastSquares, Regressor, fit_linear
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
@@ -10,7 +11,7 @@ from tabfit.operators.evaluation import regression_errors
 from tabfit.operators.frames import first_rows
 from tabfit.operators.profiling import numeric_profile
 from tabfit.operators.sparse import as_examples
-from tabfit.operators.splits import FIT_VALIDATION_TEST, part
+from tabfit.operators.splits import FIT_VALIDATION_TEST
 from tabfit.plans.catalog import HOUSING_TRACTS
 from tabfit.plans.holdout import regress_holdout
 from tabfit.plans.housing.problem import FEATURES, HOME_VALUE
@@ -69,12 +70,12 @@ def housing_component_regression(spark: SparkSession, data_dir: str) -> DataFram
 def housing_tuned_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of twelve regularized models, its validation error, and its error once refitted."""
     tracts = HOME_VALUE.split(HOUSING_TRACTS.table(spark, data_dir), FIT_VALIDATION_TEST)
-    examples = as_examples(tracts, FEATURES.numeric)
-    validation, model = tune_elastic_net(examples, len(FEATURES.numeric), DEFAULT_GRID)
-    scored = part(examples, "test").withColumn("prediction", model.prediction())
-    return regression_errors(scored).select(
-        *validation.best.columns(),
-        F.lit(validation.rmse[validation.best]).alias("validation_rmse"),
-        F.col("n").alias("n_test"),
-        F.col("rmse").alias("test_rmse"),
+    fitter = linear_fitter(as_examples(tracts, FEATURES.numeric), len(FEATURES.numeric))
+    validation, model = tune_elastic_net(fitter, DEFAULT_GRID)
+    n_test, (test_rmse,) = fitter.errors([model], "test")
+    return small_table(
+        spark,
+        [(*validation.best, validation.rmse[validation.best], n_test, test_rmse)],
+        "reg_param double, fit_intercept boolean, elastic_net double, validation_rmse double, "
+        "n_test bigint, test_rmse double",
     )

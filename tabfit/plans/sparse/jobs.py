@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import array_literal
-from tabfit.models.elastic_net import Setting, fit_elastic_net
+from tabfit.models.elastic_net import Setting, fit_elastic_net, linear_fitter
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net, tune_on_random_split
 from tabfit.operators.sparse import (
     compact,
@@ -35,7 +35,7 @@ def tune_on_lines(
     n_features = count_features(stored.accepted)
     vectors = with_vectors(_with_nested_split(stored.accepted), n_features)
     examples, width, _ = compact(vectors, n_features, "line_id")
-    validation, model = tune_elastic_net(examples, width, grid)
+    validation, model = tune_elastic_net(linear_fitter(examples, width), grid)
     scored = part(examples, "test").withColumn("prediction", model.prediction())
     columns = ["line_id", "features", "label", "prediction", *validation.best.columns()]
     return JobResult(

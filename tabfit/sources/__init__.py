@@ -1 +1 @@
-"""Readers for Parquet, CSV and line-oriented text, and the tables that results go to."""
+"""Readers for Parquet, CSV and line-oriented text, which set bad lines aside."""

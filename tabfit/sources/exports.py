@@ -68,13 +68,13 @@ def type_fields(
     An empty field becomes null, unless it is ``required``. Doubles may also be one of the
     ``non_finite`` words.
     """
-    record = Record(F.col("fields"), types, non_finite)
+    record = Record(F.col("fields"), types, required, non_finite)
     width = F.size("fields")
     wrong_width = F.format_string(f"expected {len(types)} fields, found %d", width)
     reason = (
         F.when(F.isnull("sep"), NO_HEADER)
         .when(width != len(types), wrong_width)
-        .otherwise(record.faults(required))
+        .otherwise(record.faults())
     )
     values = record.columns(valid=F.isnull("reason"))
     typed = split_lines.withColumn("reason", reason).select(

@@ -40,10 +40,10 @@ class Form:
 
     def parse(self, requests: DataFrame) -> DataFrame:
         """Add one typed column per field, or the ``reason`` why the line is not well-formed."""
-        record = Record(F.col("_fields"), self.types)
+        record = Record(F.col("_fields"), self.types, required=self.types)
         return (
             requests.withColumn("_fields", _fields())
-            .withColumn("reason", record.faults(required=self.types))
+            .withColumn("reason", record.faults())
             .select(*requests.columns, *record.columns(valid=F.isnull("reason")), "reason")
         )
 
@@ -60,9 +60,9 @@ def validate_requests(requests: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """
     missing, invalid = [], []
     for form in forms:
-        record = Record(F.col("_fields"), form.types)
+        record = Record(F.col("_fields"), form.types, required=form.types)
         is_named = F.col("model_name") == form.model_name
-        missing.append(F.when(is_named, record.missing(form.types)))
+        missing.append(F.when(is_named, record.missing()))
         invalid.append(F.when(is_named, record.invalid()))
     lists = {"missing_fields": F.coalesce(*missing), "invalid_fields": F.coalesce(*invalid)}
     faults = F.concat("missing_fields", "invalid_fields")

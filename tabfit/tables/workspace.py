@@ -1,9 +1,10 @@
-"""Keeping intermediate results: on the storage that every executor shares, or in the cache."""
+"""Keeping intermediate results on the storage that every executor shares.
+
+Returned DataFrames go on reading them, so they are left to that storage's retention rules.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +24,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for a block that reads it several times. Lost partitions are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -77,7 +77,7 @@ def test_a_huge_quoted_field_is_kept_whole(spark):
 
 def test_record_names_its_missing_and_invalid_fields(spark):
     types = {"n": "int", "word": "string", "x": "double"}
-    faults = Record(F.split(F.col("text"), ";"), types).faults(required=types)
+    faults = Record(F.split(F.col("text"), ";"), types, required=types).faults()
     assert evaluate(spark, ["1;a;2;extra", "1.5;;?", "1", None], faults) == [
         None,
         "missing fields: word; invalid fields: n,x",

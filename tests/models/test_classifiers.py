@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
-from tabfit.models.classification import probability_of, training_set
+from tabfit.models.classification import TrainingSet, probability_of
 from tabfit.models.logistic import fit_logistic
 from tabfit.models.perceptron import Network, fit_perceptron, weight_table
 from tabfit.models.problem import Problem
@@ -114,8 +114,7 @@ def test_scoring_names_the_missing_features(toys, model):
 
 
 def test_scoring_in_sql_gives_what_spark_ml_gives(toys, model):
-    with training_set(toys, FEATURES, drop_rarest=False) as training:
-        in_spark_ml = training.fit(LogisticRegression())
+    in_spark_ml = TrainingSet(toys, FEATURES, drop_rarest=False).fit(LogisticRegression())
     ours, theirs = (
         fitted.predict(toys).select("size", "prediction", probability_of(3), probability_of(7))
         for fitted in (model, in_spark_ml)

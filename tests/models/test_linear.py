@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import number_array
 from tabfit.models.components import PrincipalComponents
-from tabfit.models.elastic_net import MAX_ONE_PASS_FEATURES, Setting, fit_elastic_net, fit_moments
+from tabfit.models.elastic_net import (
+    MAX_ONE_PASS_FEATURES,
+    Setting,
+    fit_elastic_net,
+    fit_moments,
+    linear_fitter,
+)
 from tabfit.models.regression import LeastSquares, fit_linear
 from tabfit.models.store import load_model, save_model
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
@@ -33,6 +39,10 @@ def table(spark: SparkSession, x: np.ndarray = X, y: np.ndarray = Y) -> DataFram
     return as_examples(small_table(spark, rows, schema).selectExpr("*", split), NAMES)
 
 
+def tune(examples: DataFrame, grid=DEFAULT_GRID, n_features: int = 4):
+    return tune_elastic_net(linear_fitter(examples, n_features), grid)
+
+
 def test_a_constant_feature_gets_no_weight(spark):
     *slopes, intercept = np.linalg.lstsq(np.column_stack([X[:, :3], np.ones(400)]), Y)[0]
     coefficients = fit_linear(table(spark), FEATURES).coefficients()
@@ -162,8 +172,8 @@ def test_a_constant_label_is_fitted_by_the_intercept(spark):
 
 def test_wide_examples_are_tuned_to_the_same_result(spark):
     grid = [Setting(2.0, True, 0.5), Setting(0.1, True, 0.5)]
-    narrow, narrow_fit = tune_elastic_net(table(spark), 4, grid)
-    wide, wide_fit = tune_elastic_net(table(spark).coalesce(1), MAX_ONE_PASS_FEATURES + 1, grid)
+    narrow, narrow_fit = tune(table(spark), grid)
+    wide, wide_fit = tune(table(spark).coalesce(1), grid, MAX_ONE_PASS_FEATURES + 1)
     assert wide.best == narrow.best and wide.rmse == pytest.approx(narrow.rmse, rel=0.005)
     assert wide_fit.coefficients[:4] == pytest.approx(narrow_fit.coefficients, rel=0.005, abs=1e-6)
     assert wide_fit.objective == pytest.approx(narrow_fit.objective, rel=0.005)
@@ -171,12 +181,12 @@ def test_wide_examples_are_tuned_to_the_same_result(spark):
 
 def test_test_rows_affect_neither_the_choice_nor_the_refit(spark):
     spoiled = np.where(np.arange(400) < 350, Y, 1e6)
-    validation, fit = tune_elastic_net(table(spark), 4, DEFAULT_GRID)
-    other_validation, other_fit = tune_elastic_net(table(spark, y=spoiled), 4, DEFAULT_GRID)
+    validation, fit = tune(table(spark))
+    other_validation, other_fit = tune(table(spark, y=spoiled))
     assert other_validation.rmse == pytest.approx(validation.rmse, rel=1e-12)
     assert other_fit.coefficients == pytest.approx(fit.coefficients, rel=1e-12)
 
 
 def test_tuning_without_validation_rows_fails_clearly(spark):
     with pytest.raises(ValueError, match="no validation rows"):
-        tune_elastic_net(table(spark).where("no < 250"), 4, DEFAULT_GRID)
+        tune(table(spark).where("no < 250"))

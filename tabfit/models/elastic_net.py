@@ -32,6 +32,8 @@ from tabfit.tables.workspace import materialize
 
 # Moments cost the square of the width for each row; beyond this, sparse passes are cheaper.
 MAX_ONE_PASS_FEATURES = 512
+# Every task gets a copy of the coefficients, which take 32 MB at this width.
+MAX_FEATURES = 2**22
 
 _MAX_SWEEPS = 1000
 # Directions in which the features vary this much less than in others count as collinear.
@@ -156,6 +158,8 @@ class IterativeFitter:
 
 def linear_fitter(examples: DataFrame, n_features: int) -> LinearFitter:
     """The fitter that suits the width of the examples, which have a ``split`` column."""
+    if n_features > MAX_FEATURES:
+        raise ValueError(f"A linear model has at most {MAX_FEATURES} features, not {n_features}")
     kind = MomentFitter if n_features <= MAX_ONE_PASS_FEATURES else IterativeFitter
     return kind(examples, n_features)
 

@@ -1,6 +1,6 @@
 """Turning table columns into one feature vector: index, one-hot encode, assemble."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tabfit.functions.values import names_where
+from tabfit.functions.values import column, names_where
 from tabfit.functions.vectors import array_literal, weighted_sum
 from tabfit.operators.categories import learn_categories
 from tabfit.operators.frames import require_columns
 from tabfit.tables.bounded import small_table
 
+# Splitting, encoding and scoring add columns of these names.
+RESERVED_NAMES = ("label", "bucket", "split", "features", "status", "prediction")
+
 
 @dataclass(frozen=True)
 class Features:
@@ -23,6 +26,12 @@ class Features:
     categorical: tuple[str, ...] = ()
     numeric: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not self.names or len(set(self.names)) < len(self.names):
+            raise ValueError(f"A model needs one or more features, each named once: {self.names}")
+        if reserved := [name for name in self.names if name.lower() in RESERVED_NAMES]:
+            raise ValueError(f"Rename the features with reserved names: {', '.join(reserved)}")
+
     @property
     def names(self) -> tuple[str, ...]:
         return (*self.categorical, *self.numeric)
@@ -108,25 +117,30 @@ class Encoder:
         self.features.check(df)
         if not self.categories:
             return df
-        names, labels = list(self.categories), list(self.categories.values())
-        indices = [self._helper("index", name) for name in names]
-        indexer = StringIndexerModel.from_arrays_of_labels(labels, names, indices, "keep")
-        return indexer.transform(df)
+        inputs = self._plainly_named(self.categories)
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            list(self.categories.values()),
+            inputCols=list(inputs),
+            outputCols=[self._helper("index", name) for name in self.categories],
+            handleInvalid="keep",
+        )
+        return indexer.transform(df.withColumns(inputs))
 
     def with_vector(self, indexed: DataFrame) -> DataFrame:
         """Add ``features``, and the columns that ``one_hot`` reads, to indexed rows."""
+        numbers = self._plainly_named(self.numeric)
+        levels = {self._helper("level", name): self._level(name) for name in self.categories}
         one_hot = [self._helper("one_hot", name) for name in self.categories]
-        if one_hot:
-            levels = {self._helper("level", name): self._level(name) for name in self.categories}
-            # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It drops
-            # the last slot only afterwards, or it would refuse a feature with a single category.
+        rows = indexed.withColumns(numbers | levels)
+        if levels:
+            # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It
+            # drops the last slot only afterwards, or it would refuse a single category.
             sizes = map(_nominal_column, levels, map(len, self.categories.values()))
             encoder = OneHotEncoder(inputCols=list(levels), outputCols=one_hot, dropLast=False)
-            fitted = encoder.fit(indexed.select(*sizes)).setDropLast(self.drop_rarest)
-            indexed = fitted.transform(indexed.withColumns(levels))
-        inputs = [*one_hot, *self.numeric]
+            rows = encoder.fit(rows.select(*sizes)).setDropLast(self.drop_rarest).transform(rows)
+        inputs = [*one_hot, *numbers]
         assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-        return assembler.transform(indexed)
+        return assembler.transform(rows)
 
     def index(self, feature: str) -> Column:
         """A row's category number; beyond the known ones if it is null or unseen."""
@@ -157,8 +171,12 @@ class Encoder:
     def _level(self, feature: str) -> Column:
         return F.least(self.index(feature), F.lit(len(self.categories[feature]) - 1))
 
+    def _plainly_named(self, names: Iterable[str]) -> dict[str, Column]:
+        """Copies of the columns, as Spark ML reads a dot in a name as a field of a struct."""
+        return {self._helper("input", name): column(name) for name in names}
+
     def _helper(self, kind: str, feature: str) -> str:
-        return f"_{kind}_{list(self.categories).index(feature)}"
+        return f"_{kind}_{self.features.names.index(feature)}"
 
 
 def _nominal_column(name: str, size: int) -> Column:

@@ -81,7 +81,8 @@ WITH predicted AS (
     SELECT y AS label, CASE poutcome WHEN 'success' THEN 1 WHEN 'failure' THEN 0 ELSE 2 END AS guess
     FROM bank_contacts WHERE y IS NOT NULL),
 classes AS (SELECT list(DISTINCT c) AS seen FROM (SELECT unnest([label, guess]) c FROM predicted)),
-cells AS (SELECT label, unnest(seen) AS guess FROM (SELECT unnest(seen) AS label, seen FROM classes))
+cells AS (
+    SELECT label, unnest(seen) AS guess FROM (SELECT unnest(seen) AS label, seen FROM classes))
 SELECT cells.label, cells.guess AS prediction, count(predicted.label) AS n,
        (SELECT avg((label = guess)::DOUBLE) FROM predicted) AS accuracy
 FROM cells LEFT JOIN predicted ON cells.label = predicted.label AND cells.guess = predicted.guess

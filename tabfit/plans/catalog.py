@@ -121,7 +121,14 @@ CELL_SAMPLES = Dataset(
     "cell_samples", {"sample_id": "bigint", **dict.fromkeys(CELL_MEASUREMENTS, "double")}
 )
 
-TYPED_DATASETS = (BANK_CONTACTS, PASSENGERS, HOUSING_TRACTS, HOME_PRICES, SHOP_MEMBERS, CELL_SAMPLES)
+TYPED_DATASETS = (
+    BANK_CONTACTS,
+    PASSENGERS,
+    HOUSING_TRACTS,
+    HOME_PRICES,
+    SHOP_MEMBERS,
+    CELL_SAMPLES,
+)
 
 EMBEDDINGS = Dataset(
     "embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"}

@@ -12,7 +12,9 @@ PROFILE = union_all(
     HOUSING_TRACTS.value_columns,
 )
 
-_SCALED = "coalesce({0} / (SELECT nullif(stddev_samp({0}), 0) FROM tracts WHERE split = 'train'), 0)"
+_SCALED = (
+    "coalesce({0} / (SELECT nullif(stddev_samp({0}), 0) FROM tracts WHERE split = 'train'), 0)"
+)
 
 HOLDOUT_SCALING = f"""
 WITH tracts AS (

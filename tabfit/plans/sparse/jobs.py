@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import array_literal
-from tabfit.models.elastic_net import Setting, fit_elastic_net, linear_fitter
+from tabfit.models.elastic_net import LinearFit, Setting, fit_elastic_net, linear_fitter
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net, tune_on_random_split
 from tabfit.operators.sparse import (
     compact,
@@ -20,7 +20,7 @@ from tabfit.plans.catalog import SPARSE_LINES
 from tabfit.plans.results import JobResult
 from tabfit.sources.sparse import parse_sparse_lines
 from tabfit.tables.bounded import small_table
-from tabfit.tables.workspace import run_folder
+from tabfit.tables.workspace import materialize, run_folder
 
 
 def tune_on_lines(
@@ -34,7 +34,7 @@ def tune_on_lines(
     stored = parse_sparse_lines(lines).store(f"{folder}/examples")
     n_features = count_features(stored.accepted)
     vectors = with_vectors(_with_nested_split(stored.accepted), n_features)
-    examples, width, _ = compact(vectors, n_features, "line_id")
+    examples, width, slots = compact(vectors, n_features, "line_id")
     validation, model = tune_elastic_net(linear_fitter(examples, width), grid)
     scored = part(examples, "test").withColumn("prediction", model.prediction())
     columns = ["line_id", "features", "label", "prediction", *validation.best.columns()]
@@ -42,6 +42,7 @@ def tune_on_lines(
         {
             "scored": scored.select(columns),
             "validation": validation.table(lines.sparkSession),
+            "coefficients": _coefficient_table(model, slots),
             "quarantine": stored.quarantined,
         }
     )
@@ -61,8 +62,10 @@ def sparse_grid_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_random_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve settings' errors on a random fifth of the tuning lines, as a second opinion."""
-    examples = _with_nested_split(_stored_examples(spark, data_dir))
-    vectors = with_vectors(part(examples, "fit", "validation"), count_features(examples))
+    stored = _stored_examples(spark, data_dir)
+    examples, width, _ = compact(stored, count_features(stored), "line_id")
+    for_tuning = part(_with_nested_split(examples), "fit", "validation")
+    vectors = materialize(with_vectors(for_tuning, width).select("label", "features"), "vectors")
     validation, _ = tune_on_random_split(vectors, DEFAULT_GRID)
     return validation.table(spark)
 
@@ -72,11 +75,7 @@ def sparse_elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataF
     stored = _stored_examples(spark, data_dir)
     examples, width, slots = compact(stored, count_features(stored), "line_id")
     model = fit_elastic_net(examples, width, Setting(reg_param=0.1, elastic_net=0.5))
-    intercept = small_table(spark, [(0, model.intercept)], "feature_no int, coefficient double")
-    weights = slots.select(
-        F.col("feature_index") + 1, array_literal(model.coefficients)[F.col("slot")]
-    )
-    return intercept.union(weights).withColumn("objective", F.lit(model.objective))
+    return _coefficient_table(model, slots).withColumn("objective", F.lit(model.objective))
 
 
 def sparse_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +115,14 @@ def sparse_nested_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _coefficient_table(model: LinearFit, slots: DataFrame) -> DataFrame:
+    """The coefficient of each ``feature_no`` as it is written, from 1, and the intercept as 0."""
+    schema = "feature_no int, coefficient double"
+    intercept = small_table(slots.sparkSession, [(0, model.intercept)], schema)
+    coefficient = array_literal(model.coefficients)[F.col("slot")]
+    return intercept.union(slots.select(F.col("feature_index") + 1, coefficient))
+
+
 def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse once, quarantining the malformed lines, for a query that makes several passes."""
     parsed = parse_sparse_lines(SPARSE_LINES.table(spark, data_dir))

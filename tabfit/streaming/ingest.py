@@ -30,7 +30,7 @@ def ingest_lines(
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         rows = VersionedTable(batch.sparkSession, run.path("rows"))
-        previous = rows.read(rows.versions().keys() & {batch_id - 1}, stored)
+        previous = rows.read(stored, since=batch_id - 1, before=batch_id)
         pending = batch.union(previous.where(is_waiting).select(batch.columns))
         separators = _learn_separators(batch, batch_id, run.path("separators"))
         typed = type_fields(split_data_lines(pending, separators, how="left"), types, non_finite)
@@ -39,7 +39,7 @@ def ingest_lines(
 
     run.for_each_batch(lines.select(*LINE_TYPES), ingest_batch)
     table = VersionedTable(lines.sparkSession, run.path("rows"))
-    return Screened(table.read(table.versions(), stored).where(~is_waiting))
+    return Screened(table.read(stored).where(~is_waiting))
 
 
 def ingest_csv_files(
@@ -65,5 +65,5 @@ def _learn_separators(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the separators of the files that are new in this batch; return those of all files."""
     table = VersionedTable(batch.sparkSession, path)
     arrived = file_headers(batch).drop("names")
-    known = table.read(table.versions().keys() - {batch_id}, arrived.schema)
+    known = table.read(arrived.schema, before=batch_id)
     return known.union(table.publish(arrived.join(known, "file_id", "left_anti"), batch_id))

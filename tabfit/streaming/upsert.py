@@ -46,9 +46,9 @@ class LatestRows:
     def _stored(self, spark: SparkSession) -> DataFrame:
         """The newest snapshot and the changes since."""
         snapshots, changes = self._tables(spark)
-        newest = list(snapshots.versions())[-1:]
-        since = [version for version in changes.versions() if version > max(newest, default=-1)]
-        return snapshots.read(newest, self.schema).union(changes.read(since, self.schema))
+        newest = snapshots.latest_version()
+        snapshot = snapshots.read(self.schema, since=newest)
+        return snapshot.union(changes.read(self.schema, since=newest + 1))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """An aggregate, unlike a window, reduces a very common key before the shuffle."""

@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames do not offer, for any storage that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +11,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names, without their folder, of the files that match a pattern."""
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names, without their folder, of the files that match a pattern, in descending order."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+    ascending = file_system.globStatus(location) or ()
+    return (status.getPath().getName() for status in reversed(ascending))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -8,7 +8,8 @@ retention rules.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,28 +28,38 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> dict[int, str]:
-        """The path of every committed version, by ascending number."""
-        names = files.names_matching(self.spark, f"{self.path}/{_MARKERS}/{_PREFIX}*")
-        return {_number_of(name): f"{self.path}/{name}" for name in names}
+    def versions(self, since: int = 0) -> dict[int, str]:
+        """The path of every committed version from ``since`` on, by ascending number."""
+        return dict(sorted(takewhile(lambda found: found[0] >= since, self._newest_first())))
+
+    def latest_version(self) -> int:
+        """The number of the newest committed version, or -1 if there is none."""
+        return next((number for number, _ in self._newest_first()), -1)
 
     def latest_path(self) -> str:
         """The path of the newest committed version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been published to {self.path}")
-        return versions[max(versions)]
-
-    def commit(self, write: Callable[[str], None], version: int | None = None) -> int:
-        """Have ``write`` fill a version, by default the next one, unless it is committed."""
-        versions = self.versions()
+        for _, path in self._newest_first():
+            return path
+        raise FileNotFoundError(f"Nothing has been published to {self.path}")
+
+    def commit(self, write: Callable[[str], None], version: int | None = None) -> str:
+        """Have ``write`` fill a version, by default the next, unless it is committed already.
+
+        Returns the version's path.
+        """
         if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            name = f"{_PREFIX}{version:010d}-{uuid.uuid4().hex}"
-            write(f"{self.path}/{name}")
-            files.touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
-        return version
+            version = self.latest_version() + 1
+        elif committed := self.versions(since=version).get(version):
+            return committed
+        name = f"{_PREFIX}{version:010d}-{uuid.uuid4().hex}"
+        write(f"{self.path}/{name}")
+        files.touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        return f"{self.path}/{name}"
+
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """Lazy, so that a stream with a long history looks only at its last few versions."""
+        for name in files.names_matching(self.spark, f"{self.path}/{_MARKERS}/{_PREFIX}*"):
+            yield int(name.removeprefix(_PREFIX).partition("-")[0]), f"{self.path}/{name}"
 
 
 class VersionedTable(VersionedFolder):
@@ -57,23 +68,25 @@ class VersionedTable(VersionedFolder):
     def publish(
         self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store ``df`` as a version and return the stored rows."""
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        return self.read([self.commit(writer.parquet, version)], df.schema)
+        """Store ``df`` as a version and return the stored rows.
+
+        A report made by ``small_table`` becomes one file, and so keeps its order.
+        """
+        writer = (df.coalesce(1) if df.isLocal() else df).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        return self._rows([self.commit(writer.parquet, version)], df.schema)
 
     def latest(self) -> DataFrame:
         """The newest snapshot."""
         return self.spark.read.parquet(self.latest_path())
 
-    def read(self, versions: Iterable[int], schema: StructType) -> DataFrame:
-        """The rows of the given versions together, possibly none."""
-        committed = self.versions()
-        paths = [committed[version] for version in versions]
-        if not paths:
-            return small_table(self.spark, [], schema)
+    def read(self, schema: StructType, since: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of the versions in that range together, possibly none."""
+        versions = self.versions(since).items()
+        paths = [path for number, path in versions if before is None or number < before]
+        return self._rows(paths, schema) if paths else small_table(self.spark, [], schema)
+
+    def _rows(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).drop("table_version")
-
-
-def _number_of(folder_name: str) -> int:
-    return int(folder_name.removeprefix(_PREFIX).partition("-")[0])

@@ -119,11 +119,16 @@ class Design:
 
 
 class LeastSquares:
+    """By singular value decomposition of the standardized rows; a constant feature gets 0."""
+
     def __init__(
         self, train: Sequence[dict], label: str, numeric: Sequence[str], categorical: Sequence = ()
     ):
         self.label, self.design = label, Design(train, categorical, numeric)
-        self.weights = np.linalg.lstsq(self.design(train), vector(train, label))[0]
+        x, y = self.design(train)[:, :-1], vector(train, label)
+        factors = 1 / np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), np.inf)
+        slopes = factors * np.linalg.lstsq((x - x.mean(axis=0)) * factors, y - y.mean())[0]
+        self.weights = np.append(slopes, y.mean() - x.mean(axis=0) @ slopes)
         self.coefficients = dict(zip(self.design.terms, self.weights, strict=True))
 
     def predict(self, rows: Sequence[Mapping]) -> np.ndarray:

@@ -65,6 +65,21 @@ def test_text_cannot_be_assembled_without_encoding(toys):
         Encoder.fit(toys, Features(numeric=("size", "color")))
 
 
+@pytest.mark.parametrize(
+    ("numeric", "message"),
+    [((), "one or more"), (("a", "a"), "named once"), (("a", "Label"), "reserved names: Label")],
+)
+def test_features_that_would_be_confused_are_refused(numeric, message):
+    with pytest.raises(ValueError, match=message):
+        Features(numeric=numeric)
+
+
+def test_feature_names_may_hold_dots_and_blanks(toys, model):
+    renamed = toys.toDF("toy.color", "the shape", "size.cm", "label")
+    features = Features(("toy.color", "the shape"), ("size.cm",))
+    assert fit_logistic(renamed, features).weights == pytest.approx(model.weights)
+
+
 def test_a_text_label_is_refused(toys):
     with pytest.raises(TypeError, match="label: color:string"):
         Problem("size", "color", Features(numeric=("size",))).rows(toys)

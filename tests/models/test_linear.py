@@ -77,8 +77,9 @@ def test_a_single_row_is_fitted_by_the_intercept_and_none_is_refused(spark):
 
 
 def test_a_huge_label_among_the_features_leaves_no_error(spark):
-    model = fit_linear(table(spark, y=Y * 1e9), Features(numeric=(*NAMES, "label")))
-    assert (model.coefficients()["label"], model.r2) == (pytest.approx(1), 1)
+    rows = table(spark, y=Y * 1e9).withColumn("leak", F.col("label"))
+    model = fit_linear(rows, Features(numeric=(*NAMES, "leak")))
+    assert (model.coefficients()["leak"], model.r2) == (pytest.approx(1), 1)
     assert model.rmse <= 4 * np.spacing(Y.mean() * 1e9)
 
 

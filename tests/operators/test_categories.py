@@ -72,7 +72,9 @@ def skewed(spark):
 def test_salted_lookup_is_exact_and_spreads_the_hot_keys(spark, skewed, how):
     rows, table = skewed
     with settings(spark, KEEP_PARTITIONS | NO_BROADCAST):
-        joined = lookup_join(rows, table, ["key"], "id", how, max_broadcast_bytes=0, rows_per_salt=100)
+        joined = lookup_join(
+            rows, table, ["key"], "id", how, max_broadcast_bytes=0, rows_per_salt=100
+        )
         assert_same_rows(joined, rows.join(table, "key", how))
         sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.2 * sum(sizes)

@@ -52,4 +52,5 @@ def test_text_is_ordered_by_code_point_and_empty_text_counts(gappy):
 
 
 def test_row_loss_tells_shared_gaps_from_a_columns_own(gappy):
-    assert_same_rows(row_loss(gappy, ["size.cm", "note"]), [("size.cm", 2, 1, 3), ("note", 1, 0, 3)])
+    losses = row_loss(gappy, ["size.cm", "note"])
+    assert_same_rows(losses, [("size.cm", 2, 1, 3), ("note", 1, 0, 3)])

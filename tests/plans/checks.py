@@ -46,7 +46,8 @@ def assert_confusion_of(model: brute_force.Logistic, test: list[dict], cells: li
     assert_consistent_confusion(cells, labels)
     expected = Counter(zip(labels, model.predict(scored), strict=True))
     for cell in cells:
-        assert abs(cell["n"] - expected[cell["label"], cell["prediction"]]) <= 1 + len(scored) / 2000
+        exact = expected[cell["label"], cell["prediction"]]
+        assert abs(cell["n"] - exact) <= 1 + len(scored) / 2000
 
 
 def assert_binary_scores(

@@ -118,7 +118,8 @@ def test_branch_accuracy_counts_every_scored_call(tables):
     assert {b: row["n"] for b, row in branches.items()} == Counter(r["branch_id"] for r in scored)
     positives = Counter(row["branch_id"] for row in scored if row["y"] == 1)
     correct = Counter(row["branch_id"] for row, hit in zip(scored, right) if hit)
-    assert sum(abs(r["n_correct"] - correct[b]) for b, r in branches.items()) <= 2 + len(scored) / 2000
+    differences = [abs(row["n_correct"] - correct[branch]) for branch, row in branches.items()]
+    assert sum(differences) <= 2 + len(scored) / 2000
     for branch, row in branches.items():
         assert row["n_positive"] == positives[branch]
         assert row["accuracy"] == pytest.approx(row["n_correct"] / row["n"])

@@ -18,7 +18,8 @@ def test_columns_are_named_by_the_header_and_stay_text(spark):
     lines = line_table(spark, ["NOTE,ID,DOCUMENT_NUMBER", "a,1,007", "b,2, 1E5 ", "c,3"])
     result = jobs.extract_document_numbers(lines)
     assert_same_rows(result.tables["numbers"], [(2, "007"), (3, " 1E5 "), (4, None)])
-    assert result.tables["preview"].columns == ["row_no", "line_id", "NOTE", "ID", "DOCUMENT_NUMBER"]
+    preview = result.tables["preview"]
+    assert preview.columns == ["row_no", "line_id", "NOTE", "ID", "DOCUMENT_NUMBER"]
 
 
 def test_files_without_the_number_column_are_refused(spark):

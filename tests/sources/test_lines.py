@@ -23,7 +23,8 @@ def test_headers_and_blank_lines_are_no_data(spark):
 
 
 def test_each_file_has_its_own_separator(spark):
-    lines = line_table(spark, ["a,b", "1;2"], ["a,x;b"], ["lost", "1,2"]).where("raw_line != 'lost'")
+    lines = line_table(spark, ["a,b", "1;2"], ["a,x;b"], ["lost", "1,2"])
+    lines = lines.where("raw_line != 'lost'")
     assert_same_rows(file_headers(lines), [(1, ",", ["a", "b"]), (2, ";", ["a,x", "b"])])
 
 

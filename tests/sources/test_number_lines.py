@@ -50,7 +50,8 @@ def test_strict_parsing_fails_even_if_only_good_lines_are_asked_for(spark):
 
 def test_sparse_lines_keep_written_zeros_and_skip_comments(spark):
     texts = ["  +1e1  +1:0 2147483647:-.5 ", "2", "", "   ", " # note 1:2", *MALFORMED_SPARSE]
-    parsed = parse_sparse_lines(small_table(spark, enumerate(texts), "line_id long, raw_line string"))
+    lines = small_table(spark, enumerate(texts), "line_id long, raw_line string")
+    parsed = parse_sparse_lines(lines)
     assert_same_rows(parsed.accepted, [(0, 10.0, [0, 2**31 - 2], [0.0, -0.5]), (1, 2.0, [], [])])
     assert_same_rows(parsed.quarantined.select("raw_line", "reason"), MALFORMED_SPARSE.items())
     assert not any(map(brute_force.parse_sparse, MALFORMED_SPARSE))

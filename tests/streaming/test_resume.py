@@ -1,6 +1,6 @@
 """Each stream is stopped between deliveries, and made to replay a batch as after a crash."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +46,8 @@ class Inbox:
 
 
 def test_each_request_is_answered_once_however_late_or_often_it_comes(spark, tmp_path):
-    model = fit_linear(spark.range(5).selectExpr("id AS x", "2d * id AS label"), Features((), ("x",)))
+    doubles = spark.range(5).selectExpr("id AS x", "2d * id AS label")
+    model = fit_linear(doubles, Features(numeric=("x",)))
     inbox = Inbox(spark, tmp_path, REQUESTS)
     first, bad = (1, NOW, "double", "4"), (2, NOW, "double", "four")
     answer_stream(inbox.deliver(first, first, bad, (3, NOW, "other", "1")), FORM, model, inbox.run)
@@ -64,7 +65,7 @@ def test_daily_rejects_count_a_request_once(spark, tmp_path):
     count_rejects(inbox.deliver(good, bad), [FORM], inbox.run)
     inbox.forget_last_commit()
     totals = count_rejects(inbox.deliver(bad, (3, LONG_AGO, None, "4")), [FORM], inbox.run)
-    assert_same_rows(totals, [(date(2030, 6, 1), "double", 2, 1), (date(2020, 1, 1), "other", 1, 1)])
+    assert_same_rows(totals, [(NOW.date(), "double", 2, 1), (LONG_AGO.date(), "other", 1, 1)])
 
 
 def test_running_profile_equals_the_profile_of_all_rows(spark, tmp_path):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.tables.versions import VersionedTable
+from tabfit.tables.versions import VersionedFolder, VersionedTable
 from tests.support import assert_same_rows
 
 
@@ -11,7 +11,16 @@ def test_the_latest_snapshot_wins_and_earlier_ones_stay_readable(spark, folder):
     table.publish(spark.range(5, 6))
     assert_same_rows(table.latest(), [(5,)])
     assert_same_rows(first, [(0,), (1,)])
-    assert_same_rows(table.read(table.versions(), first.schema), [(0,), (1,), (5,)])
+    assert_same_rows(table.read(first.schema), [(0,), (1,), (5,)])
+    assert_same_rows(table.read(first.schema, since=1), [(5,)])
+    assert_same_rows(table.read(first.schema, before=1), first)
+
+
+def test_versions_are_ordered_by_number_not_by_time_or_text(spark, folder):
+    versioned = VersionedFolder(spark, folder)
+    paths = {number: versioned.commit(lambda path: None, number) for number in (10, 100, 2, 9, 11)}
+    assert list(versioned.versions(since=9)) == [9, 10, 11, 100]
+    assert (versioned.latest_version(), versioned.latest_path()) == (100, paths[100])
 
 
 def test_publishing_a_committed_version_again_changes_nothing(spark, folder):
@@ -26,5 +35,5 @@ def test_a_failed_write_is_invisible_and_can_be_retried(spark, folder):
         table.publish(spark.range(3).select(F.raise_error("disk on fire").cast("long")), 0)
     with pytest.raises(FileNotFoundError):
         table.latest()
-    assert table.read(table.versions(), spark.range(0).schema).count() == 0
+    assert table.read(spark.range(0).schema).count() == 0
     assert table.publish(spark.range(3), 0).count() == 3

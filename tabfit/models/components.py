@@ -34,6 +34,8 @@ class PrincipalComponents:
     @classmethod
     def of_moments(cls, moments: Moments, k: int) -> Self:
         """The ``k`` leading components of the rows that ``moments`` describe."""
+        if not moments.n:
+            raise ValueError("Cannot learn components: there are no complete rows")
         if not 1 <= k <= len(moments.mean):
             raise ValueError(f"Cannot take {k} components of {len(moments.mean)} measurements")
         scaled = moments.times(np.diag(scale_factors(moments.deviations)))

@@ -1,94 +1,29 @@
 """Elastic-net regression on sparse examples, for many settings at the price of one.
 
-A model minimizes the same objective as Spark's ``LinearRegression``::
-
-    MSE / 2 + reg_param * (elastic_net * sum|v| + (1 - elastic_net) * sum(v^2) / (2 t))
-
-``v`` is each coefficient times its feature's standard deviation and ``t`` is the label's. The
-intercept is not penalized, and constant features get 0.
-
-``LinearRegression`` reads the rows again for every setting. Up to a few hundred features, one pass
-that gathers their moments is enough for all settings, their validation errors and the final refit.
+Spark's ``LinearRegression`` reads the rows again for every setting. Up to a few hundred features,
+one pass that gathers their moments is enough for all settings, their errors and the final refit.
 Wider examples go to ``LinearRegression``.
 """
 
 import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-import numpy as np
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions.vectors import sparse_dot
+from tabfit.models.linear_fit import MAX_ONE_PASS_FEATURES, LinearFit, Setting, fit_moments
 from tabfit.operators.moments import Moments, example_moments
 from tabfit.operators.sparse import with_vectors
 from tabfit.operators.splits import part
 from tabfit.tables.workspace import materialize
 
-# Moments cost the square of the width for each row; beyond this, sparse passes are cheaper.
-MAX_ONE_PASS_FEATURES = 512
 # Every task gets a copy of the coefficients, which take 32 MB at this width.
 MAX_FEATURES = 2**22
 
-_MAX_SWEEPS = 1000
-# Directions in which the features vary this much less than in others count as collinear.
-_RANK_TOLERANCE = 1e-13
-
-
-class Setting(NamedTuple):
-    """How a linear model is regularized. The default is plain least squares."""
-
-    reg_param: float = 0.0
-    fit_intercept: bool = True
-    elastic_net: float = 0.0
-
-    def columns(self) -> list[Column]:
-        """The setting as constant columns."""
-        return [F.lit(value).alias(name) for name, value in self._asdict().items()]
-
-
-@dataclass(frozen=True)
-class LinearFit:
-    """Coefficients by feature index, in the features' own units, and the objective they reach."""
-
-    coefficients: np.ndarray
-    intercept: float
-    objective: float
-
-    def prediction(self) -> Column:
-        """The model's value for an example."""
-        indices, values = F.col("feature_indices"), F.col("feature_values")
-        return sparse_dot(indices, values, self.coefficients) + self.intercept
-
-
-def fit_moments(moments: Moments, setting: Setting = Setting()) -> LinearFit:
-    """Fit the rows that ``moments`` describe, without reading them."""
-    *deviations, label_deviation = np.sqrt(np.diag(moments.covariance))
-    l1 = setting.reg_param * setting.elastic_net
-    l2 = setting.reg_param * (1 - setting.elastic_net)
-    # For a constant label the squared penalty is infinite, and no feature gets a weight.
-    free = np.flatnonzero(deviations if label_deviation or not l2 else [])
-    l2 /= label_deviation or 1.0
-
-    products = moments.covariance
-    if not setting.fit_intercept:
-        products = products + np.outer(moments.mean, moments.mean)
-    scale = np.array(deviations)[free]
-    gram = products[np.ix_(free, free)] / np.outer(scale, scale) + l2 * np.eye(len(free))
-    v = _minimize(gram, products[free, -1] / scale, l1)
-
-    coefficients = np.zeros(len(deviations))
-    coefficients[free] = v / scale
-    intercept = moments.mean[-1] - moments.mean[:-1] @ coefficients if setting.fit_intercept else 0
-    penalty = l1 * np.abs(v).sum() + l2 * (v @ v) / 2
-    objective = moments.mean_squared_error(coefficients, intercept) / 2 + penalty
-    return LinearFit(coefficients, float(intercept), float(objective))
-
 
 class Errors(NamedTuple):
     """The root mean squared error of each of several models over ``n`` rows; None without rows."""
@@ -166,38 +101,5 @@ def linear_fitter(examples: DataFrame, n_features: int) -> LinearFitter:
 
 def fit_elastic_net(examples: DataFrame, n_features: int, setting: Setting) -> LinearFit:
     """Fit one model on all the examples."""
-    return linear_fitter(examples.withColumn("split", F.lit("all")), n_features).fit(setting, "all")
-
-
-def _minimize(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
-    """Minimize ``v'Gv / 2 - target'v + l1 * sum|v|``.
-
-    Without ``l1`` this is a linear system. With it, sweeps of coordinate descent find out which
-    entries are not zero (Friedman, Hastie and Tibshirani, 2010). They alone would crawl along
-    correlated features, so those entries are solved for exactly in between.
-    """
-    if not l1 or not len(target):
-        return np.linalg.lstsq(gram, target, rcond=_RANK_TOLERANCE)[0]
-    v = np.zeros(len(target))
-    for _ in range(_MAX_SWEEPS):
-        before = v.copy()
-        for j, row in enumerate(gram):
-            pull = target[j] - row @ v + row[j] * v[j]
-            v[j] = (pull - min(max(pull, -l1), l1)) / row[j]
-        if np.abs(v - before).max() <= 1e-12 * np.abs(v).max():
-            return v
-        _settle_nonzero(v, gram, target, l1)
-    raise ArithmeticError(f"The elastic net did not converge in {_MAX_SWEEPS} sweeps")
-
-
-def _settle_nonzero(v: np.ndarray, gram: np.ndarray, target: np.ndarray, l1: float) -> None:
-    """Move the non-zero entries of ``v`` to their optimum; one that reaches zero stays there."""
-    while len(active := np.flatnonzero(v)):
-        curvature = gram[np.ix_(active, active)] * (1 + _RANK_TOLERANCE * np.eye(len(active)))
-        step = np.linalg.solve(curvature, (target - gram @ v - l1 * np.sign(v))[active])
-        overshoot = -step / v[active]
-        if overshoot.max() < 1:
-            v[active] += step
-            return
-        v[active] += step / overshoot.max()
-        v[active[overshoot.argmax()]] = 0.0
+    fitter = linear_fitter(examples.withColumn("split", F.lit("training")), n_features)
+    return fitter.fit(setting, "training")

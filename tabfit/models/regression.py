@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.vectors import number_array
 from tabfit.models.base import TabularModel
 from tabfit.models.components import PrincipalComponents
-from tabfit.models.elastic_net import MAX_ONE_PASS_FEATURES, fit_moments
+from tabfit.models.linear_fit import MAX_ONE_PASS_FEATURES, fit_moments
 from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.frames import is_usable
 from tabfit.operators.moments import Moments, dense_moments

@@ -73,10 +73,6 @@ class Encoder:
     numeric: Sequence[str]
     drop_rarest: bool = True
 
-    def __post_init__(self) -> None:
-        if not all(self.categories.values()):
-            raise ValueError("Cannot learn categories: there are no complete training rows")
-
     @classmethod
     def fit(cls, train: DataFrame, features: Features) -> Self:
         """Learn the categories of all features in one pass over ``train``."""
@@ -135,7 +131,7 @@ class Encoder:
         if levels:
             # Given the sizes as metadata, OneHotEncoder is fitted without reading any rows. It
             # drops the last slot only afterwards, or it would refuse a single category.
-            sizes = map(_nominal_column, levels, map(len, self.categories.values()))
+            sizes = map(_nominal_column, levels, map(self._n_levels, self.categories))
             encoder = OneHotEncoder(inputCols=list(levels), outputCols=one_hot, dropLast=False)
             rows = encoder.fit(rows.select(*sizes)).setDropLast(self.drop_rarest).transform(rows)
         inputs = [*one_hot, *numbers]
@@ -169,7 +165,11 @@ class Encoder:
         return total
 
     def _level(self, feature: str) -> Column:
-        return F.least(self.index(feature), F.lit(len(self.categories[feature]) - 1))
+        return F.least(self.index(feature), F.lit(self._n_levels(feature) - 1))
+
+    def _n_levels(self, feature: str) -> int:
+        """Without training rows there are no categories, but unseen ones still need a level."""
+        return max(len(self.categories[feature]), 1)
 
     def _plainly_named(self, names: Iterable[str]) -> dict[str, Column]:
         """Copies of the columns, as Spark ML reads a dot in a name as a field of a struct."""

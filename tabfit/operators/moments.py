@@ -32,7 +32,7 @@ _NOISE = 1e-15
 
 @dataclass(frozen=True)
 class Moments:
-    """The moments of ``n`` rows, at least one. ``covariance`` is in population form."""
+    """The moments of ``n`` rows. ``covariance`` is in population form."""
 
     n: int
     mean: np.ndarray
@@ -82,10 +82,8 @@ def dense_moments(df: DataFrame, values: Column, width: int) -> Moments:
         return batch["values"].flatten().to_numpy().astype(float).reshape(len(batch), width)
 
     rows = df.select(F.lit("all").alias("part"), values.alias("values"))
-    moments = _gather(rows, to_block, width)
-    if not moments:
-        raise ValueError("There are no complete training rows")
-    return moments["all"]
+    of_no_rows = Moments(0, np.zeros(width), np.zeros((width, width)))
+    return _gather(rows, to_block, width).get("all", of_no_rows)
 
 
 def example_moments(examples: DataFrame, n_features: int, by: str) -> dict[str, Moments]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.hashing import md5_bucket, uniform_draw
 from tabfit.functions.values import column
 
+# The default seed of splits and samples, and the default shares of training and test rows.
 SEED = 12345
 TRAIN_TEST = {"train": 70, "test": 30}
 # A tenth is held out, and the rest is divided 80/20 for tuning.

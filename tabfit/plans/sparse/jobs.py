@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import array_literal
-from tabfit.models.elastic_net import LinearFit, Setting, fit_elastic_net, linear_fitter
+from tabfit.models.elastic_net import fit_elastic_net, linear_fitter
+from tabfit.models.linear_fit import LinearFit, Setting
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net, tune_on_random_split
 from tabfit.operators.sparse import (
     compact,

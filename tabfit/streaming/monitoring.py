@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import column
-from tabfit.models.elastic_net import fit_moments
+from tabfit.models.linear_fit import fit_moments
 from tabfit.operators.evaluation import complete_confusion, confusion_cells
 from tabfit.operators.moments import Moments
 from tabfit.operators.profiling import complete_profile, numeric_totals

@@ -60,6 +60,13 @@ def test_a_single_category_takes_no_slot(toys):
     assert encoder.transform(boxes).select(encoder.one_hot("shape")).first()[0].size == 0
 
 
+def test_without_training_rows_every_category_is_unseen(toys):
+    encoder = Encoder.fit(toys.limit(0), FEATURES)
+    encoded = encoder.transform(toys)
+    size, vector, unseen = encoded.select("size", "features", encoder.unseen()).first()
+    assert (list(vector), unseen) == ([size], "color,shape")
+
+
 def test_text_cannot_be_assembled_without_encoding(toys):
     with pytest.raises(TypeError, match="Cannot assemble without encoding: color:string"):
         Encoder.fit(toys, Features(numeric=("size", "color")))

@@ -6,19 +6,14 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import number_array
 from tabfit.models.components import PrincipalComponents
-from tabfit.models.elastic_net import (
-    MAX_ONE_PASS_FEATURES,
-    Setting,
-    fit_elastic_net,
-    fit_moments,
-    linear_fitter,
-)
+from tabfit.models.elastic_net import fit_elastic_net, linear_fitter
+from tabfit.models.linear_fit import MAX_ONE_PASS_FEATURES, Setting, fit_moments
 from tabfit.models.regression import LeastSquares, fit_linear
 from tabfit.models.store import load_model, save_model
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net
 from tabfit.operators.encoding import Features
 from tabfit.operators.evaluation import regression_errors
-from tabfit.operators.moments import example_moments
+from tabfit.operators.moments import Moments, example_moments
 from tabfit.operators.sparse import as_examples, with_vectors
 from tabfit.tables.bounded import small_table
 from tests import brute_force
@@ -102,7 +97,7 @@ def test_each_category_is_fitted_by_its_mean_however_many_there_are(spark, n_gro
 
 
 def test_a_stored_regression_is_the_same_model(spark, folder):
-    model = fit_linear(table(spark), Features(("split",), NAMES))
+    model = fit_linear(table(spark).withColumnRenamed("split", "kind"), Features(("kind",), NAMES))
     save_model(spark, model, folder)
     assert load_model(spark, folder) == model
 
@@ -166,6 +161,23 @@ def test_lasso_converges_on_nearly_collinear_features(spark, fit_intercept):
     assert np.abs(pull).max() <= 0.01 + 1e-6 and fit.coefficients[3] == 0
 
 
+@pytest.mark.parametrize(("n_rows", "offset"), [(300, 0), (10, 0), (300, 1e5)])
+def test_every_setting_reaches_its_optimum_on_awkward_features(n_rows, offset):
+    random = np.random.default_rng(3)
+    for _ in range(20):
+        z = random.normal(size=(n_rows, 20)) @ random.normal(size=(20, 20))
+        x = z / z.std(axis=0) + offset ** random.uniform(size=20)
+        y = z @ random.normal(size=20) + random.normal(5, size=n_rows)
+        for setting in DEFAULT_GRID:
+            fit = fit_moments(Moments.of_block(np.column_stack([x, y])), setting)
+            v, l1 = fit.coefficients, setting.reg_param * setting.elastic_net
+            centered = x - x.mean(axis=0) * setting.fit_intercept
+            pull = centered.T @ (y - x @ v - fit.intercept) / n_rows
+            pull -= (setting.reg_param - l1) * v / y.std()
+            excess = np.where(v != 0, np.abs(pull - l1 * np.sign(v)), np.abs(pull) - l1)
+            assert excess.max() < 1e-4 * y.std()
+
+
 def test_a_constant_label_is_fitted_by_the_intercept(spark):
     fit = fit_elastic_net(table(spark, y=np.full(400, 0.1)), 4, Setting(0.1, True, 0.5))
     assert [*fit.coefficients, fit.intercept, fit.objective] == pytest.approx([0, 0, 0, 0, 0.1, 0])

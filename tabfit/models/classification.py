@@ -1,6 +1,7 @@
 """Classifiers on table columns, and the encoded rows that they are trained on."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -15,7 +16,6 @@ from tabfit.operators.categories import learn_categories
 from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.frames import is_usable
 from tabfit.operators.scaling import vector_scaler
-from tabfit.tables.workspace import materialize
 
 # From this many rows per core on, the input's own splits are taken to keep all cores busy.
 _PLENTY_OF_ROWS = 250_000
@@ -62,15 +62,15 @@ def probability_of(label: Column | int) -> Column:
     return F.when(F.col("probabilities").isNotNull(), probability)
 
 
-class TrainingSet:
+class TrainingSet(AbstractContextManager):
     """The usable rows of ``train``, encoded once, on which any number of classifiers can be fitted.
 
     Categories and the classes of the integer ``label`` are learned in one pass. With
     ``standardize`` every slot is centered and scaled to standard deviation 1. A small input is
     spread over the cores, as far as each still gets ``rows_per_task``.
 
-    In ``rows``, ``label`` is the class's position among the ascending classes. They are stored and
-    not cached, since Spark ML's solvers cache a copy of their own.
+    In ``rows``, ``label`` is the class's position among the ascending classes. Encoded rows stay
+    cached until the ``with`` block ends; partitions that are lost meanwhile are recomputed.
     """
 
     def __init__(
@@ -91,11 +91,16 @@ class TrainingSet:
         categories = {name: list(values) for name, values in counts.items()}
         self.encoder = Encoder(categories, list(features.numeric), drop_rarest)
 
+        self._cached: list[DataFrame] = []
         train = _spread(train, sum(self.class_counts.values()), rows_per_task)
-        vectors = self._store(self.encoder.transform(train))
+        vectors = self._cache(self.encoder.transform(train))
         self._scaling = [vector_scaler(center=True).fit(vectors)] if standardize else []
         self.rows = PipelineModel(self._scaling).transform(vectors)
 
+    def __exit__(self, *_) -> None:
+        for rows in self._cached:
+            rows.unpersist()
+
     def fit(self, estimator: Estimator) -> PipelineClassifier:
         """Fit a probabilistic Spark ML classifier and put the encoding in front of it."""
         vector = {estimator.featuresCol: "scaled" if self._scaling else "features"}
@@ -103,14 +108,15 @@ class TrainingSet:
         return PipelineClassifier(self.encoder, list(self.class_counts), pipeline)
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Store other labelled rows like ``rows``, without those that cannot be scored."""
+        """Other labelled rows in the form of ``rows``, without those that cannot be scored."""
         usable = df.where(is_usable(df, [*self.encoder.features.names, "label"]))
         known = self.encoder.transform(usable).where(self.encoder.unseen() == "")
-        return PipelineModel(self._scaling).transform(self._store(known))
+        return PipelineModel(self._scaling).transform(self._cache(known))
 
-    def _store(self, encoded: DataFrame) -> DataFrame:
-        labelled = encoded.select("features", _class_position(self.class_counts))
-        return materialize(labelled, "vectors")
+    def _cache(self, encoded: DataFrame) -> DataFrame:
+        labelled = encoded.select("features", _class_position(self.class_counts)).persist()
+        self._cached.append(labelled)
+        return labelled
 
 
 def _class_position(classes: Iterable[int]) -> Column:

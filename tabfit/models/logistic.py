@@ -56,8 +56,8 @@ def fit_logistic(
     exactly the intercept, and the solver would need about a third more passes to tell them apart.
     The probabilities are the same either way.
     """
-    training = TrainingSet(train, features, drop_rarest=False, rows_per_task=_ROWS_PER_TASK)
-    model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
+    with TrainingSet(train, features, drop_rarest=False, rows_per_task=_ROWS_PER_TASK) as training:
+        model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
     if len(model.classes) != 2:
         return model
     fitted = model.predictor

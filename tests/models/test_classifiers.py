@@ -136,7 +136,8 @@ def test_scoring_names_the_missing_features(toys, model):
 
 
 def test_scoring_in_sql_gives_what_spark_ml_gives(toys, model):
-    in_spark_ml = TrainingSet(toys, FEATURES, drop_rarest=False).fit(LogisticRegression())
+    with TrainingSet(toys, FEATURES, drop_rarest=False) as training:
+        in_spark_ml = training.fit(LogisticRegression())
     ours, theirs = (
         fitted.predict(toys).select("size", "prediction", probability_of(3), probability_of(7))
         for fitted in (model, in_spark_ml)

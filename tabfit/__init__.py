@@ -4,3 +4,10 @@ Each package imports only from those before it: ``functions`` (column expression
 (storage and joins), ``operators`` (DataFrame steps), ``sources`` (readers and parsers), ``models``,
 ``streaming``, ``plans`` (the jobs for each data set) and ``cli``.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they run, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,3 +25,9 @@ def small_table(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def bigint_array(values: Iterable[int]) -> Column:
+    """A constant array. Unlike ``F.lit``, it takes one call to the JVM and not one per value."""
+    digits = F.lit(" ".join(f"{value:d}" for value in values))
+    return F.regexp_extract_all(digits, F.lit(r"\S+"), 0).cast("array<bigint>")

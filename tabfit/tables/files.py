@@ -7,23 +7,24 @@ from pyspark.sql import SparkSession
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names, without their folder, of the files that match a pattern, in descending order."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     ascending = file_system.globStatus(location) or ()
     return (status.getPath().getName() for status in reversed(ascending))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path as that system's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.tables.columns import unused_name
 from tabfit.tables.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -21,7 +22,7 @@ def lookup_join(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``rows`` (inner or left) to ``table``, which has one row per key and is cheap to scan.
+    """Join ``rows`` (inner or left) to ``table``, which has few rows per key and is cheap to scan.
 
     The table is measured first. If it is small it is broadcast and the rows are not shuffled.
     Otherwise the rows of each common key, null included, are spread by their ``row_id`` over as
@@ -32,18 +33,19 @@ def lookup_join(
     if _size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
 
-    key = F.struct(*keys)
-    hot_keys = F.broadcast(_hot_keys(rows.select(key.alias("_key")), rows_per_salt))
+    key, salts, salt = (unused_name(rows, name) for name in ("_key", "_salts", "_salt"))
+    hot_keys = _hot_keys(rows.select(F.struct(*keys).alias("key")), rows_per_salt)
 
     def with_salt_count(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", key).join(hot_keys, "_key", "left").fillna({"_salts": 1})
+        keyed = df.withColumn(key, F.struct(*keys))
+        return keyed.join(F.broadcast(hot_keys.toDF(key, salts)), key, "left")
 
-    salted_rows = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(row_id), "_salts"))
+    n_salts = F.coalesce(salts, F.lit(1))
+    salted_rows = with_salt_count(rows).withColumn(salt, F.pmod(F.xxhash64(row_id), n_salts))
     salted_table = with_salt_count(table).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        salt, F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    joined = salted_rows.join(salted_table, [*keys, "_salt"], how)
-    return joined.drop("_key", "_salts", "_salt")
+    return salted_rows.join(salted_table, [*keys, salt], how).drop(key, salts, salt)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -53,6 +55,6 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 def _hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame:
     """The commonest keys that need more than one salt. All others are joined with a single one."""
-    salts = keys.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hottest = salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+    salts = keys.groupBy("key").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    hottest = salts.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(MAX_HOT_KEYS)
     return materialize(hottest, "hot-keys")

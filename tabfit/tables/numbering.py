@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.tables.bounded import small_table
+from tabfit.tables.bounded import bigint_array
 from tabfit.tables.workspace import materialize
 
 
@@ -15,7 +15,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     A window without partitions would sort everything in one task. Instead each range of the order
     is sorted and numbered on its own, then shifted by the sizes of the ranges before it. Only those
-    sizes, one per shuffle partition, are collected and broadcast.
+    sizes, one per shuffle partition, are collected.
     """
     ranged = materialize(
         df.repartitionByRange(*order)
@@ -25,13 +25,6 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
     ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
     starts = accumulate((size for _, size, _ in ranges), initial=0)
-    shifts = small_table(
-        df.sparkSession,
-        ((number, start - first_id) for (number, _, first_id), start in zip(ranges, starts)),
-        "_range int, _shift bigint",
-    )
-    return (
-        ranged.join(F.broadcast(shifts), "_range")
-        .withColumn(name, F.col("_id") + F.col("_shift"))
-        .drop("_range", "_id", "_shift")
-    )
+    shifts = {number: start - first_id for (number, _, first_id), start in zip(ranges, starts)}
+    shift = bigint_array(shifts.get(number, 0) for number in range(max(shifts, default=0) + 1))
+    return ranged.withColumn(name, F.col("_id") + shift[F.col("_range")]).drop("_range", "_id")

@@ -1,13 +1,19 @@
 """Keeping intermediate results on the storage that every executor shares.
 
-Returned DataFrames go on reading them, so they are left to that storage's retention rules.
+Tables that returned DataFrames go on reading are left to that storage's retention rules. Those
+that a job needs only while it runs go to a ``Scratch`` folder, which is removed afterwards.
 """
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfit.tables.files import resolve
+
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """Return an unused path under ``spark.checkpoint.dir``; ``name`` says what it is for."""
@@ -19,9 +25,38 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the stored rows, so they agree with each other and outlive lost executors.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, run_folder(df.sparkSession, name))
+
+
+class Scratch:
+    """A new folder on shared storage that exists for the length of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> Self:
+        self._folder = run_folder(self._spark, "scratch")
+        return self
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``, for a table that nothing reads once the block has ended."""
+        return _write(df, f"{self._folder}/{name}-{uuid.uuid4().hex}")
+
+    def __exit__(self, *error: object) -> None:
+        file_system, location = resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """The table replaces the shuffles that led to it, so Spark may free their space at once."""
+    spark = df.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
+    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

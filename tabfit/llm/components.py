@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from tabfit.tables.workspace import Scratch, materialize
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """``node, root`` for each node that can reach a smaller one, the root being the smallest.
 
     ``links`` has two columns of one sortable type. Links to null or from a node to itself mean
@@ -24,10 +28,13 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    stars = edges.hint("rebalance", "parent").mapInArrow(_to_stars, edges.schema)
-    edges = scratch.store(stars, "edges")
+    edges = scratch.store(edges, "links")
+    n_tasks = -(-edges.count() // links_per_task)
+    if not n_tasks:
+        return edges.toDF("node", "root")
+    edges = scratch.store(edges.coalesce(n_tasks).mapInArrow(_to_stars, edges.schema), "edges")
     while True:
-        edges = scratch.store(_shorten(edges.select("node", "parent"), scratch), "edges")
+        edges = _shorten(edges.select("node", "parent"), n_tasks, scratch)
         if edges.where("moved").isEmpty():
             return edges.select("node", F.col("parent").alias("root"))
 
@@ -70,17 +77,19 @@ def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from stars
 
 
-def _shorten(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _shorten(edges: DataFrame, n_tasks: int, scratch: Scratch) -> DataFrame:
     """Edges with the same components and shorter paths; ``moved`` marks those that changed."""
-    least = scratch.store(edges.groupBy("node").agg(F.min("parent").alias("least")), "parents")
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    least = scratch.store(least.coalesce(n_tasks), "parents")
     joined = edges.join(least, "node").join(least.toDF("parent", "grandparent"), "parent", "left")
     start = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
     end = F.coalesce("grandparent", "parent")
     moved = (F.col("parent") != F.col("least")) | F.col("grandparent").isNotNull()
-    return (
+    shortened = (
         joined.where(start != end)
         .select(F.greatest(start, end), F.least(start, end), moved)
         .toDF("node", "parent", "moved")
         .groupBy("node", "parent")
         .agg(F.max("moved").alias("moved"))
     )
+    return scratch.store(shortened.coalesce(n_tasks), "edges")

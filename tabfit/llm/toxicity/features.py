@@ -1,5 +1,6 @@
 """The tokens of a text and their hashed features: the word itself and the stems it starts with."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from tabfit.llm.texts import GOLDEN, Words, scramble
 FEATURE_BITS = 22
 _STEM_BYTES = range(3, 13)
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+# The Latin-1, Greek and Cyrillic capitals, whose small letters are as long in UTF-8.
+_CAPITALS = re.compile(rb"\xc3[\x80-\x9e]|\xce[\x91-\xa9]|\xd0[\x80-\xaf]")
 
 
 class Features(NamedTuple):
@@ -20,8 +23,8 @@ class Features(NamedTuple):
 
 
 def tokenize(texts: Sequence[bytes]) -> Words:
-    """Split at all ASCII characters but letters and digits."""
-    return Words.of(texts, _SEPARATORS)
+    """Lower-case, and split at all ASCII characters but letters and digits."""
+    return Words.of([text if text.isascii() else _lowered(text) for text in texts], _SEPARATORS)
 
 
 def token_features(words: Words) -> Features:
@@ -37,3 +40,7 @@ def token_features(words: Words) -> Features:
         hashes.append(scramble(stems))
     features = np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)
     return Features(np.concatenate(tokens), features.view(np.int64))
+
+
+def _lowered(text: bytes) -> bytes:
+    return _CAPITALS.sub(lambda capital: capital[0].decode().lower().encode(), text)

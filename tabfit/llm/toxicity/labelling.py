@@ -14,7 +14,7 @@ from tabfit.llm.toxicity.features import FEATURE_BITS, Features, token_features,
 
 # A cue is in this many toxic documents at least, and this many times likelier there.
 _MIN_DOCUMENTS = 3
-_MIN_LIFT = 15
+_MIN_LIFT = 12
 # The log likelihood ratio that a cue needs among all toxic documents, or among the unexplained.
 _CLEAR_EVIDENCE = 25
 _ENOUGH_EVIDENCE = 10
@@ -29,8 +29,9 @@ def labelled_tokens(
 ) -> tuple[Features, np.ndarray, np.ndarray]:
     """Short passages to train on: their tokens' features, which tokens open one, and their tags.
 
-    Up to half of the passages lie around cues, and the others anywhere. A toxic document without a
-    cue gives none, as its toxic tokens are unknown.
+    Up to a third of the passages each lie around toxic tokens, around harmless ones that share a
+    feature with those, and anywhere else. A toxic document without a cue gives none, as its toxic
+    tokens are unknown.
     """
     words = tokenize(texts)
     text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.first_words))
@@ -38,27 +39,35 @@ def labelled_tokens(
         slice(words.first_words[part.start], words.first_words[part.stop])
         for part in slices(np.diff(words.text_starts), CHUNK_BYTES)
     ]
-    has_cue = np.zeros(len(text_of), bool)
+
+    def having(is_wanted: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(text_of), bool)
+        for part in parts:
+            tokens, features = token_features(_subset(words, part))
+            found[part][tokens[is_wanted[features]]] = True
+        return found
+
+    tags = resembles = np.zeros(len(text_of), bool)
     usable = np.zeros(len(texts), bool)
     if is_toxic.any() and not is_toxic.all():
         usable = _originals(words, text_of, is_toxic, parts)
-        is_cue = _cues(*_features_by_text(words, text_of, usable, parts), is_toxic)
-        for part in parts:
-            tokens, features = token_features(_subset(words, part))
-            has_cue[part][tokens[is_cue[features]]] = True
-        usable &= ~is_toxic | (words.sum_by_text(has_cue) > 0)
+        is_marked = _cues(*_features_by_text(words, text_of, usable, parts), is_toxic)
+        tags = having(is_marked) & is_toxic[text_of]
+        is_marked[token_features(_subset(words, tags)).features] = True
+        resembles = having(is_marked) & ~is_toxic[text_of]
+        usable &= ~is_toxic | (words.sum_by_text(tags) > 0)
 
     random = np.random.default_rng(0)
-    pools = (np.flatnonzero(usable[text_of] & kind) for kind in (has_cue, ~has_cue))
+    kinds = tags, resembles, ~tags & ~resembles
+    pools = (np.flatnonzero(usable[text_of] & kind) for kind in kinds)
     centers = np.concatenate(
-        [random.choice(pool, min(len(pool), max_passages // 2), replace=False) for pool in pools]
+        [random.choice(pool, min(len(pool), max_passages // 3), replace=False) for pool in pools]
     )[:, np.newaxis]
     around = centers + np.arange(-_CONTEXT, _CONTEXT + 1)
     first, end = (words.first_words[text_of[centers] + step] for step in (0, 1))
     inside = (first <= around) & (around < end)
-    chosen = around[inside]
-    tags = has_cue[chosen] & is_toxic[text_of[chosen]]
-    return token_features(_subset(words, chosen)), (inside.cumsum(axis=1) == 1)[inside], tags
+    chosen, opens = around[inside], (inside.cumsum(axis=1) == 1)[inside]
+    return token_features(_subset(words, chosen)), opens, tags[chosen]
 
 
 def _subset(words: Words, chosen: np.ndarray | slice) -> Words:
@@ -103,10 +112,14 @@ def _cues(texts: np.ndarray, features: np.ndarray, is_toxic: np.ndarray) -> np.n
     clean_counts = np.bincount(features[~in_toxic], minlength=2**FEATURE_BITS)
     n_clean = np.count_nonzero(~in_toxic)
     texts, features = texts[in_toxic], features[in_toxic]
-    is_cue = np.zeros(2**FEATURE_BITS, bool)
+    candidates, counts = np.unique(features, return_counts=True)
+    is_likelier, is_cue = np.zeros((2, 2**FEATURE_BITS), bool)
+    by_chance = clean_counts[candidates] * len(features) / max(n_clean, 1)
+    is_likelier[candidates] = counts >= _MIN_LIFT * by_chance
     while len(features) and n_clean:
         candidates, counts = np.unique(features, return_counts=True)
         evidence = _evidence(counts, clean_counts[candidates], len(features) / n_clean)
+        evidence *= is_likelier[candidates]
         if evidence.max() < _ENOUGH_EVIDENCE:
             break
         needed = evidence.max() if is_cue.any() else min(evidence.max(), _CLEAR_EVIDENCE)
@@ -121,4 +134,4 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, chance_odds: float) -> np.nd
     share, chance = toxic / (toxic + clean), chance_odds / (1 + chance_odds)
     rest = np.where(clean > 0, 1 - share, 1)
     ratio = toxic * np.log(share / chance) + clean * np.log(rest / (1 - chance))
-    return ratio * ((toxic >= _MIN_DOCUMENTS) & (toxic >= _MIN_LIFT * chance_odds * clean))
+    return ratio * ((toxic >= _MIN_DOCUMENTS) & (share > chance))

@@ -115,9 +115,9 @@ def _toxic_marginals(crf: Crf, words: Words) -> np.ndarray:
 def _summaries(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Per text: 1, the highest marginal, and the amount and the density of toxic tokens.
 
-    Marginals are squared, so that the many tiny ones of a long clean text add up to nothing.
+    Marginals are raised to a power, so that the many small ones of a long text add up to nothing.
     """
-    amount = words.sum_by_text(toxic**2)
+    amount = words.sum_by_text(np.square(toxic * toxic))
     per_hundred = 100 * amount / np.diff(words.first_words)
     highest = np.maximum.reduceat(toxic, words.first_words[:-1])
     return np.column_stack([np.ones(len(amount)), highest, np.log1p(amount), np.log1p(per_hundred)])

@@ -4,28 +4,22 @@ Their size depends on the number of columns alone, and those of two sets of rows
 (Chan, Golub and LeVeque, 1979). So one pass over the data serves a whole grid of models.
 
 As SQL, 30 columns would take 465 aggregates, far beyond what whole-stage code generation handles.
-Instead each task multiplies out its Arrow batches, and only one summary per task is shuffled.
+Instead each task multiplies out its Arrow batches, and the tasks' summaries are merged as a tree.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tabfit.tables.summaries import summarize
 
 # A summary of this many columns takes 32 MB.
 MAX_MOMENT_COLUMNS = 2048
-# The tasks' summaries are merged in this many groups, and only these are collected.
-_MERGE_GROUPS = 16
-_SUMMARY = "part string, n bigint, mean array<double>, covariance array<double>"
 # A variance this far below the terms that it is summed from is floating-point noise.
 _NOISE = 1e-15
 
@@ -107,37 +101,13 @@ def _gather(
     if width > MAX_MOMENT_COLUMNS:
         raise ValueError(f"Moments are kept for at most {MAX_MOMENT_COLUMNS} columns, not {width}")
 
-    def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
+    def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Moments]]:
         for batch in batches:
             block, parts = to_block(batch), batch["part"].dictionary_encode()
             for code, part in enumerate(parts.dictionary.to_pylist()):
-                yield part, Moments.of_block(block[parts.indices.to_numpy() == code])
+                yield {part: Moments.of_block(block[parts.indices.to_numpy() == code])}
 
-    summaries = (
-        rows.mapInArrow(lambda batches: _pack(_total(by_part(batches))), _SUMMARY)
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .repartition("merge_group")
-        .mapInArrow(lambda batches: _pack(_total(_unpack(batches))), _SUMMARY)
-    )
-    return _total(_unpack(summaries.toArrow().to_batches()))
+    def merge(one: dict[str, Moments], other: dict[str, Moments]) -> dict[str, Moments]:
+        return one | other | {part: one[part] + other[part] for part in one.keys() & other.keys()}
 
-
-def _total(summaries: Iterable[tuple[str, Moments]]) -> dict[str, Moments]:
-    totals = {}
-    for part, moments in summaries:
-        totals[part] = totals[part] + moments if part in totals else moments
-    return totals
-
-
-def _pack(totals: dict[str, Moments]) -> Iterator[pa.RecordBatch]:
-    for part, moments in totals.items():
-        columns = [[part], [moments.n], [moments.mean], [moments.covariance.ravel()]]
-        yield pa.record_batch(columns, names=["part", "n", "mean", "covariance"])
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
-    for batch in batches:
-        for row in batch.to_struct_array():
-            mean, covariance = row["mean"].values.to_numpy(), row["covariance"].values.to_numpy()
-            moments = Moments(row["n"].as_py(), mean, covariance.reshape(len(mean), len(mean)))
-            yield row["part"].as_py(), moments
+    return summarize(rows, by_part, merge) or {}

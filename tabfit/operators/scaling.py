@@ -7,9 +7,9 @@ from typing import Self
 import numpy as np
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import number_array, weighted_array
-from tabfit.operators.moments import dense_moments
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,11 @@ class ColumnScaler:
 
     @classmethod
     def fit(cls, train: DataFrame, names: Sequence[str]) -> Self:
-        """Learn from rows in which all the columns are finite."""
-        moments = dense_moments(train, number_array(names), len(names))
-        return cls(dict(zip(names, moments.deviations.tolist(), strict=True)))
+        """Learn from rows in which all the columns, however many, are finite."""
+        values = train.select(F.posexplode(number_array(names)).alias("position", "value"))
+        deviation = F.when(F.min("value") < F.max("value"), F.stddev_samp("value"))
+        by_position = dict(values.groupBy("position").agg(deviation).collect())
+        return cls({name: by_position.get(position) or 0.0 for position, name in enumerate(names)})
 
     def scaled(self) -> Column:
         """A row's scaled values as an array. There is no centering, so zeros stay zero."""

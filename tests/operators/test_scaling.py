@@ -1,3 +1,4 @@
+from tabfit.operators.moments import MAX_MOMENT_COLUMNS
 from tabfit.operators.scaling import ColumnScaler
 from tabfit.tables.bounded import small_table
 from tests.support import assert_same_rows
@@ -16,3 +17,10 @@ def test_in_one_row_or_none_every_column_is_constant(spark):
     single = small_table(spark, [(7, 0.1)], SCHEMA)
     for train in (single, single.limit(0)):
         assert ColumnScaler.fit(train, train.columns).deviations == {"count": 0, "constant": 0}
+
+
+def test_there_may_be_more_columns_than_a_covariance_matrix_could_hold(spark):
+    names = [f"x{number}" for number in range(MAX_MOMENT_COLUMNS + 1)]
+    rows = [[step * number for number in range(len(names))] for step in (-1, 0, 1)]
+    train = small_table(spark, rows, ", ".join(f"{name} int" for name in names))
+    assert list(ColumnScaler.fit(train, names).deviations.values()) == list(range(len(names)))

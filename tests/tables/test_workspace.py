@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from tabfit.tables.bounded import collect_at_most
-from tabfit.tables.workspace import materialize, run_folder
+from tabfit.tables.files import is_file
+from tabfit.tables.workspace import Scratch, materialize, run_folder
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -27,6 +28,14 @@ def test_materialized_rows_come_from_files(spark):
     assert stored.inputFiles() and stored.count() == 10
 
 
+def test_only_the_scratch_tables_of_a_block_are_removed_even_after_an_error(spark):
+    with pytest.raises(KeyError), Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3, numPartitions=1), "numbers")
+        lasting = materialize(passing, "numbers")
+        raise KeyError
+    assert not is_file(spark, *passing.inputFiles()) and lasting.count() == 3
+
+
 def test_collecting_too_many_rows_raises_instead_of_truncating(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 3 things"):

@@ -9,24 +9,27 @@ from pyspark.sql.types import BooleanType, NumericType
 from tabfit.functions.values import column
 from tabfit.operators.encoding import Features
 from tabfit.operators.frames import is_usable, require_columns
-from tabfit.operators.splits import TRAIN_TEST, part, with_keyed_split
+from tabfit.operators.splits import SEED, TRAIN_TEST, part, with_keyed_split, with_random_split
 
 
 @dataclass(frozen=True)
 class Problem:
-    """A label, its features, and the key by which rows are split.
+    """A label, its features, and how rows are divided into train and test.
 
+    Rows are split by ``key`` with the ``weights`` and the ``seed``; without a key, row by row.
     ``classes`` lists the valid labels of a classification and is empty for a regression.
     ``also_required`` names further columns that a row must have. A label among its own features
     gives a perfect and useless fit, so it is refused unless ``allow_leakage`` is set.
     """
 
-    key: str
+    key: str | None
     label: str
     features: Features
     classes: tuple[int, ...] = ()
     also_required: tuple[str, ...] = ()
     allow_leakage: bool = False
+    weights: tuple[float, float] = tuple(TRAIN_TEST.values())
+    seed: int = SEED
 
     def __post_init__(self) -> None:
         if self.label in self.features.names and not self.allow_leakage:
@@ -37,7 +40,7 @@ class Problem:
     def qualifies(self, df: DataFrame) -> Column:
         """Whether a row can be trained or tested on. Raises if columns are absent or mistyped."""
         needed = [self.label, *self.features.names, *self.also_required]
-        require_columns(df.columns, [self.key, *needed])
+        require_columns(df.columns, [self.key, *needed] if self.key else needed)
         self.features.check(df)
         if not isinstance(df.schema[self.label].dataType, NumericType | BooleanType):
             raise TypeError(f"Cannot use as a label: {df.schema[self.label].simpleString()}")
@@ -51,15 +54,18 @@ class Problem:
         label = column(self.label).cast("int" if self.classes else "double")
         return df.where(self.qualifies(df)).withColumn("label", label)
 
-    def split(self, df: DataFrame, weights: Mapping[str, float] = TRAIN_TEST) -> DataFrame:
-        """The qualifying rows with ``label`` and ``split``."""
-        return with_keyed_split(self.rows(df), [self.key], weights)
+    def split(self, df: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+        """The qualifying rows with ``label`` and ``split``; by default train or test."""
+        weights = weights or dict(zip(TRAIN_TEST, self.weights, strict=True))
+        if self.key is None:
+            return with_random_split(self.rows(df), weights, self.seed)
+        return with_keyed_split(self.rows(df), [self.key], weights, self.seed)
 
     def train(self, df: DataFrame) -> DataFrame:
-        """The 70% of the qualifying rows that models learn from."""
+        """The qualifying rows that models learn from."""
         return part(self.split(df), "train")
 
     def train_test(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The qualifying rows, divided 70/30 by key."""
+        """The qualifying rows of both sides."""
         rows = self.split(df)
         return part(rows, "train"), part(rows, "test")

@@ -1,8 +1,8 @@
 """Reproducible splits into training, validation and test rows.
 
 ``DataFrame.randomSplit`` sorts every partition and moves rows between the parts when the
-partitioning changes. Here a row's part is a function of the row and the seed, so a split is a
-plain filter that gives the same answer on any cluster, in batch and in a stream.
+partitioning changes. These splits give the same answer on any cluster. One by key is a plain
+filter, in batch and in a stream; one without a key takes a shuffle, to tell equal rows apart.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.hashing import md5_bucket, uniform_draw
 from tabfit.functions.values import column
+from tabfit.tables.columns import unused_name
+from tabfit.tables.numbering import with_copy_number
+from tabfit.tables.workspace import materialize
 
 # The default seed of splits and samples, and the default shares of training and test rows.
 SEED = 12345
 TRAIN_TEST = {"train": 70, "test": 30}
 # A tenth is held out, and the rest is divided 80/20 for tuning.
 FIT_VALIDATION_TEST = {"fit": 72, "validation": 18, "test": 10}
+# Weights in whole percents take 100 buckets, and any others as many as an int can number.
+_PERCENTS, _FINE_BUCKETS = 100, 2**31
 
 
 def with_keyed_split(
@@ -27,17 +32,15 @@ def with_keyed_split(
     keys: Sequence[str],
     weights: Mapping[str, float] = TRAIN_TEST,
     seed: int = SEED,
-    buckets: int = 100,
 ) -> DataFrame:
     """Add ``bucket``, a hash of the keys, and ``split``, the name of the part that owns it.
 
     Rows with equal keys land in the same part. Weights are normalized, and each part gets its
     share of the buckets in the order given.
     """
-    if not keys:
-        raise ValueError("A keyed split needs at least one key column")
-    bucketed = df.withColumn("bucket", md5_bucket([column(key) for key in keys], seed, buckets))
-    return bucketed.withColumn("split", _part_at(F.col("bucket"), weights, buckets))
+    bucket, n_buckets = _bucket(keys, weights, seed)
+    owner = _part_at(F.col("bucket"), weights, n_buckets)
+    return df.withColumn("bucket", bucket).withColumn("split", owner)
 
 
 def keyed_split(
@@ -46,20 +49,22 @@ def keyed_split(
     weights: Mapping[str, float] = TRAIN_TEST,
     seed: int = SEED,
 ) -> dict[str, DataFrame]:
-    """The parts of a keyed split as separate tables, each with all the columns of ``df``."""
-    assigned = with_keyed_split(df, keys, weights, seed)
-    return {name: part(assigned, name).drop("bucket", "split") for name in weights}
+    """The parts of a keyed split as separate tables, each with exactly the columns of ``df``."""
+    bucket, n_buckets = _bucket(keys, weights, seed)
+    return {name: df.where(_part_at(bucket, weights, n_buckets) == name) for name in weights}
 
 
 def with_random_split(
     df: DataFrame, weights: Mapping[str, float] = TRAIN_TEST, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``, drawn for each row with the normalized weights. No key column is needed.
+    """Add ``split``, drawn for each row on its own with the normalized weights, and store it.
 
-    The draw is seeded by all the values of the row, so exact copies stay together.
+    No key is needed. The draw is seeded by the row's values and its number among equal rows.
     """
-    draw = uniform_draw([column(name) for name in df.columns], seed)
-    return df.withColumn("split", _part_at(draw, weights, 1))
+    copy = unused_name(df, "copy")
+    draw = uniform_draw([*map(column, df.columns), F.col(copy)], seed)
+    assigned = with_copy_number(df, copy).withColumn("split", _part_at(draw, weights, 1))
+    return materialize(assigned.drop(copy), "random-split")
 
 
 def part(df: DataFrame, *names: str) -> DataFrame:
@@ -67,13 +72,27 @@ def part(df: DataFrame, *names: str) -> DataFrame:
     return df.where(F.col("split").isin(*names))
 
 
-def _part_at(position: Column, weights: Mapping[str, float], span: int) -> Column:
-    """The part that owns a position in [0, span). Fractions keep the boundaries exact."""
+def _bucket(keys: Sequence[str], weights: Mapping[str, float], seed: int) -> tuple[Column, int]:
+    """A row's bucket, and the number of buckets."""
+    if not keys:
+        raise ValueError("A keyed split needs at least one key column")
+    in_percents = all((_PERCENTS * boundary).is_integer() for boundary in _boundaries(weights))
+    n_buckets = _PERCENTS if in_percents else _FINE_BUCKETS
+    return md5_bucket([column(key) for key in keys], seed, n_buckets), n_buckets
+
+
+def _boundaries(weights: Mapping[str, float]) -> list[Fraction]:
+    """The exact share of all weight at which each part ends."""
     shares = [Fraction(str(weight)) for weight in weights.values()]
     if len(shares) < 2 or min(shares) < 0 or sum(shares) == 0:
         raise ValueError(f"A split needs two or more weights, none negative, not all 0: {weights}")
-    *leading, last = zip(weights, accumulate(shares), strict=True)
+    return [reached / sum(shares) for reached in accumulate(shares)]
+
+
+def _part_at(position: Column, weights: Mapping[str, float], span: int) -> Column:
+    """The part that owns a position in [0, span)."""
+    *leading, last = zip(weights, _boundaries(weights), strict=True)
     owner = F.lit(last[0])
-    for name, reached in reversed(leading):
-        owner = F.when(position < float(span * reached / sum(shares)), name).otherwise(owner)
+    for name, boundary in reversed(leading):
+        owner = F.when(position < float(span * boundary), name).otherwise(owner)
     return owner

@@ -65,14 +65,16 @@ class Dataset:
         """Read the table from CSV files whose common header names the columns, in any order.
 
         Types are the declared ones unless ``infer_types`` is set; undeclared columns are text.
-        Files without the key column get a hash of each row's values as their key.
+        Files without the key column get each row's place in the input as their key. It depends on
+        how Spark splits the files, so store the rows before relying on it.
         """
         header = csv_header(spark, path, sep)
         names = [self.aliases.get(name, name) for name in map(snake_case, header)]
         declared = {title: self.types.get(name, "string") for title, name in zip(header, names)}
         types = None if infer_types else declared
         rows = read_csv(spark, path, types, infer_types, sep, mode).toDF(*names)
-        return rows if self.key in names else rows.select(F.xxhash64(*names).alias(self.key), "*")
+        place = F.monotonically_increasing_id().alias(self.key)
+        return rows if self.key in names else rows.select(place, "*")
 
 
 def stream_parquet(

@@ -6,9 +6,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.functions.values import quoted
 from tabfit.tables.bounded import bigint_array
 from tabfit.tables.workspace import materialize
 
+_COPIES_PER_BUNDLE = 1000
+
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column that numbers the rows from 0, without gaps, in an order without ties.
@@ -28,3 +31,19 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     shifts = {number: start - first_id for (number, _, first_id), start in zip(ranges, starts)}
     shift = bigint_array(shifts.get(number, 0) for number in range(max(shifts, default=0) + 1))
     return ranged.withColumn(name, F.col("_id") + shift[F.col("_range")]).drop("_range", "_id")
+
+
+def with_copy_number(df: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
+    """Add a bigint column that numbers each set of equal rows from 0.
+
+    Equal rows are counted, dealt out in bundles and repeated again, so a very common row spreads
+    over all tasks. Given ``partitions``, each holds the same rows in the same order, however the
+    input was laid out.
+    """
+    row = F.struct(*map(quoted, df.columns)).alias("row")
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BUNDLE))
+    bundles = df.groupBy(row).count().withColumn("first", F.explode(firsts))
+    dealt = bundles.repartition(*([partitions] if partitions else []), "row", "first")
+    last = F.least(F.col("first") + _COPIES_PER_BUNDLE, "count") - 1
+    numbers = F.explode(F.sequence("first", last)).alias(name)
+    return dealt.sortWithinPartitions(F.xxhash64("row", "first")).select("row.*", numbers)

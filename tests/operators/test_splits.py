@@ -43,6 +43,25 @@ def test_random_split_follows_the_seed_and_not_the_partitioning(numbers):
     assert with_random_split(numbers, seed=1).exceptAll(split).count() > 500
 
 
+def test_weights_finer_than_percents_are_not_rounded(spark):
+    parts = keyed_split(spark.range(40_000), ["id"], {"train": 995, "test": 5})
+    assert parts["test"].count() == pytest.approx(200, abs=50)
+
+
+def test_columns_named_like_the_splits_own_survive(numbers):
+    rows = numbers.withColumns({"bucket": F.lit("mine"), "split": F.col("square")})
+    parts = keyed_split(rows, ["id"])
+    assert_same_rows(parts["train"].union(parts["test"]), rows)
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    rows = spark.range(30_000).selectExpr("nullif(id % 3, 0) AS kind", "'mine' AS copy")
+    split = with_random_split(rows)
+    assert_same_rows(split.drop("split"), rows)
+    shares = split.groupBy("kind").agg(F.avg((F.col("split") == "train").cast("int")))
+    assert [share for _, share in shares.collect()] == pytest.approx([0.7] * 3, abs=0.02)
+
+
 @pytest.fixture
 def lopsided(spark):
     label = "CASE WHEN id < 3 THEN NULL WHEN id < 103 THEN 'rare' ELSE 'common' END AS label"

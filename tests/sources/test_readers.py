@@ -58,7 +58,7 @@ def test_dataset_matches_header_names_in_any_order_and_spelling(spark, tmp_path,
     assert_same_rows(rows, [(1, "Ann", 1.8, "cat"), (2, None, float("nan"), None)])
 
 
-def test_files_without_the_key_are_keyed_by_their_rows_values(spark, tmp_path):
+def test_files_without_the_key_are_keyed_row_by_row(spark, tmp_path):
     path = write_files(tmp_path, ["name,body_height", "Ann,1.8", "Bo,1.7", "Ann,1.8"])
     keys = PEOPLE.from_csv(spark, path).groupBy("person_id", "full_name").count()
-    assert_same_rows(keys.drop("person_id"), [("Ann", 2), ("Bo", 1)])
+    assert_same_rows(keys.drop("person_id"), [("Ann", 1), ("Ann", 1), ("Bo", 1)])

@@ -16,9 +16,12 @@ from tabfit.operators.categories import learn_categories
 from tabfit.operators.encoding import Encoder, Features
 from tabfit.operators.frames import is_usable
 from tabfit.operators.scaling import vector_scaler
+from tabfit.tables.columns import unused_name
+from tabfit.tables.numbering import with_copy_number
 
-# From this many rows per core on, the input's own splits are taken to keep all cores busy.
-_PLENTY_OF_ROWS = 250_000
+# Rows beyond these go partly to more tasks and partly to larger ones: 8 tasks take 113,000 rows,
+# and 10,000 tasks five billion.
+_ROWS_OF_ONE_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,13 @@ class TrainingSet(AbstractContextManager):
     """The usable rows of ``train``, encoded once, on which any number of classifiers can be fitted.
 
     Categories and the classes of the integer ``label`` are learned in one pass. With
-    ``standardize`` every slot is centered and scaled to standard deviation 1. A small input is
-    spread over the cores, as far as each still gets ``rows_per_task``.
+    ``standardize`` every slot is centered and scaled to standard deviation 1. With ``redeal`` the
+    rows alone decide which task gets them and in what order, not files or cores; a perceptron's
+    weights depend on that, while a convex model has the same optimum in any case.
 
-    In ``rows``, ``label`` is the class's position among the ascending classes. Encoded rows stay
-    cached until the ``with`` block ends; partitions that are lost meanwhile are recomputed.
+    In ``rows``, ``label`` is the class's position among the ascending classes. Spark ML keeps its
+    own copy during a fit, so they are cached only if ``shared`` by several fits, and then until the
+    ``with`` block ends. Partitions that are lost meanwhile are recomputed.
     """
 
     def __init__(
@@ -79,7 +84,8 @@ class TrainingSet(AbstractContextManager):
         features: Features,
         standardize: bool = False,
         drop_rarest: bool = True,
-        rows_per_task: int = 5000,
+        redeal: bool = True,
+        shared: bool = False,
     ):
         features.check(train)
         columns = [*features.names, "label"]
@@ -91,9 +97,10 @@ class TrainingSet(AbstractContextManager):
         categories = {name: list(values) for name, values in counts.items()}
         self.encoder = Encoder(categories, list(features.numeric), drop_rarest)
 
-        self._cached: list[DataFrame] = []
-        train = _spread(train, sum(self.class_counts.values()), rows_per_task)
-        vectors = self._cache(self.encoder.transform(train))
+        self._shared, self._cached = shared, []
+        if redeal:
+            train = _dealt_out(train, sum(self.class_counts.values()))
+        vectors = self._labelled(self.encoder.transform(train))
         self._scaling = [vector_scaler(center=True).fit(vectors)] if standardize else []
         self.rows = PipelineModel(self._scaling).transform(vectors)
 
@@ -111,11 +118,12 @@ class TrainingSet(AbstractContextManager):
         """Other labelled rows in the form of ``rows``, without those that cannot be scored."""
         usable = df.where(is_usable(df, [*self.encoder.features.names, "label"]))
         known = self.encoder.transform(usable).where(self.encoder.unseen() == "")
-        return PipelineModel(self._scaling).transform(self._cache(known))
+        return PipelineModel(self._scaling).transform(self._labelled(known))
 
-    def _cache(self, encoded: DataFrame) -> DataFrame:
-        labelled = encoded.select("features", _class_position(self.class_counts)).persist()
-        self._cached.append(labelled)
+    def _labelled(self, encoded: DataFrame) -> DataFrame:
+        labelled = encoded.select("features", _class_position(self.class_counts))
+        if self._shared:
+            self._cached.append(labelled.persist())
         return labelled
 
 
@@ -125,10 +133,7 @@ def _class_position(classes: Iterable[int]) -> Column:
     return position.cast("double").alias("label")
 
 
-def _spread(train: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
-    """Deal the rows of a few compact files out evenly. Large inputs are never shuffled."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if n_rows >= cores * _PLENTY_OF_ROWS:
-        return train
-    tasks = min(cores, n_rows // rows_per_task)
-    return train.repartition(tasks) if tasks > max(len(train.inputFiles()), 1) else train
+def _dealt_out(train: DataFrame, n_rows: int) -> DataFrame:
+    copy = unused_name(train, "copy")
+    n_tasks = max(1, int((n_rows / _ROWS_OF_ONE_TASK) ** (2 / 3)))
+    return with_copy_number(train, copy, n_tasks).drop(copy)

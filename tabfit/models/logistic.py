@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from tabfit.models.classification import Classifier, PipelineClassifier, TrainingSet
 from tabfit.operators.encoding import Features
 
-# An iteration takes so little time per row that a task needs this many to be worth scheduling.
-_ROWS_PER_TASK = 100_000
-
 
 @dataclass(frozen=True)
 class BinaryLogistic(Classifier):
     """The log-odds of the higher of two classes: one weight per slot, and an intercept.
 
-    ``log_loss`` is the mean negative log-likelihood of the training rows.
+    ``log_loss`` is the mean negative log-likelihood of the training rows, which the solver reached
+    in so many ``iterations``.
     """
 
     weights: Sequence[float]
     intercept: float
     log_loss: float
+    iterations: int
 
     def coefficients(self) -> dict[str, float]:
         """The log-odds by term, and the intercept.
@@ -48,7 +47,7 @@ class BinaryLogistic(Classifier):
 
 
 def fit_logistic(
-    train: DataFrame, features: Features, max_iterations: int = 100, tolerance: float = 1e-6
+    train: DataFrame, features: Features, max_iterations: int = 1000, tolerance: float = 1e-6
 ) -> BinaryLogistic | PipelineClassifier:
     """Learn the categories and a model with intercept; multinomial beyond two classes.
 
@@ -56,8 +55,8 @@ def fit_logistic(
     exactly the intercept, and the solver would need about a third more passes to tell them apart.
     The probabilities are the same either way.
     """
-    with TrainingSet(train, features, drop_rarest=False, rows_per_task=_ROWS_PER_TASK) as training:
-        model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
+    with TrainingSet(train, features, drop_rarest=False, redeal=False) as training:
+        model = fit_until_converged(training, max_iterations, tolerance)
     if len(model.classes) != 2:
         return model
     fitted = model.predictor
@@ -67,4 +66,15 @@ def fit_logistic(
         weights=fitted.coefficients.toArray().tolist(),
         intercept=fitted.intercept,
         log_loss=fitted.summary.objectiveHistory[-1],
+        iterations=fitted.summary.totalIterations,
     )
+
+
+def fit_until_converged(
+    training: TrainingSet, max_iterations: int = 1000, tolerance: float = 1e-6
+) -> PipelineClassifier:
+    """The maximum-likelihood logistic model, or an error if the iterations do not reach it."""
+    model = training.fit(LogisticRegression(maxIter=max_iterations, tol=tolerance))
+    if model.predictor.summary.totalIterations >= max_iterations:
+        raise ArithmeticError(f"The logistic fit did not converge in {max_iterations} iterations")
+    return model

@@ -97,6 +97,22 @@ def test_training_without_rows_fails_clearly(toys):
         fit_logistic(toys.limit(0), FEATURES)
 
 
+def test_a_fit_that_runs_out_of_iterations_is_refused(toys, model):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(toys, FEATURES, max_iterations=model.iterations - 1)
+
+
+def test_a_single_fit_keeps_no_copy_of_its_rows_beside_the_solvers(toys):
+    with TrainingSet(toys, FEATURES) as training:
+        assert not training.rows.storageLevel.useMemory
+
+
+def test_a_perceptron_does_not_depend_on_how_its_rows_were_laid_out(toys):
+    network = Network([3], max_iterations=10)
+    one, other = (fit_perceptron(rows, FEATURES, network) for rows in (toys, toys.repartition(7)))
+    assert one.predictor.weights == other.predictor.weights
+
+
 def test_training_leaves_nothing_cached(spark, model):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 

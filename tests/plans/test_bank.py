@@ -5,8 +5,15 @@ from functools import cache
 import numpy as np
 import pytest
 
-from tabfit.plans.bank import features, intake, logistic, perceptron, samples, sql
+from tabfit.models.perceptron import Network
+from tabfit.plans.bank import features, intake, keyless, logistic, perceptron, samples, sql
 from tabfit.plans.bank.problem import FEATURES, FULL_FORM, SHORT_FORM
+from tabfit.plans.catalog import SCORE_REQUESTS
+from tabfit.plans.holdout import binary_scores
+from tabfit.sources.readers import schema_of
+from tabfit.streaming.requests import answer_stream
+from tabfit.streaming.runs import StreamRun
+from tabfit.tables.bounded import small_table
 from tabfit.tables.versions import VersionedTable
 from tests import brute_force
 from tests.plans.checks import (
@@ -219,6 +226,50 @@ def test_layer_search_tests_only_the_best_depth(tables):
     assert best["test_accuracy"] >= (labels == 0).mean() - 0.03
 
 
+def test_four_layers_get_past_the_plateau_of_the_majority_guess(medium_tables):
+    validation = brute_force.in_buckets(calls(medium_tables), "contact_id", 56, 70)
+    share = brute_force.vector(validation, "y").mean()
+    majority_loss = -share * math.log(share) - (1 - share) * math.log(1 - share)
+    trials = perceptron.validate_depths(medium_tables.frame("bank_contacts"), [4])
+    assert trials[4].validation.log_loss < 0.85 * majority_loss
+
+
+def test_a_network_that_learns_scores_a_stream_as_it_does_a_table(small_tables, folder):
+    spark, network = small_tables.spark, Network([15], max_iterations=20)
+    model = perceptron.evaluate_perceptron(small_tables.frame("bank_contacts"), network, True).model
+    requests = SCORE_REQUESTS.stream(spark, small_tables.folder)
+    streamed = answer_stream(requests, FULL_FORM, model, StreamRun(folder)).accepted
+    typed = [(key, *fields.values()) for key, fields in full_requests(small_tables)[1].items()]
+    rows = small_table(spark, typed, schema_of({"request_id": "bigint", **FULL_FORM.types}))
+    expected = binary_scores(model.predict(rows), "request_id").collect()
+    assert np.ptp([row.probability for row in expected]) > 0.5
+    assert_same_rows(binary_scores(streamed, "request_id"), expected)
+
+
+def test_calls_without_an_id_are_split_one_by_one_and_fitted_on_that_draw(tables):
+    names = ["age", "job", "education", "marital"]
+    kept = [r for r in brute_force.usable(tables.rows("bank_contacts"), names) if r["y"] in (0, 1)]
+    result = tables.run(keyless.bank_keyless_training_job)
+    sizes = {tuple(row[name] for name in [*names, "label"]): row["n"] for row in result}
+    assert sizes == Counter(tuple(row[name] for name in [*names, "y"]) for row in kept)
+
+    n, n_train, n_test = (brute_force.vector(result, name) for name in ("n", "n_train", "n_test"))
+    on_both_sides = 1 - 0.7**n - 0.3**n
+    assert (n == n_train + n_test).all()
+    assert n_train.sum() == pytest.approx(0.7 * n.sum(), abs=5 * math.sqrt(0.21 * n.sum()))
+    spread = 5 * math.sqrt(on_both_sides @ (1 - on_both_sides))
+    assert np.count_nonzero(n_train * n_test) == pytest.approx(on_both_sides.sum(), abs=spread)
+
+    train = [row for row in result for _ in range(row["n_train"])]
+    exact = brute_force.Logistic(train, "label", names[1:], ["age"])
+    scored = exact.known(result)
+    assert scored == [row for row in result if row["probability"] is not None]
+    probability, label, tested = brute_force.matrix(scored, ["probability", "label", "n_test"]).T
+    assert np.abs(probability - exact.probabilities(scored)[:, 1]).mean() < 0.002
+    accuracy = np.average((probability > 0.5) == label, weights=tested)
+    assert result[0]["accuracy"] == pytest.approx(accuracy)
+
+
 def test_weight_table_describes_the_whole_deep_network(tables):
     entries = tables.run(perceptron.bank_perceptron_weights)
     n_inputs = len(exact_model(tables).design.terms) - 1

@@ -23,6 +23,7 @@ from tabfit.tables.workspace import materialize
 
 # Every task gets a copy of the coefficients, which take 32 MB at this width.
 MAX_FEATURES = 2**22
+_MAX_ITERATIONS = 5000
 
 
 class Errors(NamedTuple):
@@ -72,17 +73,22 @@ class IterativeFitter:
 
     def fit(self, setting: Setting, *parts: str) -> LinearFit:
         rows = part(self._vectors, *parts)
+        n, label_variance = rows.agg(F.count("*"), F.var_samp("label")).first()
+        if not n:
+            raise ValueError(f"There are no {' or '.join(parts)} rows")
+        # This solver uses sample deviations, which make both penalties larger by the same factor.
         model = LinearRegression(
-            regParam=setting.reg_param,
+            regParam=setting.reg_param * math.sqrt((n - 1) / n),
             elasticNetParam=setting.elastic_net,
             fitIntercept=setting.fit_intercept,
             solver="l-bfgs",
-            maxIter=1000,
-            tol=1e-9,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-10,
         ).fit(rows)
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"The fit did not converge in {_MAX_ITERATIONS} iterations")
         # Spark reports the objective in units of the label's variance.
-        label_variance = rows.agg(F.var_samp("label")).first()[0] or 1.0
-        objective = model.summary.objectiveHistory[-1] * label_variance
+        objective = model.summary.objectiveHistory[-1] * (label_variance or 1.0)
         return LinearFit(model.coefficients.toArray(), model.intercept, objective)
 
     def errors(self, fits: Sequence[LinearFit], name: str) -> Errors:

@@ -27,6 +27,10 @@ FARE = Problem(
     label="fare",
     features=Features(("pclass", "sex", "embarked"), ("age", "sibsp", "parch")),
 )
+# The same task with one more feature for every cabin.
+FARE_BY_CABIN = replace(
+    FARE, features=replace(FARE.features, categorical=("cabin", *FARE.features.categorical))
+)
 
 PASSENGER_FORM = Form(
     "passenger",

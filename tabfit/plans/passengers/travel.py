@@ -1,15 +1,46 @@
 """How passengers travelled: their class, a label with three values, and their fare."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabfit.functions.vectors import array_literal
 from tabfit.models.classification import probability_of
+from tabfit.models.elastic_net import linear_fitter
+from tabfit.models.linear_fit import Setting
 from tabfit.models.logistic import fit_logistic
 from tabfit.models.perceptron import SHALLOW_NETWORK, fit_perceptron
 from tabfit.models.regression import fit_linear
 from tabfit.operators.evaluation import regression_errors
 from tabfit.operators.splits import part
+from tabfit.operators.wide_encoding import one_hot_examples
 from tabfit.plans.catalog import PASSENGERS
-from tabfit.plans.passengers.problems import FARE, TRAVEL_CLASS
+from tabfit.plans.passengers.problems import FARE, FARE_BY_CABIN, TRAVEL_CLASS
+from tabfit.tables.bounded import small_table
+
+CABIN_SETTING = Setting(reg_param=0.1, elastic_net=0.5)
+
+
+def regress_fares_on_cabins(passengers: DataFrame, setting: Setting = CABIN_SETTING) -> DataFrame:
+    """Fit a regularized fare model with a term for every cabin, and test it on known cabins.
+
+    Each term's coefficient comes with the training objective and the held-out error.
+    """
+    rows = FARE_BY_CABIN.split(passengers)
+    wide = one_hot_examples(rows, part(rows, "train"), FARE_BY_CABIN.features, FARE_BY_CABIN.key)
+    fitter = linear_fitter(wide.examples, wide.width)
+    model = fitter.fit(setting, "train")
+    n_test, (test_rmse,) = fitter.errors([model], "test")
+
+    schema = "term string, coefficient double"
+    intercept = small_table(passengers.sparkSession, [("intercept", model.intercept)], schema)
+    terms = wide.terms.select("term", array_literal(model.coefficients)[F.col("slot")])
+    return intercept.union(terms).withColumns(
+        {
+            "objective": F.lit(model.objective),
+            "n_test": F.lit(n_test).cast("bigint"),
+            "test_rmse": F.lit(test_rmse).cast("double"),
+        }
+    )
 
 
 def passenger_class_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +64,11 @@ def passenger_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_errors(model.predict(passengers), by=["split"]).drop("mean_residual")
 
 
+def passenger_wide_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients and errors of a fare model with thousands of sparse cabin features."""
+    return regress_fares_on_cabins(PASSENGERS.table(spark, data_dir))
+
+
 def _class_probabilities(scored: DataFrame) -> DataFrame:
     by_class = [probability_of(label).alias(f"p{label}") for label in TRAVEL_CLASS.classes]
     return scored.select("passenger_id", "label", *by_class, "prediction")

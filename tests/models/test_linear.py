@@ -187,9 +187,16 @@ def test_wide_examples_are_tuned_to_the_same_result(spark):
     grid = [Setting(2.0, True, 0.5), Setting(0.1, True, 0.5)]
     narrow, narrow_fit = tune(table(spark), grid)
     wide, wide_fit = tune(table(spark).coalesce(1), grid, MAX_ONE_PASS_FEATURES + 1)
-    assert wide.best == narrow.best and wide.rmse == pytest.approx(narrow.rmse, rel=0.005)
-    assert wide_fit.coefficients[:4] == pytest.approx(narrow_fit.coefficients, rel=0.005, abs=1e-6)
-    assert wide_fit.objective == pytest.approx(narrow_fit.objective, rel=0.005)
+    assert wide.best == narrow.best and wide.rmse == pytest.approx(narrow.rmse, rel=1e-6)
+    assert wide_fit.coefficients[:4] == pytest.approx(narrow_fit.coefficients, rel=1e-6, abs=1e-6)
+
+
+def test_every_setting_has_the_same_objective_at_any_width(spark):
+    examples = table(spark).coalesce(1).withColumn("split", F.lit("all"))
+    narrow, wide = (linear_fitter(examples, MAX_ONE_PASS_FEATURES + extra) for extra in (0, 1))
+    for setting in DEFAULT_GRID:
+        objective = narrow.fit(setting, "all").objective
+        assert wide.fit(setting, "all").objective == pytest.approx(objective, rel=1e-6)
 
 
 def test_test_rows_affect_neither_the_choice_nor_the_refit(spark):

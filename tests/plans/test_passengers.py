@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabfit.plans.passengers import features, intake, quality, sql, survival, travel
 from tabfit.plans.passengers.problems import PASSENGER_FORM
@@ -114,6 +115,30 @@ def test_perceptron_beats_guessing_the_commonest_class(tables):
     assert (actual.argmax(axis=1) + 1 == labels).mean() >= (labels == 3).mean() + 0.1
 
 
+def test_perceptron_still_learns_when_a_few_training_fares_are_extreme(medium_tables, folder):
+    _, scoreable = class_model(medium_tables)
+    extreme = [row["passenger_id"] for row in split_on(medium_tables)[0][:3]]
+    fare = F.when(F.col("passenger_id").isin(extreme), 1e6).otherwise(F.col("fare"))
+    passengers = medium_tables.frame("passengers").withColumn("fare", fare)
+    passengers.write.parquet(f"{folder}/passengers.parquet")
+    scores = Tables(medium_tables.spark, folder).run(travel.passenger_class_perceptron)
+    predicted = class_probabilities(scores, scoreable).argmax(axis=1) + 1
+    labels = brute_force.vector(scoreable, "pclass")
+    assert (predicted == labels).mean() >= (labels == 3).mean() + 0.1
+
+
+def test_every_cabin_gets_a_term_and_the_fit_is_optimal(tables):
+    train, test = split_on(tables, "cabin")
+    design = brute_force.Design(train, ["cabin", "pclass", *CATEGORIES], NUMBERS[:-1])
+    x, fares = design(train)[:, :-1], brute_force.vector(train, "fare")
+    exact = brute_force.ElasticNet(x, fares, 0.1, True, 0.5)
+    known = list(filter(design.knows, test))
+    rmse = exact.rmse(design(known)[:, :-1], brute_force.vector(known, "fare")) if known else None
+    terms = zip(design.terms, [*exact.coefficients, exact.intercept])
+    expected = [(*term, exact.objective, len(known), rmse) for term in terms]
+    assert_same_rows(tables.run(travel.passenger_wide_regression_job), expected, 1e-4)
+
+
 def test_fare_errors_on_both_sides_of_the_split(tables):
     train, test = split_on(tables)
     model = brute_force.LeastSquares(train, "fare", NUMBERS[:-1], ["pclass", *CATEGORIES])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.operators.frames import first_rows, require_columns
+from tabfit.operators.frames import first_rows
 from tabfit.plans.catalog import FINDOC_LINES
 from tabfit.plans.results import JobResult
 from tabfit.sources.exports import parse_as_text
@@ -34,8 +34,7 @@ def preview(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def extract_document_numbers(lines: DataFrame) -> JobResult:
     """Name the columns after the files' header, and take each line's document number unchanged."""
-    names = common_header(lines)
-    require_columns(names, [NUMBER_HEADER])
+    names = common_header(lines, required=[NUMBER_HEADER])
     documents = parse_as_text(data_lines(lines), names)
     numbers = documents.select("line_id", F.col(NUMBER_HEADER).alias("document_number"))
     return JobResult({"numbers": numbers, "preview": preview(lines, names)})

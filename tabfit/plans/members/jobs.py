@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.parsing import parse_as
+from tabfit.functions.vectors import number_array
 from tabfit.models.problem import Problem
 from tabfit.models.regression import Regressor, fit_linear
 from tabfit.models.store import load_model, save_model
@@ -14,7 +15,7 @@ from tabfit.operators.evaluation import with_residual
 from tabfit.operators.frames import first_rows, require_columns, schema_table
 from tabfit.plans.catalog import EXPORT_LINES, SHOP_MEMBERS, exports_of
 from tabfit.plans.results import JobResult
-from tabfit.sources.exports import parse_export
+from tabfit.sources.exports import parse_by_name, parse_export
 from tabfit.sources.quarantine import Screened
 from tabfit.tables.bounded import small_table
 from tabfit.tables.workspace import run_folder
@@ -23,6 +24,11 @@ from tabfit.tables.workspace import run_folder
 FEATURES = Features(numeric=SHOP_MEMBERS.value_columns[:-1])
 SPENDING = Problem(key="member_id", label="yearly_amount_spent", features=FEATURES)
 
+# What exported files call the features and the label.
+FEATURE_TITLES = ("Avg Session Length", "Time on App", "Time on Website", "Length of Membership")
+LABEL_TITLE = "Yearly Amount Spent"
+PREVIEW_ROWS = 20
+
 # An error below this is what floating point leaves of an exact fit.
 EXACT_FIT_RMSE = 0.001
 
@@ -52,17 +58,32 @@ def explain_spending(members: DataFrame, problem: Problem = SPENDING) -> JobResu
     tables = {
         "coefficients": coefficients,
         "residuals": residuals.select(problem.key, "label", "prediction", "residual"),
-        "input_schema": schema_table(members),
-        "assembled_schema": schema_table(model.encoder.transform(rows).select("label", "features")),
     }
-    return JobResult(tables, model)
+    assembled = model.encoder.transform(rows).select(problem.key, "label", "features")
+    return JobResult(tables | _previews(members, assembled, problem.key), model)
+
+
+def assemble_member_exports(lines: DataFrame, folder: str) -> JobResult:
+    """Turn exported member files into labelled feature vectors, finding the columns by name.
+
+    The text is parsed once, into the table ``lines`` of ``folder``. ``refused_files`` lists the
+    files that lack or repeat a column, and ``quarantine`` all lines that gave no vector.
+    """
+    parsed, refused = parse_by_name(lines, dict.fromkeys([*FEATURE_TITLES, LABEL_TITLE], "double"))
+    stored = parsed.store(f"{folder}/lines")
+    assembled = stored.accepted.select(
+        "line_id", F.col(LABEL_TITLE).alias("label"), number_array(FEATURE_TITLES).alias("features")
+    )
+    tables = {"feature_rows": assembled, "refused_files": refused, "quarantine": stored.quarantined}
+    return JobResult(tables | _previews(stored.accepted, assembled, "line_id"))
 
 
 def score_member_exports(lines: DataFrame, model_folder: str, scores_folder: str) -> Screened:
     """Score exported member files with the stored model, into a table that replaces earlier scores.
 
     Only the model's features have to be readable; a line where one is not is quarantined. The label
-    is not needed, and an unreadable id becomes null.
+    is not needed, and an unreadable id becomes null. A file whose header does not name each feature
+    in its place is quarantined whole, with the names that it lacks.
     """
     model = load_model(lines.sparkSession, model_folder)
     features = model.encoder.features.names
@@ -117,3 +138,18 @@ def member_export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = exports_of(EXPORT_LINES.table(spark, data_dir), SHOP_MEMBERS)
     scores = score_member_exports(lines, f"{folder}/model", f"{folder}/scores")
     return scores.accepted.select("line_id", "member_id", "prediction")
+
+
+def member_export_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and the four features of each exported member, wherever its file has them."""
+    lines = exports_of(EXPORT_LINES.table(spark, data_dir), SHOP_MEMBERS)
+    return assemble_member_exports(lines, run_folder(spark, "member-rows")).tables["feature_rows"]
+
+
+def _previews(rows: DataFrame, assembled: DataFrame, key: str) -> dict[str, DataFrame]:
+    return {
+        "input_schema": schema_table(rows),
+        "input_preview": first_rows(rows, 1, [key], "row_no"),
+        "assembled_schema": schema_table(assembled.drop(key)),
+        "assembled_preview": first_rows(assembled, PREVIEW_ROWS, [key], "row_no"),
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.delimited import csv_fields, field_at
 from tabfit.functions.parsing import NON_FINITE_WORDS, fits
 from tabfit.functions.records import Record
-from tabfit.functions.values import evaluated_once
+from tabfit.functions.values import complaint, evaluated_once, holds, names_where
 from tabfit.sources.lines import (
     file_headers,
     is_data_line,
@@ -52,9 +52,43 @@ def parse_export(
     non_finite: Collection[str] = (),
     required: Collection[str] = (),
 ) -> Screened:
-    """Apply ``type_fields`` to the data lines of the files that have a header."""
-    separators = materialize(file_headers(lines).drop("names"), "separators")
-    return type_fields(split_data_lines(lines, separators), types, non_finite, required)
+    """Apply ``type_fields`` to the data lines of the files that have a header.
+
+    A file's header, in snake case, must name each ``required`` column at its position. Otherwise
+    all its lines are quarantined with the names that it lacks.
+    """
+    titles = F.transform("names", lambda name: F.lower(F.regexp_replace(F.trim(name), r"\W+", "_")))
+    lacking = {name: ~holds(F.get(titles, list(types).index(name)) == name) for name in required}
+    fault = complaint("the header lacks or has moved", names_where(lacking)).alias("header_fault")
+    headers = materialize(file_headers(lines).select("file_id", "sep", fault), "headers")
+    return type_fields(split_data_lines(lines, headers), types, non_finite, required)
+
+
+def parse_by_name(lines: DataFrame, types: Mapping[str, str]) -> tuple[Screened, DataFrame]:
+    """Pick columns by their exact names in each file's own header, wherever they stand.
+
+    Gives the data lines, of which those as wide as their header and with a value of its type in
+    each picked column are accepted; and the files that lack or repeat a name, with that ``reason``.
+    """
+
+    def occurrences(name: str) -> Column:
+        return F.size("names") - F.size(F.array_remove("names", name))
+
+    lacking = complaint("the header lacks", names_where({n: occurrences(n) == 0 for n in types}))
+    doubled = complaint("the header repeats", names_where({n: occurrences(n) > 1 for n in types}))
+    file_key = [name for name in ("file_id", "file_path") if name in lines.columns]
+    headers = file_headers(lines, file_key).select(
+        *file_key,
+        "sep",
+        F.size("names").alias("width"),
+        F.array(*(F.array_position("names", n).cast("int") - 1 for n in types)).alias("places"),
+        F.nullif(F.concat_ws("; ", lacking, doubled), F.lit("")).alias("header_fault"),
+    )
+    headers = materialize(headers, "headers")
+    refused = headers.select(*file_key, F.col("header_fault").alias("reason")).dropna()
+    picked = F.transform("places", lambda place: F.get("fields", place))
+    split_lines = split_data_lines(lines, headers.drop("file_path")).withColumn("picked", picked)
+    return _screened(split_lines, Record(F.col("picked"), types, types), F.col("width")), refused
 
 
 def type_fields(
@@ -69,18 +103,7 @@ def type_fields(
     ``non_finite`` words.
     """
     record = Record(F.col("fields"), types, required, non_finite)
-    width = F.size("fields")
-    wrong_width = F.format_string(f"expected {len(types)} fields, found %d", width)
-    reason = (
-        F.when(F.isnull("sep"), NO_HEADER)
-        .when(width != len(types), wrong_width)
-        .otherwise(record.faults())
-    )
-    values = record.columns(valid=F.isnull("reason"))
-    typed = split_lines.withColumn("reason", reason).select(
-        *origin_columns(split_lines), *values, "raw_line", "reason"
-    )
-    return Screened.by(typed, F.col("reason"))
+    return _screened(split_lines, record, F.lit(len(types)))
 
 
 def parse_as_text(
@@ -177,6 +200,23 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _screened(split_lines: DataFrame, record: Record, expected_width: Column) -> Screened:
+    """Quarantine each line for its first fault: in its header, its width or its fields."""
+    width = F.size("fields")
+    wrong_width = F.format_string("expected %d fields, found %d", expected_width, width)
+    reason = F.coalesce(
+        F.when(F.isnull("sep"), NO_HEADER),
+        *({"header_fault"} & set(split_lines.columns)),
+        F.when(width != expected_width, wrong_width),
+        record.faults(),
+    )
+    values = record.columns(valid=F.isnull("reason"))
+    typed = split_lines.withColumn("reason", reason).select(
+        *origin_columns(split_lines), *values, "raw_line", "reason"
+    )
+    return Screened.by(typed, F.col("reason"))
+
+
 def _type_of(field: Column) -> Column:
     """The position in ``_INFERRED_TYPES`` of the first type that fits a non-empty field."""
     fitting = [fits(field, name, NON_FINITE_WORDS) for name in _INFERRED_TYPES]

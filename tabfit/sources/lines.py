@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.delimited import csv_fields
+from tabfit.functions.values import holds, names_where
+from tabfit.operators.frames import require_columns
 from tabfit.tables.lookup import lookup_join
 from tabfit.tables.numbering import with_position
 from tabfit.tables.workspace import materialize
@@ -20,7 +22,7 @@ LINE_TYPES = {"line_id": "bigint", "file_id": "bigint", "line_no": "bigint", "ra
 _LINE_NO_BITS = 36
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files as a line table that also has ``file_path``. Files are numbered by path.
 
     A large file is still read by many tasks. Each numbers the lines of its own block, and the
@@ -97,12 +99,23 @@ def split_data_lines(
     return matched.withColumn("fields", _fields_by_separator())
 
 
-def common_header(lines: DataFrame, sep: str = ",") -> list[str]:
-    """The column names in the header that most files have; none if no file has a header."""
-    headers = lines.where(is_header()).groupBy("raw_line").count()
-    commonest = headers.orderBy(F.desc("count"), "raw_line").limit(1)
-    row = commonest.select(csv_fields(F.col("raw_line"), sep)).first()
-    return row[0] if row else []
+def common_header(lines: DataFrame, required: Sequence[str] = (), sep: str = ",") -> list[str]:
+    """The column names in the header that most files have; none if no file has a header.
+
+    Every header must have the ``required`` columns in the same places, or an error names its file.
+    """
+    file = "file_path" if "file_path" in lines.columns else "file_id"
+    headers = lines.where(is_header()).groupBy(csv_fields(F.col("raw_line"), sep).alias("names"))
+    headers = headers.agg(F.count("*").alias("n"), F.min(file).alias("file"))
+    commonest = headers.orderBy(F.desc("n"), "file").first()
+    names = commonest.names if commonest else []
+    require_columns(names, required)
+    astray = names_where({n: ~holds(F.get("names", names.index(n)) == n) for n in required})
+    if other := headers.select("*", astray.alias("astray")).where("astray != ''").first():
+        raise ValueError(
+            f"File {other.file} lacks or has moved: {other.astray}. Found: {', '.join(other.names)}"
+        )
+    return names
 
 
 def _fields_by_separator() -> Column:

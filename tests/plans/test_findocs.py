@@ -25,3 +25,10 @@ def test_columns_are_named_by_the_header_and_stay_text(spark):
 def test_files_without_the_number_column_are_refused(spark):
     with pytest.raises(ValueError, match="Missing columns: DOCUMENT_NUMBER. Found: ID, AMOUNT"):
         jobs.extract_document_numbers(line_table(spark, ["ID,AMOUNT", "1,2.50"]))
+
+
+@pytest.mark.parametrize("header", ["ID,AMOUNT,T", "DOCUMENT_NUMBER,ID", "ID"])
+def test_one_file_with_the_column_missing_or_moved_is_named(spark, header):
+    good = ["ID,DOCUMENT_NUMBER", "1,007"]
+    with pytest.raises(ValueError, match="File 2 lacks or has moved: DOCUMENT_NUMBER"):
+        jobs.extract_document_numbers(line_table(spark, good, [header, "2,99.50"], good))

@@ -3,9 +3,9 @@ import pytest
 from tabfit.models.regression import fit_linear
 from tabfit.models.store import save_model
 from tabfit.operators.encoding import Features
-from tabfit.plans.members import jobs
+from tabfit.plans.members import jobs, sql
 from tests import brute_force
-from tests.support import Tables, assert_same_rows
+from tests.support import Tables, assert_same_rows, line_table
 
 NAMES = jobs.FEATURES.numeric
 LABEL = "yearly_amount_spent"
@@ -78,3 +78,45 @@ def test_scoring_names_the_features_that_the_files_lack(small_tables, folder):
     lines = small_tables.frame("export_lines")
     with pytest.raises(ValueError, match="Missing columns: shoe_size"):
         jobs.score_member_exports(lines, f"{folder}/model", f"{folder}/scores")
+
+
+def test_files_with_other_or_moved_columns_are_quarantined_by_name(small_tables, folder):
+    spark = small_tables.spark
+    model = jobs.fit_spending_model(small_tables.frame("shop_members"))
+    save_model(spark, model, f"{folder}/model")
+    session, app, website, years = jobs.FEATURE_TITLES
+    headers = [(session, app, website, years), (session, website, app, years), ("Shoe Size",) * 4]
+    files = [[",".join(["Id", *titles, "Spent"]), "7,1,2,3,4,"] for titles in headers]
+    lines = line_table(spark, *files)
+    scores = jobs.score_member_exports(lines, f"{folder}/model", f"{folder}/scores")
+    assert_same_rows(scores.accepted.select("file_id", "member_id"), [(1, 7)])
+    assert_same_rows(
+        scores.quarantined.select("file_id", "reason"),
+        [
+            (2, "the header lacks or has moved: time_on_app,time_on_website"),
+            (3, f"the header lacks or has moved: {','.join(NAMES)}"),
+        ],
+    )
+
+
+def test_feature_rows_match_their_sql(tables):
+    tables.assert_matches_sql(jobs.member_export_feature_rows, sql.FEATURE_ROWS)
+
+
+def test_feature_rows_follow_each_files_own_header(spark, folder):
+    titles = [*jobs.FEATURE_TITLES, jobs.LABEL_TITLE]
+    lines = line_table(
+        spark,
+        [",".join(titles), "1,2,3,4,5", "1,2,x,4,5", "1,2,3,4,5,6"],
+        [";".join(["Note", *reversed(titles)]), '"a;b";5;4;3;2;1'],
+        [",".join([titles[0], *titles[:-1]]), "1,2,3,4,5"],
+    )
+    result = jobs.assemble_member_exports(lines, folder).tables
+    assert_same_rows(result["feature_rows"], [(line, 5.0, [1.0, 2.0, 3.0, 4.0]) for line in (2, 6)])
+    reason = "the header lacks: Yearly Amount Spent; the header repeats: Avg Session Length"
+    assert_same_rows(result["refused_files"], [(3, reason)])
+    assert_same_rows(
+        result["quarantine"].select("line_id", "reason"),
+        [(3, "invalid fields: Time on Website"), (4, "expected 5 fields, found 6"), (8, reason)],
+    )
+    assert (result["input_preview"].count(), result["assembled_preview"].count()) == (1, 2)

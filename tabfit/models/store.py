@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 
 from tabfit.models.classification import PipelineClassifier
 from tabfit.models.components import PrincipalComponents
+from tabfit.models.linear_fit import Setting
 from tabfit.models.logistic import BinaryLogistic
 from tabfit.models.regression import Regressor
+from tabfit.models.sparse import SparseRegressor
 from tabfit.operators.encoding import Encoder
 from tabfit.tables.bounded import small_table
 from tabfit.tables.versions import VersionedFolder
 
-Model = Regressor | BinaryLogistic | PipelineClassifier | PrincipalComponents
+Model = Regressor | SparseRegressor | BinaryLogistic | PipelineClassifier | PrincipalComponents
 
 _KINDS = {kind.__name__: kind for kind in get_args(Model)}
 
@@ -43,6 +45,8 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     kind = _KINDS[state.pop("kind")]
     if "encoder" in state:
         state["encoder"] = Encoder(**state["encoder"])
+    if "setting" in state:
+        state["setting"] = Setting(*state["setting"])
     if kind is PipelineClassifier:
         state["pipeline"] = PipelineModel.load(f"{path}/pipeline")
     return kind(**state)

@@ -92,7 +92,7 @@ def standardize(examples: DataFrame, key: str) -> DataFrame:
     deviations = feature_profile(examples).select("feature_index", "stddev").fillna(0.0)
     entries = F.arrays_zip("feature_indices", "feature_values", "stddev")
     return (
-        _look_up_entries(examples, key, deviations, "stddev")
+        look_up_entries(examples, key, deviations, "stddev")
         .withColumn("_nonzero", F.filter(entries, lambda entry: entry["feature_values"] != 0))
         .withColumn("feature_indices", F.col("_nonzero.feature_indices"))
         .withColumn("feature_values", F.transform("_nonzero", scale))
@@ -117,24 +117,25 @@ def compact(examples: DataFrame, n_features: int, key: str) -> Compacted:
     if n_features <= _NARROW:
         return Compacted(examples, n_features, listed.withColumn("slot", F.col("feature_index")))
     slots = with_position(listed, ["feature_index"], "slot")
-    renumbered = _look_up_entries(examples, key, slots, "slot").withColumn(
+    renumbered = look_up_entries(examples, key, slots, "slot").withColumn(
         "feature_indices", F.col("slot").cast("array<int>")
     )
     return Compacted(materialize(renumbered.drop("slot"), "compacted"), slots.count(), slots)
 
 
-def _look_up_entries(examples: DataFrame, key: str, table: DataFrame, name: str) -> DataFrame:
-    """Add the array ``name``: that column of ``table`` for each of an example's indices."""
+def look_up_entries(examples: DataFrame, key: str, table: DataFrame, name: str) -> DataFrame:
+    """Add the array ``name``: that column of ``table`` for each of an example's indices, or 0."""
     size = table.agg(F.max("feature_index") + 1).first()[0] or 0
     if size <= MAX_INLINE_FEATURES:
         by_index = np.zeros(size)
         for index, value in table.select("feature_index", name).collect():
             by_index[index] = value
         lookup = array_literal(by_index)
-        return examples.withColumn(name, F.transform("feature_indices", lambda i: lookup[i]))
+        values = F.transform("feature_indices", lambda i: F.coalesce(F.get(lookup, i), F.lit(0.0)))
+        return examples.withColumn(name, values)
 
     entries = examples.select(key, F.explode("feature_indices").alias("feature_index"))
     in_order = F.sort_array(F.collect_list(F.struct("feature_index", name)))[name]
-    found = lookup_join(entries, table, ["feature_index"], key).groupBy(key)
+    found = lookup_join(entries, table, ["feature_index"], key, "left").fillna(0, name).groupBy(key)
     joined = examples.join(found.agg(in_order.alias(name)), key, "left")
     return joined.withColumn(name, F.coalesce(name, F.array()))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import array_literal
+from tabfit.models.base import SCORED
 from tabfit.models.elastic_net import fit_elastic_net, linear_fitter
 from tabfit.models.linear_fit import LinearFit, Setting
+from tabfit.models.sparse import SparseRegressor
+from tabfit.models.store import load_model, save_model
 from tabfit.models.tuning import DEFAULT_GRID, tune_elastic_net, tune_on_random_split
 from tabfit.operators.sparse import (
     compact,
@@ -19,6 +22,8 @@ from tabfit.operators.sparse import (
 from tabfit.operators.splits import FIT_VALIDATION_TEST, part, with_keyed_split
 from tabfit.plans.catalog import SPARSE_LINES
 from tabfit.plans.results import JobResult
+from tabfit.sources.forms import BAD_INPUT
+from tabfit.sources.quarantine import Screened
 from tabfit.sources.sparse import parse_sparse_lines
 from tabfit.tables.bounded import small_table
 from tabfit.tables.workspace import materialize, run_folder
@@ -30,7 +35,7 @@ def tune_on_lines(
     """Choose a setting on validation lines, refit it, and score the held-out tenth.
 
     The text is parsed once, into the table ``examples`` of ``folder``, which also holds the
-    quarantined lines.
+    quarantined lines. The result's model is the refitted winner.
     """
     stored = parse_sparse_lines(lines).store(f"{folder}/examples")
     n_features = count_features(stored.accepted)
@@ -45,16 +50,38 @@ def tune_on_lines(
             "validation": validation.table(lines.sparkSession),
             "coefficients": _coefficient_table(model, slots),
             "quarantine": stored.quarantined,
-        }
+        },
+        SparseRegressor.of_fit(model, validation.best, n_features, slots),
     )
 
 
+def score_lines(lines: DataFrame, model_folder: str, scores_folder: str) -> Screened:
+    """Score sparse lines with a stored model, into a table that replaces earlier scores.
+
+    The label may be any token, and lines may have fewer or more features than the model. A line
+    that is malformed otherwise has the ``status`` ``bad_input`` and is quarantined with a reason.
+    """
+    model = load_model(lines.sparkSession, model_folder)
+    scored = model.score(parse_sparse_lines(lines, labelled=False).lines, "line_id")
+    status = F.when(F.isnull("reason"), SCORED).otherwise(BAD_INPUT).alias("status")
+    scores = scored.drop("feature_indices", "feature_values")
+    return Screened(scores.select("*", status, *model.setting.columns())).store(scores_folder)
+
+
 def sparse_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out lines' predictions under the best of twelve settings, and that setting."""
     result = tune_on_lines(SPARSE_LINES.table(spark, data_dir), run_folder(spark, "sparse-tuning"))
     return result.tables["scored"].drop("features")
 
 
+def sparse_stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's prediction by the tuned model, which is stored in between, and its setting."""
+    lines, folder = SPARSE_LINES.table(spark, data_dir), run_folder(spark, "sparse-scores")
+    save_model(spark, tune_on_lines(lines, folder).model, f"{folder}/model")
+    scores = score_lines(lines, f"{folder}/model", f"{folder}/scores")
+    return scores.lines.select("line_id", "status", "prediction", *Setting._fields)
+
+
 def sparse_grid_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of each of the twelve settings, the best one marked."""
     result = tune_on_lines(SPARSE_LINES.table(spark, data_dir), run_folder(spark, "sparse-grid"))

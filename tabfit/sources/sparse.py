@@ -10,11 +10,12 @@ from tabfit.sources.quarantine import Screened, origin_columns
 _PAIRS_AFTER_LABEL = f"[^ ]++(?: ++{INTEGER}:{DECIMAL})*+"
 
 
-def parse_sparse_lines(lines: DataFrame) -> Screened:
+def parse_sparse_lines(lines: DataFrame, labelled: bool = True) -> Screened:
     """Parse ``raw_line`` into ``label``, ``feature_indices`` and ``feature_values``.
 
     Indices are written from 1 and strictly ascending, and come out counted from 0. Written zeros
     are kept. Blank lines and comments, which start with ``#``, are no errors and give no row.
+    Unless lines must be ``labelled``, any first token without a colon will do as a label.
     """
     text = F.trim("raw_line")
     before_colons = F.regexp_extract_all(text, F.lit(" ([^ :]++):"))
@@ -31,7 +32,8 @@ def parse_sparse_lines(lines: DataFrame) -> Screened:
     # An index beyond 32 bits has become null, and nulls sort first.
     ordered = F.sort_array(written)
     reason = (
-        F.when(F.col("label").isNull(), "the label is not a decimal")
+        F.when(F.col("label").isNull() & labelled, "the label is not a decimal")
+        .when(F.substring_index(text, " ", 1).contains(":"), "the line has no label")
         .when(~matches(text, _PAIRS_AFTER_LABEL), "a token is not index:value")
         .when(F.size(written) == 0, None)
         .when(~holds(F.get(ordered, 0) >= 1), "an index is out of range")

@@ -1,8 +1,9 @@
 from functools import cache
 
 import numpy as np
-import pytest
+from pyspark.sql import functions as F
 
+from tabfit.operators.splits import SEED
 from tabfit.plans.sparse import jobs, sql
 from tests import brute_force
 from tests.plans.checks import GRID, queries_with_sql
@@ -85,10 +86,26 @@ def test_tuning_job_delivers_vectors_and_malformed_lines(small_tables, folder):
     assert_same_rows(result.tables["quarantine"].select("line_id"), malformed)
 
 
-def test_random_validation_agrees_with_the_keyed_one(tables):
-    keyed = validation_errors(tables)
-    result = tables.run(jobs.sparse_random_validation)
-    rmse = {(r["reg_param"], r["fit_intercept"], r["elastic_net"]): r["rmse"] for r in result}
-    assert [row["rmse"] for row in result if row["is_best"]] == [min(rmse.values())]
-    n_validation = len(examples_of(tables).part(72, 90)[1])
-    assert rmse == pytest.approx(keyed, rel=5 / np.sqrt(n_validation))
+def test_random_validation_matches_exact_fits_on_the_same_draw(tables):
+    x, y = examples_of(tables).part(0, 90)
+    draws = tables.spark.range(len(y), numPartitions=1).select(F.rand(SEED)).collect()
+    fit = np.ravel(draws) < 0.8
+    rmse = {s: brute_force.ElasticNet(x[fit], y[fit], *s).rmse(x[~fit], y[~fit]) for s in GRID}
+    expected = [(*setting, error, error == min(rmse.values())) for setting, error in rmse.items()]
+    assert_same_rows(tables.run(jobs.sparse_random_validation), expected, 1e-4)
+
+
+def test_the_stored_winner_scores_every_line_whatever_its_label(tables):
+    examples, rmse = examples_of(tables), validation_errors(tables)
+    best = min(rmse, key=rmse.get)
+    model = brute_force.ElasticNet(*examples.part(0, 90), *best)
+    expected = []
+    for row in tables.rows("sparse_lines"):
+        label, _, pairs = row["raw_line"].strip(" ").partition(" ")
+        if parsed := ":" not in label and brute_force.parse_sparse(f"0 {pairs}"):
+            outcome = "scored", model.predict([parsed[1].get(no, 0.0) for no in examples.written])
+        else:
+            outcome = "bad_input", None
+        if label[:1] not in ("", "#"):
+            expected.append((row["line_id"], *outcome, *best))
+    assert_same_rows(tables.run(jobs.sparse_stored_model_scores), expected, 1e-8)

@@ -50,11 +50,10 @@ def option(flag: str, **settings) -> Option:
 
 DATASETS = {dataset.name: dataset for dataset in TYPED_DATASETS}
 
-SEP = option("--sep", default=",", help="the CSV separator")
 TABLE_INPUT = (
     option("--format", choices=["csv", "parquet"], default="csv"),
     option("--mode", choices=["FAILFAST", "DROPMALFORMED", "PERMISSIVE"], default="FAILFAST"),
-    SEP,
+    option("--sep", default=",", help="the CSV separator"),
 )
 DATASET_INPUT = (
     *TABLE_INPUT,
@@ -63,6 +62,7 @@ DATASET_INPUT = (
 LINE_INPUT = option("--format", choices=["text", "parquet"], default="text")
 DATASET = option("--dataset", choices=DATASETS, required=True)
 MODEL = option("--model", required=True, help="the model folder that a training job wrote")
+WEIGHTS = option("--weights", type=float, nargs=2, default=[70, 30], metavar=("TRAIN", "TEST"))
 STRICT = option("--strict", action="store_true", help="fail on a bad line")
 
 

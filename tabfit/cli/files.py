@@ -12,6 +12,7 @@ from tabfit.cli.commands import (
     LINE_INPUT,
     STRICT,
     TABLE_INPUT,
+    WEIGHTS,
     Commands,
     Tables,
     both_sides,
@@ -64,7 +65,7 @@ def describe(spark: SparkSession, args: Namespace) -> Tables:
     *DATASET_INPUT,
     DATASET,
     option("--keys", nargs="+", help="by default the data set's id"),
-    option("--weights", type=float, nargs=2, default=[70, 30], metavar=("TRAIN", "TEST")),
+    WEIGHTS,
     option("--seed", type=int, default=SEED),
 )
 def split(spark: SparkSession, args: Namespace) -> Tables:

@@ -9,12 +9,12 @@ from tabfit.cli.commands import (
     DATASETS,
     LINE_INPUT,
     MODEL,
-    SEP,
     Commands,
     Tables,
     both_sides,
     option,
 )
+from tabfit.functions.parsing import NON_FINITE_WORDS
 from tabfit.models.store import load_model
 from tabfit.operators.profiling import numeric_columns
 from tabfit.plans.bank.problem import FULL_FORM, SHORT_FORM
@@ -27,10 +27,9 @@ from tabfit.plans.passengers.problems import PASSENGER_FORM
 from tabfit.plans.passengers.survival import track_survival_confusion
 from tabfit.plans.requests.jobs import FORMS
 from tabfit.sources.datasets import stream_parquet
-from tabfit.sources.forms import stream_typed_lines
 from tabfit.streaming.ingest import ingest_csv_files
 from tabfit.streaming.monitoring import track_profile
-from tabfit.streaming.requests import answer_stream, count_rejects
+from tabfit.streaming.requests import answer_stream, answer_typed_files, count_rejects
 from tabfit.streaming.runs import StreamRun
 
 commands = Commands()
@@ -44,22 +43,21 @@ FORMS_BY_NAME = {
 }
 
 
-@commands.job(DATASET, SEP, INTERVAL)
+@commands.job(DATASET, INTERVAL)
 def ingest_files(spark: SparkSession, args: Namespace) -> Tables:
-    """Append CSV files to a typed table as they arrive."""
+    """Append comma- and semicolon-separated files to a typed table as they arrive."""
     types = DATASETS[args.dataset].types
-    return both_sides(ingest_csv_files(spark, args.input, types, _run(args), args.sep))
+    return both_sides(ingest_csv_files(spark, args.input, types, _run(args), NON_FINITE_WORDS))
 
 
 @commands.job(LINE_INPUT, MODEL, option("--form", choices=FORMS_BY_NAME, required=True), INTERVAL)
 def answer_requests(spark: SparkSession, args: Namespace) -> Tables:
     """Answer typed requests with a stored model as they arrive."""
-    form = FORMS_BY_NAME[args.form]
-    if args.format == "parquet":
-        requests = stream_parquet(spark, args.input, SCORE_REQUESTS.schema)
-    else:
-        requests = stream_typed_lines(spark, args.input, form.model_name)
-    return both_sides(answer_stream(requests, form, load_model(spark, args.model), _run(args)))
+    form, model = FORMS_BY_NAME[args.form], load_model(spark, args.model)
+    if args.format == "text":
+        return both_sides(answer_typed_files(spark, args.input, form, model, _run(args)))
+    requests = stream_parquet(spark, args.input, SCORE_REQUESTS.schema)
+    return both_sides(answer_stream(requests, form, model, _run(args)))
 
 
 @commands.job(INTERVAL)

@@ -13,6 +13,7 @@ from tabfit.cli.commands import (
     MODEL,
     STRICT,
     TABLE_INPUT,
+    WEIGHTS,
     Commands,
     Option,
     Tables,
@@ -26,8 +27,9 @@ from tabfit.models.perceptron import SHALLOW_NETWORK, Network, fit_perceptron
 from tabfit.models.problem import Problem
 from tabfit.models.store import load_model
 from tabfit.operators.encoding import Features
+from tabfit.operators.splits import SEED
 from tabfit.plans import catalog
-from tabfit.plans.bank import logistic, perceptron
+from tabfit.plans.bank import keyless, logistic, perceptron
 from tabfit.plans.bank.problem import FEATURES, SHORT_FEATURES
 from tabfit.plans.cells.jobs import N_COMPONENTS, reduce_cell_files
 from tabfit.plans.holdout import classify_holdout, regress_holdout
@@ -36,13 +38,16 @@ from tabfit.plans.housing.problem import HOME_VALUE
 from tabfit.plans.housing.valuation import evaluate_valuation
 from tabfit.plans.members import jobs as members
 from tabfit.plans.passengers.survival import evaluate_survival
+from tabfit.plans.passengers.travel import regress_fares_on_cabins
 from tabfit.plans.results import JobResult
-from tabfit.plans.sparse.jobs import tune_on_lines
+from tabfit.plans.sparse.jobs import score_lines, tune_on_lines
 
 commands = Commands()
 
+SPLIT = (WEIGHTS, option("--split-seed", type=int, default=SEED))
 COLUMNS = (
-    option("--key", required=True, help="the column by which rows are split 70/30"),
+    *SPLIT,
+    option("--key", help="the column by which rows are split; by default each row on its own"),
     option("--label", required=True, help="the column to predict"),
     option("--categorical", nargs="+", default=(), help="the features to one-hot encode"),
     option("--numeric", nargs="+", default=(), help="the numeric and boolean features"),
@@ -96,6 +101,14 @@ def bank_logistic(spark: SparkSession, args: Namespace) -> Tables:
     return logistic.evaluate_logistic(contacts, features).publish(spark, args.output)
 
 
+@commands.job(*DATASET_INPUT, *SPLIT)
+def bank_keyless(spark: SparkSession, args: Namespace) -> Tables:
+    """Train and test the short form's model on calls without an id, split row by row."""
+    calls = input_table(spark, args, catalog.BANK_CONTACTS)
+    problem = _with_split(keyless.KEYLESS_SUBSCRIPTION, args)
+    return keyless.evaluate_keyless(calls, problem).publish(spark, args.output)
+
+
 @commands.job(
     *DATASET_INPUT,
     *_network_options(perceptron.DEEP_NETWORK),
@@ -129,6 +142,13 @@ def passenger_survival(spark: SparkSession, args: Namespace) -> Tables:
     return evaluate_survival(passengers).publish(spark, args.output)
 
 
+@commands.job(*DATASET_INPUT)
+def cabin_fares(spark: SparkSession, args: Namespace) -> Tables:
+    """Train and test a regularized fare model with one feature for every cabin."""
+    terms = regress_fares_on_cabins(input_table(spark, args, catalog.PASSENGERS))
+    return JobResult({"coefficients": terms}).publish(spark, args.output)
+
+
 @commands.job(*DATASET_INPUT, option("--features", nargs="+", default=HOME_VALUE.features.numeric))
 def housing_regression(spark: SparkSession, args: Namespace) -> Tables:
     """Profile census tracts, then train and test the linear model of home value."""
@@ -162,6 +182,13 @@ def member_scores(spark: SparkSession, args: Namespace) -> Tables:
     return both_sides(members.score_member_exports(lines, args.model, args.output))
 
 
+@commands.job(LINE_INPUT)
+def member_features(spark: SparkSession, args: Namespace) -> Tables:
+    """Assemble feature vectors from exported member files, picking columns by header name."""
+    result = members.assemble_member_exports(input_lines(spark, args), args.output)
+    return result.publish(spark, args.output)
+
+
 @commands.job(LINE_INPUT, STRICT, option("--components", type=int, default=N_COMPONENTS))
 def cell_pca(spark: SparkSession, args: Namespace) -> Tables:
     """Reduce files of tissue samples to their principal components."""
@@ -175,8 +202,19 @@ def sparse_tuning(spark: SparkSession, args: Namespace) -> Tables:
     return tune_on_lines(input_lines(spark, args), args.output).publish(spark, args.output)
 
 
+@commands.job(LINE_INPUT, MODEL)
+def sparse_scores(spark: SparkSession, args: Namespace) -> Tables:
+    """Score files of sparse examples with the model that sparse-tuning stored."""
+    return both_sides(score_lines(input_lines(spark, args), args.model, args.output))
+
+
 def _problem(args: Namespace) -> Problem:
-    return Problem(args.key, args.label, Features(tuple(args.categorical), tuple(args.numeric)))
+    features = Features(tuple(args.categorical), tuple(args.numeric))
+    return _with_split(Problem(args.key, args.label, features), args)
+
+
+def _with_split(problem: Problem, args: Namespace) -> Problem:
+    return replace(problem, weights=tuple(args.weights), seed=args.split_seed)
 
 
 def _network(args: Namespace) -> Network:

@@ -1,19 +1,26 @@
-"""Loading CSV files into a typed table as they arrive."""
+"""Loading text and CSV files into a typed table as they arrive."""
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.sources.datasets import FILES_PER_BATCH
-from tabfit.sources.exports import NO_HEADER, type_fields
-from tabfit.sources.lines import LINE_TYPES, file_headers, split_data_lines
+from tabfit.sources.exports import NO_HEADER, parse_export, type_fields
+from tabfit.sources.lines import LINE_TYPES, is_header, read_lines, separator_of, split_data_lines
 from tabfit.sources.quarantine import Screened
-from tabfit.sources.readers import CSV_OPTIONS, schema_of
+from tabfit.sources.readers import schema_of
 from tabfit.streaming.runs import StreamRun
+from tabfit.streaming.upsert import LatestRows
+from tabfit.tables.bounded import small_table
 from tabfit.tables.versions import VersionedTable
+from tabfit.tables.workspace import Scratch
 
 WAITING = "waiting"
+# What is known of a file as of a batch: its separator, or else the batches where its lines wait.
+_FILE_TYPES = {"file_id": "bigint", "sep": "string", "waits_in": "array<bigint>", "batch": "bigint"}
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_lines(
@@ -22,20 +29,31 @@ def ingest_lines(
     """Append a streamed line table to the table ``rows`` under a declared schema.
 
     A line needs its file's header for the separator, and a file may be spread over batches in any
-    order. So the separators are stored too, and a line whose header has not come yet is stored as
-    ``waiting`` and offered to the next batch, instead of being held in streaming state.
+    order. So the table ``files`` keeps the separators. A line whose header has not come yet is
+    stored once, as ``waiting``, and is read again only by the batch that brings the header.
     """
     stored = schema_of({**LINE_TYPES, **types, "reason": "string", "outcome": "string"})
+    files = LatestRows(run.path("files"), schema_of(_FILE_TYPES), "file_id", ["batch"])
     is_waiting = F.col("outcome") == WAITING
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         rows = VersionedTable(batch.sparkSession, run.path("rows"))
-        previous = rows.read(stored, since=batch_id - 1, before=batch_id)
-        pending = batch.union(previous.where(is_waiting).select(batch.columns))
-        separators = _learn_separators(batch, batch_id, run.path("separators"))
-        typed = type_fields(split_data_lines(pending, separators, how="left"), types, non_finite)
-        outcome = F.when(F.col("reason") == NO_HEADER, WAITING).otherwise(F.col("outcome"))
-        rows.publish(typed.lines.withColumn("outcome", outcome), batch_id, partition_by=["outcome"])
+        with Scratch(batch.sparkSession) as scratch:
+            present = scratch.store(_files_in(batch, files), "files")
+            released = present.where(F.isnotnull("sep") & F.isnotnull("waits_in"))
+            earlier = released.select(F.explode("waits_in")).distinct().collect()
+            waited = rows.read_versions(stored, [number for (number,) in earlier]).where(is_waiting)
+            pending = batch.union(waited.join(released, "file_id", "semi").select(batch.columns))
+            split_lines = split_data_lines(pending, present.select("file_id", "sep"), how="left")
+            typed = type_fields(split_lines, types, non_finite).lines
+            outcome = F.when(F.col("reason") == NO_HEADER, WAITING).otherwise(F.col("outcome"))
+            rows.publish(typed.withColumn("outcome", outcome), batch_id, partition_by=["outcome"])
+
+            # The files are updated last, so that a batch that is run again finds them as before.
+            now = F.lit(batch_id).cast("bigint")
+            with_this = F.array_append(F.coalesce("waits_in", F.array()), now)
+            waits_in = F.when(F.isnull("sep"), with_this)
+            files.upsert(present.withColumns({"waits_in": waits_in, "batch": now}), batch_id)
 
     run.for_each_batch(lines.select(*LINE_TYPES), ingest_batch)
     table = VersionedTable(lines.sparkSession, run.path("rows"))
@@ -43,27 +61,48 @@ def ingest_lines(
 
 
 def ingest_csv_files(
-    spark: SparkSession, path: str, types: Mapping[str, str], run: StreamRun, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    run: StreamRun,
+    non_finite: Collection[str] = (),
 ) -> Screened:
-    """Append the CSV files that arrive in a folder, all with one separator, to the table ``rows``.
+    """Append arriving CSV files, each with its own separator, to the table ``rows``."""
+    return append_files(spark, path, lambda new: parse_export(new, types, non_finite), run, "rows")
+
 
-    This uses Spark's CSV reader, which knows a bad line's file and text but not its number.
+def append_files(
+    spark: SparkSession,
+    path: str,
+    screen: Callable[[DataFrame], Screened],
+    run: StreamRun,
+    name: str,
+) -> Screened:
+    """Append what ``screen`` makes of the lines of arriving text files to the table ``name``.
+
+    Only the files' names are streamed, at most ``FILES_PER_BATCH`` at a time. They are then read as
+    a line table, large ones by many tasks, and each line keeps its ``file_path`` and ``line_no``.
     """
-    arriving = spark.readStream.options(**CSV_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH).csv(
-        path,
-        schema_of({**types, "raw_line": "string"}),
-        sep=sep,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="raw_line",
-    )
-    located = arriving.select(F.col("_metadata.file_path").alias("file_path"), "*")
-    reason = F.when(F.col("raw_line").isNotNull(), "the line does not fit the schema")
-    return run.append(Screened.by(located, reason), "rows")
-
-
-def _learn_separators(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store the separators of the files that are new in this batch; return those of all files."""
-    table = VersionedTable(batch.sparkSession, path)
-    arrived = file_headers(batch).drop("names")
-    known = table.read(arrived.schema, before=batch_id)
-    return known.union(table.publish(arrived.join(known, "file_id", "left_anti"), batch_id))
+
+    def screened(lines: DataFrame) -> DataFrame:
+        return screen(lines).lines.drop("line_id", "file_id")
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
+        if patterns:
+            table = VersionedTable(batch.sparkSession, run.path(name))
+            table.publish(screened(read_lines(batch.sparkSession, patterns)), batch_id, ["outcome"])
+
+    listing = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    run.for_each_batch(listing.load(path, "binaryFile", _LISTING).select("path"), append_batch)
+    no_lines = small_table(spark, [], schema_of({**LINE_TYPES, "file_path": "string"}))
+    return Screened(VersionedTable(spark, run.path(name)).read(screened(no_lines).schema))
+
+
+def _files_in(batch: DataFrame, files: LatestRows) -> DataFrame:
+    """What is known of the batch's files, with the separators of the headers that it brings."""
+    header = F.min_by("raw_line", F.when(is_header(), F.col("line_id")))
+    arrived = batch.groupBy("file_id").agg(header.alias("header"))
+    sep = F.coalesce("sep", F.when(F.isnotnull("header"), separator_of(F.col("header"))))
+    known = files.read(batch.sparkSession)
+    return arrived.join(known, "file_id", "left").withColumn("sep", sep).drop("header")

@@ -4,13 +4,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
 from tabfit.models.base import TabularModel
 from tabfit.sources.forms import OK, UNKNOWN_MODEL, Form, validate_requests
 from tabfit.sources.quarantine import Screened
+from tabfit.streaming.ingest import append_files
 from tabfit.streaming.runs import StreamRun
 
 
@@ -31,9 +32,27 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 
 def answer_stream(requests: DataFrame, form: Form, model: TabularModel, run: StreamRun) -> Screened:
-    """Answer each request to the form's model once, into the table ``answers``."""
-    answers = answer_requests(first_deliveries(form.addressed(requests)), form, model)
-    return run.with_state_on_disk().append(answers, "answers")
+    """Answer each request to the form's model once, into the table ``answers``.
+
+    Lines are scored where they are read, so only the text of refused ones is shuffled.
+    """
+    answers = answer_requests(form.addressed(requests), form, model)
+    return run.with_state_on_disk().append(Screened(first_deliveries(answers.lines)), "answers")
+
+
+def answer_typed_files(
+    spark: SparkSession, path: str, form: Form, model: TabularModel, run: StreamRun
+) -> Screened:
+    """Answer every line of the text files that arrive at ``path``, into the table ``answers``.
+
+    A request is known by its ``file_path`` and ``line_no``, so equal lines each get an answer and
+    no state is needed. ``request`` keeps the text.
+    """
+
+    def answer(lines: DataFrame) -> Screened:
+        return answer_requests(lines.withColumn("request", F.col("raw_line")), form, model)
+
+    return append_files(spark, path, answer, run, "answers")
 
 
 def count_rejects(requests: DataFrame, forms: Sequence[Form], run: StreamRun) -> DataFrame:

@@ -8,7 +8,7 @@ retention rules.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +85,15 @@ class VersionedTable(VersionedFolder):
         """The rows of the versions in that range together, possibly none."""
         versions = self.versions(since).items()
         paths = [path for number, path in versions if before is None or number < before]
-        return self._rows(paths, schema) if paths else small_table(self.spark, [], schema)
+        return self._rows(paths, schema)
+
+    def read_versions(self, schema: StructType, numbers: Collection[int]) -> DataFrame:
+        """The rows of exactly these committed versions together."""
+        versions = self.versions(since=min(numbers)) if numbers else {}
+        return self._rows([versions[number] for number in numbers], schema)
 
     def _rows(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).drop("table_version")

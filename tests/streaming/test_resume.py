@@ -132,14 +132,37 @@ def test_lines_wait_for_a_header_that_comes_in_a_later_batch(spark, tmp_path):
     assert_same_rows(ingested.quarantined, [(6, 2, 3, "invalid fields: n", "x,d")])
 
 
-def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
+def test_waiting_lines_are_stored_once_and_read_again_only_for_their_header(spark, tmp_path):
+    header, early, other_header, *others = line_rows(["n", "0"], ["n", "1", "2"])
+    inbox, types = Inbox(spark, tmp_path, LINE_SCHEMA), {"n": "int"}
+    ingest_lines(inbox.deliver(early, other_header), types, inbox.run)
+    rows = Path(inbox.run.path("rows"))
+    (waiting,) = rows.glob("*/outcome=waiting/*.parquet")
+    content = waiting.read_bytes()
+    # The file is damaged on purpose, so that any batch that read it would fail.
+    waiting.write_bytes(bytes(len(content)))
+    for line in others:
+        ingest_lines(inbox.deliver(line), types, inbox.run)
+    waiting.write_bytes(content)
+    ingest_lines(inbox.deliver(header), types, inbox.run)
+    inbox.forget_last_commit()
+    ingested = ingest_lines(inbox.deliver(), types, inbox.run)
+    assert_same_rows(ingested.accepted.select("n"), [(0,), (1,), (2,)])
+    assert list(rows.glob("*/outcome=waiting/*.parquet")) == [waiting]
+
+
+def test_arriving_csv_files_are_loaded_once_each_by_its_own_separator(spark, tmp_path):
     arrivals, run = tmp_path / "csv", StreamRun(str(tmp_path / "run"))
     arrivals.mkdir()
-    for name, text in (("a.csv", 'n,word\n1,"a,a"\nx,b\n'), ("b.csv", "n,word\n3,c\n4,d,extra\n")):
+    files = {"a.csv": 'n,word\n1,"a,a"\n 2,b\n', "b [1].csv": "n;word\n3;c,c\n4;d;extra\n"}
+    for name, text in files.items():
         (arrivals / name).write_text(text)
         ingested = ingest_csv_files(spark, str(arrivals), {"n": "int", "word": "string"}, run)
-    assert_same_rows(ingested.accepted.drop("file_path"), [(1, "a,a"), (3, "c")])
-    assert_same_rows(ingested.quarantined.select("raw_line"), [("x,b",), ("4,d,extra",)])
+    assert_same_rows(ingested.accepted.drop("file_path"), [(2, 1, "a,a"), (2, 3, "c,c")])
+    assert_same_rows(
+        ingested.quarantined.drop("file_path"),
+        [(3, "invalid fields: n", " 2,b"), (3, "expected 2 fields, found 3", "4;d;extra")],
+    )
 
 
 def test_a_failing_batch_stops_the_run_and_is_reported(spark, tmp_path):

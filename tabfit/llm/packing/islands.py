@@ -75,7 +75,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
-    return sequences.select("sequence_id", ids, "pieces.offset").toDF("sequence_id", "ids", "offsets")
+    offsets = F.col("pieces.offset")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets.alias("offsets"))
 
 
 def _best_packings(shards: DataFrame, capacity: int, search: Search) -> DataFrame:

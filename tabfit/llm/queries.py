@@ -121,7 +121,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces, with a checksum for their ids. The folder defaults to ``TOKENIZER_DIR``."""
+    """The packed pieces, with checksums for ids. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

@@ -25,7 +25,7 @@ def brute_force(rows, threshold):
     ids = [row[0] for row in rows]
     n_links = np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
     groups = smallest_reachable(ids, links)
-    return [(i, n, group, i is not None and i == group) for i, n, group in zip(ids, n_links, groups)]
+    return [(i, n, root, i is not None and i == root) for i, n, root in zip(ids, n_links, groups)]
 
 
 def test_links_match_brute_force_through_tables_and_tiles(spark):

@@ -92,7 +92,8 @@ def test_the_byte_index_finds_each_close_pair_once(spark, crowd, radius, max_sha
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     original = prose(0, 1500)
     edits = [f"{original} {prose(n, n)}" for n in range(1, 12)]
-    rows = [*enumerate([*edits, original, "TWO words", "two\nwords"]), *odd_rows(100), (None, "one")]
+    rows = [*enumerate([*edits, original, "TWO words", "two\nwords"])]
+    rows += [*odd_rows(100), (None, "one")]
     docs, expected = table(spark, rows), shingle_groups(rows)
     assert len({fingerprint for _, fingerprint, group in expected if group == 0}) > 1
     assert_same_rows(near_copy_groups(docs), expected)

@@ -85,7 +85,7 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     cycle = prose(0, 40, "klmnopqrstuvw").split()
     texts = [" ".join(cycle[n % 40 :] + cycle * 2).title() for n in range(400)]
     shuffled = random.Random(0).sample(cycle, 40)
-    rows = [(-1, " ".join(cycle)), (-2, " ".join(shuffled)), (-3, f"unseen {'x' * 40}a {'x' * 40}b")]
+    rows = [(-1, " ".join(cycle)), (-2, " ".join(shuffled)), (-3, f"new {'x' * 40}a {'x' * 40}b")]
     rows += [(500, "x" * 40 + "A"), *enumerate(texts), *odd_rows(1000)]
     scores = score_documents(table(spark, rows), F.col("doc_id") < 0, max_listed_words=100)
     assert_same_rows(scores.select(*COUNTED), counted(rows, lambda doc_id: (doc_id or 0) < 0))

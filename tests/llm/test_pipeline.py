@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabfit.llm import queries
-from tabfit.tables.bounded import small_table
 from tabfit.tables.workspace import materialize
 from tests.llm.corpus import odd_rows, prose, table
 
@@ -40,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     passage = prose(500, 150, "klmnop")
     texts |= {200: texts[1].replace("a", "A"), 201: passage}
     texts |= {202: f"{prose(202, 200)}<{passage}", 203: f"{passage}>{prose(203, 200)}"}
-    labels = small_table(spark, [(n, int(n % 4 == 0)) for n in range(100)], "doc_id long, toxic int")
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")
     docs = table(spark, [*texts.items(), *odd_rows(300)]).withColumns(
         {"source": F.nullif(F.col("doc_id") % 3, F.lit(0)).cast("string"), "n_chars": F.lit(-1)}

@@ -2,6 +2,7 @@ import re
 
 from tabfit.llm.queries import URL_RULES, url_verdicts
 from tabfit.llm.url_filter import filter_urls
+from tabfit.tables.bounded import small_table
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
@@ -54,7 +55,7 @@ def test_blocks_reach_aliases_but_not_those_that_a_rule_allows(spark):
         "http://good.test/": (canonical("http://bad.test/y"), "allow"),
         "http://tie.test/": (None, "allow"),
         "https://short.test": (None, "block"),
-        "http://a.test/5": (f"<!-- {canonical('/1')} --><script>{canonical('/1')}</script>", "allow"),
+        "http://a.test/5": ("<!-- {0} --><script>{0}</script>".format(canonical("/1")), "allow"),
         "http://a.test/6": (canonical("http://[broken") + canonical("/5"), "allow"),
         "http://a.test/1?page=2": ('<a href="http://bad.test/">canonical</a>', "allow"),
         None: (canonical("http://bad.test/"), "allow"),
@@ -65,7 +66,7 @@ def test_blocks_reach_aliases_but_not_those_that_a_rule_allows(spark):
     verdicts = filter_urls(
         table(spark, [(0, url, page) for url, (page, _) in pages.items()], PAGES),
         table(spark, rules, RULES),
-        table(spark, [*hops, (None, None)], "url string, goal string").selectExpr("url", "goal target"),
+        small_table(spark, [*hops, (None, None)], "url string, target string"),
     )
     expected = [(url, verdict) for url, (_, verdict) in pages.items()]
     assert_same_rows(verdicts.select("url", "verdict"), expected)

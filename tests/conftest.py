@@ -57,6 +57,12 @@ def small_tables(spark: SparkSession) -> Tables:
     return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def medium_tables(spark: SparkSession) -> Tables:
+    """Tables with enough rows for a network of several layers to learn from."""
+    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -15,7 +15,7 @@ from tabfit.tables.bounded import collect_at_most
 UNDETERMINED = "und"
 # With the default 2^17 buckets, the matrix of this many languages takes 134 MB.
 MAX_LANGUAGES = 256
-_CHUNK_BYTES = 2**17
+_BLOCK_CHARACTERS = 2**16
 # The odd number nearest to 2^32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B9)
 
@@ -30,23 +30,28 @@ class Ngrams:
     longest: int = 4
     bits: int = 17
 
-    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts as a sparse matrix (buckets, row offsets), and which of them have a letter."""
+    def of(self, texts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The texts as blocks of a sparse matrix: which texts, where each starts, and the buckets.
+
+        A long text goes on over several blocks.
+        """
         padding = " " * self.longest
         padded = [f" {text.decode(errors='replace').lower()}{padding}" for text in texts]
-        characters = np.frombuffer("".join([*padded, padding]).encode("utf-32-le"), "<U1")
-        is_letter = np.strings.isalpha(characters)
-        codes = characters.view("<u4") * is_letter
-        starts = offsets(list(map(len, padded)))
-        size = starts[-1]
-        near_letter = is_letter[:size] | is_letter[1 : size + 1]
-        buckets = np.empty((size, self.longest), np.intp)
-        hashes = np.ones(size, np.uint32)
-        for ahead in range(self.longest):
-            hashes = (hashes ^ (hashes >> 15) ^ codes[ahead : size + ahead]) * _GOLDEN
-            buckets[:, ahead] = (hashes >> (32 - self.bits)) * near_letter
-        has_letter = np.logical_or.reduceat(is_letter, starts[:-1])
-        return buckets.ravel(), starts * self.longest, has_letter
+        joined, starts = "".join([*padded, padding]), offsets(list(map(len, padded)))
+        for start in range(0, starts[-1], _BLOCK_CHARACTERS):
+            size = min(_BLOCK_CHARACTERS, starts[-1] - start)
+            block = joined[start : start + size + self.longest].encode("utf-32-le")
+            is_letter = np.strings.isalpha(np.frombuffer(block, "<U1"))
+            codes = np.frombuffer(block, "<u4") * is_letter
+            near_letter = is_letter[:size] | is_letter[1 : size + 1]
+            buckets = np.empty((size, self.longest), np.intp)
+            hashes = np.ones(size, np.uint32)
+            for ahead in range(self.longest):
+                hashes = (hashes ^ (hashes >> 15) ^ codes[ahead : size + ahead]) * _GOLDEN
+                buckets[:, ahead] = np.maximum(hashes >> (32 - self.bits), 1) * near_letter
+            first, last = np.searchsorted(starts, [start, start + size - 1], "right") - 1
+            within = np.maximum(starts[first : last + 1] - start, 0)
+            yield slice(first, last + 1), within * self.longest, buckets.ravel()
 
 
 @dataclass(frozen=True)
@@ -70,15 +75,17 @@ class LanguageIdentifier:
         ngrams, log_priors, names = self.ngrams, self.log_priors, [*self.languages, UNDETERMINED]
 
         def classify(texts: list[bytes]) -> pa.Array:
-            buckets, starts, has_letter = ngrams.of(texts)
-            sums = [np.add.reduceat(row.take(buckets), starts[:-1]) for row in matrix.value]
-            joint = np.column_stack(sums) + log_priors
+            joint, has_letter = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
+            for rows, starts, buckets in ngrams.of(texts):
+                has_letter[rows] |= np.maximum.reduceat(buckets, starts) > 0
+                for language, weights in enumerate(matrix.value):
+                    joint[rows, language] += np.add.reduceat(weights.take(buckets), starts)
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             best = np.where(has_letter, joint.argmax(axis=1), len(names) - 1)
             fields = [pa.array(names).take(best), posterior * has_letter]
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
-        result = per_text(classify, "lang_pred string, score double", _CHUNK_BYTES)(utf8())
+        result = per_text(classify, "lang_pred string, score double")(utf8())
         return docs.withColumns({name: result[name] for name in ("lang_pred", "score")})
 
 
@@ -98,9 +105,9 @@ def fit_language_identifier(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
-                parts = chunks(batch.filter(pc.equal(batch["lang"], lang)), "text", _CHUNK_BYTES)
-                grams = (ngrams.of(part["text"].to_pylist())[0] for part in parts)
-                counts = sum(np.bincount(buckets, minlength=width) for buckets in grams)
+                parts = chunks(batch.filter(pc.equal(batch["lang"], lang)), "text")
+                blocks = (block for part in parts for block in ngrams.of(part["text"].to_pylist()))
+                counts = sum(np.bincount(buckets, minlength=width) for _, _, buckets in blocks)
                 seen = np.flatnonzero(counts)
                 cells = languages.index(lang) * width + seen
                 yield pa.record_batch({"cell": cells, "n": counts[seen]})

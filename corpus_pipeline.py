@@ -18,9 +18,8 @@ from tabfit.tables.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the folder's ``labels`` does not find toxic."""
-    model = queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels"))
-    scored = model.score(_boxed(docs, "text"))
+    """Keep the documents that a model of the folder's labelled ones does not find toxic."""
+    scored = queries.toxicity_model(spark, sf_dir).score(_boxed(docs, "text"))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("document.*")
 
 

@@ -73,8 +73,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic spans, by a model that never saw the held-out fifth."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = toxicity_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(5, 0), "score", predicted, "toxic_spans")
 
@@ -115,8 +114,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model of all labels but those of the held-out fifth of the documents."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's labelled documents, without the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_toxicity(docs, labels.where(~_held_out(5, 0)))
 
 

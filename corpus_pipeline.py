@@ -38,7 +38,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if "n_chars" in docs.columns:
         n_chars = F.when(is_whole, F.col("document.n_chars")).otherwise(F.length("kept_text"))
         document = document.withField("n_chars", n_chars)
-    return cut.select(F.inline(F.when(is_whole | (F.col("kept_text") != ""), F.array(document))))
+    first_span = F.get("removed_spans", 0)
+    has_rest = is_whole | (first_span["end"] - first_span["start"] < F.octet_length("text"))
+    return cut.where(has_rest).select(document.alias("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Tokenizing documents, and cutting those that are longer than a sequence."""
 
+import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,12 @@ from tokenizers import Tokenizer
 from tabfit.llm.texts import chunks, offsets
 
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 2**22
-_MAX_REMEMBERED_WORDS = 2**19
+_CHUNK_BYTES = 2**21
+# Within this much text, each distinct word is tokenized once.
+_SHARED_BYTES = 2**25
 _WORDS_PER_CALL = 256
+# A last letter beyond Latin-1 may be normalized to a mark, which would join the punctuation.
+_STEM = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿ]$"
 
 
 def token_pieces(
@@ -29,18 +34,21 @@ def token_pieces(
     its own pieces.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library that the caller can read. For one
-    that drops white space and never merges across it, ``by_word`` gives the same ids much sooner.
+    that drops white space, parts letters from punctuation and marks the ends of words, ``by_word``
+    gives the same ids much sooner.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
     end = np.array(end_id, _ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        kind, encoder = _WordEncoder if by_word else _Encoder, None
         for batch in batches:
-            encoder = encoder or _Encoder(Tokenizer.from_buffer(definition.value))
-            for part in chunks(batch, "text", _CHUNK_BYTES):
-                encoded = (encoder.by_word if by_word else encoder.whole)(part["text"])
-                yield _cut(part["doc_id"], [ids + end for ids in encoded], capacity)
+            encoder = encoder or kind(Tokenizer.from_buffer(definition.value))
+            for rows in chunks(batch, "text", _SHARED_BYTES):
+                parts = list(chunks(rows, "text", _CHUNK_BYTES))
+                for part, encoded in zip(parts, encoder.encode([part["text"] for part in parts])):
+                    yield _cut(part["doc_id"], [ids + end for ids in encoded], capacity)
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     doc_id = texts.select("doc_id").schema.toDDL()
@@ -48,37 +56,67 @@ def token_pieces(
 
 
 class _Encoder:
-    """Turns texts into the bytes of their ids."""
+    """Turns chunks of texts into the bytes of each text's ids."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._remembered: dict[str, bytes] = {}
-
-    def whole(self, texts: pa.Array) -> list[bytes]:
-        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-    def by_word(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        new = [word for word in distinct if word not in self._remembered]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._remembered[word] for word in distinct], pa.binary())
-        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        cuts = offsets(lengths * _ID.itemsize).tolist()
-        self._remembered.update((word, ids[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
+    def encode(self, parts: list[pa.Array]) -> Iterator[list[bytes]]:
+        for texts in parts:
+            yield [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+
+class _WordEncoder(_Encoder):
+    """Asks the tokenizer about each distinct word only once, without its final punctuation."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, parts: list[pa.Array]) -> Iterator[list[bytes]]:
+        split = map(pc.ascii_split_whitespace, parts)
+        coded = [(words.offsets, words.flatten().dictionary_encode()) for words in split]
+        dictionaries = [words.dictionary for _, words in coded]
+        ids = self._ids_of_words(pa.concat_arrays(dictionaries))
+        for (starts, words), first in zip(coded, offsets(list(map(len, dictionaries)))):
+            by_text = pa.ListArray.from_arrays(starts, ids[first:].take(words.indices))
+            yield pc.binary_join(by_text, b"").to_pylist()
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        words = words.dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, punctuation)
+        stems = pc.if_else(pc.match_substring_regex(stems, _STEM), stems, "")
+        rests = _without_starts(words.dictionary, stems).dictionary_encode()
+        stems = stems.dictionary_encode()
+        of_stems = pa.array(self._ids_of_stems(stems.dictionary), pa.binary()).take(stems.indices)
+        of_rests = [self._ids(rest).tobytes() for rest in rests.dictionary.to_pylist()]
+        of_rests = pa.array(of_rests, pa.binary()).take(rests.indices)
+        return pc.binary_join_element_wise(of_stems, of_rests, b"").take(words.indices)
+
+    def _ids_of_stems(self, stems: pa.Array) -> Iterator[bytes]:
+        """Many runs of letters take one call, unless one of them is not exactly one word."""
+        for first in range(0, len(stems), _WORDS_PER_CALL):
+            some = stems.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            ids = self._ids(" ".join(some))
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * _ID.itemsize).tolist()
+            if len(ends) == len(some) and all(some):
+                joined = ids.tobytes()
+                yield from (joined[start:end] for start, end in zip([0, *ends], ends))
+            else:
+                yield from (self._ids(stem).tobytes() for stem in some)
+
+
+def _without_starts(words: pa.Array, starts: pa.Array) -> pa.Array:
+    pairs = zip(words.to_numpy(zero_copy_only=False), pc.utf8_length(starts).to_numpy().tolist())
+    return pa.array([word[length:] for word, length in pairs], pa.string())
 
 
 def _cut(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:

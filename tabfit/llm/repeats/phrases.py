@@ -14,40 +14,56 @@ import xxhash
 
 from tabfit.llm.texts import GOLDEN, eight_bytes
 
+# Cores have about three phrases, but dozens in periodic text. There the flanks take the rest.
+_MAX_CORE_PHRASES = 8
 _BLOCK_BYTES = 2**20
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
 class Phrases(NamedTuple):
-    """Per phrase: its hash, and the core and the windows of the anchor at which it starts."""
+    """Per phrase: its hash, and the core and the windows of the anchor at which it starts.
+
+    Where a text is periodic, the phrases whose windows recur unchanged at the next two anchors are
+    left out. The bytes of those windows are listed from ``periodic_start`` to ``periodic_end``.
+    """
 
     fingerprint: np.ndarray
     core_phrases: np.ndarray
     windows_start: np.ndarray
     core_start: np.ndarray
     core_end: np.ndarray
+    windows_end: np.ndarray
+    periodic_start: np.ndarray
+    periodic_end: np.ndarray
 
 
 def split_into_phrases(text: bytes, window: int) -> Phrases:
-    """The phrases of a text of at least ``window`` bytes.
-
-    The windows of anchor ``i`` start at ``windows_start[i]`` and before ``windows_start[i + 1]``,
-    as far as the text has room for them.
-    """
+    """The phrases of a text of at least ``window`` bytes. The last few have no windows."""
     choices = window // 3
     gram = min(8, choices)
-    anchors, windows_start = _anchors(text, choices, gram)
+    anchors, firsts = _anchors(text, choices, gram)
+    numbers = np.arange(len(anchors) - 1)
     last_stretch = anchors[:-1] + window - 2 * (choices - 1) - gram
-    last_anchor = np.searchsorted(windows_start, last_stretch, "right") - 1
+    n_whole = np.searchsorted(firsts, last_stretch, "right") - 1 - numbers
+    core_phrases = np.minimum(n_whole, _MAX_CORE_PHRASES)
+    core = anchors[:-1], anchors[numbers + core_phrases] + gram
+    starts, ends = firsts[:-1], np.minimum(firsts[1:] - 1 + window, len(text))
+
     cuts = anchors.tolist()
     hashes = [xxhash.xxh3_64_intdigest(text[a : b + gram]) for a, b in zip(cuts, cuts[1:])]
-    return Phrases(
-        np.array(hashes, np.uint64).view(np.int64),
-        last_anchor - np.arange(len(last_anchor)),
-        windows_start,
-        anchors[:-1],
-        anchors[last_anchor] + gram,
-    )
+    fingerprints = np.array(hashes, np.uint64).view(np.int64)
+    columns = fingerprints, core_phrases, starts, *core, ends
+    repeats = fingerprints[1:] == fingerprints[:-1]
+    if not repeats.any():
+        return Phrases(*columns, starts[:0], ends[:0])
+
+    run_ends = np.append(np.flatnonzero(~repeats) + 1, len(numbers))
+    periodic_until = anchors[run_ends[np.searchsorted(run_ends, numbers, "right")]]
+    recurs_twice = anchors[:-1] + 2 * np.diff(anchors) + window <= periodic_until
+    left_out = np.append(False, repeats) & recurs_twice
+    edges = np.flatnonzero(np.diff(left_out))
+    kept = (column[~left_out] for column in columns)
+    return Phrases(*kept, starts[edges[::2] + 1], ends[edges[1::2]])
 
 
 def _anchors(text: bytes, choices: int, gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,6 +20,7 @@ _PHRASES = pa.schema(
     | dict.fromkeys(Phrases._fields, pa.list_(pa.int32()))
     | {"fingerprint": pa.list_(pa.int64())}
 )
+_BOUNDS = ("windows_start", "core_start", "core_end", "windows_end")
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -66,25 +67,39 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``ROW_KEY, removed_spans`` for the documents that have any."""
     texts = docs.where(F.octet_length("text") >= window).select(*row_key(), utf8().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
+        matched = _matched_anchors(texts, window, scratch)
+        flanks = texts.join(matched.select(*ROW_KEY, "matches"), ROW_KEY).mapInArrow(
+            lambda rows: _flanks(rows, window), from_arrow_schema(FLANKS)
+        )
+        periodic = F.inline(F.arrays_zip("periodic_start", "periodic_end"))
+        ranges = repeated_ranges(flanks, window, scratch).union(matched.select(*ROW_KEY, periodic))
+        merge = F.arrow_udf(_merge_ranges, _SPANS)
+        spans = merge(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
+        return materialize(ranges.groupBy(*ROW_KEY).agg(spans), "repeated-spans")
+
+
+def _matched_anchors(texts: DataFrame, window: int, results: Scratch) -> DataFrame:
+    """Per text that has any: the ranks and bounds of its repeated cores, and its periodic parts."""
+
+    def with_bounds(match: Column) -> Column:
+        bounds = (F.col(name)[match["position"]].alias(name) for name in _BOUNDS)
+        return F.struct(match["rank"].alias("rank"), *bounds)
+
+    with Scratch(texts.sparkSession) as scratch:
         parsed = texts.mapInArrow(lambda rows: _parse(rows, window), from_arrow_schema(_PHRASES))
         parsed = scratch.store(parsed.withColumn("doc", F.monotonically_increasing_id()), "phrases")
         suffixes = parsed.select(
             "doc", "core_phrases", F.posexplode("fingerprint").alias("position", "symbol")
         ).withColumn("threshold", F.col("core_phrases")[F.col("position")])
-        matches = (
+        matched = (
             rank_prefixes(suffixes, scratch)
             .groupBy("doc")
             .agg(F.collect_list(F.struct("position", "rank")).alias("matches"))
-            .join(parsed.drop("fingerprint", "core_phrases"), "doc")
-            .dropDuplicates(ROW_KEY)
-        )
-        flanks = texts.join(matches, ROW_KEY).mapInArrow(
-            lambda rows: _flanks(rows, window), from_arrow_schema(FLANKS)
+            .join(parsed, "doc")
+            .withColumn("matches", F.transform("matches", with_bounds))
+            .select(*ROW_KEY, "matches", "periodic_start", "periodic_end")
         )
-        ranges = repeated_ranges(flanks, window, scratch).groupBy(*ROW_KEY)
-        merge = F.arrow_udf(_merge_ranges, _SPANS)
-        spans = merge(F.collect_list(F.struct("start", "end")))
-        return materialize(ranges.agg(spans.alias("removed_spans")), "repeated-spans")
+        return results.store(matched.dropDuplicates(ROW_KEY), "matches")
 
 
 def _parse(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -104,13 +119,9 @@ def _flanks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         for part in chunks(batch, "text"):
             texts = part["text"].to_pylist()
             row = part["matches"].value_parent_indices().to_numpy()
-            position, rank = (field.to_numpy() for field in part["matches"].flatten().flatten())
-            core_start, core_end, first = (
-                _entries(part[name], row, position)
-                for name in ("core_start", "core_end", "windows_start")
+            rank, first, core_start, core_end, end = (
+                field.to_numpy() for field in part["matches"].flatten().flatten()
             )
-            following = _entries(part["windows_start"], row, position + 1)
-            end = np.minimum(following - 1 + window, np.array(list(map(len, texts)))[row])
             bounds = np.column_stack([row, first, core_start, core_end, end]).tolist()
             before = [texts[i][a:b][::-1] for i, a, b, _, _ in bounds]
             after = [texts[i][a:b] for i, _, _, a, b in bounds]
@@ -119,10 +130,6 @@ def _flanks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             yield pa.record_batch(columns, FLANKS).filter(first + window <= end)
 
 
-def _entries(lists: pa.ListArray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return lists.values.to_numpy()[lists.offsets.to_numpy()[rows] + positions]
-
-
 def _merge_ranges(ranges: pa.Array) -> pa.Array:
     """Merge each row's ranges where they overlap or touch. The row is kept in the high bits."""
     row = ranges.value_parent_indices().to_numpy().astype(np.int64) << 32

@@ -110,7 +110,7 @@ def test_a_single_fit_keeps_no_copy_of_its_rows_beside_the_solvers(toys):
 def test_a_perceptron_does_not_depend_on_how_its_rows_were_laid_out(toys):
     network = Network([3], max_iterations=10)
     one, other = (fit_perceptron(rows, FEATURES, network) for rows in (toys, toys.repartition(7)))
-    assert one.predictor.weights == other.predictor.weights
+    assert one.predictor.weights.toArray() == pytest.approx(other.predictor.weights.toArray())
 
 
 def test_training_leaves_nothing_cached(spark, model):

@@ -25,16 +25,33 @@ def lookup_join(
     """Join ``rows`` (inner or left) to ``table``, which has few rows per key and is cheap to scan.
 
     The table is measured first. If it is small it is broadcast and the rows are not shuffled.
-    Otherwise the rows of each common key, null included, are spread by their ``row_id`` over as
-    many salts as that key needs, and only those keys' lookup rows are repeated.
+    Otherwise this is a ``salted_join``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
+    _check_join_type(how)
     if _size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, row_id, how, rows_per_salt)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join ``rows`` (inner or left) to a ``table`` of any size that has few rows per key.
 
+    The keys of the rows are counted first, so they should be cheap to scan. The rows of each common
+    key, null included, are spread by their ``row_id`` over as many salts as that key needs, and
+    only those keys' lookup rows are repeated. Without a common key this is a plain join.
+    """
+    _check_join_type(how)
     key, salts, salt = (unused_name(rows, name) for name in ("_key", "_salts", "_salt"))
     hot_keys = _hot_keys(rows.select(F.struct(*keys).alias("key")), rows_per_salt)
+    if hot_keys.isEmpty():
+        return rows.join(table, list(keys), how)
 
     def with_salt_count(df: DataFrame) -> DataFrame:
         keyed = df.withColumn(key, F.struct(*keys))
@@ -48,6 +65,11 @@ def lookup_join(
     return salted_rows.join(salted_table, [*keys, salt], how).drop(key, salts, salt)
 
 
+def _check_join_type(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The size of the rows as JSON, which is close to their size in memory and fits any type."""
     return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -1,14 +1,21 @@
 """Unpenalized logistic regression on table columns."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.models.classification import Classifier, PipelineClassifier, TrainingSet
 from tabfit.operators.encoding import Features
+from tabfit.operators.frames import is_usable
+
+# Beyond these log-odds a row's weight in a Newton step would vanish in rounding.
+_MAX_LOG_ODDS = 30.0
+# A feature's slots add up to the intercept, so a Newton step is unique only with some damping.
+_DAMPING = 1e-8
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,26 @@ def fit_logistic(
     )
 
 
+def newton_step(model: BinaryLogistic, train: DataFrame) -> BinaryLogistic:
+    """About double the correct digits of a model that was fitted on ``train``, in one more pass.
+
+    A line search compares losses, whose differences near the optimum are lost in rounding, so a
+    lower tolerance cannot do this. The step is Spark ML's weighted least squares on the working
+    residuals, which takes up to 4,096 slots.
+    """
+    encoder = model.encoder
+    rows = encoder.transform(train.where(is_usable(train, [*encoder.features.names, "label"])))
+    sign = F.when(F.col("label") == model.classes[1], 1.0).otherwise(-1.0)
+    margin = sign * (encoder.dot(model.weights) + model.intercept)
+    bounded = F.greatest(F.least(margin, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    working = rows.select("features", sign.alias("sign"), F.exp(-bounded).alias("odds")).selectExpr(
+        "features", "sign * (1 + odds) AS label", "odds / pow(1 + odds, 2) AS weight"
+    )
+    step = GeneralizedLinearRegression(weightCol="weight", regParam=_DAMPING).fit(working)
+    weights = (step.coefficients.toArray() + model.weights).tolist()
+    return replace(model, weights=weights, intercept=model.intercept + step.intercept)
+
+
 def fit_until_converged(
     training: TrainingSet, max_iterations: int = 1000, tolerance: float = 1e-6
 ) -> PipelineClassifier:

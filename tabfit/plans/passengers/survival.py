@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.models.classification import Classifier
-from tabfit.models.logistic import fit_logistic
+from tabfit.models.logistic import BinaryLogistic, fit_logistic, newton_step
 from tabfit.operators.encoding import Features
 from tabfit.operators.frames import first_rows, schema_table
 from tabfit.plans.catalog import PASSENGERS, SCORE_REQUESTS
@@ -18,10 +18,11 @@ from tabfit.streaming.runs import StreamRun
 def fit_survival_model(train: DataFrame, features: Features = SURVIVAL.features) -> Classifier:
     """Learn the categories and an unpenalized logistic model from labelled passengers.
 
-    Single passengers' probabilities are handed out, so the fit runs to full precision. With so few
-    features that takes only a few more iterations.
+    Single passengers' probabilities are handed out, so a last Newton step takes the fit to full
+    precision.
     """
-    return fit_logistic(train, features, tolerance=1e-9)
+    model = fit_logistic(train, features)
+    return newton_step(model, train) if isinstance(model, BinaryLogistic) else model
 
 
 def evaluate_survival(passengers: DataFrame) -> JobResult:

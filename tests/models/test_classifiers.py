@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabfit.models.answering import answer_requests
 from tabfit.models.classification import TrainingSet, probability_of
-from tabfit.models.logistic import fit_logistic
+from tabfit.models.logistic import fit_logistic, newton_step
 from tabfit.models.perceptron import Network, fit_perceptron, weight_table
 from tabfit.models.problem import Problem
 from tabfit.models.store import load_model, save_model
@@ -236,3 +236,17 @@ def test_confusion_matrix_keeps_a_class_that_is_only_predicted(spark):
     cells = [(0, 0, 2, 3), (0, 2, 1, 3), (2, 0, 0, 0), (2, 2, 0, 0)]
     assert_same_rows(confusion_matrix(pairs), [(*cell, 2 / 3) for cell in cells])
     assert_same_rows(confusion_matrix(pairs.limit(0), classes=[1]), [(1, 1, 0, 0, None)])
+
+
+def test_a_newton_step_balances_the_residuals_despite_odd_rows(spark, toys):
+    odd = [("red", "box", 500.0, 7), ("red", "box", None, 3), ("red", "box", 1.0, None)]
+    train = toys.union(small_table(spark, odd, toys.schema)).withColumn("fixed", F.lit(2.0))
+    features = Features(FEATURES.categorical, ("size", "fixed"))
+
+    def imbalance(model):
+        residual = (F.col("label") == 7).cast("double") - probability_of(7)
+        moments = F.avg(residual), F.avg(residual * F.col("size"))
+        return np.abs(model.predict(train).agg(*moments).first()).max()
+
+    rough = fit_logistic(train, features)
+    assert imbalance(newton_step(rough, train)) < min(1e-9, imbalance(rough) / 100)

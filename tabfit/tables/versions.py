@@ -1,7 +1,7 @@
 """Output folders that are replaced or extended atomically, without ever deleting anything.
 
 Each write goes to a subfolder of its own, ``table_version=<number>-<attempt>``, and counts once
-an empty file of that name exists in ``_committed``. Readers never see half a write, a failed run
+an empty file of that name exists below ``_committed``. Readers never see half a write, a failed run
 leaves the previous result in place, and publishing a version again, as a restarted stream does,
 changes nothing. A folder has one writer at a time. Superseded versions are left to the storage's
 retention rules.
@@ -19,6 +19,8 @@ from tabfit.tables.bounded import small_table
 
 _MARKERS = "_committed"
 _PREFIX = "table_version="
+# Markers are filed by their million and their thousand, so that no listing grows with the history.
+_SHELF_SIZES = (1_000_000, 1000)
 
 
 class VersionedFolder:
@@ -53,13 +55,21 @@ class VersionedFolder:
             return committed
         name = f"{_PREFIX}{version:010d}-{uuid.uuid4().hex}"
         write(f"{self.path}/{name}")
-        files.touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        shelf = "/".join(f"{version - version % size:010d}" for size in _SHELF_SIZES)
+        files.touch(self.spark, f"{self.path}/{_MARKERS}/{shelf}/{name}")
         return f"{self.path}/{name}"
 
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        """Lazy, so that a stream with a long history looks only at its last few versions."""
-        for name in files.names_matching(self.spark, f"{self.path}/{_MARKERS}/{_PREFIX}*"):
-            yield int(name.removeprefix(_PREFIX).partition("-")[0]), f"{self.path}/{name}"
+    def _newest_first(self, shelf: str = _MARKERS) -> Iterator[tuple[int, str]]:
+        """Lazy, so that a stream with a long history lists only its last shelves of markers."""
+        names = files.names_matching(self.spark, f"{self.path}/{shelf}/*")
+        if shelf == _MARKERS:
+            # Markers that earlier releases put on no shelf are older than all others.
+            names = sorted(names, key=str.isdigit, reverse=True)
+        for name in names:
+            if name.isdigit():
+                yield from self._newest_first(f"{shelf}/{name}")
+            elif name.startswith(_PREFIX):
+                yield int(name.removeprefix(_PREFIX).partition("-")[0]), f"{self.path}/{name}"
 
 
 class VersionedTable(VersionedFolder):

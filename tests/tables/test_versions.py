@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabfit.tables import files
 from tabfit.tables.versions import VersionedFolder, VersionedTable
 from tests.support import assert_same_rows
 
@@ -23,6 +24,32 @@ def test_versions_are_ordered_by_number_not_by_time_or_text(spark, folder):
     assert (versioned.latest_version(), versioned.latest_path()) == (100, paths[100])
 
 
+def test_recent_versions_are_found_without_listing_old_markers(spark, folder, monkeypatch):
+    versioned = VersionedFolder(spark, folder)
+    numbers = [0, 1, 999, 1000, 999_999, 1_000_000, 1_001_000, 1_001_001]
+    for number in numbers:
+        versioned.commit(lambda path: None, number)
+    assert list(versioned.versions()) == numbers
+
+    listed, names_matching = [], files.names_matching
+
+    def recording(spark, pattern):
+        names = list(names_matching(spark, pattern))
+        listed.extend(name for name in names if not name.isdigit())
+        return iter(names)
+
+    monkeypatch.setattr(files, "names_matching", recording)
+    assert list(versioned.versions(since=numbers[-1])) == numbers[-1:]
+    assert len(listed) == 2
+
+
+def test_versions_whose_markers_lie_on_no_shelf_count_as_the_oldest(spark, folder):
+    files.touch(spark, f"{folder}/_committed/table_version=0000000004-attempt")
+    versioned = VersionedFolder(spark, folder)
+    newest = versioned.commit(lambda path: None)
+    assert (list(versioned.versions()), versioned.latest_path()) == ([4, 5], newest)
+
+
 def test_publishing_a_committed_version_again_changes_nothing(spark, folder):
     table = VersionedTable(spark, folder)
     table.publish(spark.range(1), version=7)

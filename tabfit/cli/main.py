@@ -10,19 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tabfit.cli import files, streams, training
+from tabfit.cli.commands import Commands
 
+_GROUPS = (training.commands, files.commands, streams.commands)
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tabfit", description=__doc__)
+
+def build_parser(
+    name: str = "tabfit", description: str = __doc__, groups: Sequence[Commands] = _GROUPS
+) -> ArgumentParser:
+    parser = ArgumentParser(prog=name, description=description)
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for module in (training, files, streams):
-        module.commands.add_to(subcommands.add_parser)
+    for commands in groups:
+        commands.add_to(subcommands.add_parser)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> None:
+    args = (parser or build_parser()).parse_args(argv)
     builder = SparkSession.builder.appName("tabfit").config("spark.ui.enabled", args.spark_ui)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for name, table in args.job(spark, args).items():

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.tables.lookup import salted_join
 from tabfit.tables.workspace import Scratch, materialize
 
 LINKS_PER_TASK = 500_000
@@ -22,7 +23,7 @@ def connected_components(
     nothing. Each task first reduces its links to stars. Then every pass points the nodes at their
     grandparents and links the parents of a node that has several, until only stars are left; the
     passes grow with the logarithm of the longest path. No step gathers a node's neighbours: minima
-    are aggregated partially, and adaptive execution splits the join on a much-used parent.
+    are aggregated partially, and the join on a much-used parent is salted.
     """
     one, other = (F.col(name) for name in links.columns)
     edges = links.where(one != other).select(
@@ -34,21 +35,25 @@ def connected_components(
         return edges.toDF("node", "root")
     edges = scratch.store(edges.coalesce(n_tasks).mapInArrow(_to_stars, edges.schema), "edges")
     while True:
-        edges = _shorten(edges.select("node", "parent"), n_tasks, scratch)
+        edges = _shorten(edges.select("node", "parent"), n_tasks, links_per_task, scratch)
         if edges.where("moved").isEmpty():
             return edges.select("node", F.col("parent").alias("root"))
 
 
-def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add to rows with a ``node`` the ``root`` of its component, which may be the node itself."""
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def with_root(rows: DataFrame, roots: DataFrame, id_column: str) -> DataFrame:
+    """Add to rows with a ``node`` the ``root`` of its component, which may be the node itself.
+
+    The rows of a very common node are spread over the tasks by their id.
+    """
+    joined = salted_join(rows, roots, ["node"], id_column, "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
 def with_component_id(rows: DataFrame, roots: DataFrame, id_column: str) -> DataFrame:
     """Add the ``root`` of each row's ``node``, and ``component_id``, the smallest id under it."""
-    rooted = materialize(with_root(rows, roots), "members")
+    rooted = materialize(with_root(rows, roots, id_column), "members")
     smallest = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
-    return rooted.join(materialize(smallest, "component-ids"), "root")
+    return salted_join(rooted, materialize(smallest, "component-ids"), ["root"], id_column)
 
 
 def local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -77,16 +82,18 @@ def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from stars
 
 
-def _shorten(edges: DataFrame, n_tasks: int, scratch: Scratch) -> DataFrame:
+def _shorten(edges: DataFrame, n_tasks: int, links_per_task: int, scratch: Scratch) -> DataFrame:
     """Edges with the same components and shorter paths; ``moved`` marks those that changed."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     least = scratch.store(least.coalesce(n_tasks), "parents")
-    joined = edges.join(least, "node").join(least.toDF("parent", "grandparent"), "parent", "left")
+    above = least.toDF("parent", "grandparent")
+    joined = salted_join(edges, above, ["parent"], "node", "left", links_per_task)
     start = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
     end = F.coalesce("grandparent", "parent")
     moved = (F.col("parent") != F.col("least")) | F.col("grandparent").isNotNull()
     shortened = (
-        joined.where(start != end)
+        joined.join(least, "node")
+        .where(start != end)
         .select(F.greatest(start, end), F.least(start, end), moved)
         .toDF("node", "parent", "moved")
         .groupBy("node", "parent")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm.components import connected_components, local_roots, with_component_id
-from tabfit.tables.lookup import lookup_join
+from tabfit.tables.lookup import lookup_join, salted_join
 from tabfit.tables.workspace import Scratch
 
 _PAIRS_AT_ONCE = 2**14
@@ -115,7 +115,7 @@ def near_duplicate_vectors(
         counts = found.select("node", "n").union(distinct.select("node", F.col("copies") - 1))
         counts = scratch.store(counts.groupBy("node").agg(F.sum("n").alias("n")), "link-counts")
         roots = connected_components(found.select("node", "root"), scratch)
-        counted = rows.select("vec_id", "node").join(counts, "node", "left")
+        counted = salted_join(rows.select("vec_id", "node"), counts, ["node"], "vec_id", "left")
         groups = with_component_id(scratch.store(counted, "counted"), roots, "vec_id")
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     n_links = F.zeroifnull("n").alias("n_links")

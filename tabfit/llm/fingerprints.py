@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.texts import WORD_PATTERN
 from tabfit.tables.bounded import bigint_array
+from tabfit.tables.lookup import lookup_join
 from tabfit.tables.workspace import Scratch, materialize
 
 MAX_BUCKET_SIZE = 1024
@@ -87,9 +88,11 @@ def similar_fingerprints(
             sizes = entries.where(can_split).groupBy(*_BUCKET).count()
             crowded = scratch.store(sizes.where(F.col("count") > max_bucket), "crowded-buckets")
             masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-            settled.append(entries.join(crowded, _BUCKET, "anti") if masks else entries)
             if masks:
-                crowd = scratch.store(entries.join(crowded, _BUCKET, "semi"), "crowd")
+                sized = lookup_join(entries, crowded, _BUCKET, "fingerprint", "left")
+                crowd = scratch.store(sized.where(F.isnotnull("count")).drop("count"), "crowd")
+                entries = sized.where(F.isnull("count")).drop("count")
+            settled.append(entries)
 
         tables = reduce(lambda a, b: a.unionByName(b), settled)
         one, other = (tables.withColumnRenamed("fingerprint", name) for name in ("one", "other"))

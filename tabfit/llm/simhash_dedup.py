@@ -21,6 +21,7 @@ from tabfit.llm.components import connected_components, with_component_id, with_
 from tabfit.llm.rows import ROW_KEY, attach, row_key
 from tabfit.llm.texts import offsets, per_text, slices, utf8
 from tabfit.tables.bounded import bigint_array
+from tabfit.tables.lookup import lookup_join
 from tabfit.tables.workspace import Scratch, materialize
 
 MAX_SHARD_SIZE = 1024
@@ -63,8 +64,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     with Scratch(docs.sparkSession) as scratch:
         rows, roots = _linked(docs, shingle_words, max_distance, scratch)
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY))
-        chosen = with_root(rows, roots).groupBy("root").agg(first.alias("first")).select("first.*")
-        chosen = materialize(chosen.select(*ROW_KEY), "kept-documents")
+        chosen = with_root(rows, roots, "doc_id").groupBy("root").agg(first.alias("first"))
+        chosen = materialize(chosen.select("first.*").select(*ROW_KEY), "kept-documents")
     return attach(docs, chosen, "inner", once=True)
 
 
@@ -89,11 +90,12 @@ def close_pairs(
         crowded = scratch.store(sizes.where(F.col("count") > max_shard), "crowded-shards")
         if crowded.isEmpty():
             break
-        index = index.unionByName(entries.join(crowded, _SHARD, "anti"))
+        sized = lookup_join(entries, crowded, _SHARD, "fingerprint", "left")
+        index = index.unionByName(sized.where(F.isnull("count")).drop("count"))
         next_bytes = F.lit([1 << position for position in range(depth + max_distance + 1)])
         later = F.filter(next_bytes, lambda bit: bit > F.col("positions"))
         splits = F.transform(later, lambda bit: bit + F.col("positions"))
-        entries = scratch.store(_in_shards(entries.join(crowded, _SHARD, "semi"), splits), "shards")
+        entries = scratch.store(_in_shards(sized.where(F.isnotnull("count")), splits), "shards")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shards in _whole_shards(batches):

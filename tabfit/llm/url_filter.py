@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm.components import connected_components, with_root
-from tabfit.tables.lookup import lookup_join
+from tabfit.tables.lookup import lookup_join, salted_join
 from tabfit.tables.workspace import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,14 +58,12 @@ def filter_urls(
             allowMissingColumns=True,
         )
         judged = _with_rule(urls, _usable(rules), scratch).withColumn("node", _node("url"))
-        judged = materialize(with_root(judged, roots), "judged-urls")
+        judged = materialize(with_root(judged, roots, "page_id"), "judged-urls")
     blocked = judged.where(F.col("action") == BLOCK).select("root", F.lit(BLOCK).alias("inherited"))
+    blocked = materialize(blocked.distinct(), "blocked-aliases")
+    decided = salted_join(judged.where("is_page"), blocked, ["root"], "page_id", "left")
     verdict = F.coalesce("action", "inherited", F.lit(ALLOW))
-    return (
-        judged.where("is_page")
-        .join(materialize(blocked.distinct(), "blocked-aliases"), "root", "left")
-        .select("page_id", "url", "host", "path", "rule", verdict.alias("verdict"))
-    )
+    return decided.select("page_id", "url", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def _part(url: str, group: int) -> Column:

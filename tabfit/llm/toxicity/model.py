@@ -81,8 +81,11 @@ def _sample(
         texts = docs.select("doc_id", utf8().alias("text")).where(F.length("text") <= n_bytes)
         drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
         drawn = drawn.groupBy("toxic", "doc_id").agg(F.min("text").alias("text"))
-        so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(draw))
-        within = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= n_bytes)
+        drawn = scratch.store(drawn.withColumn("n_bytes", F.length("text")), "drawn")
+        # Only lengths meet in one task, as the drawn texts may far exceed the budget.
+        so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy(draw))
+        fitting = drawn.select("doc_id", (so_far <= n_bytes).alias("fits")).where("fits")
+        within = drawn.join(F.broadcast(fitting), "doc_id", "semi")
         rows = sorted(within.select(draw, "toxic", "text").collect())
     is_toxic = np.array([row.toxic == 1 for row in rows], bool)
     n_drawn = np.bincount(is_toxic, minlength=2)

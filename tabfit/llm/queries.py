@@ -59,13 +59,14 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document."""
+    """The words that a mix of the corpus's own size takes from each row, repeated ones apart."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+    row = F.monotonically_increasing_id().alias("row")
+    sized = materialize(docs.select(row, "doc_id", "source", word_count().alias("size")), "sizes")
     planned = plan_mix(sized, F.col("size"), SOURCE_WEIGHTS, max_repeats=MAX_REPEATS)
     return (
         emit_copies(planned, keep_untaken=True)
-        .groupBy("doc_id", "size", "source_size", "target", "source")
+        .groupBy("row", "doc_id", "size", "source_size", "target", "source")
         .agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
         .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
     )

@@ -103,6 +103,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the ids of the Spark jobs started in it."""
+    scheduler, jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    first = scheduler.numTotalJobs()
+    yield jobs
+    jobs.extend(range(first, scheduler.numTotalJobs()))
+
+
 def _sorted_tuples(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     tuples = [tuple(row.values() if isinstance(row, Mapping) else row) for row in rows]

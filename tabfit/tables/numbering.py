@@ -11,6 +11,7 @@ from tabfit.tables.bounded import bigint_array
 from tabfit.tables.workspace import materialize
 
 _COPIES_PER_BUNDLE = 1000
+_ROWS_PER_PARTITION = 100_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -37,13 +38,15 @@ def with_copy_number(df: DataFrame, name: str, partitions: int | None = None) ->
     """Add a bigint column that numbers each set of equal rows from 0.
 
     Equal rows are counted, dealt out in bundles and repeated again, so a very common row spreads
-    over all tasks. Given ``partitions``, each holds the same rows in the same order, however the
-    input was laid out.
+    over all tasks. Each of the ``partitions`` holds the same rows in the same order, however the
+    input was laid out. By default their number follows that of the rows: Spark would go by the
+    size of the bundles, and leave millions of repeated rows to one task.
     """
+    partitions = partitions or df.count() // _ROWS_PER_PARTITION + 1
     row = F.struct(*map(quoted, df.columns)).alias("row")
     firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BUNDLE))
     bundles = df.groupBy(row).count().withColumn("first", F.explode(firsts))
-    dealt = bundles.repartition(*([partitions] if partitions else []), "row", "first")
+    dealt = bundles.repartition(partitions, "row", "first")
     last = F.least(F.col("first") + _COPIES_PER_BUNDLE, "count") - 1
     numbers = F.explode(F.sequence("first", last)).alias(name)
     return dealt.sortWithinPartitions(F.xxhash64("row", "first")).select("row.*", numbers)

@@ -62,6 +62,12 @@ def test_equal_rows_are_drawn_one_by_one(spark):
     assert [share for _, share in shares.collect()] == pytest.approx([0.7] * 3, abs=0.02)
 
 
+def test_many_copies_of_few_rows_are_not_left_to_one_task(spark):
+    split = with_random_split(spark.range(600_000).selectExpr("id % 3 AS kind"))
+    sizes = [n for _, n in split.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 150_000
+
+
 @pytest.fixture
 def lopsided(spark):
     label = "CASE WHEN id < 3 THEN NULL WHEN id < 103 THEN 'rare' ELSE 'common' END AS label"

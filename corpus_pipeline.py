@@ -29,10 +29,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, recount ``n_chars``, and drop documents that had nothing else."""
+    """Cut out repeated passages, recount ``n_chars``, and drop documents that had nothing else.
+
+    A repeat counts if it has 400 bytes or over 50 words. Both are judged on the uncut texts.
+    """
     without_text = F.col("document").withField("text", F.lit(""))
     boxed = _boxed(docs, "doc_id", "text").withColumn("document", without_text)
-    cut = remove_repeats(boxed, queries.MIN_REPEAT_BYTES)
+    cut = remove_repeats(boxed, queries.MIN_REPEAT_BYTES, queries.MIN_PASSAGE_WORDS)
     is_whole = F.size("removed_spans") == 0
     document = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:

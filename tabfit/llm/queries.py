@@ -22,6 +22,7 @@ from tabfit.tables.bounded import small_table
 from tabfit.tables.workspace import materialize
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 TOXIC_FROM = 0.5

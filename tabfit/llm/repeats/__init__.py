@@ -2,4 +2,5 @@
 
 ``phrases`` picks the suffixes to sort, ``doubling`` ranks them by prefix doubling, ``flanks``
 extends their matches to the exact byte, and ``removal`` runs the three and cuts the texts.
+The same steps find repeated passages of words, in texts that ``words`` has spelled anew.
 """

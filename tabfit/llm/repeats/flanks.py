@@ -35,11 +35,14 @@ _OUTCOME = pa.schema([*FLANKS, ("start", pa.int32()), ("end", pa.int32())])
 _OTHER_SIDE = {"before": "after", "after": "before"}
 
 
-def repeated_ranges(flanks: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """``ROW_KEY, start, end``: byte ranges that together cover exactly the repeated windows."""
+def repeated_ranges(flanks: DataFrame, window: int, scratch: Scratch, width: int = 1) -> DataFrame:
+    """``ROW_KEY, start, end``: byte ranges that together cover exactly the repeated windows.
+
+    Windows, cores and flanks consist of whole symbols of ``width`` bytes.
+    """
     ranges = []
     for side in ("after", "before"):
-        outcome = scratch.store(_compare_by(flanks, side, window), "flanks")
+        outcome = scratch.store(_compare_by(flanks, side, window, width), "flanks")
         ranges.append(outcome.where(F.col("start").isNotNull()).select(*ROW_KEY, "start", "end"))
         flanks = outcome.where(F.col("start").isNull()).select(*FLANKS.names)
     start = F.col("core_start") - F.length("before")
@@ -48,17 +51,19 @@ def repeated_ranges(flanks: DataFrame, window: int, scratch: Scratch) -> DataFra
     return ranges[0].union(ranges[1]).union(across_batches)
 
 
-def _compare_by(flanks: DataFrame, side: str, window: int) -> DataFrame:
+def _compare_by(flanks: DataFrame, side: str, window: int, width: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _compare_batch(batch, side, window)
+            yield from _compare_batch(batch, side, window, width)
 
     order = ["rank", side, _OTHER_SIDE[side], *ROW_KEY, "core_start"]
     in_order = flanks.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.mapInArrow(compare, from_arrow_schema(_OUTCOME))
 
 
-def _compare_batch(batch: pa.RecordBatch, side: str, window: int) -> Iterator[pa.RecordBatch]:
+def _compare_batch(
+    batch: pa.RecordBatch, side: str, window: int, width: int
+) -> Iterator[pa.RecordBatch]:
     """Settle identical rows at once, and compare one of each kind with the others of its rank."""
     repeats = np.logical_and.reduce([_repeats(batch[name]) for name in ("rank", *_OTHER_SIDE)])
     twins = batch.filter(repeats | np.roll(repeats, -1))
@@ -68,10 +73,12 @@ def _compare_batch(batch: pa.RecordBatch, side: str, window: int) -> Iterator[pa
     in_company = _repeats(variants["rank"])
     in_company |= np.roll(in_company, -1)
     in_company[[0, -1]] = True
-    yield from _compare_variants(variants.filter(in_company), side, window)
+    yield from _compare_variants(variants.filter(in_company), side, window, width)
 
 
-def _compare_variants(rows: pa.RecordBatch, side: str, window: int) -> Iterator[pa.RecordBatch]:
+def _compare_variants(
+    rows: pa.RecordBatch, side: str, window: int, width: int
+) -> Iterator[pa.RecordBatch]:
     """Go through the windows by their depth, the number of bytes they take from the sorted side."""
     other = _OTHER_SIDE[side]
     slack = rows["slack"].to_numpy()
@@ -81,12 +88,12 @@ def _compare_variants(rows: pa.RecordBatch, side: str, window: int) -> Iterator[
     needed_from_side = slack[order] - _shared_with_previous(rows.take(order), other)
     with_first = np.minimum.accumulate(np.append(deepest[0], shared[1:]))
     with_last = np.minimum.accumulate(np.append(shared[1:], deepest[-1])[::-1])[::-1]
-    open_depth = np.maximum(with_first, with_last)
+    open_depth = np.maximum(with_first, with_last) // width * width
 
     least, most = np.full(len(rows), window), np.full(len(rows), -1)
     place_in_order = np.argsort(order)
     open_windows = []
-    for depth in range(shallowest.min(), deepest.max() + 1):
+    for depth in range(shallowest.min(), deepest.max() + 1, width):
         present = np.flatnonzero((shallowest <= depth) & (depth <= deepest))
         this_side = np.cumsum(shared < depth)[present]
         other_side = np.cumsum(needed_from_side > depth)[place_in_order[present]]

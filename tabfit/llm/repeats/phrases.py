@@ -5,6 +5,9 @@ smallest 8-byte hash in its first third, and the bytes from one anchor to the ne
 The whole phrases from an anchor on that lie inside all windows with that anchor are its *core*.
 Equal windows have equal cores at equal offsets. So no repeat is lost by sorting only the suffixes
 that start at anchors, which for windows of 400 bytes is one in 67.
+
+In a text spelled in words, windows and anchors start at whole symbols. The anchor is the smallest
+hash of two words in the first four ninths of a window, which for 51 words is one in about 12.
 """
 
 from typing import NamedTuple
@@ -16,6 +19,8 @@ from tabfit.llm.texts import GOLDEN, eight_bytes
 
 # Cores have about three phrases, but dozens in periodic text. There the flanks take the rest.
 _MAX_CORE_PHRASES = 8
+# Cores of words have about two, so further doubling would only sort periodic text again.
+_MAX_WORD_CORE_PHRASES = 2
 _BLOCK_BYTES = 2**20
 _POSITION_BITS = np.uint64(2**32 - 1)
 
@@ -37,17 +42,20 @@ class Phrases(NamedTuple):
     periodic_end: np.ndarray
 
 
-def split_into_phrases(text: bytes, window: int) -> Phrases:
-    """The phrases of a text of at least ``window`` bytes. The last few have no windows."""
-    choices = window // 3
-    gram = min(8, choices)
-    anchors, firsts = _anchors(text, choices, gram)
+def split_into_phrases(text: bytes, window: int, width: int = 1) -> Phrases:
+    """The phrases of a text of at least ``window`` bytes. The last few have no windows.
+
+    ``width`` is the size of a symbol: 1, or ``WORD_WIDTH`` for a text spelled in words.
+    """
+    choices = window // 3 if width == 1 else window // width * 4 // 9
+    gram = min(8, choices) if width == 1 else 2 * width
+    anchors, firsts = _anchors(text, choices, gram, width)
     numbers = np.arange(len(anchors) - 1)
-    last_stretch = anchors[:-1] + window - 2 * (choices - 1) - gram
+    last_stretch = anchors[:-1] + window - 2 * (choices - 1) * width - gram
     n_whole = np.searchsorted(firsts, last_stretch, "right") - 1 - numbers
-    core_phrases = np.minimum(n_whole, _MAX_CORE_PHRASES)
+    core_phrases = np.minimum(n_whole, _MAX_CORE_PHRASES if width == 1 else _MAX_WORD_CORE_PHRASES)
     core = anchors[:-1], anchors[numbers + core_phrases] + gram
-    starts, ends = firsts[:-1], np.minimum(firsts[1:] - 1 + window, len(text))
+    starts, ends = firsts[:-1], np.minimum(firsts[1:] - width + window, len(text))
 
     cuts = anchors.tolist()
     hashes = [xxhash.xxh3_64_intdigest(text[a : b + gram]) for a, b in zip(cuts, cuts[1:])]
@@ -66,22 +74,29 @@ def split_into_phrases(text: bytes, window: int) -> Phrases:
     return Phrases(*kept, starts[edges[::2] + 1], ends[edges[1::2]])
 
 
-def _anchors(text: bytes, choices: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(text: bytes, choices: int, gram: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The leftmost minimum of each stretch of ``choices`` hashes, and the first stretch with it."""
-    stretch = choices + gram - 1
+    stretch = (choices - 1) * width + gram
     anchors, firsts, previous = [], [], -1
     for start in range(0, len(text) - stretch + 1, _BLOCK_BYTES):
-        block = text[start : start + _BLOCK_BYTES + stretch - 1]
-        keys = eight_bytes(block)[:-gram] * (GOLDEN << np.uint64(64 - 8 * gram))
+        block = text[start : start + _BLOCK_BYTES + stretch - width]
+        keys = _gram_hashes(block, gram, width)
         keys &= ~_POSITION_BITS
-        keys |= np.arange(start, start + len(keys), dtype=np.uint64)
-        width = 1
-        while step := min(width, choices - width):
+        keys |= np.arange(start, start + len(keys) * width, width, dtype=np.uint64)
+        covered = 1
+        while step := min(covered, choices - covered):
             keys = np.minimum(keys[:-step], keys[step:])
-            width += step
+            covered += step
         chosen = (keys & _POSITION_BITS).view(np.int64)
         new = np.flatnonzero(chosen != np.concatenate([[previous], chosen[:-1]]))
         anchors.append(chosen[new])
-        firsts.append(start + new)
+        firsts.append(start + new * width)
         previous = chosen[-1]
     return np.concatenate(anchors), np.concatenate(firsts)
+
+
+def _gram_hashes(block: bytes, gram: int, width: int) -> np.ndarray:
+    if width == 1:
+        return eight_bytes(block)[:-gram] * (GOLDEN << np.uint64(64 - 8 * gram))
+    words = np.frombuffer(block, np.uint64)
+    return words[:-1] * GOLDEN + words[1:]

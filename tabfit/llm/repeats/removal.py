@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabfit.llm.repeats.doubling import rank_prefixes
 from tabfit.llm.repeats.flanks import FLANKS, repeated_ranges
 from tabfit.llm.repeats.phrases import Phrases, split_into_phrases
+from tabfit.llm.repeats.words import WORD_WIDTH, spans_in_text, spell_in_words
 from tabfit.llm.rows import ROW_KEY, attach, row_key
 from tabfit.llm.texts import chunks, offsets, utf8
 from tabfit.tables.workspace import Scratch, materialize
@@ -24,7 +25,9 @@ _BOUNDS = ("windows_start", "core_start", "core_end", "windows_end")
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, min_words: int | None = None, cut_passages: bool = True
+) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes that also starts elsewhere.
 
     Elsewhere may be the same document, even overlapping, and every occurrence goes. Strings never
@@ -34,11 +37,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     - ``kept_bytes``: all other bytes;
     - ``kept_text``: the same without the rests of characters that were cut through.
 
+    With ``min_words``, a passage of so many words that also starts elsewhere is removed as well,
+    however few bytes it has, and whatever its white space and the case of A-Z. ``passage_spans``
+    then has the bytes of each maximal run of such words. Without ``cut_passages`` they are only
+    listed there, and the other columns follow ``min_length`` alone.
+
     Null, empty and short texts stay as they are, with no bytes for null. Repeated rows repeat each
-    other. Phrases are first named by a 64-bit hash; all later comparisons are exact.
+    other. Words and phrases are first named by a 64-bit hash; all later comparisons are exact.
     """
     if min_length < 3:
         raise ValueError("A repeat must be at least 3 bytes long")
+    if min_words is not None and min_words < 3:
+        raise ValueError("A passage must be at least 3 words long")
 
     @F.arrow_udf("binary")
     def cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -50,9 +60,14 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
         decoded = ["".join(part.decode(errors="ignore") for part in parts) for parts in kept]
         return pa.array(decoded, pa.string())
 
-    marked = attach(docs, _repeated_spans(docs, min_length), "left")
+    found = _repeated_spans(_texts(docs, min_length), min_length, width=1)
+    if min_words:
+        found = _with_passages(found, _repeated_passages(docs, min_words), cut_passages)
+    marked = attach(docs, found, "left")
+    if min_words:
+        marked = marked.withColumn("passage_spans", _or_empty("passage_spans"))
     is_cut = F.col("removed_spans").isNotNull()
-    spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    spans = _or_empty("removed_spans")
     to_cut = F.when(is_cut, utf8()).otherwise(F.lit(b""))
     return marked.withColumns(
         {
@@ -63,22 +78,48 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     )
 
 
-def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``ROW_KEY, removed_spans`` for the documents that have any."""
-    texts = docs.where(F.octet_length("text") >= window).select(*row_key(), utf8().alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        matched = _matched_anchors(texts, window, scratch)
+def _or_empty(spans: str) -> Column:
+    return F.coalesce(spans, F.array().cast(_SPANS))
+
+
+def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    return docs.where(F.octet_length("text") >= min_bytes).select(*row_key(), utf8().alias("text"))
+
+
+def _with_passages(found: DataFrame, passages: DataFrame, cut: bool) -> DataFrame:
+    """Both kinds of spans in one row per document. To be cut, passages join the removed spans."""
+    both = found.join(passages, ROW_KEY, "full")
+    if cut:
+        ranges = F.concat(_or_empty("removed_spans"), _or_empty("passage_spans"))
+        both = both.withColumn("removed_spans", F.arrow_udf(_merge_ranges, _SPANS)(ranges))
+    return materialize(both, "repeated-passages")
+
+
+def _repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """``ROW_KEY, passage_spans`` for the documents that have any."""
+    texts = _texts(docs, 2 * min_words - 1)
+    spelled_spans = _repeated_spans(texts, min_words * WORD_WIDTH, WORD_WIDTH)
+    spelled_spans = spelled_spans.withColumnRenamed("removed_spans", "passage_spans")
+    with_texts = texts.join(spelled_spans, ROW_KEY)
+    return with_texts.mapInArrow(_locate, spelled_spans.schema).dropDuplicates(ROW_KEY)
+
+
+def _repeated_spans(texts: DataFrame, window: int, width: int) -> DataFrame:
+    """``ROW_KEY, removed_spans`` for the texts that have any, in bytes of their spelling."""
+    with Scratch(texts.sparkSession) as scratch:
+        matched = _matched_anchors(texts, window, width, scratch)
         flanks = texts.join(matched.select(*ROW_KEY, "matches"), ROW_KEY).mapInArrow(
-            lambda rows: _flanks(rows, window), from_arrow_schema(FLANKS)
+            lambda rows: _flanks(rows, window, width), from_arrow_schema(FLANKS)
         )
         periodic = F.inline(F.arrays_zip("periodic_start", "periodic_end"))
-        ranges = repeated_ranges(flanks, window, scratch).union(matched.select(*ROW_KEY, periodic))
+        ranges = repeated_ranges(flanks, window, scratch, width)
+        ranges = ranges.union(matched.select(*ROW_KEY, periodic))
         merge = F.arrow_udf(_merge_ranges, _SPANS)
         spans = merge(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
         return materialize(ranges.groupBy(*ROW_KEY).agg(spans), "repeated-spans")
 
 
-def _matched_anchors(texts: DataFrame, window: int, results: Scratch) -> DataFrame:
+def _matched_anchors(texts: DataFrame, window: int, width: int, results: Scratch) -> DataFrame:
     """Per text that has any: the ranks and bounds of its repeated cores, and its periodic parts."""
 
     def with_bounds(match: Column) -> Column:
@@ -86,7 +127,9 @@ def _matched_anchors(texts: DataFrame, window: int, results: Scratch) -> DataFra
         return F.struct(match["rank"].alias("rank"), *bounds)
 
     with Scratch(texts.sparkSession) as scratch:
-        parsed = texts.mapInArrow(lambda rows: _parse(rows, window), from_arrow_schema(_PHRASES))
+        parsed = texts.mapInArrow(
+            lambda rows: _parse(rows, window, width), from_arrow_schema(_PHRASES)
+        )
         parsed = scratch.store(parsed.withColumn("doc", F.monotonically_increasing_id()), "phrases")
         suffixes = parsed.select(
             "doc", "core_phrases", F.posexplode("fingerprint").alias("position", "symbol")
@@ -102,22 +145,31 @@ def _matched_anchors(texts: DataFrame, window: int, results: Scratch) -> DataFra
         return results.store(matched.dropDuplicates(ROW_KEY), "matches")
 
 
-def _parse(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _spelled(part: pa.RecordBatch, width: int) -> list[bytes]:
+    texts = part["text"].to_pylist()
+    return texts if width == 1 else spell_in_words(texts)
+
+
+def _parse(batches: Iterable[pa.RecordBatch], window: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
-            phrases = [split_into_phrases(text, window) for text in part["text"].to_pylist()]
+            texts = _spelled(part, width)
+            rows = [row for row, text in enumerate(texts) if len(text) >= window]
+            if not rows:
+                continue
+            phrases = [split_into_phrases(texts[row], window, width) for row in rows]
             lists = [
                 pa.ListArray.from_arrays(offsets(list(map(len, field))), np.concatenate(field))
                 for field in zip(*phrases)
             ]
-            yield pa.record_batch([*part.select(ROW_KEY).columns, *lists], _PHRASES)
+            yield pa.record_batch([*part.select(ROW_KEY).take(rows).columns, *lists], _PHRASES)
 
 
-def _flanks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _flanks(batches: Iterable[pa.RecordBatch], window: int, width: int) -> Iterator[pa.RecordBatch]:
     """One row for each matched anchor that has windows, with their bytes outside its core."""
     for batch in batches:
         for part in chunks(batch, "text"):
-            texts = part["text"].to_pylist()
+            texts = _spelled(part, width)
             row = part["matches"].value_parent_indices().to_numpy()
             rank, first, core_start, core_end, end = (
                 field.to_numpy() for field in part["matches"].flatten().flatten()
@@ -130,6 +182,13 @@ def _flanks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             yield pa.record_batch(columns, FLANKS).filter(first + window <= end)
 
 
+def _locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch, "text"):
+            spans = spans_in_text(part["text"].to_pylist(), part["passage_spans"])
+            yield part.select(ROW_KEY).append_column("passage_spans", spans)
+
+
 def _merge_ranges(ranges: pa.Array) -> pa.Array:
     """Merge each row's ranges where they overlap or touch. The row is kept in the high bits."""
     row = ranges.value_parent_indices().to_numpy().astype(np.int64) << 32

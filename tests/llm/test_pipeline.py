@@ -63,3 +63,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         ("score", "copies", "document")
     }
     assert set(packed) == set(mixed) and sum(row.piece == 0 for row in kept[4]) == len(mixed)
+
+
+def test_a_shared_passage_of_over_50_words_is_cut_even_if_it_is_short(spark, folder):
+    passage, fifty = prose(1, 51, "klmnop"), prose(2, 50, "klmnop")
+    assert len(passage) + 2 < queries.MIN_REPEAT_BYTES
+    texts = [f"one {passage} two", f"três\n{passage}", passage, f"a {fifty} b", f"c {fifty} d"]
+    docs = table(spark, enumerate(texts)).withColumn("n_chars", F.length("text"))
+    cut = corpus_pipeline.cut_repeats(spark, docs, folder)
+    kept = {0: "one  two", 1: "três\n", 3: texts[3], 4: texts[4]}
+    assert cut.columns == docs.columns
+    assert sorted(cut.select("doc_id", "text", "n_chars").collect()) == [
+        (doc_id, text, len(text)) for doc_id, text in kept.items()
+    ]

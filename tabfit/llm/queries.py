@@ -48,14 +48,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    The last two columns measure its repeated passages of over 50 words, also the shorter ones that
+    the 400 bytes leave in.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return remove_repeats(docs, MIN_REPEAT_BYTES).select(
+    return remove_repeats(docs, MIN_REPEAT_BYTES, MIN_PASSAGE_WORDS, cut_passages=False).select(
         "doc_id",
         F.length(utf8()).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        _bytes_in("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _bytes_in("passage_spans").alias("n_passage_bytes"),
+        F.size("passage_spans").cast("bigint").alias("n_passages"),
     )
 
 
@@ -129,5 +135,9 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (n, span) -> n + span.end - span.start)")
+
+
 def _held_out(modulus: int, remainder: int) -> Column:
     return (id_remainder(modulus) == remainder).alias("held_out")

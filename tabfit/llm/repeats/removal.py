suffix_array_dedup: look up the texts once for both searches

Symptom: Removing repeats wrote 11 times its input to shuffles and read 15 times its input back.
Evidence: On 0.10 GB the whole corpus went through four shuffles of 113 MB each. Two of them were read twice, because the range sort behind them samples its input, and the matches were shuffled twice by the same key.
Fix: The matches by bytes and by words now meet the texts in one join. Only texts with a match go to a scratch table, from which the flanks are cut and the passages located. Nothing is broadcast or cached.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1159 -> 1177 s, shuffle 4.44 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 4.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 6732 -> 6517 s, shuffle 67.77 -> 45.29 GB, spill 0.00 -> 0.00 GB, read 52.23 -> 51.40 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 0.6 GB of input CPU 804 -> 771 s, shuffle 1.22 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 143 MB.

@@ -1,6 +1,8 @@
 """Finding the repeated strings of a corpus and cutting them out of its documents."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,18 @@ _BOUNDS = ("windows_start", "core_start", "core_end", "windows_end")
 _SPANS = "array<struct<start: int, end: int>>"
 
 
+class _Search(NamedTuple):
+    """Looks for repeats of ``window`` bytes, in texts spelled with ``width`` bytes per symbol.
+
+    Texts of under ``min_bytes`` cannot have one. ``matches`` names the column of its anchors.
+    """
+
+    matches: str
+    window: int
+    width: int
+    min_bytes: int
+
+
 def remove_repeats(
     docs: DataFrame, min_length: int = 400, min_words: int | None = None, cut_passages: bool = True
 ) -> DataFrame:
@@ -60,9 +74,16 @@ def remove_repeats(
         decoded = ["".join(part.decode(errors="ignore") for part in parts) for parts in kept]
         return pa.array(decoded, pa.string())
 
-    found = _repeated_spans(_texts(docs, min_length), min_length, width=1)
+    by_bytes = _Search("byte_matches", min_length, 1, min_length)
+    searches = [by_bytes]
     if min_words:
-        found = _with_passages(found, _repeated_passages(docs, min_words), cut_passages)
+        by_words = _Search("word_matches", min_words * WORD_WIDTH, WORD_WIDTH, 2 * min_words - 1)
+        searches.append(by_words)
+    with Scratch(docs.sparkSession) as scratch:
+        candidates = _candidates(docs, searches, scratch)
+        found = _repeated_spans(candidates, by_bytes)
+        if min_words:
+            found = _with_passages(found, _repeated_passages(candidates, by_words), cut_passages)
     marked = attach(docs, found, "left")
     if min_words:
         marked = marked.withColumn("passage_spans", _or_empty("passage_spans"))
@@ -95,20 +116,41 @@ def _with_passages(found: DataFrame, passages: DataFrame, cut: bool) -> DataFram
     return materialize(both, "repeated-passages")
 
 
-def _repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
+def _candidates(docs: DataFrame, searches: list[_Search], results: Scratch) -> DataFrame:
+    """The texts that have a repeated core, with a column of matches (or null) for each search.
+
+    One shuffle of the corpus serves all searches, whose later steps read only these texts.
+    Repeated rows share one row of matches, and each of them is a candidate.
+    """
+    texts = _texts(docs, min(search.min_bytes for search in searches))
+    columns = [F.first(s.matches, ignorenulls=True).alias(s.matches) for s in searches]
+    with Scratch(docs.sparkSession) as scratch:
+        per_search = [_matched_anchors(docs, search, scratch) for search in searches]
+        matched = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_search)
+        per_text = matched.groupBy(*ROW_KEY).agg(*columns)
+        return results.store(texts.join(per_text, ROW_KEY), "candidates")
+
+
+def _candidates_of(candidates: DataFrame, search: _Search) -> DataFrame:
+    has_matches = F.col(search.matches).isNotNull()
+    return candidates.where(has_matches).select(*ROW_KEY, "text", f"{search.matches}.*")
+
+
+def _repeated_passages(candidates: DataFrame, search: _Search) -> DataFrame:
     """``ROW_KEY, passage_spans`` for the documents that have any."""
-    texts = _texts(docs, 2 * min_words - 1)
-    spelled_spans = _repeated_spans(texts, min_words * WORD_WIDTH, WORD_WIDTH)
+    texts = _candidates_of(candidates, search).select(*ROW_KEY, "text")
+    spelled_spans = _repeated_spans(candidates, search)
     spelled_spans = spelled_spans.withColumnRenamed("removed_spans", "passage_spans")
     with_texts = texts.join(spelled_spans, ROW_KEY)
     return with_texts.mapInArrow(_locate, spelled_spans.schema).dropDuplicates(ROW_KEY)
 
 
-def _repeated_spans(texts: DataFrame, window: int, width: int) -> DataFrame:
+def _repeated_spans(candidates: DataFrame, search: _Search) -> DataFrame:
     """``ROW_KEY, removed_spans`` for the texts that have any, in bytes of their spelling."""
-    with Scratch(texts.sparkSession) as scratch:
-        matched = _matched_anchors(texts, window, width, scratch)
-        flanks = texts.join(matched.select(*ROW_KEY, "matches"), ROW_KEY).mapInArrow(
+    window, width = search.window, search.width
+    matched = _candidates_of(candidates, search)
+    with Scratch(candidates.sparkSession) as scratch:
+        flanks = matched.select(*ROW_KEY, "text", "anchors").mapInArrow(
             lambda rows: _flanks(rows, window, width), from_arrow_schema(FLANKS)
         )
         periodic = F.inline(F.arrays_zip("periodic_start", "periodic_end"))
@@ -119,30 +161,32 @@ def _repeated_spans(texts: DataFrame, window: int, width: int) -> DataFrame:
         return materialize(ranges.groupBy(*ROW_KEY).agg(spans), "repeated-spans")
 
 
-def _matched_anchors(texts: DataFrame, window: int, width: int, results: Scratch) -> DataFrame:
-    """Per text that has any: the ranks and bounds of its repeated cores, and its periodic parts."""
+def _matched_anchors(docs: DataFrame, search: _Search, results: Scratch) -> DataFrame:
+    """Per row that has any: the ranks and bounds of its repeated cores, and its periodic parts."""
+    window, width = search.window, search.width
 
     def with_bounds(match: Column) -> Column:
         bounds = (F.col(name)[match["position"]].alias(name) for name in _BOUNDS)
         return F.struct(match["rank"].alias("rank"), *bounds)
 
-    with Scratch(texts.sparkSession) as scratch:
-        parsed = texts.mapInArrow(
+    with Scratch(docs.sparkSession) as scratch:
+        parsed = _texts(docs, search.min_bytes).mapInArrow(
             lambda rows: _parse(rows, window, width), from_arrow_schema(_PHRASES)
         )
         parsed = scratch.store(parsed.withColumn("doc", F.monotonically_increasing_id()), "phrases")
         suffixes = parsed.select(
             "doc", "core_phrases", F.posexplode("fingerprint").alias("position", "symbol")
         ).withColumn("threshold", F.col("core_phrases")[F.col("position")])
+        matches = F.struct("anchors", "periodic_start", "periodic_end")
         matched = (
             rank_prefixes(suffixes, scratch)
             .groupBy("doc")
-            .agg(F.collect_list(F.struct("position", "rank")).alias("matches"))
+            .agg(F.collect_list(F.struct("position", "rank")).alias("anchors"))
             .join(parsed, "doc")
-            .withColumn("matches", F.transform("matches", with_bounds))
-            .select(*ROW_KEY, "matches", "periodic_start", "periodic_end")
+            .withColumn("anchors", F.transform("anchors", with_bounds))
+            .select(*ROW_KEY, matches.alias(search.matches))
         )
-        return results.store(matched.dropDuplicates(ROW_KEY), "matches")
+        return results.store(matched, "matches")
 
 
 def _spelled(part: pa.RecordBatch, width: int) -> list[bytes]:
@@ -170,9 +214,9 @@ def _flanks(batches: Iterable[pa.RecordBatch], window: int, width: int) -> Itera
     for batch in batches:
         for part in chunks(batch, "text"):
             texts = _spelled(part, width)
-            row = part["matches"].value_parent_indices().to_numpy()
+            row = part["anchors"].value_parent_indices().to_numpy()
             rank, first, core_start, core_end, end = (
-                field.to_numpy() for field in part["matches"].flatten().flatten()
+                field.to_numpy() for field in part["anchors"].flatten().flatten()
             )
             bounds = np.column_stack([row, first, core_start, core_end, end]).tolist()
             before = [texts[i][a:b][::-1] for i, a, b, _, _ in bounds]

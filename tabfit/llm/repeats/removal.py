suffix_array_dedup: keep the bounds of phrases out of the shuffles

Symptom: Giving the matched anchors their byte offsets shuffled more than the size of the input.
Evidence: On 0.10 GB, four offsets for every phrase of every text took 69 MB of shuffle, though under 40% of the texts have a match. They also doubled the matches on their way to the texts, to 46 MB.
Fix: A match now carries only its phrase's number and rank. The step that cuts the flanks has the text at hand, and splits it again to get the offsets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1159 -> 1177 s, shuffle 4.44 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 4.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 6732 -> 6517 s, shuffle 67.77 -> 45.29 GB, spill 0.00 -> 0.00 GB, read 52.23 -> 51.40 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 0.6 GB of input CPU 804 -> 771 s, shuffle 1.22 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 143 MB.

@@ -12,15 +12,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabfit.llm.repeats.doubling import rank_prefixes
 from tabfit.llm.repeats.flanks import FLANKS, repeated_ranges
-from tabfit.llm.repeats.phrases import Phrases, split_into_phrases
+from tabfit.llm.repeats.phrases import split_into_phrases
 from tabfit.llm.repeats.words import WORD_WIDTH, spans_in_text, spell_in_words
 from tabfit.llm.rows import ROW_KEY, attach, row_key
 from tabfit.llm.texts import chunks, offsets, utf8
 from tabfit.tables.workspace import Scratch, materialize
 
+_STORED_FIELDS = ("fingerprint", "core_phrases", "periodic_start", "periodic_end")
 _PHRASES = pa.schema(
     dict.fromkeys(ROW_KEY, pa.int64())
-    | dict.fromkeys(Phrases._fields, pa.list_(pa.int32()))
+    | dict.fromkeys(_STORED_FIELDS, pa.list_(pa.int32()))
     | {"fingerprint": pa.list_(pa.int64())}
 )
 _BOUNDS = ("windows_start", "core_start", "core_end", "windows_end")
@@ -162,13 +163,8 @@ def _repeated_spans(candidates: DataFrame, search: _Search) -> DataFrame:
 
 
 def _matched_anchors(docs: DataFrame, search: _Search, results: Scratch) -> DataFrame:
-    """Per row that has any: the ranks and bounds of its repeated cores, and its periodic parts."""
+    """Per row that has any: the numbers and ranks of its repeated cores, and its periodic parts."""
     window, width = search.window, search.width
-
-    def with_bounds(match: Column) -> Column:
-        bounds = (F.col(name)[match["position"]].alias(name) for name in _BOUNDS)
-        return F.struct(match["rank"].alias("rank"), *bounds)
-
     with Scratch(docs.sparkSession) as scratch:
         parsed = _texts(docs, search.min_bytes).mapInArrow(
             lambda rows: _parse(rows, window, width), from_arrow_schema(_PHRASES)
@@ -183,7 +179,6 @@ def _matched_anchors(docs: DataFrame, search: _Search, results: Scratch) -> Data
             .groupBy("doc")
             .agg(F.collect_list(F.struct("position", "rank")).alias("anchors"))
             .join(parsed, "doc")
-            .withColumn("anchors", F.transform("anchors", with_bounds))
             .select(*ROW_KEY, matches.alias(search.matches))
         )
         return results.store(matched, "matches")
@@ -202,9 +197,10 @@ def _parse(batches: Iterable[pa.RecordBatch], window: int, width: int) -> Iterat
             if not rows:
                 continue
             phrases = [split_into_phrases(texts[row], window, width) for row in rows]
+            fields = ([getattr(own, name) for own in phrases] for name in _STORED_FIELDS)
             lists = [
                 pa.ListArray.from_arrays(offsets(list(map(len, field))), np.concatenate(field))
-                for field in zip(*phrases)
+                for field in fields
             ]
             yield pa.record_batch([*part.select(ROW_KEY).take(rows).columns, *lists], _PHRASES)
 
@@ -215,8 +211,12 @@ def _flanks(batches: Iterable[pa.RecordBatch], window: int, width: int) -> Itera
         for part in chunks(batch, "text"):
             texts = _spelled(part, width)
             row = part["anchors"].value_parent_indices().to_numpy()
-            rank, first, core_start, core_end, end = (
-                field.to_numpy() for field in part["anchors"].flatten().flatten()
+            position, rank = (field.to_numpy() for field in part["anchors"].flatten().flatten())
+            # Splitting the candidates again saves storing and shuffling the bounds of all phrases.
+            phrases = [split_into_phrases(text, window, width) for text in texts]
+            matched = offsets([len(own.fingerprint) for own in phrases])[row] + position
+            first, core_start, core_end, end = (
+                np.concatenate([getattr(own, name) for own in phrases])[matched] for name in _BOUNDS
             )
             bounds = np.column_stack([row, first, core_start, core_end, end]).tolist()
             before = [texts[i][a:b][::-1] for i, a, b, _, _ in bounds]

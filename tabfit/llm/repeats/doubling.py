suffix_array_dedup: pair ranks with a window instead of a self-join

Symptom: Every doubling step shuffled the ranks twice just to find a neighbour in the same document.
Evidence: On 0.10 GB the four self-joins wrote 90 MB and read 180 MB, as the range sort behind each one samples its input.
Fix: The ranks are shuffled once, by document, and each takes its partner from the next few rows. The largest group is the phrases of one document, which one task already holds.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1159 -> 1177 s, shuffle 4.44 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 4.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 6732 -> 6517 s, shuffle 67.77 -> 45.29 GB, spill 0.00 -> 0.00 GB, read 52.23 -> 51.40 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 0.6 GB of input CPU 804 -> 771 s, shuffle 1.22 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 143 MB.

@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -56,16 +56,22 @@ def rank_prefixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _pairs(ranked: DataFrame, offset: int) -> DataFrame:
-    """Pair ranks of ``offset`` symbols. A suffix's last pair overlaps, to end at its threshold."""
-    unfinished = (
-        ranked.where(F.col("threshold") > offset)
-        .withColumn("step", F.least(F.lit(offset), F.col("threshold") - offset))
-        .withColumn("partner", F.col("position") + F.col("step"))
+    """Pair ranks of ``offset`` symbols. A suffix's last pair overlaps, to end at its threshold.
+
+    Unless it was found unique, the partner is among the next ``offset`` rows of the document.
+    """
+    in_doc = Window.partitionBy("doc").orderBy("position")
+    partner = F.col("position") + F.col("step")
+    ranks_ahead = (
+        F.when(F.lead("position", n).over(in_doc) == partner, F.lead("rank", n).over(in_doc))
+        for n in range(1, offset + 1)
     )
-    partners = ranked.where(F.col("threshold") >= offset).select(
-        "doc", F.col("position").alias("partner"), F.col("rank").alias("next_rank")
+    return (
+        ranked.where(F.col("threshold") >= offset)
+        .withColumn("step", F.least(F.lit(offset), F.col("threshold") - offset))
+        .withColumn("next_rank", F.coalesce(*ranks_ahead))
+        .where(F.col("next_rank").isNotNull())
     )
-    return unfinished.join(partners, ["doc", "partner"])
 
 
 def _rerank(suffixes: DataFrame, keys: list[str], scratch: Scratch) -> tuple[DataFrame, int]:
